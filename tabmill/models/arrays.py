@@ -1,0 +1,15 @@
+"""Conversion between Arrow list columns of one width and NumPy matrices, inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
