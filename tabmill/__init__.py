@@ -1,3 +1,9 @@
 """Tabular analytics and machine learning on Spark DataFrames and streams."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python workers travel with their tasks, so that executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

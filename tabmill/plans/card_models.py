@@ -123,6 +123,11 @@ def account_models(accounts: DataFrame, train_share: float = TRAIN_SHARE) -> Def
     return DefaultModels(examples, "example_id", train_share)
 
 
+def store_forest(accounts: DataFrame, model_path: str) -> None:
+    """Train the forest on all accounts and store it in a new folder."""
+    account_models(accounts, train_share=1.0).fit_forest().save(accounts.sparkSession, model_path)
+
+
 def score_delivery(lines: DataFrame, model_path: str) -> DataFrame:
     """Score the accounts on delivered card lines with a stored tree or forest."""
     model = TreeModel.load(lines.sparkSession, model_path)
@@ -184,7 +189,7 @@ def default_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_forest_delivery_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forest that all known accounts teach, and score the delivered lines with it."""
     model_path = scratch_path(spark, "default-forest")
-    _models(spark, data_dir, train_share=1.0).fit_forest().save(spark, model_path)
+    store_forest(cards.known_accounts(spark, data_dir), model_path)
     return score_delivery(cards.card_lines(spark, data_dir), model_path)
 
 

@@ -43,12 +43,14 @@ MARRIAGE_NAMES = {1.0: "Single", 2.0: "Married"}
 EDUCATION_NAMES = {1.0: "Graduate", 2.0: "University", 3.0: "High School"}
 
 
-def _with_numeric_sex(records: DataFrame) -> DataFrame:
-    return records.withColumn("sex", recode(F.col("sex"), SEX_CODES, to_number(F.col("sex"))))
+def with_numeric_sex(records: DataFrame) -> DataFrame:
+    """Recode ``sex``, which comes as a letter or a number, to its number; null if unreadable."""
+    sex = F.col("sex").cast("string")
+    return records.withColumn("sex", recode(sex, SEX_CODES, to_number(sex)))
 
 
 def known_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_numeric_sex(read_table(spark, data_dir, "card_accounts"))
+    return with_numeric_sex(read_table(spark, data_dir, "card_accounts"))
 
 
 def card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_accounts(lines: DataFrame) -> DataFrame:
     """The accounts on the well-formed lines of a line table or stream, with their ``line_id``."""
-    return _with_numeric_sex(accepted_records(lines, CARD_CSV))
+    return with_numeric_sex(accepted_records(lines, CARD_CSV))
 
 
 def quarantine_rejects(lines: DataFrame, path: str) -> DataFrame:
@@ -67,6 +69,10 @@ def quarantine_rejects(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
+def reject_counts(rejects: DataFrame) -> DataFrame:
+    return rejects.groupBy("reason", "bad_column").agg(F.count("*").alias("n_lines"))
+
+
 def scorable(accounts: DataFrame, *keep: str) -> DataFrame:
     """The accounts whose features are all finite."""
     return select_once(accounts, *keep, *FEATURES).where(all_finite(FEATURES))

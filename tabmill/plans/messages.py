@@ -27,6 +27,11 @@ def labelled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_spam_label(read_table(spark, data_dir, "sms_messages"))
 
 
+def store_spam_filter(messages: DataFrame, model_path: str) -> None:
+    """Train a filter on the real tokens of all messages and store it in a new folder."""
+    TermClassifier.fit(with_spam_label(messages), "message").save(messages.sparkSession, model_path)
+
+
 def score_messages(messages: DataFrame, model_path: str) -> DataFrame:
     """Replace ``message`` by the ``prediction`` of a stored `TermClassifier`."""
     return TermClassifier.load(messages.sparkSession, model_path).predict(messages, "message")

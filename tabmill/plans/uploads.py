@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import to_number
-from tabmill.models.text_bayes import TermClassifier
 from tabmill.plans.campaign import CAMPAIGN_CSV
 from tabmill.plans.cars import CAR_CSV
 from tabmill.plans.fuel import FUEL_CSV
-from tabmill.plans.messages import MESSAGE_CSV, labelled_messages, score_messages, with_spam_label
+from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter, with_spam_label
 from tabmill.plans.ratings import RATING_CSV
 from tabmill.sources.delimited import CsvLayout, Field, parse_csv
 from tabmill.sources.json_lines import parse_json_lines
@@ -62,7 +61,7 @@ def rating_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 def sms_upload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spam filter that all known messages teach, and score the uploaded ones with it."""
     model_path = scratch_path(spark, "spam-filter")
-    TermClassifier.fit(labelled_messages(spark, data_dir), "message").save(spark, model_path)
+    store_spam_filter(read_table(spark, data_dir, "sms_messages"), model_path)
     return score_messages(sms_csv_headerless(spark, data_dir).drop("was_cut"), model_path)
 
 
