@@ -5,13 +5,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Scalar = str | float | int
+Scalar = str | float | int | None
 
 
-def recode(
-    value: Column, mapping: Mapping[Scalar, Scalar], default: Scalar | Column | None
-) -> Column:
+def recode(value: Column, mapping: Mapping[Scalar, Scalar], default: Scalar | Column) -> Column:
     """Replace the listed values. All others, null included, become ``default``."""
+    if not mapping:
+        return F.lit(default)
     (first, first_code), *rest = mapping.items()
     cases = F.when(value == first, first_code)
     for category, code in rest:

@@ -7,6 +7,7 @@ per operator, which adds up to seconds for a few hundred terms.
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ def _double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
 def _sum(terms: Sequence[str]) -> str:
     """Add up in a balanced tree, so that wide vectors do not nest deeply."""
     if len(terms) == 1:
@@ -25,19 +30,23 @@ def _sum(terms: Sequence[str]) -> str:
 
 
 def all_finite(columns: Iterable[str]) -> Column:
-    """True where no column is null, NaN or infinite."""
-    checks = " AND ".join(f"abs(`{column}`) < double('inf')" for column in columns)
-    return F.expr(f"coalesce({checks}, false)")
+    """True where no column is null, NaN or infinite: only a finite value times 0 is 0."""
+    return F.expr(f"{_sum([f'`{column}` * 0d' for column in columns])} <=> 0d")
 
 
-def absolute_values(columns: Iterable[str]) -> Column:
-    """An array of the columns' absolute values."""
-    return F.expr(f"array({', '.join(f'abs(`{column}`)' for column in columns)})")
+def to_array(columns: Iterable[str], absolute: bool = False) -> Column:
+    """The columns, or their absolute values, as an array."""
+    return F.expr(_array(f"abs(`{column}`)" if absolute else f"`{column}`" for column in columns))
 
 
 def to_vector(columns: Iterable[str]) -> Column:
     """The columns as a dense ML vector. None of them may be null."""
-    return array_to_vector(F.array(*columns))
+    return array_to_vector(to_array(columns))
+
+
+def literal_matrix(matrix: np.ndarray) -> Column:
+    """A small matrix as an array of its rows."""
+    return F.expr(f"{_array(_array(map(_double, row)) for row in matrix)}::array<array<double>>")
 
 
 def dot(columns: Sequence[str], weights: Iterable[float], absolute: bool = False) -> Column:
@@ -46,10 +55,14 @@ def dot(columns: Sequence[str], weights: Iterable[float], absolute: bool = False
     return F.expr(_sum([f"{x} * {_double(w)}" for x, w in zip(values, weights, strict=True)]))
 
 
-def squared_distance(columns: Sequence[str], point: Iterable[float]) -> Column:
-    """The squared Euclidean distance between the columns and a fixed point."""
-    gaps = [f"(`{column}` - {_double(x)})" for column, x in zip(columns, point, strict=True)]
-    return F.expr(_sum([f"{gap} * {gap}" for gap in gaps]))
+def squared_distances(columns: Sequence[str], points: np.ndarray) -> Column:
+    """An array of the squared Euclidean distances between the columns and some fixed points."""
+
+    def distance(point: np.ndarray) -> str:
+        gaps = zip(columns, point, strict=True)
+        return _sum([f"pow(`{column}` - {_double(x)}, 2)" for column, x in gaps])
+
+    return F.expr(f"{_array(map(distance, points))}::array<double>")
 
 
 def arg_min(values: Column) -> Column:

@@ -2,88 +2,96 @@
 
 This is the weighted-lambda method of Zhou, Wilkinson, Schreiber and Pan (2008). MLlib's version
 takes only 32-bit ids and holds all ratings of one user in one task, which a shared guest account
-breaks. Here a half-step is a join and an aggregate: every task sums its share of a user's normal
-equations, and only those sums meet.
+breaks. Here the ratings are shuffled once per side into blocks of bounded size, those of a hot
+user or item into many. A half-step is then two cogroups: every block sums its part of the normal
+equations, and the parts meet to be solved. Only factors and sums move, and none are broadcast.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.models.arrays import to_lists, to_matrix
-from tabmill.operators.skew import Lookup, Salting, fits_broadcast, measure_bytes, shuffle_partitions
-from tabmill.operators.splitting import DEFAULT_SEED, uniform_draw
+from tabmill.models import als_blocks
+from tabmill.models.als_blocks import BLOCK_SCHEMA, FACTOR_SCHEMA, PARCEL_SCHEMA, FitSettings
+from tabmill.models.fitting import partition_count
+from tabmill.operators.skew import Lookup, Salting
+from tabmill.operators.splitting import DEFAULT_SEED
 from tabmill.storage import cached, materialize
 
+RATINGS_PER_BLOCK = 2_000_000
 
-@dataclass
-class _Side:
-    """Users or items: their ratings laid out by id, and their current ``factors``."""
+# A user or item is split over several blocks once it would fill this share of one.
+HOT_SHARE_OF_BLOCK = 0.125
 
-    key: str
-    salting: Salting
-    ratings: DataFrame
-    factors: DataFrame | None = None
-    is_small: bool | None = None
+CHECKPOINT_INTERVAL = 5
 
-    def update(self, factors: DataFrame) -> None:
-        """Store new factors, which cuts the lineage. Their size never changes after the first."""
-        self.factors = materialize(factors)
-        if self.is_small is None:
-            self.is_small = fits_broadcast(factors.sparkSession, measure_bytes(self.factors))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of an id together, or into several tasks if the id is hot."""
-        n_partitions = shuffle_partitions(rows.sparkSession)
-        return self.salting.salt(rows).repartition(n_partitions, self.key, "_salt")
+def _to_blocks(df: DataFrame, fit: FitSettings) -> DataFrame:
+    """One block per partition. Hashing would leave some partitions empty and double others."""
+    return df.repartitionById(fit.n_blocks, "block")
 
 
-@contextmanager
-def _laid_out(ratings: DataFrame, key: str) -> Iterator[_Side]:
-    side = _Side(key, Salting.measure(ratings, [key]), ratings)
-    with cached(side.spread(ratings).sortWithinPartitions(key, "_salt")) as side.ratings:
-        yield side
+def _per_block(df: DataFrame, step: Callable, schema: str, fit: FitSettings) -> DataFrame:
+    def run(rows: pa.Table) -> pa.Table:
+        return step(rows, fit)
 
+    return _to_blocks(df, fit).groupBy("block").applyInArrow(run, schema)
 
-def _ratings_with_factors(side: _Side, fixed: _Side, rank: int) -> DataFrame:
-    """The ratings, spread by ``side``, with the ``fixed`` side's factors as ``x0``, ``x1``, ..."""
-    factors = fixed.factors.selectExpr(
-        fixed.key, *(f"coalesce(factors[{i}], 0) AS x{i}" for i in range(rank))
-    )
-    if fixed.is_small:
-        return side.ratings.join(F.broadcast(factors), fixed.key)
-    # The fixed side's ratings are already partitioned and sorted for this join.
-    salted_factors = fixed.salting.replicate(factors).hint("merge")
-    joined = fixed.ratings.join(salted_factors, [fixed.key, "_salt"])
-    return side.spread(joined.drop(fixed.key, "_salt"))
+
+def _deliver(parcels: DataFrame, resident: DataFrame, step: Callable, fit: FitSettings) -> DataFrame:
+    """Shuffle parcels to cached rows that stay where they are; ``step`` makes the next parcels."""
+
+    def run(resident_rows: pa.Table, arrivals: pa.Table) -> pa.Table:
+        return step(resident_rows, arrivals, fit)
+
+    pairs = resident.groupBy("block").cogroup(_to_blocks(parcels, fit).groupBy("block"))
+    return pairs.applyInArrow(run, PARCEL_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The ratings in blocks by user or by item, and the partners that each block needs."""
+
+    fit: FitSettings
+    blocks: DataFrame
+    requests: DataFrame
+
+    def next_equations(self, partner_equations: DataFrame) -> DataFrame:
+        """Solve the other side's equations, and sum up this side's from the resulting factors."""
+        factors = _deliver(partner_equations, self.requests, als_blocks.solve_and_reply, self.fit)
+        return _deliver(factors, self.blocks, als_blocks.sum_equations, self.fit)
 
 
-def _best_factors(rank: int, penalty: float) -> Column:
-    """An aggregate for the vector that minimises squared error + penalty * count * length²."""
-    rows, columns = np.triu_indices(rank)
+@contextmanager
+def _laid_out(
+    ratings: DataFrame, owner: str, partner: str, fit: FitSettings, hot_ratings: int
+) -> Iterator[_Side]:
+    rows = ratings.selectExpr(
+        f"bigint({owner}) AS owner", f"bigint({partner}) AS partner", "double(rating) AS rating"
+    )
+    block = ((fit.home(F.col("owner")) + F.col("_salt")) % fit.n_blocks).cast("int")
+    placed = Salting.of(rows, ["owner"], hot_ratings).salt(rows).withColumn("block", block)
+    blocks = materialize(_per_block(placed.drop("_salt"), als_blocks.build_block, BLOCK_SCHEMA, fit))
+    partners = blocks.select("block", "partners")
+    requests = _per_block(partners, als_blocks.request_partners, PARCEL_SCHEMA, fit)
+    with cached(_to_blocks(blocks, fit)) as blocks, cached(_to_blocks(requests, fit)) as requests:
+        yield _Side(fit, blocks, requests)
 
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array) -> pa.Array:
-        gram, targets, counts = np.split(to_matrix(equations), [len(rows), -1], axis=1)
-        system = np.empty((len(gram), rank, rank))
-        system[:, rows, columns] = system[:, columns, rows] = gram
-        system[:, range(rank), range(rank)] += penalty * counts
-        return to_lists(np.linalg.solve(system, targets[:, :, None])[:, :, 0])
 
-    sums = [f"sum(x{i} * x{j})" for i, j in zip(rows, columns)]
-    sums += [f"sum(x{i} * rating)" for i in range(rank)]
-    return solve(F.expr(f"array({', '.join(sums)}, count(1))"))
+def _factor_table(equations: DataFrame, key: str, fit: FitSettings) -> DataFrame:
+    factors = _per_block(equations, als_blocks.solve_to_rows, FACTOR_SCHEMA, fit)
+    return materialize(factors.withColumnRenamed("id", key))
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``items`` hold an id, its ``n_ratings`` and its ``factors``."""
+    """``users`` and ``items`` are stored tables of an id, its ``n_ratings`` and its ``factors``."""
 
     rank: int
     users: DataFrame
@@ -91,27 +99,51 @@ class FactorModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, rank: int, iterations: int, penalty: float, seed: int = DEFAULT_SEED
+        cls,
+        ratings: DataFrame,
+        rank: int,
+        iterations: int,
+        penalty: float,
+        seed: int = DEFAULT_SEED,
+        ratings_per_block: int = RATINGS_PER_BLOCK,
     ) -> Self:
-        """Fit on rows with ``user_id``, ``item_id`` and a finite ``rating``. Repeats count."""
+        """Fit on rows with ``user_id``, ``item_id`` and a finite ``rating``. Repeats count.
+
+        Each vector minimises its ratings' squared error plus ``penalty`` times their count times
+        its squared length. Up to rounding, the result does not depend on the size of the blocks.
+        """
         if iterations < 1 or penalty <= 0:
             raise ValueError("iterations and penalty must be positive")
-        ratings = ratings.select("user_id", "item_id", "rating")
-        start = F.array(*(uniform_draw(["item_id"], seed + i) for i in range(rank)))
-        solution = [F.count("*").alias("n_ratings"), _best_factors(rank, penalty).alias("factors")]
-
-        with _laid_out(ratings, "user_id") as users, _laid_out(ratings, "item_id") as items:
-            items.update(items.ratings.select("item_id").distinct().withColumn("factors", start))
-            for side, fixed in [(users, items), (items, users)] * iterations:
-                rows = _ratings_with_factors(side, fixed, rank)
-                side.update(rows.groupBy(side.key).agg(*solution))
-        return cls(rank, users.factors, items.factors)
+        n_ratings = ratings.count()
+        fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
+        hot_ratings = math.floor(HOT_SHARE_OF_BLOCK * n_ratings / fit.n_blocks) + 1
+
+        with (
+            _laid_out(ratings, "user_id", "item_id", fit, hot_ratings) as by_user,
+            _laid_out(ratings, "item_id", "user_id", fit, hot_ratings) as by_item,
+        ):
+            user_equations = _per_block(by_user.blocks, als_blocks.sum_from_start, PARCEL_SCHEMA, fit)
+            for iteration in range(1, iterations):
+                if iteration % CHECKPOINT_INTERVAL == 0:
+                    user_equations = materialize(user_equations)
+                user_equations = by_user.next_equations(by_item.next_equations(user_equations))
+            user_equations = materialize(user_equations)
+            users = _factor_table(user_equations, "user_id", fit)
+            items = _factor_table(by_item.next_equations(user_equations), "item_id", fit)
+        return cls(rank, users, items)
+
+    def with_factors(self, df: DataFrame) -> DataFrame:
+        """Add ``user_factors`` and ``item_factors``; null for an id that was not trained on."""
+        users = self.users.selectExpr("user_id", "factors AS user_factors")
+        items = self.items.selectExpr("item_id", "factors AS item_factors")
+        sides = [Lookup.of_stored(users, ["user_id"]), Lookup.of_stored(items, ["item_id"])]
+        # If only the larger side needs a shuffle, the rows go through it without any factors.
+        joined = df
+        for side in sorted(sides, key=lambda side: -side.n_bytes):
+            joined = side.attach(joined, keep_unmatched=True)
+        return joined.select(*df.columns, "user_factors", "item_factors")
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the dot product ``prediction``; null for a user or item that was not trained on."""
-        joined = df
-        for key, table in (("item_id", self.items), ("user_id", self.users)):
-            factors = table.select(key, F.col("factors").alias(f"_{key}"))
-            joined = Lookup(factors, [key]).attach(joined, keep_unmatched=True)
-        product = " + ".join(f"_user_id[{i}] * _item_id[{i}]" for i in range(self.rank))
-        return joined.select(*df.columns, F.expr(product).alias("prediction"))
+        product = " + ".join(f"user_factors[{i}] * item_factors[{i}]" for i in range(self.rank))
+        return self.with_factors(df).select(*df.columns, F.expr(product).alias("prediction"))

@@ -13,3 +13,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.Array:
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def to_symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
+    """Turn rows that each hold an upper triangle, row by row, into a stack of full matrices."""
+    row, column = np.triu_indices(size)
+    place = np.empty((size, size), dtype=int)
+    place[row, column] = place[column, row] = range(len(row))
+    return triangles.take(place, axis=1)

@@ -1,4 +1,4 @@
-"""Support for MLlib fits: making them repeatable, and running several at once."""
+"""Support for iterative fits: laying out their input, and running several at once."""
 
 import math
 from collections.abc import Callable, Iterable, Sequence
@@ -11,21 +11,26 @@ MAX_CONCURRENT_FITS = 8
 
 ROWS_PER_PARTITION = 500_000
 
-# Small inputs are still cut into a few partitions, so that they use several cores.
+# A small input is still cut into up to 8 partitions, down to 2% of the full size, to use more cores.
 SMALL_PARTITIONS = 8
-ROWS_PER_SMALL_PARTITION = 5_000
+SMALLEST_FILL = 0.02
+
+
+def partition_count(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """It follows from the data alone, so that a model does not change with the cluster's size."""
+    full_partitions = n_rows / rows_per_partition
+    small_partitions = min(SMALL_PARTITIONS, full_partitions / SMALLEST_FILL)
+    return math.ceil(max(1, small_partitions, full_partitions))
 
 
 def canonical_layout(df: DataFrame, identity: Sequence[str], n_rows: int) -> DataFrame:
-    """Partition and order the rows by their unique ``identity`` and their number alone.
+    """Partition and order the rows by ``identity``, which only identical rows may share.
 
     MLlib draws its samples by partition and position. A seed therefore only repeats a fit, and a
     lost partition is only rebuilt the same, if the rows always lie in the same places, whatever
     the input files and the size of the cluster.
     """
-    small = min(SMALL_PARTITIONS, math.ceil(n_rows / ROWS_PER_SMALL_PARTITION))
-    n_partitions = max(1, small, math.ceil(n_rows / ROWS_PER_PARTITION))
-    return df.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
+    return df.repartition(partition_count(n_rows), *identity).sortWithinPartitions(*identity)
 
 
 def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], object]]) -> list:

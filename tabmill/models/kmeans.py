@@ -1,10 +1,6 @@
-"""K-means: fitting from a seed, refining given centres, and assigning rows to centres.
+"""K-means: fitting from a seed, refining given centres, and assigning rows to centres."""
 
-Fits run on the distinct points, weighted by their row counts. That is the same objective, and
-coded or banded features shrink to a few thousand points however large the table is.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -15,8 +11,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.vectors import arg_min, squared_distance, to_vector
+from tabmill.functions.vectors import arg_min, literal_matrix, squared_distances, to_vector
 from tabmill.models.fitting import canonical_layout, fit_concurrently
+from tabmill.operators.copies import tally
+from tabmill.operators.scaling import Standardizer
 from tabmill.sources.tables import small_table
 from tabmill.storage import materialize
 
@@ -24,6 +22,10 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 SEED = 1
 
+_SWEEP_SCHEMA = (
+    "k int, cluster_id int, center array<double>, n bigint, cost double, total_cost double"
+)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -33,42 +35,42 @@ class Clustering:
     centers: np.ndarray
 
     def distances(self) -> Column:
-        distances = (squared_distance(self.features, center) for center in self.centers)
-        return F.array(*distances).cast("array<double>")
+        return squared_distances(self.features, self.centers)
 
     def center_of(self, cluster_id: Column) -> Column:
-        return F.get(F.array(*map(F.lit, self.centers)).cast("array<array<double>>"), cluster_id)
+        return F.get(literal_matrix(self.centers), cluster_id)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``cluster_id`` (ties to the lower), its ``center`` and the ``squared_distance``."""
-        return (
-            df.withColumn("_distances", self.distances())
-            .withColumn("cluster_id", arg_min(F.col("_distances")))
-            .withColumn("center", self.center_of(F.col("cluster_id")))
-            .withColumn("squared_distance", F.array_min("_distances"))
-            .drop("_distances")
+        cluster_id = arg_min(F.col("_distances"))
+        return df.withColumn("_distances", self.distances()).select(
+            *df.columns,
+            cluster_id.alias("cluster_id"),
+            self.center_of(cluster_id).alias("center"),
+            F.array_min("_distances").alias("squared_distance"),
         )
 
 
 class Refinement(NamedTuple):
-    clustering: Clustering
+    centers: np.ndarray
     sizes: list[int]
     iterations: int
 
 
 @dataclass(frozen=True)
 class WeightedPoints:
-    """The distinct values of some finite feature columns, each with its row count ``weight``."""
+    """Stored points to be clustered, each standing for ``weight`` rows."""
 
     features: Sequence[str]
     points: DataFrame
     n_points: int
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str]) -> Self:
-        points = materialize(df.groupBy(*features).agg(F.count("*").alias("weight")))
-        n_points = points.count()
-        return cls(features, materialize(canonical_layout(points, features, n_points)), n_points)
+    def of(cls, df: DataFrame, features: Sequence[str], identity: Sequence[str]) -> Self:
+        """Take rows with finite features and a ``weight``, which ``identity`` tells apart."""
+        n_points = df.count()
+        points = canonical_layout(df, identity, n_points).select(*features, "weight")
+        return cls(features, materialize(points), n_points)
 
     def cluster(self, k: int, seed: int = SEED, max_iterations: int = MAX_ITERATIONS) -> Clustering:
         """Fit at most ``k`` centres with MLlib, starting from k-means|| seeds."""
@@ -78,9 +80,15 @@ class WeightedPoints:
         model = kmeans.fit(self.points.select(to_vector(self.features).alias("features"), "weight"))
         return Clustering(self.features, np.array(model.clusterCenters()))
 
-    def _weighted_mean(self) -> Column:
-        means = (f"sum(`{feature}` * weight) / sum(weight)" for feature in self.features)
-        return F.expr(f"array({', '.join(means)})")
+    def sizes_and_means(self, centers: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """How many rows are nearest to each centre, and their mean: the centre itself if none."""
+        distances = self.points.withColumn("_distances", squared_distances(self.features, centers))
+        mean = ", ".join(f"sum(`{feature}` * weight) / sum(weight)" for feature in self.features)
+        clusters = distances.groupBy(arg_min(F.col("_distances")))
+        sizes, means = [0] * len(centers), centers.copy()
+        for place, size, point in clusters.agg(F.sum("weight"), F.expr(f"array({mean})")).collect():
+            sizes[place], means[place] = size, point
+        return sizes, means
 
     def refine(self, centers: ArrayLike, max_iterations: int = MAX_ITERATIONS) -> Refinement:
         """Run Lloyd's iterations from given centres, which ``pyspark.ml`` has no setting for.
@@ -90,14 +98,10 @@ class WeightedPoints:
         centers = np.array(centers, dtype=float)
         sizes, iterations, shift = [0] * len(centers), 0, np.inf
         while iterations < max_iterations and shift > TOLERANCE:
-            assigned = Clustering(self.features, centers).assign(self.points)
-            clusters = assigned.groupBy("cluster_id").agg(F.sum("weight"), self._weighted_mean())
-            moved, sizes = centers.copy(), [0] * len(centers)
-            for cluster_id, size, mean in clusters.collect():
-                moved[cluster_id], sizes[cluster_id] = mean, size
-            shift = np.linalg.norm(moved - centers, axis=1).max()
-            centers, iterations = moved, iterations + 1
-        return Refinement(Clustering(self.features, centers), sizes, iterations)
+            sizes, means = self.sizes_and_means(centers)
+            shift = np.linalg.norm(means - centers, axis=1).max()
+            centers, iterations = means, iterations + 1
+        return Refinement(centers, sizes, iterations)
 
     def sweep(self, ks: Sequence[int]) -> DataFrame:
         """Cluster for every ``k``, and give each cluster's ``center``, size ``n`` and ``cost``.
@@ -105,25 +109,37 @@ class WeightedPoints:
         The cost sums the squared distances to the centre; ``total_cost`` is that of one cluster.
         """
         spark = self.points.sparkSession
+        if self.n_points == 0:
+            return small_table(spark, [], _SWEEP_SCHEMA)
         clusterings = dict(zip(ks, fit_concurrently(spark, [partial(self.cluster, k) for k in ks])))
-        rows = []
-        if self.n_points:
-            mean = self.points.agg(self._weighted_mean()).first()[0]
-            costs = self._costs(clusterings | {1: Clustering(self.features, np.array([mean]))})
-            _, total_cost = costs[1, 0]
-            rows = [
-                (k, cluster_id, center, *costs.get((k, cluster_id), (0, 0.0)), total_cost)
-                for k, clustering in clusterings.items()
-                for cluster_id, center in enumerate(clustering.centers)
-            ]
-        schema = "k int, cluster_id int, center array<double>, n bigint, cost double, total_cost double"
-        return small_table(spark, rows, schema)
-
-    def _costs(self, clusterings: dict[int, Clustering]) -> dict[tuple[int, int], tuple]:
+        _, overall_mean = self.sizes_and_means(np.zeros((1, len(self.features))))
+        costs = self._costs(clusterings | {1: Clustering(self.features, overall_mean)})
+        _, total_cost = costs[1, 0]
+        rows = [
+            (k, cluster_id, center, *costs.get((k, cluster_id), (0, 0.0)), total_cost)
+            for k, clustering in clusterings.items()
+            for cluster_id, center in enumerate(clustering.centers)
+        ]
+        return small_table(spark, rows, _SWEEP_SCHEMA)
+
+    def _costs(self, clusterings: Mapping[int, Clustering]) -> dict[tuple[int, int], tuple]:
         """The size and cost of every non-empty cluster of several clusterings, in one scan."""
-        options = (F.struct(F.lit(k), each.distances()) for k, each in clusterings.items())
-        distances = self.points.select("weight", F.inline(F.array(*options)).alias("k", "distances"))
+        options = F.array(*(F.struct(F.lit(k), each.distances()) for k, each in clusterings.items()))
+        distances = self.points.select("weight", F.inline(options).alias("k", "distances"))
         costs = distances.groupBy("k", arg_min(F.col("distances"))).agg(
             F.sum("weight"), F.sum(F.col("weight") * F.array_min("distances"))
         )
         return {(k, cluster_id): (n, cost) for k, cluster_id, n, cost in costs.collect()}
+
+
+def standardized_points(
+    df: DataFrame, features: Sequence[str]
+) -> tuple[Standardizer, WeightedPoints]:
+    """The distinct complete rows as z-scores, and their scaler, from one scan of the table.
+
+    Each feature is scaled by all of its values, those of incomplete rows too.
+    """
+    distinct = tally(df, features)
+    scaler = Standardizer.fit_weighted(distinct, features)
+    complete = scaler.scale(distinct.dropna())
+    return scaler, WeightedPoints.of(complete, scaler.scaled_columns, identity=features)

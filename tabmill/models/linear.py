@@ -7,33 +7,37 @@ one scan, and a group that holds most of the table is summed by all tasks togeth
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import dot
-from tabmill.models.arrays import to_matrix
+from tabmill.models.arrays import to_matrix, to_symmetric
+from tabmill.operators.splitting import TRAIN
+from tabmill.storage import materialize
 
 # A direction with less than this share of the features' spread counts as having none.
 RANK_TOLERANCE = 1e-11
 
 
-def _aggregate_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _aggregate_moments(groups: GroupedData, columns: Sequence[str], *more: Column) -> DataFrame:
     """A constant column is recognised by its range, and gets a scatter of exactly 0."""
 
     def scatter(a: str, b: str) -> str:
-        a, b = sorted((f"`{a}`", f"`{b}`"))
-        return f"if(min({a}) < max({a}) AND min({b}) < max({b}), covar_pop({a}, {b}) * count(1), 0)"
+        both_vary = f"min(`{a}`) < max(`{a}`) AND min(`{b}`) < max(`{b}`)"
+        return f"if({both_vary}, covar_pop(`{a}`, `{b}`) * count(1), 0)"
 
     means = ", ".join(f"coalesce(avg(`{column}`), 0)" for column in columns)
-    scatters = ", ".join(scatter(a, b) for a in columns for b in columns)
-    return df.groupBy(*by).agg(
+    triangle = ", ".join(scatter(a, b) for a, b in combinations_with_replacement(columns, 2))
+    return groups.agg(
         F.count("*").alias("n"),
         F.expr(f"array({means})").alias("means"),
-        F.expr(f"array({scatters})").alias("scatter"),
+        F.expr(f"array({triangle})").alias("scatter"),
+        *more,
     )
 
 
@@ -53,9 +57,13 @@ class _Moments(NamedTuple):
     @classmethod
     def of(cls, rows: pa.RecordBatch | pa.Table) -> Self:
         means = to_matrix(rows["means"])
-        scatter = to_matrix(rows["scatter"]).reshape(len(means), -1, means.shape[1])
+        scatter = to_symmetric(to_matrix(rows["scatter"]), means.shape[1])
         return cls(rows["n"].to_numpy().astype(float), means, scatter)
 
+    @classmethod
+    def of_no_rows(cls, n_columns: int) -> Self:
+        return cls(np.zeros(1), np.zeros((1, n_columns)), np.zeros((1, n_columns, n_columns)))
+
     @property
     def feature_spread(self) -> np.ndarray:
         return np.sqrt(self.scatter.diagonal(axis1=1, axis2=2)[:, :-1])
@@ -87,6 +95,9 @@ class _Moments(NamedTuple):
         noise = np.einsum("gi,gij,gj->g", residual, self.scatter, residual)
         return np.maximum(noise, 0) + self.n * bias**2
 
+    def rmse(self, fits: _Fits) -> np.ndarray:
+        return np.sqrt(self.squared_error(fits) / self.n)
+
     def r2(self, fits: _Fits) -> np.ndarray:
         """NaN where the label is constant."""
         total = self.scatter[:, -1, -1]
@@ -97,60 +108,92 @@ def _null_unless(valid: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.array(values, mask=~valid | np.isnan(values))
 
 
+def _fit_columns(features: Sequence[str]) -> list[str]:
+    return ["intercept", *(f"coef_{feature}" for feature in features), "r2"]
+
+
+def _describe_fits(moments: _Moments, fits: _Fits, valid: np.ndarray) -> list[pa.Array]:
+    values = [fits.intercepts, *fits.coefficients.T, moments.r2(fits)]
+    return [_null_unless(valid, value) for value in values]
+
+
+def _key_ddl(df: DataFrame, key: str) -> str:
+    return f"`{key}` {df.schema[key].dataType.simpleString()}"
+
+
+class Score(NamedTuple):
+    """``r2`` is None where the label is constant."""
+
+    n: int
+    rmse: float
+    r2: float | None
+
+
 @dataclass(frozen=True)
 class LinearModel:
+    """A fit of the train rows of a table, with its `Score` on each ``split`` of the table."""
+
     features: Sequence[str]
     coefficients: Sequence[float]
     intercept: float
+    scores: dict[str, Score]
 
     @classmethod
     def fit(cls, df: DataFrame, label: str, features: Sequence[str]) -> Self:
-        moments = _Moments.of(_aggregate_moments(df, [*features, label]).toArrow())
-        fits = moments.solve(moments.feature_spread)
-        return cls(features, fits.coefficients[0].tolist(), fits.intercepts.item())
+        rows = _aggregate_moments(df.groupBy("split"), [*features, label]).toArrow()
+        names = rows["split"].to_pylist()
+        splits = {name: _Moments.of(rows.slice(place, 1)) for place, name in enumerate(names)}
+        training = splits.get(TRAIN, _Moments.of_no_rows(len(features) + 1))
+        fits = training.solve(training.feature_spread)
+
+        def score(moments: _Moments) -> Score:
+            r2 = moments.r2(fits).item()
+            return Score(int(moments.n[0]), moments.rmse(fits).item(), None if np.isnan(r2) else r2)
+
+        scores = {name: score(moments) for name, moments in splits.items()}
+        return cls(features, fits.coefficients[0].tolist(), fits.intercepts.item(), scores)
 
     def prediction(self) -> Column:
         return dot(self.features, self.coefficients) + self.intercept
 
 
-def fit_table(
-    df: DataFrame,
-    label: str,
-    features: Sequence[str],
-    by: Sequence[str] = (),
-    min_rows: int = 1,
-    require_unique: bool = False,
-) -> DataFrame:
-    """One fit per group: ``n``, ``intercept``, ``coef_<feature>`` and the training ``r2``.
+def fit_overall(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """One row with ``n``, ``intercept``, ``coef_<feature>`` and the training ``r2``."""
+    row = _aggregate_moments(df.groupBy(), [*features, label]).toArrow()
+    moments = _Moments.of(row)
+    values = _describe_fits(moments, moments.solve(moments.feature_spread), moments.n > 0)
+    result = pa.table([row["n"], *values], ["n", *_fit_columns(features)])
+    return df.sparkSession.createDataFrame(result)
 
-    The fit is null below ``min_rows`` and, if asked, where several best fits exist.
-    """
-    outputs = ["intercept", *(f"coef_{feature}" for feature in features), "r2"]
+
+def fit_by_group(
+    df: DataFrame, label: str, features: Sequence[str], by: str, min_rows: int = 1
+) -> DataFrame:
+    """Like `fit_overall` for each group; null below ``min_rows`` or if the fit is not unique."""
+    outputs = _fit_columns(features)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             moments = _Moments.of(batch)
             fits = moments.solve(moments.feature_spread)
-            valid = (moments.n >= min_rows) & (fits.is_unique | (not require_unique))
-            values = [fits.intercepts, *fits.coefficients.T, moments.r2(fits)]
-            results = {name: _null_unless(valid, value) for name, value in zip(outputs, values)}
-            yield pa.record_batch({name: batch[name] for name in (*by, "n")} | results)
+            values = _describe_fits(moments, fits, (moments.n >= min_rows) & fits.is_unique)
+            yield pa.record_batch([batch[by], batch["n"], *values], [by, "n", *outputs])
 
-    groups = _aggregate_moments(df, [*features, label], by)
-    schema = groups.select(*by, "n").schema
-    for name in outputs:
-        schema.add(name, "double")
-    return groups.mapInArrow(fit_batches, schema)
+    schema = ", ".join([_key_ddl(df, by), "n bigint", *(f"`{name}` double" for name in outputs)])
+    return _aggregate_moments(df.groupBy(by), [*features, label]).mapInArrow(fit_batches, schema)
 
 
 def leave_one_group_out(df: DataFrame, label: str, features: Sequence[str], by: str) -> DataFrame:
-    """Judge, on each group, the fit of all other groups: ``n_train``, ``n_test``, ``rmse``, ``r2``.
+    """Judge on each group the fit of all the others: ``n_train``, ``n_test``, ``rmse``, ``r2``.
 
-    The training moments are the table's minus the group's, so two scans serve all groups. The
+    The training moments are the table's minus the group's, so one scan serves all groups. The
     scores are null where the best fit is not unique.
     """
-    columns = [*features, label]
-    whole = _Moments.of(_aggregate_moments(df, columns).toArrow())
+    rollup = df.withColumn("_group", F.col(by)).rollup("_group")
+    is_total = (F.grouping("_group") == 1).alias("is_total")
+    groups = materialize(_aggregate_moments(rollup, [*features, label], is_total))
+    total = groups.where("is_total").toArrow()
+    whole = _Moments.of(total) if total.num_rows else _Moments.of_no_rows(len(features) + 1)
 
     def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,19 +201,15 @@ def leave_one_group_out(df: DataFrame, label: str, features: Sequence[str], by:
             training = whole.without(held_out)
             # What the subtraction leaves of a constant feature is noise on the table's scale.
             fits = training.solve(whole.feature_spread)
-            rmse = np.sqrt(held_out.squared_error(fits) / held_out.n)
             yield pa.record_batch(
                 {
-                    by: batch[by],
+                    by: batch["_group"],
                     "n_train": training.n.astype(np.int64),
                     "n_test": batch["n"],
-                    "rmse": _null_unless(fits.is_unique, rmse),
+                    "rmse": _null_unless(fits.is_unique, held_out.rmse(fits)),
                     "r2": _null_unless(fits.is_unique, held_out.r2(fits)),
                 }
             )
 
-    groups = _aggregate_moments(df, columns, [by])
-    key = f"`{by}` {groups.schema[by].dataType.simpleString()}"
-    return groups.mapInArrow(
-        judge_batches, f"{key}, n_train bigint, n_test bigint, rmse double, r2 double"
-    )
+    schema = f"{_key_ddl(df, by)}, n_train bigint, n_test bigint, rmse double, r2 double"
+    return groups.where("NOT is_total").mapInArrow(judge_batches, schema)

@@ -19,9 +19,7 @@ TRAIN_SHARE = 0.7
 class ReducedForest:
     """The axes are found on all examples, which needs no label; the forest sees the train rows."""
 
-    def __init__(
-        self, examples: DataFrame, key: str, features: Sequence[str], train_share: float = TRAIN_SHARE
-    ):
+    def __init__(self, examples: DataFrame, key: str, features: Sequence[str], train_share: float):
         self.axes = PrincipalAxes.fit(examples, features, N_COMPONENTS)
         reduced = materialize(examples.select(key, "label", *self.axes.components()))
         self.examples = reduced.withColumn("split", split_of([key], train_share))

@@ -1,7 +1,8 @@
 """Multinomial naive Bayes with smoothing 1 on the TF-IDF values of a text, for labels 0 and 1.
 
-`fit_hashed_classifier` gives a model of fixed size, whose scoring needs no join. `TermClassifier`
-works on the real tokens, so it has no collisions and its weights can be read.
+Such a model is a prior plus, for every term, the *evidence* that one occurrence of it adds to the
+log odds of label 1. `fit_hashed_classifier` gives a model of fixed size, whose scoring needs no
+join. `TermClassifier` works on the real tokens, so it has no collisions and can be read.
 """
 
 import math
@@ -9,41 +10,68 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.text import tokens, tokens_sql
 from tabmill.operators.skew import Lookup
-from tabmill.operators.terms import HASH_BUCKETS, smoothed_idf, term_frequencies
+from tabmill.operators.terms import HASH_BUCKETS, smoothed_idf, token_occurrences
 from tabmill.sources.tables import small_table
 from tabmill.storage import materialize
 
 # Log odds this close to 0 are a tie, whatever order the words were added up in.
 TIE_MARGIN = 1e-9
 
+_VECTOR_FIELDS = "struct<type tinyint, size int, indices array<int>, values array<double>>"
 _WEIGHTS_SCHEMA = "token string, idf double, weight_0 double, weight_1 double"
 _PRIOR_SCHEMA = "prior_log_odds double"
 
 
+def _size_and_prior(df: DataFrame) -> tuple[int, float]:
+    """The number of documents, and the smoothed log odds of label 1 among them."""
+    n_documents, n_positive = df.selectExpr("count(*)", "count_if(label = 1)").first()
+    return n_documents, math.log((n_positive + 1) / (n_documents - n_positive + 1))
+
+
+def _bucket_evidence(hashed: DataFrame, n_documents: int, n_buckets: int) -> np.ndarray:
+    """One aggregate, with at most a row per bucket, gives both the IDF and the class weights."""
+    vector = F.unwrap_udt("_counts")
+    entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("bucket", "tf")
+    sums = [F.count("*"), F.expr("sum(tf * (1 - label))"), F.expr("sum(tf * label)")]
+    buckets, *totals = hashed.select("label", entries).groupBy("bucket").agg(*sums).toArrow()
+    counts = np.zeros((len(totals), n_buckets))
+    counts[:, buckets.to_numpy()] = [total.to_numpy() for total in totals]
+
+    idf = np.log((n_documents + 1) / (counts[0] + 1))
+    masses = counts[1:] * idf + 1
+    weight_0, weight_1 = np.log(masses / masses.sum(axis=1, keepdims=True))
+    return idf * (weight_1 - weight_0)
+
+
 def fit_hashed_classifier(df: DataFrame, text: str, n_buckets: int = HASH_BUCKETS) -> PipelineModel:
-    """One ML pipeline that goes from the raw ``text`` column to ``prediction``."""
-    stages = [
+    """One ML pipeline that goes from the raw ``text`` column to ``prediction``.
+
+    It predicts as MLlib's ``IDF`` and ``NaiveBayes`` do. Those would each read the texts, and the
+    latter merges a dense vector from every input partition in a single task.
+    """
+    hashing = [
         SQLTransformer(statement=f"SELECT *, {tokens_sql(text)} AS _tokens FROM __THIS__"),
         HashingTF(numFeatures=n_buckets, inputCol="_tokens", outputCol="_counts"),
-        IDF(inputCol="_counts", outputCol="_tfidf"),
-        NaiveBayes(featuresCol="_tfidf", rawPredictionCol="", probabilityCol=""),
     ]
-    # Every partition sends a summary of all buckets, so there is at most one per core.
-    examples = df.select("label", text).coalesce(df.sparkSession.sparkContext.defaultParallelism)
-    labels = [row.label for row in df.select("label").distinct().head(2)]
-    if len(labels) < 2:
-        # NaiveBayes would number a lone label 0, and it fails without rows.
-        constant = f"SELECT *, double({max(labels, default=0)}) AS prediction FROM __THIS__"
-        stages = [SQLTransformer(statement=constant)]
-    return Pipeline(stages=stages).fit(examples)
+    n_documents, prior = _size_and_prior(df)
+    evidence = _bucket_evidence(PipelineModel(hashing).transform(df), n_documents, n_buckets)
+
+    log_odds = f"aggregate(cast(_terms AS {_VECTOR_FIELDS}).values, {prior!r}d, (a, b) -> a + b)"
+    decision = f"SELECT *, int({log_odds} > {TIE_MARGIN}) AS prediction FROM __THIS__"
+    scoring = [
+        ElementwiseProduct(scalingVec=Vectors.dense(evidence), inputCol="_counts", outputCol="_terms"),
+        SQLTransformer(statement=decision),
+    ]
+    return PipelineModel(hashing + scoring)
 
 
 @dataclass(frozen=True)
@@ -59,32 +87,28 @@ class TermClassifier:
 
     @classmethod
     def fit(cls, df: DataFrame, text: str) -> Self:
-        n_documents, n_positive = df.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        idf = smoothed_idf(n_documents, F.count("*"))
+        n_documents, prior = _size_and_prior(df)
+        idf = smoothed_idf(n_documents, F.count_if("is_first"))
         masses = materialize(
-            term_frequencies(df, text, "label")
+            token_occurrences(df, text, "label")
             .groupBy("token")
             .agg(
                 idf.alias("idf"),
-                (idf * F.sum(F.col("tf") * (1 - F.col("label")))).alias("mass_0"),
-                (idf * F.sum(F.col("tf") * F.col("label"))).alias("mass_1"),
+                (idf * F.expr("count_if(label = 0)") + 1).alias("mass_0"),
+                (idf * F.expr("count_if(label = 1)") + 1).alias("mass_1"),
             )
         )
-        smoothed = [F.col("mass_0") + 1, F.col("mass_1") + 1]
-        totals = masses.agg(*map(F.sum, smoothed)).first()
+        totals = masses.selectExpr("sum(mass_0)", "sum(mass_1)").first()
         weights = [
-            F.log(mass / (total or 1.0)).alias(f"weight_{label}")
-            for label, (mass, total) in enumerate(zip(smoothed, totals))
+            F.log(F.col(f"mass_{label}") / total).alias(f"weight_{label}")
+            for label, total in enumerate(totals)
         ]
-        prior_log_odds = math.log((n_positive + 1) / (n_documents - n_positive + 1))
-        return cls(masses.select("token", "idf", *weights), prior_log_odds)
+        return cls(masses.select("token", "idf", *weights), prior)
 
     @cached_property
     def _evidence(self) -> Lookup:
-        """What one occurrence of each token adds to the log odds."""
-        evidence = F.col("idf") * (F.col("weight_1") - F.col("weight_0"))
-        table = self.weights.select(F.col("token").alias("_token"), evidence.alias("_evidence"))
-        return Lookup(table, ["_token"])
+        table = self.weights.selectExpr("token AS _token", "idf * (weight_1 - weight_0) AS _evidence")
+        return Lookup.of_stored(table, ["_token"])
 
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Replace the text column by ``prediction``. Unseen tokens are ignored, and ties give 0.

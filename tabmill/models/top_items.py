@@ -7,133 +7,110 @@ the first one gave.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabmill.models.als import FactorModel
-from tabmill.models.arrays import to_lists, to_matrix
+from tabmill.models.arrays import to_matrix
 from tabmill.operators.ranking import rank_rows
-from tabmill.operators.skew import Lookup, shuffle_partitions
-from tabmill.storage import materialize
+from tabmill.operators.skew import Lookup, spread
+from tabmill.storage import materialize, store
 
-ITEMS_PER_BLOCK = 1024
+ITEMS_PER_BLOCK = 2048
 
 # A tile is one block and a share of its visitors. It is what one call of the search holds.
 USERS_PER_TILE = 2048
+USERS_PER_STEP = 128
 
 # Covers the rounding error of a dot product, relative to the product of the lengths.
 ROUNDING_SLACK = 1e-12
 
-_TILE = ("block", "shard")
-_CANDIDATE_SCHEMA = (
-    "user_id bigint, item_id bigint, score double, "
-    "user_factors array<double>, item_factors array<double>, place bigint"
-)
+_CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double, place bigint"
 
 
 def _length(rank: int) -> Column:
     return F.expr(f"sqrt({' + '.join(f'factors[{i}] * factors[{i}]' for i in range(rank))})")
 
 
-def _spread_tiles(df: DataFrame) -> DataFrame:
-    """Tiles are small in bytes but heavy in work, so their partitions must not be merged."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *_TILE)
-
-
-def _search_tile(visitors: pa.Table, block: pa.Table, n_best: int) -> pa.Table:
-    """Each visitor's best unrated items of one block that reach the visitor's ``floor``."""
-    item_ids = block["item_ids"][0].values.to_numpy()
-    items = block["item_factors"][0].values.to_numpy().reshape(len(item_ids), -1)
-    users = to_matrix(visitors["factors"])
+def _best_pairs(
+    users: np.ndarray, floors: np.ndarray, items: np.ndarray, is_rated: np.ndarray, n_best: int
+) -> tuple[np.ndarray, ...]:
+    """User row, item row, score and place of each user's best unrated items from the floor up."""
     scores = users @ items.T
-    rated = visitors["rated"].combine_chunks()
-    scores[rated.value_parent_indices(), np.searchsorted(item_ids, rated.flatten())] = -np.inf
-
+    scores[is_rated] = -np.inf
     last = -min(n_best, len(items))
-    bar = np.maximum(np.partition(scores, last, axis=1)[:, last], visitors["floor"])
+    bar = np.maximum(np.partition(scores, last, axis=1)[:, last], floors)
     bar -= ROUNDING_SLACK * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
-    user, item = np.nonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
+    finalists = np.flatnonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
+    user, item = np.divmod(finalists, len(items))
 
     # Scoring the finalists pair by pair gives equal vectors equal scores in every tile.
     score = (users[user] * items[item]).sum(axis=1)
-    order = np.lexsort((item, -score, user))
     place = np.arange(len(user)) - np.searchsorted(user, user) + 1
-    best = order[place <= n_best]
-    return pa.table(
-        {
-            "user_id": visitors["user_id"].take(user[best]),
-            "item_id": item_ids[item[best]],
-            "score": score[best],
-            "user_factors": to_lists(users[user[best]]),
-            "item_factors": to_lists(items[item[best]]),
-            "place": place[place <= n_best],
-        }
+    best = np.lexsort((-score, user))[place <= n_best]
+    return user[best], item[best], score[best], place[place <= n_best]
+
+
+def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> Iterator[pa.Table]:
+    """``stock`` holds a block's items (without a user) and the visitors' ratings of them."""
+    is_rating = stock["user_id"].is_valid().to_numpy()
+    visitors, block = visitors.sort_by("user_id"), stock.filter(~is_rating).sort_by("item_id")
+    user_ids, users = visitors["user_id"].to_numpy(), to_matrix(visitors["factors"])
+    item_ids, items = block["item_id"].to_numpy(), to_matrix(block["factors"])
+    floors, rated = visitors["floor"].to_numpy(), stock.filter(is_rating)
+    is_rated = np.zeros((len(users), len(items)), dtype=bool)
+    is_rated[user_ids.searchsorted(rated["user_id"]), item_ids.searchsorted(rated["item_id"])] = 1
+
+    for first in range(0, len(users), USERS_PER_STEP):
+        step = slice(first, first + USERS_PER_STEP)
+        user, item, *ranking = _best_pairs(users[step], floors[step], items, is_rated[step], n_best)
+        columns = [user_ids[step][user], item_ids[item], *ranking]
+        yield pa.table(columns, ["user_id", "item_id", "score", "place"])
+
+
+def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int) -> DataFrame:
+    """The best items of each visit, which is a user with ``factors`` and a ``floor`` at a block.
+
+    A block is copied into as many tiles as its number of visitors calls for.
+    """
+    n_shards = F.ceil(F.count("*") / USERS_PER_TILE).alias("n_shards")
+    blocks = Lookup.of(visits.groupBy("block").agg(n_shards), ["block"])
+    own_shard = F.pmod(F.xxhash64("user_id"), "n_shards")
+    every_shard = F.explode(F.expr("sequence(0L, n_shards - 1)"))
+
+    def in_tiles(df: DataFrame, shard: Column, *columns: str) -> DataFrame:
+        tile = [F.col("block").alias("tile_block"), shard.alias("tile_shard")]
+        return blocks.attach(df).select(*tile, *columns)
+
+    def by_tile(df: DataFrame) -> GroupedData:
+        return spread(df, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
+
+    def search_tile(visitors: pa.Table, stock: pa.Table) -> pa.Table:
+        return pa.concat_tables(_search_tile(visitors, stock, n_best))
+
+    visitors = in_tiles(visits, own_shard, "user_id", "factors", "floor")
+    stock = in_tiles(items, every_shard, "item_id", "factors").unionByName(
+        in_tiles(rated, own_shard, "item_id", "user_id").distinct(), allowMissingColumns=True
     )
+    return by_tile(visitors).cogroup(by_tile(stock)).applyInArrow(search_tile, _CANDIDATE_SCHEMA)
+
 
+def _blocks_within_reach(items: DataFrame, block_size: int, user_length: Column) -> Column:
+    """How many leading blocks may hold an item that scores the user's ``floor`` or more.
 
-class _Catalog:
-    """The items in blocks of falling length, and which of each block's items a user has rated."""
-
-    def __init__(self, model: FactorModel, ratings: DataFrame, block_size: int):
-        lengths = model.items.select("item_id", "factors", _length(model.rank).alias("length"))
-        self.block_size = block_size
-        self.items = rank_rows(lengths, [F.desc("length"), "item_id"], "position").withColumn(
-            "block", F.expr(f"position DIV {block_size}")
-        )
-        self.n_blocks = math.ceil(model.items.count() / block_size)
-        self.n_shards = max(1, math.ceil(model.users.count() / USERS_PER_TILE))
-
-        # Both lists are bounded by the block size, even for a user who has rated everything.
-        members = F.sort_array(F.collect_list(F.struct("item_id", "factors")))
-        self.blocks = self.items.groupBy("block").agg(
-            members["item_id"].alias("item_ids"),
-            F.flatten(members["factors"]).alias("item_factors"),
-        )
-        self.ratings = Lookup(self.items.select("item_id", "block"), ["item_id"]).attach(
-            ratings.select("user_id", "item_id")
-        )
-
-    def blocks_within_reach(self, user_length: Column, floor: Column) -> Column:
-        """How many leading blocks may hold an item that scores ``floor`` or more.
-
-        The bound is checked at geometrically spaced blocks, of which there are few dozen at most.
-        """
-        stops = [1]
-        while stops[-1] < self.n_blocks:
-            stops.append(min(math.ceil(stops[-1] * 1.25), self.n_blocks))
-        first_items = F.col("position").isin([stop * self.block_size for stop in stops])
-        lengths = np.array([row.length for row in self.items.where(first_items).collect()])
-        reachable = F.filter(
-            F.lit(lengths * (1 + ROUNDING_SLACK)), lambda length: user_length * length >= floor
-        )
-        return F.lit(np.array(stops))[F.size(reachable)]
-
-    def search(self, visits: DataFrame, blocks: Column, n_best: int) -> DataFrame:
-        """Run ``visits`` (``user_id``, ``factors``, ``floor``, ``block``) to the given blocks."""
-        rated = (
-            self.ratings.where(blocks)
-            .distinct()
-            .groupBy("user_id", "block")
-            .agg(F.collect_list("item_id").alias("rated"))
-        )
-        visits = visits.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(self.n_shards)))
-        visitors = visits.join(rated.hint("merge"), ["user_id", "block"], "left")
-        tiles = Lookup(self.blocks.where(blocks), ["block"]).attach(
-            _spread_tiles(visits.select(*_TILE).distinct())
-        )
-
-        def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_tile(visitors, block, n_best)
-
-        return (
-            _spread_tiles(visitors)
-            .groupBy(*_TILE)
-            .cogroup(_spread_tiles(tiles.toDF(*tiles.columns)).groupBy(*_TILE))
-            .applyInArrow(search_tile, _CANDIDATE_SCHEMA)
-        )
+    The bound is checked at geometrically spaced blocks, of which there are a few dozen at most.
+    """
+    n_blocks, stops = math.ceil(items.count() / block_size), [1]
+    while stops[-1] < n_blocks:
+        stops.append(min(math.ceil(stops[-1] * 1.25), n_blocks))
+    first_items = items.where(F.col("position").isin([stop * block_size for stop in stops]))
+    lengths = np.array([row.length for row in first_items.collect()]) * (1 + ROUNDING_SLACK)
+    reachable = F.filter(F.lit(lengths), lambda length: user_length * length >= F.col("floor"))
+    return F.lit(np.array(stops))[F.size(reachable)]
 
 
 def top_unrated_items(
@@ -143,26 +120,29 @@ def top_unrated_items(
 
     ``place`` runs from 1 by falling ``score``, ties to the smaller ``item_id``.
     """
-    catalog = _Catalog(model, ratings, block_size)
     users = model.users.select("user_id", "factors")
+    lengths = model.items.select("item_id", "factors", _length(model.rank).alias("length"))
+    items = rank_rows(lengths, [F.desc("length"), "item_id"], "position").withColumn(
+        "block", F.expr(f"position DIV {block_size}")
+    )
+    item_blocks = Lookup.of_stored(items.select("item_id", "block"), ["item_id"])
+    rated = item_blocks.attach(ratings.selectExpr("bigint(user_id)", "bigint(item_id)"))
+
     no_floor = F.lit(-math.inf)
     first_visits = users.withColumns({"floor": no_floor, "block": F.lit(0).cast("bigint")})
-    first = materialize(catalog.search(first_visits, F.col("block") == 0, n_best))
+    first = store(_search(first_visits, items, rated, n_best))
 
-    floors = first.where(F.col("place") == n_best).select("user_id", F.col("score").alias("floor"))
-    reach = catalog.blocks_within_reach(_length(model.rank), F.col("floor"))
-    further_visits = materialize(
+    floors = first.where(F.col("place") == n_best).selectExpr("user_id", "score AS floor")
+    unfinished = materialize(
         users.join(floors.hint("merge"), "user_id", "left")
         .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumn("reach", reach)
+        .withColumn("reach", _blocks_within_reach(items, block_size, _length(model.rank)))
         .where("reach > 1")
-    ).select("user_id", "factors", "floor", F.expr("explode(sequence(1L, reach - 1)) AS block"))
-    further = catalog.search(further_visits, F.col("block") > 0, n_best)
+    )
+    further_visits = unfinished.withColumn("block", F.expr("explode(sequence(1L, reach - 1))"))
+    reaches = Lookup.of_stored(unfinished.select("user_id", "reach"), ["user_id"])
+    further = _search(further_visits, items, reaches.attach(rated).where("block < reach"), n_best)
 
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (
-        first.unionByName(further)
-        .withColumn("place", F.row_number().over(by_score))
-        .where(F.col("place") <= n_best)
-        .select("user_id", "place", "item_id", "score", "user_factors", "item_factors")
-    )
+    ranked = first.unionByName(further).withColumn("place", F.row_number().over(by_score))
+    return ranked.where(F.col("place") <= n_best).select("user_id", "place", "item_id", "score")

@@ -1,10 +1,11 @@
 """Gini decision trees and random forests on MLlib, with their rules as tables."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from typing import NamedTuple, Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -12,36 +13,45 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import to_vector
 from tabmill.models.fitting import canonical_layout
 from tabmill.operators.splitting import DEFAULT_SEED
 from tabmill.sources.tables import small_table
-from tabmill.storage import materialize, scratch_path
+from tabmill.storage import cached
 
 # A split must gain more than rounding noise.
 MIN_GAIN = 1e-12
 
-_DESCRIPTION_SCHEMA = "features array<string>, n_classes int, kind string"
 _MODEL_KINDS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
+_DESCRIPTION_SCHEMA = "features array<string>, n_classes int, kind string"
 _NODE_SCHEMA = (
     "tree_id int, node_id int, depth int, feature string, threshold double, "
-    "class_counts array<double>, prediction int, impurity double"
+    "n bigint, prediction int, probability double, impurity double"
+)
+_SUMMARY_SCHEMA = (
+    "feature string, importance double, rank int, "
+    "depth int, num_nodes int, num_classes int, num_features int"
 )
 
 
 class Node(NamedTuple):
-    """The root is node 1. Node k sends values up to ``threshold`` to 2k, larger ones to 2k + 1."""
+    """The root is node 1. Node k sends values up to ``threshold`` to 2k, larger ones to 2k + 1.
+
+    ``n`` counts the training rows that reach the node (as drawn, in a forest), and
+    ``probability`` is the share of label 1 among them. Leaves have no feature and threshold.
+    """
 
     tree_id: int
     node_id: int
     depth: int
     feature: str | None
     threshold: float | None
-    class_counts: list[float]
+    n: int
     prediction: int
+    probability: float
     impurity: float
 
 
@@ -77,64 +87,54 @@ class TreeModel:
         added = (value.cast(to).alias(name) for name, (value, to) in outputs.items())
         return scored.select(*df.columns, *added)
 
-    def nodes(self, spark: SparkSession) -> list[Node]:
-        """All nodes, each tree in preorder. MLlib shows them to Python only in a saved model."""
-        if self.fitted is None:
-            return []
-        path = scratch_path(spark, "tree")
-        self.fitted.save(path)
-        stored = spark.read.parquet(f"{path}/data")
-        if self._kind == "tree":
-            stored = stored.select(F.lit(0), F.struct("*"))
-        trees = defaultdict(dict)
-        for tree_id, node in stored.collect():
-            trees[tree_id][node.id] = node
-        return [node for tree_id in sorted(trees) for node in self._walk(tree_id, trees[tree_id])]
-
-    def _walk(
-        self, tree_id: int, stored: Mapping[int, Row], stored_id: int = 0, node_id: int = 1
-    ) -> Iterator[Node]:
-        node = stored[stored_id]
-        is_inner = node.leftChild >= 0
+    @property
+    def _kind(self) -> str | None:
+        kinds = (kind for kind, cls in _MODEL_KINDS.items() if isinstance(self.fitted, cls))
+        return next(kinds, None)
+
+    @property
+    def _trees(self) -> list[DecisionTreeClassificationModel]:
+        if self._kind == "forest":
+            return self.fitted.trees
+        return [self.fitted] if self.fitted else []
+
+    @cached_property
+    def nodes(self) -> list[Node]:
+        """All nodes, each tree in preorder. PySpark wraps no nodes, so they are read in the JVM."""
+        roots = enumerate(tree._call_java("rootNode") for tree in self._trees)
+        return [node for tree_id, root in roots for node in self._walk(root, tree_id, node_id=1)]
+
+    def _walk(self, node: JavaObject, tree_id: int, node_id: int) -> Iterator[Node]:
+        split = node.split() if node.numDescendants() else None
+        labels = node.impurityStats()
         yield Node(
             tree_id=tree_id,
             node_id=node_id,
             depth=node_id.bit_length() - 1,
-            feature=self.features[node.split.featureIndex] if is_inner else None,
-            threshold=node.split.leftCategoriesOrThreshold[0] if is_inner else None,
-            class_counts=node.impurityStats,
-            prediction=int(node.prediction),
-            impurity=node.impurity,
+            feature=self.features[split.featureIndex()] if split else None,
+            threshold=split.threshold() if split else None,
+            n=round(labels.count()),
+            prediction=int(node.prediction()),
+            probability=labels.prob(1.0),
+            impurity=node.impurity(),
         )
-        if is_inner:
-            yield from self._walk(tree_id, stored, node.leftChild, 2 * node_id)
-            yield from self._walk(tree_id, stored, node.rightChild, 2 * node_id + 1)
+        if split:
+            yield from self._walk(node.leftChild(), tree_id, 2 * node_id)
+            yield from self._walk(node.rightChild(), tree_id, 2 * node_id + 1)
 
     def rules(self, spark: SparkSession) -> DataFrame:
-        """The nodes as a table, with ``n`` training rows (as drawn, for a forest) in each."""
-        n = F.aggregate("class_counts", F.lit(0.0), lambda total, count: total + count)
-        return small_table(spark, self.nodes(spark), _NODE_SCHEMA).withColumn("n", n.cast("bigint"))
+        """The `nodes` as a table."""
+        return small_table(spark, self.nodes, _NODE_SCHEMA)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity decrease and its rank, with the model's size."""
-        trees, importances = [], [0.0] * len(self.features)
-        if self.fitted is not None:
-            trees = self.fitted.trees if self._kind == "forest" else [self.fitted]
-            importances = self.fitted.featureImportances.toArray()
+        trees, n_features = self._trees, len(self.features)
+        shares = self.fitted.featureImportances.toArray() if self.fitted else [0.0] * n_features
         depth = max((tree.depth for tree in trees), default=0)
-        size = (depth, sum(tree.numNodes for tree in trees), self.n_classes, len(self.features))
-        ranked = sorted(zip(self.features, importances), key=lambda entry: -entry[1])
+        size = (depth, sum(tree.numNodes for tree in trees), self.n_classes, n_features)
+        ranked = sorted(zip(self.features, shares), key=lambda entry: -entry[1])
         rows = [(*entry, rank, *size) for rank, entry in enumerate(ranked, start=1)]
-        schema = (
-            "feature string, importance double, rank int, "
-            "depth int, num_nodes int, num_classes int, num_features int"
-        )
-        return small_table(spark, rows, schema)
-
-    @property
-    def _kind(self) -> str | None:
-        kinds = (kind for kind, cls in _MODEL_KINDS.items() if isinstance(self.fitted, cls))
-        return next(kinds, None)
+        return small_table(spark, rows, _SUMMARY_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         if self.fitted is not None:
@@ -143,7 +143,7 @@ class TreeModel:
         small_table(spark, [description], _DESCRIPTION_SCHEMA).write.parquet(f"{path}/description")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         description = spark.read.schema(_DESCRIPTION_SCHEMA).parquet(f"{path}/description")
         features, n_classes, kind = description.first()
         return cls(features, n_classes, _MODEL_KINDS[kind].load(f"{path}/fitted") if kind else None)
@@ -159,22 +159,23 @@ def _fit(
     if n_rows == 0:
         return TreeModel(features, 0, None)
     n_classes = int(top_label) + 1
-    # Declaring the classes spares MLlib a scan and lifts its limit of 100 inferred classes.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    examples = materialize(canonical_layout(df, identity, n_rows).select("label", *features)).select(
-        F.col("label").cast("double").alias("_label", metadata=classes),
-        to_vector(features).alias("_features"),
-    )
     estimator.setParams(
-        labelCol="_label",
         featuresCol="_features",
+        labelCol="_label",
         predictionCol="_prediction",
         rawPredictionCol="_votes",
         probabilityCol="_probabilities",
         leafCol="_leaf",
         minInfoGain=MIN_GAIN,
     )
-    return TreeModel(features, n_classes, estimator.fit(examples))
+    weights = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
+    # Declaring the classes spares MLlib a scan and lifts its limit of 100 inferred classes.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
+    label = F.col("label").cast("double").alias("_label", metadata=classes)
+
+    with cached(canonical_layout(df, identity, n_rows).select("label", *features, *weights)) as rows:
+        examples = rows.select(label, to_vector(features).alias("_features"), *weights)
+        return TreeModel(features, n_classes, estimator.fit(examples))
 
 
 def fit_tree(
@@ -182,10 +183,16 @@ def fit_tree(
     features: Sequence[str],
     identity: Sequence[str],
     max_depth: int,
+    weight: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> TreeModel:
-    """Learn ``label`` (0, 1, ...) from finite features. ``identity`` must tell the rows apart."""
-    return _fit(DecisionTreeClassifier(maxDepth=max_depth, seed=seed), df, features, identity)
+    """Learn ``label`` (0, 1, ...) from finite features.
+
+    Only identical rows may share their ``identity`` columns. With ``weight``, each row stands for
+    that many copies.
+    """
+    tree = DecisionTreeClassifier(maxDepth=max_depth, seed=seed)
+    return _fit(tree.setWeightCol(weight) if weight else tree, df, features, identity)
 
 
 def fit_forest(

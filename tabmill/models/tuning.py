@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
 
@@ -9,10 +10,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.models.fitting import fit_concurrently
-from tabmill.models.trees import fit_tree
-from tabmill.operators.splitting import fold_of
+from tabmill.models.trees import TreeModel, fit_tree
+from tabmill.operators.splitting import TEST, TRAIN, fold_of, train_rows
 from tabmill.sources.tables import small_table
 
+_SWEEP_SCHEMA = (
+    "max_depth int, fold int, n_rows bigint, n_test bigint, "
+    "train_accuracy double, test_accuracy double, is_best boolean"
+)
+
+
+@dataclass
+class _FoldScore:
+    """Row counts by split, and right predictions by split and depth."""
+
+    rows: Counter[str] = field(default_factory=Counter)
+    hits: Counter[tuple[str, int]] = field(default_factory=Counter)
+
+    def accuracy(self, split: str, depth: int) -> float | None:
+        return self.hits[split, depth] / self.rows[split] if self.rows[split] else None
+
+    def exact_test_accuracy(self, depth: int) -> Fraction:
+        """Fractions let equally good depths tie, whatever order the folds are added up in."""
+        return Fraction(self.hits[TEST, depth], self.rows[TEST] or 1)
+
+
+def _score_depths(tree: TreeModel, examples: DataFrame, depths: Sequence[int]) -> _FoldScore:
+    """Count the labels per leaf once; a shallower tree predicts as the leaf's ancestor does."""
+    predictions = {node.node_id: node.prediction for node in tree.nodes}
+    leaves = [node for node in tree.nodes if node.feature is None]
+    cells = tree.predict(examples, leaf="leaf").groupBy("split", "leaf", "label").count()
+    score = _FoldScore()
+    for split, leaf_no, label, n in cells.collect():
+        score.rows[split] += n
+        if leaves:
+            leaf = leaves[leaf_no]
+            for depth in depths:
+                ancestor = leaf.node_id >> max(leaf.depth - depth, 0)
+                score.hits[split, depth] += n * (predictions[ancestor] == label)
+    return score
+
 
 def tree_depth_sweep(
     df: DataFrame,
@@ -26,47 +63,19 @@ def tree_depth_sweep(
     ``is_best`` marks the depth with the best mean test accuracy, ties to the smaller. A greedy
     tree is the top of any deeper one, so each fold is fitted and scored only once, at full depth.
     """
-    spark = df.sparkSession
-    folded = df.withColumn("_fold", fold_of(identity, n_folds))
-
-    def judge(fold: int) -> tuple[Counter, Counter]:
-        """Row counts by ``is_test``, and right predictions by ``is_test`` and depth."""
-        tree = fit_tree(folded.where(F.col("_fold") != fold), features, identity, max(depths))
-        nodes = {node.node_id: node for node in tree.nodes(spark)}
-        leaves = [node for node in nodes.values() if node.feature is None]
-        scored = tree.predict(folded, leaf="leaf")
-        cells = scored.groupBy(F.col("_fold") == fold, "leaf", "label").count()
-        rows, hits = Counter(), Counter()
-        for is_test, leaf_no, label, n in cells.collect():
-            rows[is_test] += n
-            for depth in depths if leaves else ():
-                leaf = leaves[leaf_no]
-                ancestor = nodes[leaf.node_id >> max(leaf.depth - depth, 0)]
-                hits[is_test, depth] += n * (ancestor.prediction == label)
-        return rows, hits
-
-    folds = fit_concurrently(spark, [partial(judge, fold) for fold in range(n_folds)])
-
-    def accuracy(fold: int, is_test: bool, depth: int) -> Fraction:
-        rows, hits = folds[fold]
-        return Fraction(hits[is_test, depth], rows[is_test] or 1)
-
-    best = max(sorted(depths), key=lambda d: sum(accuracy(f, True, d) for f in range(n_folds)))
-    results = [
-        (
-            depth,
-            fold,
-            rows.total(),
-            rows[True],
-            float(accuracy(fold, False, depth)) if rows[False] else None,
-            float(accuracy(fold, True, depth)) if rows[True] else None,
-            depth == best,
-        )
-        for depth in depths
-        for fold, (rows, _) in enumerate(folds)
-    ]
-    schema = (
-        "max_depth int, fold int, n_rows bigint, n_test bigint, "
-        "train_accuracy double, test_accuracy double, is_best boolean"
-    )
-    return small_table(spark, results, schema)
+
+    def judge(fold: int) -> _FoldScore:
+        split = F.when(fold_of(identity, n_folds) == fold, TEST).otherwise(TRAIN)
+        examples = df.withColumn("split", split)
+        tree = fit_tree(train_rows(examples), features, identity, max(depths))
+        return _score_depths(tree, examples, depths)
+
+    scores = fit_concurrently(df.sparkSession, [partial(judge, fold) for fold in range(n_folds)])
+    best = max(sorted(depths), key=lambda d: sum(score.exact_test_accuracy(d) for score in scores))
+    rows = []
+    for depth in depths:
+        for fold, score in enumerate(scores):
+            accuracies = [score.accuracy(split, depth) for split in (TRAIN, TEST)]
+            sizes = [score.rows.total(), score.rows[TEST]]
+            rows.append((depth, fold, *sizes, *accuracies, depth == best))
+    return small_table(df.sparkSession, rows, _SWEEP_SCHEMA)

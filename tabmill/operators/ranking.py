@@ -7,21 +7,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.operators.skew import shuffle_partitions
 from tabmill.storage import materialize
 
 # monotonically_increasing_id() holds the partition above, and the row within it below, this bit.
 ROW_BITS = 33
 
-COPIES_PER_CHUNK = 100_000
-
 
 def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0, without gaps, in the given order, which should have no ties.
 
     Each range of the order is numbered by its own task, and only the sizes of the ranges are
     collected. The ranges are stored first, since their bounds come from a sample and would come
-    out differently if they were computed again.
+    out differently if they were computed again. So the result is cheap to read many times.
     """
     ranges = materialize(
         df.repartitionByRange(*order)
@@ -33,21 +30,3 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFr
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     start = F.lit(np.fromiter(starts, np.int64))[range_no]
     return ranges.withColumn(name, start + F.col("_id") % 2**ROW_BITS).drop("_id")
-
-
-def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
-    """Number identical rows from 0, which gives every row of a keyless table an identity.
-
-    Copies are counted before the shuffle and expanded after it. A very large group is expanded
-    in chunks by many tasks; the other rows are shuffled only once.
-    """
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    chunk_starts = F.expr(f"sequence({COPIES_PER_CHUNK}L, _copies - 1, {COPIES_PER_CHUNK})")
-    further_chunks = (
-        groups.where(F.col("_copies") > COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_first")
-    )
-    chunks = groups.withColumn("_first", F.lit(0).cast("bigint")).unionByName(further_chunks)
-    numbers = F.expr(f"sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)")
-    return chunks.select(*df.columns, F.explode(numbers).alias(name))

@@ -31,6 +31,22 @@ class Standardizer:
         stddevs = [moments[column].stddev or 0.0 for column in columns]
         return cls(columns, means, stddevs)
 
+    @classmethod
+    def fit_weighted(cls, tallied: DataFrame, columns: Sequence[str]) -> Self:
+        """Like `fit`, for stored rows that each stand for ``weight`` rows. It reads them twice."""
+        names = [f"`{column}`" for column in columns]
+        counts = [f"sum(weight) FILTER (WHERE {x} IS NOT NULL)" for x in names]
+        means = tallied.selectExpr(
+            *(f"coalesce(sum({x} * weight) / {n}, 0)" for x, n in zip(names, counts))
+        ).first()
+        stddevs = tallied.selectExpr(
+            *(
+                f"if(min({x}) < max({x}), sqrt(sum(pow({x} - {mean!r}d, 2) * weight) / ({n} - 1)), 0)"
+                for x, n, mean in zip(names, counts, means)
+            )
+        ).first()
+        return cls(columns, list(means), list(stddevs))
+
     @property
     def scaled_columns(self) -> list[str]:
         return [f"z_{column}" for column in self.columns]

@@ -4,25 +4,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 
 from tabmill.storage import materialize
 
+# The largest lookup table that is broadcast, and the most rows of one key that one task joins.
 BROADCAST_LIMIT_SETTING = "spark.tabmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+ROWS_PER_SALT_SETTING = "spark.tabmill.rowsPerSalt"
+DEFAULTS = {BROADCAST_LIMIT_SETTING: 128 * 2**20, ROWS_PER_SALT_SETTING: 250_000}
 
-# Load is measured per hash bucket instead of per key, which bounds the size of the measurement.
-KEY_BUCKETS = 2**16
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/250,000 of the rows.
+MAX_HOT_KEYS = 250_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, str(DEFAULTS[name])))
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small in bytes but heavy in work, so Spark must not merge partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _cell_bytes_sql(field: StructField) -> str:
@@ -42,28 +45,19 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def _key_bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-
-
 @dataclass(frozen=True)
 class Salting:
-    """How many ways the keys of a table must be split so that none overloads a task.
-
-    ``hot`` lists the overloaded key buckets. It has at most ``KEY_BUCKETS`` rows, which makes it
-    safe to broadcast.
-    """
+    """How many ways each hot key of a table is split, so that none overloads a task."""
 
     keys: Sequence[str]
     hot: DataFrame
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        loads = materialize(rows.groupBy(_key_bucket(keys).alias("_bucket")).count())
-        n_rows = loads.agg(F.sum("count")).first()[0] or 0
-        fair_share = max(1, n_rows // (4 * shuffle_partitions(rows.sparkSession)))
-        ways = F.ceil(F.col("count") / fair_share).alias("_ways")
-        return cls(keys, loads.where(F.col("count") > fair_share).select("_bucket", ways))
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Self:
+        loads = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+        hot = loads.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), "_key")
+        ways = F.ceil(F.col("count") / rows_per_salt).alias("_ways")
+        return cls(keys, hot.limit(MAX_HOT_KEYS).select("_key", ways))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals out the rows of hot keys and is 0 for all others.
@@ -79,29 +73,38 @@ class Salting:
         return self._with_salt(table, F.explode(F.expr("sequence(0L, coalesce(_ways, 1) - 1)")))
 
     def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
-        matched = df.withColumn("_bucket", _key_bucket(self.keys)).join(
-            F.broadcast(self.hot), "_bucket", "left"
-        )
+        keyed = df.withColumn("_key", F.xxhash64(*self.keys))
+        matched = keyed.join(F.broadcast(self.hot), "_key", "left")
         return matched.select(*df.columns, salt.alias("_salt"))
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table of any size, with few rows per key, that larger tables are joined to.
 
-    The table is computed once and measured. It is broadcast if it is small enough; otherwise the
-    join shuffles, with the hot keys of the larger side salted.
+    It is broadcast if its measured size allows; otherwise the join shuffles, with the hot keys
+    of the larger side salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.table = materialize(table)
-        self.is_small = fits_broadcast(table.sparkSession, measure_bytes(self.table))
+    table: DataFrame
+    keys: Sequence[str]
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Compute a table once and measure it."""
+        return cls.of_stored(materialize(table), keys)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Measure a table that is already cheap to read again."""
+        return cls(table, keys, measure_bytes(table))
 
     def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Add the table's columns to ``rows``."""
         how = "left" if keep_unmatched else "inner"
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        salting = Salting.measure(rows, self.keys)
+        if self.n_bytes <= _setting(rows, BROADCAST_LIMIT_SETTING):
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        salting = Salting.of(rows, self.keys, _setting(rows, ROWS_PER_SALT_SETTING))
         table = salting.replicate(self.table).hint("merge")
         return salting.salt(rows).join(table, [*self.keys, "_salt"], how).drop("_salt")

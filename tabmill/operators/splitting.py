@@ -4,21 +4,17 @@
 a task is retried. Here each draw is a hash of the row's identity and a seed.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.operators.ranking import number_copies
+from tabmill.operators.copies import identify_rows
 
 TRAIN = "train"
 TEST = "test"
 DEFAULT_SEED = 42
 
-# How far copies that share a side may pull the train share away from the requested one.
-SHARE_TOLERANCE = 0.005
-
 
 def uniform_draw(identity: Sequence[str], seed: int) -> Column:
     """A number in [0, 1) that depends only on the seed and the identity columns."""
@@ -55,20 +51,12 @@ def split_sizes(df: DataFrame) -> DataFrame:
 
 
 def split_keyless(df: DataFrame, train_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split`` to a table that has no key.
-
-    Drawing by content needs no shuffle and keeps copies of a train row out of the test set. Only
-    if large groups of copies spoil the shares that way does each copy get a draw of its own.
-    """
-    by_content = df.withColumn("split", split_of(df.columns, train_share, seed))
-    n_rows, n_train, _ = split_sizes(by_content).first()
-    if abs(n_train - train_share * n_rows) <= SHARE_TOLERANCE * n_rows + 2 * math.sqrt(n_rows):
-        return by_content
-    copies = number_copies(df, "_copy")
-    return copies.withColumn("split", split_of(copies.columns, train_share, seed)).drop("_copy")
+    """Add ``split`` to a table that has no key."""
+    identified = identify_rows(df, "_row")
+    return identified.withColumn("split", split_of(["_row"], train_share, seed)).drop("_row")
 
 
 def write_split(df: DataFrame, path: str) -> DataFrame:
-    """Store the sets in ``path/split=train`` and ``path/split=test``, and return them from there."""
+    """Store the sets in ``path/split=train`` and ``path/split=test``, and read them back."""
     df.write.partitionBy("split").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

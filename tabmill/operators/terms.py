@@ -18,30 +18,39 @@ def smoothed_idf(n_documents: int, document_frequency: Column) -> Column:
     return F.log((n_documents + 1.0) / (document_frequency + 1))
 
 
+def _with_sorted_tokens(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    return select_once(df, *keep, F.sort_array(tokens(text)).alias("_tokens"))
+
+
+def token_occurrences(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row per occurrence of a ``token``. ``is_first`` holds once per document and token.
+
+    Counting those gives document frequencies without shuffling (document, token) pairs.
+    """
+    occurrences = _with_sorted_tokens(df, text, *keep).select("*", F.posexplode("_tokens"))
+    return occurrences.selectExpr(*keep, "col AS token", "NOT col <=> get(_tokens, pos - 1) is_first")
+
+
 def term_frequencies(df: DataFrame, text: str, *keep: str) -> DataFrame:
     """One row per document and distinct ``token``, with its count ``tf``. Nothing is shuffled."""
-    documents = select_once(df, *keep, F.sort_array(tokens(text)).alias("_tokens"))
+    documents = _with_sorted_tokens(df, text, *keep)
     return documents.select(*keep, F.inline(term_counts(F.col("_tokens"))))
 
 
 def vocabulary(df: DataFrame, text: str) -> DataFrame:
     """Every distinct ``token`` with ``n_occurrences``, document frequency ``df`` and ``idf``."""
     counts = (
-        term_frequencies(df, text)
+        token_occurrences(df, text)
         .groupBy("token")
-        .agg(F.sum("tf").alias("n_occurrences"), F.count("*").alias("df"))
+        .agg(F.count("*").alias("n_occurrences"), F.count_if("is_first").alias("df"))
     )
     return counts.withColumn("idf", smoothed_idf(df.count(), F.col("df")))
 
 
 def tfidf(df: DataFrame, key: str, text: str) -> DataFrame:
     """``tf`` and ``tfidf`` of every distinct token of every document, on the real tokens."""
-    document_frequencies = (
-        df.select(F.explode(F.array_distinct(tokens(text))).alias("token"))
-        .groupBy("token")
-        .agg(smoothed_idf(df.count(), F.count("*")).alias("idf"))
-    )
-    terms = Lookup(document_frequencies, ["token"]).attach(term_frequencies(df, text, key))
+    weights = Lookup.of(vocabulary(df, text).select("token", "idf"), ["token"])
+    terms = weights.attach(term_frequencies(df, text, key))
     return terms.select(key, "token", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

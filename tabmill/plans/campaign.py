@@ -72,9 +72,8 @@ class RefusalStudy:
 
     def rules(self) -> DataFrame:
         """The trees' nodes, each with the share of refusals among the rows drawn into it."""
-        probability = (F.col("class_counts")[1] / F.col("n")).alias("probability")
         nodes = self.model.forest.rules(self.encoded.sparkSession)
-        return nodes.select("tree_id", "node_id", "feature", "threshold", probability)
+        return nodes.select("tree_id", "node_id", "feature", "threshold", "probability")
 
     def reports(self) -> dict[str, DataFrame]:
         return {

@@ -6,18 +6,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.functions.vectors import to_array
 from tabmill.models.bayes import BayesModel
 from tabmill.models.fitting import fit_concurrently
 from tabmill.models.trees import TreeModel, fit_forest, fit_tree
 from tabmill.models.tuning import tree_depth_sweep
+from tabmill.operators.copies import identify_rows
 from tabmill.operators.evaluation import confusion_matrix
 from tabmill.operators.projection import stack
-from tabmill.operators.ranking import number_copies
 from tabmill.operators.splitting import DEFAULT_SEED, held_out_rows, split_of, train_rows
 from tabmill.plans import cards
 from tabmill.plans.card_segments import Segmentation
 from tabmill.plans.cards import FEATURES
-from tabmill.storage import materialize, scratch_path
+from tabmill.storage import scratch_path, store
 
 # The models: the tree's depth, the forest's size and depth, and their train share.
 TREE_DEPTH = 6
@@ -37,7 +38,7 @@ class DefaultModels:
 
     def __init__(self, examples: DataFrame, key: str, train_share: float = TRAIN_SHARE):
         self.key = key
-        self.examples = materialize(examples).withColumns(
+        self.examples = examples.withColumns(
             {
                 "split": split_of([key], train_share),
                 "bayes_split": split_of([key], train_share, DEFAULT_SEED + 1),
@@ -68,7 +69,7 @@ class DefaultModels:
 
     @staticmethod
     def _present(scored: DataFrame, split: str, outputs: Sequence[str]) -> DataFrame:
-        features = F.array(*FEATURES).alias("features")
+        features = to_array(FEATURES).alias("features")
         return scored.select("custid", "label", features, F.col(split).alias("split"), *outputs)
 
     @cached_property
@@ -95,7 +96,7 @@ class DefaultStudy:
     """From raw card lines to default rates, three default models and demographic segments."""
 
     def __init__(self, lines: DataFrame):
-        self.accounts = cards.delivered_accounts(lines)
+        self.accounts = store(cards.delivered_accounts(lines))
         examples = cards.labelled_examples(self.accounts, "line_id", "custid")
         self.models = DefaultModels(examples, "line_id")
 
@@ -106,20 +107,17 @@ class DefaultStudy:
         return segments.assign(self.models.all_predictions, *columns).select(*columns, "cluster_id")
 
     def reports(self) -> dict[str, DataFrame]:
-        rate_inputs = ["sex", "marriage", "education", *cards.DELAYS, "defaulted"]
-        accounts = materialize(self.accounts.select(*rate_inputs))
         return {
-            "rates_by_sex": cards.rates_by_sex(accounts),
-            "rates_by_marriage_education": cards.rates_by_marriage_education(accounts),
-            "rates_by_pay_delay": cards.rates_by_pay_delay(accounts),
+            "rates_by_sex": cards.rates_by_sex(self.accounts),
+            "rates_by_marriage_education": cards.rates_by_marriage_education(self.accounts),
+            "rates_by_pay_delay": cards.rates_by_pay_delay(self.accounts),
             "confusion": self.models.comparison(),
         }
 
 
 def account_models(accounts: DataFrame, train_share: float = TRAIN_SHARE) -> DefaultModels:
-    """Accounts have no key, so an example is identified by its content and its copy number."""
-    copies = number_copies(cards.labelled_examples(accounts, "custid"))
-    examples = copies.withColumn("example_id", F.xxhash64("*")).drop("copy_no")
+    """Accounts have no key, so an example is identified by its content."""
+    examples = identify_rows(cards.labelled_examples(accounts, "custid"), "example_id")
     return DefaultModels(examples, "example_id", train_share)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import all_finite
-from tabmill.models.kmeans import WeightedPoints
-from tabmill.operators.projection import select_once
+from tabmill.models.kmeans import standardized_points
 from tabmill.operators.scaling import Standardizer
 from tabmill.plans.cards import default_rates, known_accounts
 
@@ -15,17 +14,15 @@ N_SEGMENTS = 4
 
 def known_demographics(accounts: DataFrame, *keep: str) -> DataFrame:
     """The holders whose demographics are all known, their age rounded half-even to tens."""
-    banded = accounts.withColumn("age_range", F.bround("age", -1))
-    return select_once(banded, *keep, *DEMOGRAPHICS).where(all_finite(DEMOGRAPHICS))
+    banded = accounts.withColumn("age_range", F.rint(F.col("age") / 10) * 10)
+    return banded.select(*keep, *DEMOGRAPHICS).where(all_finite(DEMOGRAPHICS))
 
 
 class Segmentation:
     """K-means on the holders' z-scores. On the raw values, age alone would decide the segments."""
 
     def __init__(self, accounts: DataFrame):
-        holders = known_demographics(accounts)
-        self.scaler = Standardizer.fit(holders, DEMOGRAPHICS)
-        points = WeightedPoints.of(self.scaler.scale(holders), self.scaler.scaled_columns)
+        self.scaler, points = standardized_points(known_demographics(accounts), DEMOGRAPHICS)
         self.clustering = points.cluster(N_SEGMENTS)
 
     def assign(self, accounts: DataFrame, *keep: str) -> DataFrame:

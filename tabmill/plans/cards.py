@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import finite_or_null, to_number
 from tabmill.functions.recode import recode
-from tabmill.functions.vectors import absolute_values, all_finite
+from tabmill.functions.vectors import all_finite, to_array
 from tabmill.operators.correlation import correlation_matrix
 from tabmill.operators.profiling import quantile_cuts
-from tabmill.operators.projection import select_once
 from tabmill.operators.rates import rate_table
 from tabmill.sources.delimited import CsvLayout, Field
 from tabmill.sources.tables import read_table
 from tabmill.sources.validated import accepted_records, rejected_lines
-from tabmill.storage import scratch_path
+from tabmill.storage import scratch_path, store
 
 # Six months of history: payment delays, bills and payments.
 DELAYS = tuple(f"pay_{month}" for month in range(1, 7))
@@ -64,9 +63,7 @@ def delivered_accounts(lines: DataFrame) -> DataFrame:
 
 def quarantine_rejects(lines: DataFrame, path: str) -> DataFrame:
     """Write the malformed lines and their reasons to a new folder, and return them from there."""
-    rejects = rejected_lines(lines, CARD_CSV)
-    rejects.write.parquet(path)
-    return lines.sparkSession.read.schema(rejects.schema).parquet(path)
+    return store(rejected_lines(lines, CARD_CSV), path)
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
@@ -75,13 +72,13 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def scorable(accounts: DataFrame, *keep: str) -> DataFrame:
     """The accounts whose features are all finite."""
-    return select_once(accounts, *keep, *FEATURES).where(all_finite(FEATURES))
+    return accounts.selectExpr(*keep, *FEATURES).where(all_finite(FEATURES))
 
 
 def labelled_examples(accounts: DataFrame, *keep: str) -> DataFrame:
     """The scorable accounts that are known to have defaulted (``label`` 1) or not (0)."""
     labelled = scorable(accounts, *keep, "defaulted").where(F.col("defaulted").isin(0.0, 1.0))
-    return labelled.select(*keep, F.col("defaulted").cast("int").alias("label"), *FEATURES)
+    return labelled.selectExpr(*keep, "int(defaulted = 1) AS label", *FEATURES)
 
 
 def default_rates(accounts: DataFrame, *groups: Column | str) -> DataFrame:
@@ -145,8 +142,8 @@ def card_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_examples(known_accounts(spark, data_dir), "custid").select(
         "custid",
         "label",
-        F.array(*FEATURES).alias("features"),
-        absolute_values(FEATURES).alias("abs_features"),
+        to_array(FEATURES).alias("features"),
+        to_array(FEATURES, absolute=True).alias("abs_features"),
     )
 
 

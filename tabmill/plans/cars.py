@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import to_number
 from tabmill.functions.recode import recode
-from tabmill.models.kmeans import Clustering, WeightedPoints
+from tabmill.models.kmeans import Clustering, standardized_points
 from tabmill.operators.profiling import column_moments
 from tabmill.operators.projection import select_once
 from tabmill.operators.scaling import Standardizer
@@ -63,85 +64,90 @@ def feature_moments(features: DataFrame) -> DataFrame:
     return column_moments(features, FEATURES).withColumnRenamed("column_name", "feature")
 
 
-class ScaledCars:
-    """The cars' z-scores. Each feature is scaled by all of its values, of incomplete cars too."""
-
-    def __init__(self, cars: DataFrame):
-        self.features = car_features(cars)
-        self.scaler = Standardizer.fit(self.features, FEATURES)
-        self.all = self.scaler.scale(self.features).select("car_id", *self.scaler.scaled_columns)
-        self.complete = self.all.dropna()
-
-    def points(self) -> WeightedPoints:
-        return WeightedPoints.of(self.complete, self.scaler.scaled_columns)
+def _center_table(spark: SparkSession, centers: np.ndarray, sizes: Sequence[int]) -> DataFrame:
+    rows = [(place, *center, sizes[place]) for place, center in enumerate(centers)]
+    features = ", ".join(f"{feature} double" for feature in FEATURES)
+    return small_table(spark, rows, f"cluster_id int, {features}, n bigint")
 
 
 class CarClusterStudy:
     """Four k-means clusters of the standardised cars."""
 
     def __init__(self, cars: DataFrame):
-        self.cars = ScaledCars(cars)
-        points = self.cars.points()
+        self.features = car_features(cars)
+        self.scaler, points = standardized_points(self.features, FEATURES)
         self.clustering = points.cluster(N_CLUSTERS)
-        clusters = self.clustering.assign(points.points).groupBy("cluster_id")
-        self.sizes = clusters.agg(F.sum("weight").alias("cluster_size"))
+        self.sizes, _ = points.sizes_and_means(self.clustering.centers)
 
     def predictions(self) -> DataFrame:
         """Every complete car, back in original units, with its cluster."""
-        assigned = self.cars.scaler.restore(self.clustering.assign(self.cars.complete))
-        sizes_of_four_clusters = F.broadcast(self.sizes)
-        return assigned.join(sizes_of_four_clusters, "cluster_id", "left").select(
-            "car_id", *FEATURES, "cluster_id", "center", "cluster_size"
+        assigned = self.clustering.assign(self.scaler.scale(self.features.dropna()))
+        size = F.get(F.lit(self.sizes).cast("array<bigint>"), "cluster_id")
+        return self.scaler.restore(assigned).select(
+            "car_id", *FEATURES, "cluster_id", "center", size.alias("cluster_size")
         )
 
+    def clusters(self) -> DataFrame:
+        """Each cluster's centre in original units, and its size ``n``."""
+        centers = self.scaler.restore_points(self.clustering.centers)
+        return _center_table(self.features.sparkSession, centers, self.sizes)
+
     def reports(self) -> dict[str, DataFrame]:
         return {
-            "row_count": self.cars.features.agg(F.count("*").alias("n_rows")),
-            "moments": feature_moments(self.cars.features),
-            "cluster_sizes": self.sizes,
+            "row_count": self.features.agg(F.count("*").alias("n_rows")),
+            "moments": feature_moments(self.features),
+            "clusters": self.clusters(),
         }
 
 
-def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "car_specs")
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return car_features(read_table(spark, data_dir, "car_specs"))
 
 
 def car_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the cars, group them into four clusters and show them in original units."""
-    return CarClusterStudy(_cars(spark, data_dir)).predictions()
+    return CarClusterStudy(read_table(spark, data_dir, "car_specs")).predictions()
+
+
+def car_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical car of each of the four clusters, and how many cars are like it."""
+    return CarClusterStudy(read_table(spark, data_dir, "car_specs")).clusters()
 
 
 def car_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and sample standard deviation of each feature."""
-    return feature_moments(car_features(_cars(spark, data_dir)))
+    return feature_moments(_features(spark, data_dir))
 
 
 def car_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every car's features as z-scores."""
-    return ScaledCars(_cars(spark, data_dir)).all
+    """Every car's features as z-scores. An unknown feature stays null."""
+    features = _features(spark, data_dir)
+    scaler = Standardizer.fit(features, FEATURES)
+    return scaler.scale(features).select("car_id", *scaler.scaled_columns)
 
 
 def car_nearest_center(
     spark: SparkSession, data_dir: str, centers: Centers = TYPICAL_CARS
 ) -> DataFrame:
     """Assign every complete car to the nearest of some centres given in original units."""
-    cars = ScaledCars(_cars(spark, data_dir))
-    clustering = Clustering(cars.scaler.scaled_columns, cars.scaler.scale_points(centers))
-    return clustering.assign(cars.complete).select("car_id", "cluster_id", "squared_distance")
+    features = _features(spark, data_dir)
+    scaler = Standardizer.fit(features, FEATURES)
+    clustering = Clustering(scaler.scaled_columns, scaler.scale_points(centers))
+    assigned = clustering.assign(scaler.scale(features.dropna()))
+    return assigned.select("car_id", "cluster_id", "squared_distance")
 
 
 def car_centers_refined(
     spark: SparkSession, data_dir: str, centers: Centers = TYPICAL_CARS
 ) -> DataFrame:
     """Move given centres to where k-means takes them, and report them in original units."""
-    cars = ScaledCars(_cars(spark, data_dir))
-    clustering, sizes, iterations = cars.points().refine(cars.scaler.scale_points(centers))
-    restored = cars.scaler.restore_points(clustering.centers)
-    rows = [(place, *center, sizes[place], iterations) for place, center in enumerate(restored)]
-    features = ", ".join(f"{feature} double" for feature in FEATURES)
-    return small_table(spark, rows, f"cluster_id int, {features}, n bigint, rounds int")
+    scaler, points = standardized_points(_features(spark, data_dir), FEATURES)
+    refined = points.refine(scaler.scale_points(centers))
+    table = _center_table(spark, scaler.restore_points(refined.centers), refined.sizes)
+    return table.withColumn("rounds", F.lit(refined.iterations))
 
 
 def car_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters and their costs for 2 to 8 clusters, to show where more stop paying off."""
-    return ScaledCars(_cars(spark, data_dir)).points().sweep(CLUSTER_COUNTS)
+    _, points = standardized_points(_features(spark, data_dir), FEATURES)
+    return points.sweep(CLUSTER_COUNTS)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import is_finite
 from tabmill.models.kmeans import WeightedPoints
-from tabmill.models.reduced_forest import ReducedForest
+from tabmill.models.reduced_forest import TRAIN_SHARE, ReducedForest
 from tabmill.operators.evaluation import confusion_matrix
-from tabmill.operators.indexing import decode, encode, frequency_index
+from tabmill.operators.indexing import ClassIndex
 from tabmill.operators.splitting import held_out_rows
 from tabmill.sources.tables import read_table
 
@@ -36,20 +36,17 @@ class EmbeddingStudy:
 
     def __init__(self, embeddings: DataFrame):
         labelled = complete_vectors(embeddings).where("label IS NOT NULL")
-        self.classes = frequency_index(labelled, "label")
-        examples = encode(labelled.withColumnRenamed("label", "class"), self.classes, "class", "label")
-        self.model = ReducedForest(examples, "vec_id", FEATURES)
+        self.classes = ClassIndex.fit(labelled, "label")
+        examples = labelled.withColumn("label", self.classes.encode("label"))
+        self.model = ReducedForest(examples, "vec_id", FEATURES, TRAIN_SHARE)
 
     def predictions(self) -> DataFrame:
-        scored = self.model.predictions()
-        decoded = scored
-        for column in ("label", "prediction"):
-            decoded = decode(decoded.withColumnRenamed(column, "_number"), self.classes, "_number", column).drop("_number")
-        return decoded.select(*scored.columns)
+        labels = {column: self.classes.decode(column) for column in ("label", "prediction")}
+        return self.model.predictions().withColumns(labels)
 
     def reports(self) -> dict[str, DataFrame]:
         return {
-            "components": self.model.axes.loadings(self.classes.sparkSession),
+            "components": self.model.axes.loadings(self.model.examples.sparkSession),
             "confusion": confusion_matrix(held_out_rows(self.predictions())),
         }
 
@@ -62,5 +59,6 @@ def embedding_pca_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the unscaled vectors into four clusters."""
     vectors = complete_vectors(read_table(spark, data_dir, "embeddings"))
-    clustering = WeightedPoints.of(vectors, FEATURES).cluster(N_CLUSTERS)
-    return clustering.assign(vectors).select("vec_id", "cluster_id", "center", "squared_distance")
+    points = WeightedPoints.of(vectors.withColumn("weight", F.lit(1)), FEATURES, ["vec_id"])
+    assigned = points.cluster(N_CLUSTERS).assign(vectors)
+    return assigned.select("vec_id", "cluster_id", "center", "squared_distance")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import all_finite
-from tabmill.models.trees import TreeModel, fit_tree
+from tabmill.models.trees import fit_tree
+from tabmill.operators.copies import tally
 from tabmill.operators.correlation import label_correlations
 from tabmill.operators.evaluation import confusion_matrix
-from tabmill.operators.indexing import decode, encode, frequency_index
+from tabmill.operators.indexing import ClassIndex, ValueIndex
 from tabmill.operators.profiling import numeric_columns
 from tabmill.operators.splitting import held_out_rows, split_of, train_rows
 from tabmill.sources.delimited import CsvLayout, Field
@@ -30,82 +31,90 @@ MAX_DEPTH = 6
 TRAIN_SHARE = 0.7
 
 
-class LabelledSamples:
-    """The samples that name a species, with the species numbered by frequency as ``label``."""
+def named_samples(samples: DataFrame) -> DataFrame:
+    """The samples that name a species. Spellings count exactly, case and spaces too."""
+    return samples.where(~F.col("species").isin("", "?"))
 
-    def __init__(self, samples: DataFrame):
-        self.named = samples.where(~F.col("species").isin("", "?"))
-        self.index = frequency_index(self.named, "species")
 
-    def rows(self) -> DataFrame:
-        encoded = encode(self.named, self.index, "species", "label")
-        return encoded.withColumn("label", F.col("label").cast("int"))
+def species_counts(index: ValueIndex) -> DataFrame:
+    return index.table.selectExpr("value AS species", "int(index) AS label", "n")
 
-    def complete_rows(self) -> DataFrame:
-        return self.rows().where(all_finite(MEASUREMENTS))
 
-    def crosstab(self) -> DataFrame:
-        return self.index.selectExpr("value AS species", "int(index) AS label", "n")
+def measurement_correlations(named: DataFrame, index: ValueIndex) -> DataFrame:
+    measurements = numeric_columns(named.drop("sample_id"))
+    return label_correlations(index.encode(named, "species", "label"), "label", measurements)
 
-    def correlations(self) -> DataFrame:
-        measurements = numeric_columns(self.named.drop("sample_id"))
-        return label_correlations(self.rows(), "label", measurements)
 
-    def name_predictions(self, df: DataFrame) -> DataFrame:
-        return decode(df, self.index, "prediction", "predicted_species")
+class SpeciesStudy:
+    """A decision tree for the species, learned on a share of the samples and judged on the rest.
 
-    def rules(self, tree: TreeModel) -> DataFrame:
-        return self.name_predictions(tree.rules(self.named.sparkSession)).select(
-            "node_id", "depth", "feature", "threshold", "n", "predicted_species", "impurity"
-        )
+    Measurements are rounded, so they repeat: the tree learns from the distinct ones, weighted.
+    """
 
+    def __init__(self, samples: DataFrame, train_share: float = TRAIN_SHARE):
+        self.named = named_samples(samples).withColumn("split", split_of(["sample_id"], train_share))
+        distinct = tally(self.named, ["split", "species", *MEASUREMENTS])
+        self.classes = ClassIndex.fit(distinct, "species", weight="weight")
+        training, identity = self._examples(train_rows(distinct)), ["label", *MEASUREMENTS]
+        self.tree = fit_tree(training, MEASUREMENTS, identity, MAX_DEPTH, weight="weight")
 
-class SpeciesStudy:
-    """A decision tree for the species, learned on most samples and judged on the rest."""
+    def _examples(self, named: DataFrame) -> DataFrame:
+        complete = named.where(all_finite(MEASUREMENTS))
+        return complete.withColumn("label", self.classes.encode("species"))
 
-    def __init__(self, samples: DataFrame):
-        self.samples = LabelledSamples(samples)
-        split = split_of(["sample_id"], TRAIN_SHARE)
-        self.examples = self.samples.complete_rows().withColumn("split", split)
-        self.tree = fit_tree(train_rows(self.examples), MEASUREMENTS, ["sample_id"], MAX_DEPTH)
+    def _name_predictions(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("predicted_species", self.classes.decode("prediction"))
 
     def predictions(self) -> DataFrame:
-        scored = self.tree.predict(self.examples, leaf="leaf_id")
-        return self.samples.name_predictions(scored).select(
+        scored = self.tree.predict(self._examples(self.named), leaf="leaf_id")
+        return self._name_predictions(scored).select(
             "sample_id", "species", "label", "split", "leaf_id", "prediction", "predicted_species"
         )
 
+    def rules(self) -> DataFrame:
+        return self._name_predictions(self.tree.rules(self.named.sparkSession)).select(
+            "node_id", "depth", "feature", "threshold", "n", "predicted_species", "impurity"
+        )
+
+    def confusion(self) -> DataFrame:
+        return confusion_matrix(held_out_rows(self.predictions()), "species", "predicted_species")
+
     def reports(self) -> dict[str, DataFrame]:
-        held_out = held_out_rows(self.predictions())
+        index = ValueIndex.fit(self.named, "species")
         return {
-            "species_counts": self.samples.crosstab(),
-            "correlations": self.samples.correlations(),
-            "rules": self.samples.rules(self.tree),
-            "tree_summary": self.tree.summary(self.examples.sparkSession),
-            "confusion": confusion_matrix(held_out, "species", "predicted_species"),
+            "species_counts": species_counts(index),
+            "correlations": measurement_correlations(self.named, index),
+            "rules": self.rules(),
+            "tree_summary": self.tree.summary(self.named.sparkSession),
+            "confusion": self.confusion(),
         }
 
 
-def _labelled_samples(spark: SparkSession, data_dir: str) -> LabelledSamples:
-    return LabelledSamples(read_table(spark, data_dir, "flower_samples"))
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flower_samples")
 
 
 def species_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a tree on 70% of the samples and predict every sample's species by name."""
-    return SpeciesStudy(read_table(spark, data_dir, "flower_samples")).predictions()
+    return SpeciesStudy(_samples(spark, data_dir)).predictions()
+
+
+def species_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species the tree mistakes for which, on the samples that it has not seen."""
+    return SpeciesStudy(_samples(spark, data_dir)).confusion()
+
+
+def species_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of the tree that all samples teach, as a table of nodes."""
+    return SpeciesStudy(_samples(spark, data_dir), train_share=1.0).rules()
 
 
 def species_index_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species with its number and its row count."""
-    return _labelled_samples(spark, data_dir).crosstab()
+    return species_counts(ValueIndex.fit(named_samples(_samples(spark, data_dir)), "species"))
 
 
 def species_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the species number with each measurement."""
-    return _labelled_samples(spark, data_dir).correlations()
-
-
-def species_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules of the tree that all samples teach, as a table of nodes."""
-    samples = _labelled_samples(spark, data_dir)
-    return samples.rules(fit_tree(samples.complete_rows(), MEASUREMENTS, ["sample_id"], MAX_DEPTH))
+    named = named_samples(_samples(spark, data_dir))
+    return measurement_correlations(named, ValueIndex.fit(named, "species"))

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.numbers import to_number
-from tabmill.functions.recode import impute
-from tabmill.models.linear import LinearModel, fit_table, leave_one_group_out
+from tabmill.functions.recode import impute, recode
+from tabmill.models.linear import LinearModel, fit_by_group, fit_overall, leave_one_group_out
 from tabmill.operators.correlation import label_correlations
-from tabmill.operators.evaluation import regression_scores
-from tabmill.operators.indexing import decode, encode, frequency_index
+from tabmill.operators.indexing import ValueIndex
 from tabmill.operators.projection import select_once
-from tabmill.operators.splitting import split_of, split_sizes, train_rows
+from tabmill.operators.splitting import split_of, split_sizes
 from tabmill.sources.delimited import CsvLayout, Field
 from tabmill.sources.tables import read_table, small_table
-from tabmill.storage import materialize, scratch_path
+from tabmill.storage import scratch_path
 
 FUEL_CSV = CsvLayout(
     [
@@ -61,36 +60,40 @@ class FuelEconomyStudy:
     """A linear model of fuel economy, learned on most tests and judged on the rest."""
 
     def __init__(self, tests: DataFrame):
-        usable = materialize(usable_tests(tests, "test_id"))
-        self.examples = usable.withColumn("split", split_of(["test_id"], TRAIN_SHARE))
-        self.model = LinearModel.fit(train_rows(self.examples), LABEL, FEATURES)
-        self.scored = self.examples.withColumn("prediction", self.model.prediction())
-        self.scores = regression_scores(self.scored, LABEL, by=["split"])
+        split = split_of(["test_id"], TRAIN_SHARE)
+        self.examples = usable_tests(tests, "test_id").withColumn("split", split)
+        self.model = LinearModel.fit(self.examples, LABEL, FEATURES)
 
     def predictions(self) -> DataFrame:
         """Every usable test with its ``prediction`` and the ``r2`` of its split."""
-        r2_of_both_splits = F.broadcast(self.scores.select("split", "r2"))
-        return self.scored.join(r2_of_both_splits, "split").select(*self.scored.columns, "r2")
+        r2_by_split = {split: score.r2 for split, score in self.model.scores.items()}
+        r2 = recode(F.col("split"), r2_by_split, None).cast("double")
+        return self.examples.withColumns({"prediction": self.model.prediction(), "r2": r2})
 
-    def reports(self) -> dict[str, DataFrame]:
+    def scores(self) -> DataFrame:
+        rows = [(split, *score) for split, score in self.model.scores.items()]
+        schema = "split string, n bigint, rmse double, r2 double"
+        return small_table(self.examples.sparkSession, rows, schema)
+
+    def coefficients(self) -> DataFrame:
         terms = [("intercept", self.model.intercept), *zip(FEATURES, self.model.coefficients)]
+        return small_table(self.examples.sparkSession, terms, "term string, coefficient double")
+
+    def reports(self) -> dict[str, DataFrame]:
         return {
             "row_counts": split_sizes(self.examples),
             "correlations": label_correlations(self.examples, LABEL, [LABEL, *FEATURES]),
-            "coefficients": small_table(
-                self.examples.sparkSession, terms, "term string, coefficient double"
-            ),
-            "scores": self.scores,
+            "coefficients": self.coefficients(),
+            "scores": self.scores(),
         }
 
 
 def index_car_names(tests: DataFrame, index_path: str) -> DataFrame:
     """Store the table of names and numbers, then encode and decode every test's name with it."""
-    index = frequency_index(tests, "car_name")
-    index.write.parquet(index_path)
-    stored = tests.sparkSession.read.schema(index.schema).parquet(index_path)
-    encoded = encode(tests.select("test_id", "car_name"), stored, "car_name", "name_index")
-    return decode(encoded.select("test_id", "name_index"), stored, "name_index", "decoded_name")
+    ValueIndex.fit(tests, "car_name").save(index_path)
+    index = ValueIndex.load(tests.sparkSession, index_path)
+    encoded = index.encode(tests.select("test_id", "car_name"), "car_name", "name_index")
+    return index.decode(encoded.drop("car_name"), "name_index", "decoded_name")
 
 
 def mpg_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,11 @@ def mpg_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FuelEconomyStudy(fuel_tests(spark, data_dir)).predictions()
 
 
+def mpg_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's error on its train and on its test rows, to show whether it overfits."""
+    return FuelEconomyStudy(fuel_tests(spark, data_dir)).scores()
+
+
 def fuel_impute_horsepower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every test and fill unknown horsepower, marking where that was done."""
     tests = with_horsepower(fuel_tests(spark, data_dir))
@@ -111,7 +119,7 @@ def mpg_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpg_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients, intercept and R-squared of the model over all usable tests."""
-    return fit_table(usable_tests(fuel_tests(spark, data_dir)), LABEL, FEATURES)
+    return fit_overall(usable_tests(fuel_tests(spark, data_dir)), LABEL, FEATURES)
 
 
 def mpg_regression_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +127,12 @@ def mpg_regression_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     make = F.lower(F.substring_index(F.ltrim("car_name"), " ", 1))
     tests = fuel_tests(spark, data_dir).withColumn("make", make)
     named = usable_tests(tests, "make").where(~F.col("make").isin("", "?"))
-    return fit_table(named, LABEL, FEATURES, ["make"], MIN_ROWS_PER_MAKE, require_unique=True)
+    return fit_by_group(named, LABEL, FEATURES, "make", MIN_ROWS_PER_MAKE)
 
 
 def mpg_holdout_r2_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model predicts each model year when it has not seen that year."""
-    tests = materialize(usable_tests(fuel_tests(spark, data_dir)))
+    tests = usable_tests(fuel_tests(spark, data_dir))
     return leave_one_group_out(tests, LABEL, FEATURES, "modelyear")
 
 

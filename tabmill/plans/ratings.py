@@ -95,7 +95,8 @@ def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best items that they have not rated."""
     ratings = _ratings(spark, data_dir)
-    return top_unrated_items(fit_recommender(ratings), ratings, N_RECOMMENDATIONS)
+    model = fit_recommender(ratings)
+    return model.with_factors(top_unrated_items(model, ratings, N_RECOMMENDATIONS))
 
 
 def rating_train_test_split(

@@ -6,7 +6,7 @@ names in its own header.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tabmill.functions.fields import is_blank, is_well_quoted, split_fields
 from tabmill.functions.numbers import convert
 from tabmill.operators.skew import Lookup
 from tabmill.sources.lines import read_lines
+from tabmill.storage import store
 
 
 @dataclass(frozen=True)
@@ -32,28 +33,42 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A file format. An empty field is null, and so is one that is exactly ``null_token``."""
+    """A file format. An empty field is null, and so is one that is exactly ``null_token``.
+
+    With ``accept_own_names``, a file that lacks a field's header may head it by its ``name``.
+    """
 
     fields: Sequence[Field]
     separator: str = ","
     has_header: bool = True
     null_token: str = ""
+    accept_own_names: bool = False
 
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
 
-def _bind_by_header(lines: DataFrame, layout: CsvLayout) -> tuple[DataFrame, list[Column]]:
-    """The data lines, and for each field its place in the line's file: -1 if the file lacks it."""
-    header_names = split_fields(F.lower("raw_line"), layout.separator)
-    headers = lines.where("line_no = 1").select("file_id", header_names.alias("names"))
-    places = {
-        f"_place_{field.name}": (F.array_position("names", field.header_name) - 1).cast("int")
-        for field in layout.fields
-    }
-    files = Lookup(headers.withColumns(places).drop("names"), ["file_id"])
-    return files.attach(lines.where("line_no <> 1")), [F.col(name) for name in places]
+def _readable(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    line = F.col("raw_line")
+    return lines.where(~is_blank(line) & is_well_quoted(line, layout.separator))
+
+
+def header_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file with a readable header: its lower-case names, and where it has each field.
+
+    Returns ``file_id``, ``header`` and ``places``, which count from 0; -1 marks a missing field.
+    """
+
+    def place(field: Field) -> Column:
+        position = F.array_position("header", field.header_name)
+        if layout.accept_own_names:
+            position = F.coalesce(F.nullifzero(position), F.array_position("header", field.name))
+        return position - 1
+
+    header = split_fields(F.lower("raw_line"), layout.separator).alias("header")
+    files = _readable(lines.where("line_no = 1"), layout).select("file_id", header)
+    return files.withColumn("places", F.array(*map(place, layout.fields)).cast("array<int>"))
 
 
 def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -63,18 +78,19 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     is one of these. Header names match in any case and order. Missing fields are null, surplus
     ones are ignored, and ``bad_cells`` counts the values that did not convert to their type.
     """
-    line = F.col("raw_line")
-    readable = lines.where(~is_blank(line) & is_well_quoted(line, layout.separator))
     if layout.has_header:
-        records, places = _bind_by_header(readable, layout)
+        files = Lookup.of(header_places(lines, layout).drop("header"), ["file_id"])
+        records = files.attach(_readable(lines.where("line_no <> 1"), layout))
+        places = [F.col("places")[number] for number in range(len(layout.fields))]
     else:
-        records, places = readable, range(len(layout.fields))
+        records, places = _readable(lines, layout), range(len(layout.fields))
 
     def cell(place: Column | int) -> Column:
         text = F.get("_fields", place)
         return F.when(~text.isin("", layout.null_token), text)
 
-    cells = records.withColumn("_fields", split_fields(line, layout.separator)).select(
+    fields = split_fields(F.col("raw_line"), layout.separator)
+    cells = records.withColumn("_fields", fields).select(
         "line_id",
         F.size("_fields").alias("n_fields"),
         *(cell(place).alias(f"_text_{name}") for name, place in zip(layout.names, places)),
@@ -92,6 +108,10 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout, record_id: str) -> DataFrame:
-    """Read CSV files into their typed fields, with a repeatable record number ``record_id``."""
-    records = parse_csv(read_lines(spark, path), layout)
-    return materialize(records.select(F.col("line_id").alias(record_id), *layout.names))
+    """Read CSV files into their typed fields, with a repeatable record number ``record_id``.
+
+    The files are parsed once, however often the result is used. A table that was exported under
+    its own column names is understood too.
+    """
+    records = parse_csv(read_lines(spark, path), replace(layout, accept_own_names=True))
+    return store(records.select(F.col("line_id").alias(record_id), *layout.names))

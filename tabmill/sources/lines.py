@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup
-from tabmill.storage import materialize
+from tabmill.storage import materialize, store
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` is unique. None of them depends on how Spark cuts the files into blocks. A large
     file is still read by many tasks: only the line counts of its blocks meet in one place.
     """
-    lines = materialize(
+    lines = store(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     longest_file = blocks.agg(F.max("last_line_no")).first()[0] or 0
     files = rank_rows(blocks.select("file_path").distinct(), ["file_path"], "file_id")
 
-    placed = Lookup(blocks.join(files, "file_path"), ["file_path", "block"]).attach(lines)
+    placed = Lookup.of(blocks.join(files, "file_path"), ["file_path", "block"]).attach(lines)
     line_no = F.col("last_line_no") - (F.col("last_position") - F.col("position"))
     return placed.select(
         (F.col("file_id") * longest_file + line_no).alias("line_id"),

@@ -16,6 +16,11 @@ from tabmill.operators.projection import select_once
 from tabmill.sources.delimited import CsvLayout
 
 
+def _header_start(layout: CsvLayout) -> str:
+    """A pattern for the first field of a header line."""
+    return f"(?i:{re.escape(layout.fields[0].header_name)})"
+
+
 def _is_plainly_valid(line: Column, layout: CsvLayout) -> Column:
     """One match that clears most lines, so that only the rest are checked field by field."""
     separator = re.escape(layout.separator)
@@ -25,52 +30,59 @@ def _is_plainly_valid(line: Column, layout: CsvLayout) -> Column:
         "bigint": PLAIN_WHOLE_TEXT,
     }
     record = separator.join(f"(?:{spellings[field.data_type]})?+" for field in layout.fields)
-    blank_or_header = rf" *+\z|(?i:{re.escape(layout.fields[0].header_name)})"
-    return line.rlike(rf"\A(?!{blank_or_header}){record}\z")
+    return line.rlike(rf"\A(?! *+\z|{_header_start(layout)}){record}\z")
+
+
+def _places(layout: CsvLayout, data_type: str) -> list[int]:
+    return [place for place, field in enumerate(layout.fields) if field.data_type == data_type]
 
 
 def _first_bad_column(fields: Column, layout: CsvLayout) -> Column:
     """The name of the first non-empty field that does not convert to its type."""
 
     def is_bad(text: Column, place: Column) -> Column:
-        fails = F.lit(False)
-        for data_type in ("double", "bigint"):
-            places = [i for i, field in enumerate(layout.fields) if field.data_type == data_type]
-            fails |= place.isin(places) & convert(text, data_type).isNull()
-        return (text != "") & fails
+        fails_as_double, fails_as_bigint = (
+            place.isin(_places(layout, data_type)) & convert(text, data_type).isNull()
+            for data_type in ("double", "bigint")
+        )
+        return (text != "") & (fails_as_double | fails_as_bigint)
 
     place = F.array_position(F.transform(fields, is_bad), True).cast("int") - 1
     return F.get(F.lit(layout.names), place)
 
 
-def _reason(line: Column, layout: CsvLayout) -> Column:
+def _reason(line: Column, fields: Column, layout: CsvLayout) -> Column:
     """Why a line is rejected; null if it is well-formed."""
-    fields = split_fields(line, layout.separator)
     return (
         F.when(_is_plainly_valid(line, layout), None)
         .when(is_blank(line), "blank")
         .when(~is_well_quoted(line, layout.separator), "quoting")
-        .when(F.lower(fields[0]) == layout.fields[0].header_name, "header")
+        .when(fields[0].rlike(rf"\A{_header_start(layout)}\z"), "header")
         .when(F.size(fields) != len(layout.fields), "field_count")
         .when(_first_bad_column(fields, layout).isNotNull(), "bad_number")
     )
 
 
-def _judge(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    return select_once(lines, "*", _reason(F.col("raw_line"), layout).alias("reason"))
-
-
 def accepted_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """``line_id`` and the typed fields of the well-formed lines. Empty fields are null."""
-    fields = split_fields(F.col("raw_line"), layout.separator)
-    records = _judge(lines.select("line_id", "raw_line"), layout).where("reason IS NULL")
-    return select_once(records, "line_id", fields.alias("fields")).selectExpr(
-        "line_id",
-        *(
-            f"try_cast(if(fields[{i}] = '', NULL, fields[{i}]) AS {f.data_type}) AS `{f.name}`"
-            for i, f in enumerate(layout.fields)
-        ),
-    )
+    line = F.col("raw_line")
+    fields = split_fields(line, layout.separator)
+    records = lines.where(_reason(line, fields, layout).isNull()).withColumn("_fields", fields)
+
+    # A cast per column would make Spark generate a method too long for the JVM to compile.
+    def as_double(text: Column, place: Column) -> Column:
+        return F.when(place.isin(_places(layout, "double")) & (text != ""), text).try_cast("double")
+
+    others, columns = [], []
+    for place, field in enumerate(layout.fields):
+        if field.data_type == "double":
+            columns.append(f"get(_doubles, {place}) AS `{field.name}`")
+        else:
+            value = F.expr(f"nullif(_fields[{place}], '')").try_cast(field.data_type)
+            others.append(value.alias(field.name))
+            columns.append(f"`{field.name}`")
+    doubles = F.transform("_fields", as_double).alias("_doubles")
+    return select_once(records, "line_id", doubles, *others).selectExpr("line_id", *columns)
 
 
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -79,6 +91,8 @@ def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The reason is the first that applies of ``blank``, ``quoting``, ``header``, ``field_count``
     and ``bad_number``. Only the last names a column.
     """
-    bad_column = _first_bad_column(split_fields(F.col("raw_line"), layout.separator), layout)
-    rejects = _judge(lines, layout).where("reason IS NOT NULL")
-    return rejects.withColumn("bad_column", F.when(F.col("reason") == "bad_number", bad_column))
+    line = F.col("raw_line")
+    fields = split_fields(line, layout.separator)
+    judged = select_once(lines, "*", _reason(line, fields, layout).alias("reason"))
+    bad_column = F.when(F.col("reason") == "bad_number", _first_bad_column(fields, layout))
+    return judged.where("reason IS NOT NULL").withColumn("bad_column", bad_column)

@@ -35,11 +35,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared folder, and return it without its lineage."""
+    """Compute ``df`` once, into the shared folder, keeping its partitions and their row order."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
 
 
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder, by default in the shared one, and read it back.
+
+    For results as large as an input table this beats `materialize`: the files are several times
+    smaller, and later steps read only the columns that they need.
+    """
+    path = path or scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of an iterative fit. Lost blocks are rebuilt from lineage."""
