@@ -1,8 +1,7 @@
 """Multinomial naive Bayes with smoothing 1 on the TF-IDF values of a text, for labels 0 and 1.
 
-Such a model is a prior plus, for every term, the *evidence* that one occurrence of it adds to the
-log odds of label 1. `fit_hashed_classifier` gives a model of fixed size, whose scoring needs no
-join. `TermClassifier` works on the real tokens, so it has no collisions and can be read.
+`fit_hashed_classifier` gives a model of fixed size, whose scoring needs no join. `TermClassifier`
+works on the real tokens, so it has no collisions and its weights can be read.
 """
 
 import math
@@ -12,7 +11,9 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,52 +27,56 @@ from tabmill.storage import materialize
 # Log odds this close to 0 are a tie, whatever order the words were added up in.
 TIE_MARGIN = 1e-9
 
-_VECTOR_FIELDS = "struct<type tinyint, size int, indices array<int>, values array<double>>"
 _WEIGHTS_SCHEMA = "token string, idf double, weight_0 double, weight_1 double"
 _PRIOR_SCHEMA = "prior_log_odds double"
 
 
-def _size_and_prior(df: DataFrame) -> tuple[int, float]:
-    """The number of documents, and the smoothed log odds of label 1 among them."""
-    n_documents, n_positive = df.selectExpr("count(*)", "count_if(label = 1)").first()
-    return n_documents, math.log((n_positive + 1) / (n_documents - n_positive + 1))
+def _label_counts(df: DataFrame) -> tuple[int, int]:
+    return tuple(df.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
 
-def _bucket_evidence(hashed: DataFrame, n_documents: int, n_buckets: int) -> np.ndarray:
-    """One aggregate, with at most a row per bucket, gives both the IDF and the class weights."""
+def _bucket_totals(hashed: DataFrame, n_buckets: int) -> np.ndarray:
+    """Three rows: per bucket, the documents that fill it and its occurrences under each label."""
     vector = F.unwrap_udt("_counts")
     entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("bucket", "tf")
     sums = [F.count("*"), F.expr("sum(tf * (1 - label))"), F.expr("sum(tf * label)")]
-    buckets, *totals = hashed.select("label", entries).groupBy("bucket").agg(*sums).toArrow()
-    counts = np.zeros((len(totals), n_buckets))
-    counts[:, buckets.to_numpy()] = [total.to_numpy() for total in totals]
-
-    idf = np.log((n_documents + 1) / (counts[0] + 1))
-    masses = counts[1:] * idf + 1
-    weight_0, weight_1 = np.log(masses / masses.sum(axis=1, keepdims=True))
-    return idf * (weight_1 - weight_0)
+    buckets, *columns = hashed.select("label", entries).groupBy("bucket").agg(*sums).toArrow()
+    totals = np.zeros((len(columns), n_buckets))
+    totals[:, buckets.to_numpy()] = [column.to_numpy() for column in columns]
+    return totals
 
 
 def fit_hashed_classifier(df: DataFrame, text: str, n_buckets: int = HASH_BUCKETS) -> PipelineModel:
     """One ML pipeline that goes from the raw ``text`` column to ``prediction``.
 
-    It predicts as MLlib's ``IDF`` and ``NaiveBayes`` do. Those would each read the texts, and the
-    latter merges a dense vector from every input partition in a single task.
+    Fitted on the documents, MLlib's ``IDF`` and ``NaiveBayes`` would each read the texts, and the
+    latter would merge a dense vector from every input partition in one task. So one aggregate by
+    bucket comes first, and ``NaiveBayes`` sees only each label's smoothed mean document.
     """
     hashing = [
         SQLTransformer(statement=f"SELECT *, {tokens_sql(text)} AS _tokens FROM __THIS__"),
         HashingTF(numFeatures=n_buckets, inputCol="_tokens", outputCol="_counts"),
     ]
-    n_documents, prior = _size_and_prior(df)
-    evidence = _bucket_evidence(PipelineModel(hashing).transform(df), n_documents, n_buckets)
-
-    log_odds = f"aggregate(cast(_terms AS {_VECTOR_FIELDS}).values, {prior!r}d, (a, b) -> a + b)"
-    decision = f"SELECT *, int({log_odds} > {TIE_MARGIN}) AS prediction FROM __THIS__"
-    scoring = [
-        ElementwiseProduct(scalingVec=Vectors.dense(evidence), inputCol="_counts", outputCol="_terms"),
-        SQLTransformer(statement=decision),
+    label_counts = _label_counts(df)
+    n_holders, *occurrences = _bucket_totals(PipelineModel(hashing).transform(df), n_buckets)
+    idf = np.log((sum(label_counts) + 1) / (n_holders + 1))
+    weighing = ElementwiseProduct(
+        scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_tfidf"
+    )
+
+    rows = [
+        (label, n + 1, (occurrences[label] * idf + 1) / (n + 1))
+        for label, n in enumerate(label_counts)
     ]
-    return PipelineModel(hashing + scoring)
+    means = small_table(df.sparkSession, rows, "label int, weight bigint, mean array<double>")
+    bayes = NaiveBayes(
+        featuresCol="_tfidf",
+        weightCol="weight",
+        smoothing=0.0,
+        thresholds=[1.0, math.exp(TIE_MARGIN)],
+    )
+    fitted = bayes.fit(means.withColumn("_tfidf", array_to_vector(F.col("mean"))))
+    return PipelineModel([*hashing, weighing, fitted])
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,8 @@ class TermClassifier:
 
     @classmethod
     def fit(cls, df: DataFrame, text: str) -> Self:
-        n_documents, prior = _size_and_prior(df)
-        idf = smoothed_idf(n_documents, F.count_if("is_first"))
+        n_0, n_1 = _label_counts(df)
+        idf = smoothed_idf(n_0 + n_1, F.count_if("is_first"))
         masses = materialize(
             token_occurrences(df, text, "label")
             .groupBy("token")
@@ -103,7 +108,7 @@ class TermClassifier:
             F.log(F.col(f"mass_{label}") / total).alias(f"weight_{label}")
             for label, total in enumerate(totals)
         ]
-        return cls(masses.select("token", "idf", *weights), prior)
+        return cls(masses.select("token", "idf", *weights), math.log((n_1 + 1) / (n_0 + 1)))
 
     @cached_property
     def _evidence(self) -> Lookup:
