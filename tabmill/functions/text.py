@@ -1,14 +1,16 @@
-"""Tokens and term counts of a text column."""
+"""Lower case and tokens of a text column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tokens_sql(text_column: str) -> str:
-    """The SQL behind `tokens`, for ML pipeline stages that are saved as text.
+def lower_case(text: Column) -> Column:
+    """The UNICODE collation keeps lower-casing independent of the executor's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
 
-    The UNICODE collation keeps lower-casing independent of the executor's locale.
-    """
+def tokens_sql(text_column: str) -> str:
+    """The SQL behind `tokens`, for ML pipeline stages that are saved as text."""
     lowered = f"lower(coalesce(`{text_column}`, '') COLLATE UNICODE) COLLATE UTF8_BINARY"
     return rf"array_remove(split({lowered}, r'\s+'), '')"
 
@@ -18,27 +20,10 @@ def tokens(text_column: str) -> Column:
     return F.expr(tokens_sql(text_column))
 
 
-def term_counts(sorted_tokens: Column) -> Column:
-    """Turn a sorted token array into ``(token, tf)`` structs, one per distinct token.
-
-    Counting inside the row saves the shuffle that exploding and grouping would need.
-    """
-    run_ends = F.array_remove(
-        F.transform(
-            sorted_tokens,
-            lambda token, i: F.when(token == F.get(sorted_tokens, i + 1), 0).otherwise(i + 1),
-        ),
-        0,
-    )
-
-    def runs(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                F.element_at(sorted_tokens, end).alias("token"),
-                (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint").alias("tf"),
-            ),
-        )
-
-    # Passing the run ends through a one-element array computes them once per row.
-    return F.transform(F.array(run_ends), runs)[0]
+def run_ends(sorted_tokens: Column) -> Column:
+    """Where, counting from 1, each run of equal tokens ends."""
+
+    def end_or_zero(token: Column, place: Column) -> Column:
+        return F.when(token == F.get(sorted_tokens, place + 1), 0).otherwise(place + 1)
+
+    return F.array_remove(F.transform(sorted_tokens, end_or_zero), 0)

@@ -9,7 +9,7 @@ def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "contacts as semicolon CSV with a header").parse_args(argv)
     spark = start_session("campaign-refusals")
     records = read_csv(spark, args.input, CAMPAIGN_CSV, "contact_id")
-    deliver_study(RefusalStudy(records), args.output)
+    deliver_study(RefusalStudy.fit(records), args.output)
 
 
 if __name__ == "__main__":

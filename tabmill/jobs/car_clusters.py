@@ -9,7 +9,7 @@ def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "car specifications as CSV with a header").parse_args(argv)
     spark = start_session("car-clusters")
     records = read_csv(spark, args.input, CAR_CSV, "car_id")
-    deliver_study(CarClusterStudy(records), args.output)
+    deliver_study(CarClusterStudy.fit(records), args.output)
 
 
 if __name__ == "__main__":

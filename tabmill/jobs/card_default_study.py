@@ -8,7 +8,7 @@ from tabmill.sources.lines import read_lines
 def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "card holders as CSV with 25 columns").parse_args(argv)
     spark = start_session("card-default-study")
-    deliver_study(DefaultStudy(read_lines(spark, args.input)), args.output)
+    deliver_study(DefaultStudy.fit(read_lines(spark, args.input)), args.output)
 
 
 if __name__ == "__main__":

@@ -7,7 +7,7 @@ from tabmill.plans.embeddings import EmbeddingStudy
 def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "vec_id, embedding and label as Parquet").parse_args(argv)
     embeddings = start_session("embedding-classes").read.parquet(args.input)
-    deliver_study(EmbeddingStudy(embeddings), args.output)
+    deliver_study(EmbeddingStudy.fit(embeddings), args.output)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "flower samples as CSV with a header").parse_args(argv)
     spark = start_session("flower-species")
     records = read_csv(spark, args.input, FLOWER_CSV, "sample_id")
-    deliver_study(SpeciesStudy(records), args.output)
+    deliver_study(SpeciesStudy.fit(records), args.output)
 
 
 if __name__ == "__main__":

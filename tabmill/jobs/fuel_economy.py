@@ -9,7 +9,7 @@ def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "fuel tests as CSV with a header").parse_args(argv)
     spark = start_session("fuel-economy")
     records = read_csv(spark, args.input, FUEL_CSV, "test_id")
-    deliver_study(FuelEconomyStudy(records), args.output)
+    deliver_study(FuelEconomyStudy.fit(records), args.output)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "user,item,rating lines without a header").parse_args(argv)
     spark = start_session("rating-prediction")
     records = read_csv(spark, args.input, RATING_CSV, "line_id")
-    deliver_study(RatingStudy(records), args.output)
+    deliver_study(RatingStudy.fit(records), args.output)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ from tabmill.sources.delimited import read_csv
 def main(argv: list[str] | None = None) -> None:
     args = batch_parser(__doc__, "category,message lines without a header").parse_args(argv)
     spark = start_session("spam-filter")
-    study = SpamStudy(read_csv(spark, args.input, MESSAGE_CSV, "message_id"))
+    study = SpamStudy.fit(read_csv(spark, args.input, MESSAGE_CSV, "message_id"))
     deliver_study(study, args.output)
     if args.output:
         study.model.save(f"{args.output}/model")

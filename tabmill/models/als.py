@@ -2,100 +2,127 @@
 
 This is the weighted-lambda method of Zhou, Wilkinson, Schreiber and Pan (2008). MLlib's version
 takes only 32-bit ids and holds all ratings of one user in one task, which a shared guest account
-breaks. Here the ratings are shuffled once per side into blocks of bounded size, those of a hot
-user or item into many. A half-step is then two cogroups: every block sums its part of the normal
-equations, and the parts meet to be solved. Only factors and sums move, and none are broadcast.
+breaks. Here the ratings are placed by the hybrid cut of Chen, Shi, Chen and Chen (2015):
+
+* An ordinary user has all their ratings in one block, and is sent the factors of those items.
+* A hot user's ratings stay with the items. Every item block sums up its part of the user's normal
+  equations, and only those sums meet.
+
+Items are treated alike. A half-step is one cogroup of a side's blocks with what the other side
+sent them. No factors are broadcast or collected.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.models import als_blocks
 from tabmill.models.als_blocks import BLOCK_SCHEMA, FACTOR_SCHEMA, PARCEL_SCHEMA, FitSettings
-from tabmill.models.fitting import partition_count
-from tabmill.operators.skew import Lookup, Salting
+from tabmill.models.fitting import partition_count, run_concurrently
+from tabmill.operators.skew import Lookup, hot_values
 from tabmill.operators.splitting import DEFAULT_SEED
-from tabmill.storage import cached, materialize
+from tabmill.storage import materialize, store
 
 RATINGS_PER_BLOCK = 2_000_000
 
-# A user or item is split over several blocks once it would fill this share of one.
-HOT_SHARE_OF_BLOCK = 0.125
+# A user or item is hot once its ratings would fill this share of a block.
+HOT_SHARE_OF_BLOCK = 1 / 32
 
 CHECKPOINT_INTERVAL = 5
 
 
-def _to_blocks(df: DataFrame, fit: FitSettings) -> DataFrame:
-    """One block per partition. Hashing would leave some partitions empty and double others."""
-    return df.repartitionById(fit.n_blocks, "block")
-
-
-def _per_block(df: DataFrame, step: Callable, schema: str, fit: FitSettings) -> DataFrame:
-    def run(rows: pa.Table) -> pa.Table:
-        return step(rows, fit)
+def _mark_hot(ratings: DataFrame, most_ratings: int) -> DataFrame:
+    """Add ``user_is_hot``, ``item_is_hot`` and ``copies``.
 
-    return _to_blocks(df, fit).groupBy("block").applyInArrow(run, schema)
+    The ratings of a hot item by a hot user cannot be spread by either. They become one row with
+    their mean, which counts ``copies`` times and so gives the same equations.
+    """
 
+    def is_hot(key: str) -> Column:
+        ids = [row.value for row in hot_values(ratings, F.col(key), most_ratings).collect()]
+        return F.col(key).isin(ids)
 
-def _deliver(parcels: DataFrame, resident: DataFrame, step: Callable, fit: FitSettings) -> DataFrame:
-    """Shuffle parcels to cached rows that stay where they are; ``step`` makes the next parcels."""
+    searches = [partial(is_hot, "user_id"), partial(is_hot, "item_id")]
+    user_is_hot, item_is_hot = run_concurrently(ratings.sparkSession, searches)
+    pairs = ratings.where(user_is_hot & item_is_hot).groupBy("user_id", "item_id")
+    merged = materialize(pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("copies")))
+    rows = ratings.where(~(user_is_hot & item_is_hot)).withColumn("copies", F.lit(1))
+    flags = {"user_is_hot": user_is_hot, "item_is_hot": item_is_hot}
+    return rows.unionByName(merged).withColumns(flags)
 
-    def run(resident_rows: pa.Table, arrivals: pa.Table) -> pa.Table:
-        return step(resident_rows, arrivals, fit)
 
-    pairs = resident.groupBy("block").cogroup(_to_blocks(parcels, fit).groupBy("block"))
-    return pairs.applyInArrow(run, PARCEL_SCHEMA)
+def _by_block(df: DataFrame, fit: FitSettings) -> GroupedData:
+    """One block per partition. Hashing would leave some partitions empty and double others."""
+    return df.repartitionById(fit.n_blocks, "block").groupBy("block")
 
 
 @dataclass(frozen=True)
 class _Side:
-    """The ratings in blocks by user or by item, and the partners that each block needs."""
+    """The stored blocks of the users or of the items."""
 
-    fit: FitSettings
     blocks: DataFrame
-    requests: DataFrame
+    fit: FitSettings
 
-    def next_equations(self, partner_equations: DataFrame) -> DataFrame:
-        """Solve the other side's equations, and sum up this side's from the resulting factors."""
-        factors = _deliver(partner_equations, self.requests, als_blocks.solve_and_reply, self.fit)
-        return _deliver(factors, self.blocks, als_blocks.sum_equations, self.fit)
+    @classmethod
+    def lay_out(cls, marked: DataFrame, owner: str, partner: str, fit: FitSettings) -> Self:
+        def home(key: str) -> Column:
+            return F.pmod(F.hash(key), F.lit(fit.n_blocks))
 
+        rows = marked.where(f"NOT {owner}_is_hot OR {partner}_is_hot").selectExpr(
+            f"{owner}_id AS owner",
+            f"{partner}_id AS partner",
+            f"{owner}_is_hot AS owner_is_hot",
+            f"{partner}_is_hot AS partner_is_hot",
+            "rating",
+            "copies",
+        )
+        placed = rows.withColumns({"block": home("owner"), "partner_home": home("partner")})
+        blocks = _by_block(placed, fit).applyInArrow(als_blocks.build_block, BLOCK_SCHEMA)
+        return cls(materialize(blocks), fit)
 
-@contextmanager
-def _laid_out(
-    ratings: DataFrame, owner: str, partner: str, fit: FitSettings, hot_ratings: int
-) -> Iterator[_Side]:
-    rows = ratings.selectExpr(
-        f"bigint({owner}) AS owner", f"bigint({partner}) AS partner", "double(rating) AS rating"
-    )
-    block = ((fit.home(F.col("owner")) + F.col("_salt")) % fit.n_blocks).cast("int")
-    placed = Salting.of(rows, ["owner"], hot_ratings).salt(rows).withColumn("block", block)
-    blocks = materialize(_per_block(placed.drop("_salt"), als_blocks.build_block, BLOCK_SCHEMA, fit))
-    partners = blocks.select("block", "partners")
-    requests = _per_block(partners, als_blocks.request_partners, PARCEL_SCHEMA, fit)
-    with cached(_to_blocks(blocks, fit)) as blocks, cached(_to_blocks(requests, fit)) as requests:
-        yield _Side(fit, blocks, requests)
+    def start(self) -> DataFrame:
+        """The parcels that follow from random factors on this side."""
+        fit = self.fit
 
+        def run(block: pa.Table) -> pa.Table:
+            return als_blocks.start(block, fit)
 
-def _factor_table(equations: DataFrame, key: str, fit: FitSettings) -> DataFrame:
-    factors = _per_block(equations, als_blocks.solve_to_rows, FACTOR_SCHEMA, fit)
-    return materialize(factors.withColumnRenamed("id", key))
+        return _by_block(self.blocks, fit).applyInArrow(run, PARCEL_SCHEMA)
+
+    def receive(self, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
+        """Deliver the other side's parcels, and run ``step`` on each block and its arrivals."""
+        fit = self.fit
+
+        def run(block: pa.Table, arrivals: pa.Table) -> pa.Table:
+            return step(block, arrivals, fit)
+
+        return _by_block(self.blocks, fit).cogroup(_by_block(parcels, fit)).applyInArrow(run, schema)
+
+
+def _alternate(users: _Side, items: _Side, iterations: int) -> DataFrame:
+    to_users = items.start()
+    for iteration in range(1, iterations):
+        if iteration % CHECKPOINT_INTERVAL == 0:
+            to_users = materialize(to_users)
+        to_users = items.receive(users.receive(to_users, als_blocks.advance), als_blocks.advance)
+    to_items = users.receive(to_users, als_blocks.advance)
+    user_rows = users.receive(to_users, als_blocks.finish, FACTOR_SCHEMA)
+    item_rows = items.receive(to_items, als_blocks.finish, FACTOR_SCHEMA)
+    return user_rows.selectExpr("'user' AS side", "*").union(item_rows.selectExpr("'item'", "*"))
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``items`` are stored tables of an id, its ``n_ratings`` and its ``factors``."""
+    """A stored ``table`` of each ``side`` and ``entity_id``, its ``n_ratings`` and ``factors``."""
 
+    table: DataFrame
     rank: int
-    users: DataFrame
-    items: DataFrame
 
     @classmethod
     def fit(
@@ -114,29 +141,25 @@ class FactorModel:
         """
         if iterations < 1 or penalty <= 0:
             raise ValueError("iterations and penalty must be positive")
+        ratings = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
         n_ratings = ratings.count()
         fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
-        hot_ratings = math.floor(HOT_SHARE_OF_BLOCK * n_ratings / fit.n_blocks) + 1
-
-        with (
-            _laid_out(ratings, "user_id", "item_id", fit, hot_ratings) as by_user,
-            _laid_out(ratings, "item_id", "user_id", fit, hot_ratings) as by_item,
-        ):
-            user_equations = _per_block(by_user.blocks, als_blocks.sum_from_start, PARCEL_SCHEMA, fit)
-            for iteration in range(1, iterations):
-                if iteration % CHECKPOINT_INTERVAL == 0:
-                    user_equations = materialize(user_equations)
-                user_equations = by_user.next_equations(by_item.next_equations(user_equations))
-            user_equations = materialize(user_equations)
-            users = _factor_table(user_equations, "user_id", fit)
-            items = _factor_table(by_item.next_equations(user_equations), "item_id", fit)
-        return cls(rank, users, items)
+        marked = _mark_hot(ratings, math.ceil(HOT_SHARE_OF_BLOCK * n_ratings / fit.n_blocks))
+        layouts = [
+            partial(_Side.lay_out, marked, "user", "item", fit),
+            partial(_Side.lay_out, marked, "item", "user", fit),
+        ]
+        users, items = run_concurrently(ratings.sparkSession, layouts)
+        return cls(store(_alternate(users, items, iterations)), rank)
+
+    def factors(self, side: str) -> DataFrame:
+        """``user_id`` and ``user_factors``, or the same for the side ``item``."""
+        entities = self.table.where(F.col("side") == side)
+        return entities.selectExpr(f"entity_id AS {side}_id", f"factors AS {side}_factors")
 
     def with_factors(self, df: DataFrame) -> DataFrame:
         """Add ``user_factors`` and ``item_factors``; null for an id that was not trained on."""
-        users = self.users.selectExpr("user_id", "factors AS user_factors")
-        items = self.items.selectExpr("item_id", "factors AS item_factors")
-        sides = [Lookup.of_stored(users, ["user_id"]), Lookup.of_stored(items, ["item_id"])]
+        sides = [Lookup.of_stored(self.factors(side), [f"{side}_id"]) for side in ("user", "item")]
         # If only the larger side needs a shuffle, the rows go through it without any factors.
         joined = df
         for side in sorted(sides, key=lambda side: -side.n_bytes):
@@ -147,3 +170,11 @@ class FactorModel:
         """Add the dot product ``prediction``; null for a user or item that was not trained on."""
         product = " + ".join(f"user_factors[{i}] * item_factors[{i}]" for i in range(self.rank))
         return self.with_factors(df).select(*df.columns, F.expr(product).alias("prediction"))
+
+    def save(self, path: str) -> None:
+        self.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        table = spark.read.schema(f"side string, {FACTOR_SCHEMA}").parquet(path)
+        return cls(table, max((len(row.factors) for row in table.head(1)), default=1))

@@ -1,32 +1,29 @@
 """The arithmetic that one task of alternating least squares does on one block of ratings.
 
-An *owner* is a user or item whose factors are being solved for; its *partners* are the items it
-rated, or the users who rated it. Vectors travel between tasks in *parcels*: one row per receiving
-block, holding ids and their vectors as packed arrays, so that Spark's cost per row does not apply
-to every vector.
+A block's *owners* are the users, or the items, whose factors it solves for. Their *partners* are
+the items they rated, or the users who rated them. Vectors travel between the two sides in
+*parcels*: one row per receiving block, so that Spark's cost per row is not paid for every vector.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
 
-from tabmill.models.arrays import to_lists, to_symmetric
+from tabmill.arrays import to_lists
 
-BLOCK_SCHEMA = (
-    "block int, owners binary, counts binary, partners binary, partner_of binary, ratings binary"
-)
-PARCEL_SCHEMA = "block int, ids binary, vectors binary"
-FACTOR_SCHEMA = "id bigint, n_ratings bigint, factors array<double>"
-
-# Modulus and multiplier of a Lehmer hash, whose products fit 64 bits in both Spark and NumPy.
-HASH_MODULUS = 2**31 - 1
-HASH_MULTIPLIER = 742_938_285
+_GROUPS_TYPE = """struct<ids array<bigint>, sizes array<bigint>, other_ids array<bigint>,
+    other_of array<int>, ratings array<double>, copies array<bigint>>"""
+BLOCK_SCHEMA = f"""block int, by_owner {_GROUPS_TYPE}, by_hot_partner {_GROUPS_TYPE},
+    hot_partner_homes array<int>, route_owners array<bigint>, route_blocks array<int>"""
+PARCEL_SCHEMA = "block int, sender int, content string, ids array<bigint>, vectors array<double>"
+FACTOR_SCHEMA = "entity_id bigint, n_ratings bigint, factors array<double>"
 
 N_START_VECTORS = 8191
-OWNERS_PER_STEP = 2048
+RATINGS_PER_STEP = 8192
 
 # Keeps the equations solvable where huge ratings would round the penalty away.
 MIN_RELATIVE_PENALTY = 1e-14
@@ -38,119 +35,165 @@ class FitSettings(NamedTuple):
     penalty: float
     seed: int
 
-    def home(self, ids: Column | np.ndarray) -> Column | np.ndarray:
-        """The block in which an owner's factors are solved."""
-        return (ids % HASH_MODULUS + HASH_MODULUS) * HASH_MULTIPLIER % HASH_MODULUS % self.n_blocks
-
-
-def _array(block: pa.Table, column: str, dtype: type = np.int64) -> np.ndarray:
-    return np.frombuffer(block[column][0].as_buffer(), dtype)
+    def start_factors(self, ids: np.ndarray) -> np.ndarray:
+        """Random factors that depend on the seed and the id alone, so any task can make them."""
+        vectors = np.random.default_rng(self.seed).random((N_START_VECTORS, self.rank))
+        return vectors[ids % N_START_VECTORS]
+
+
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _cell(values: np.ndarray | pa.ChunkedArray) -> pa.Array:
+    return to_lists(np.asarray(values)[None])
+
+
+class _Groups(NamedTuple):
+    """Ratings in runs, one per id, by rising size. Each is with ``other_ids[other_of]``."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    other_ids: np.ndarray
+    other_of: np.ndarray
+    ratings: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, key: str, other: str) -> Self:
+        keys, others = (rows[name].combine_chunks().dictionary_encode() for name in (key, other))
+        sizes = np.bincount(keys.indices)
+        by_size = np.argsort(sizes, stable=True)
+        order = np.argsort(np.argsort(by_size).astype(np.int32)[keys.indices])
+        return cls(
+            keys.dictionary.to_numpy()[by_size],
+            sizes[by_size],
+            others.dictionary.to_numpy(),
+            *(column.to_numpy()[order] for column in (others.indices, rows["rating"], rows["copies"])),
+        )
+
+    @classmethod
+    def from_cell(cls, cell: pa.ChunkedArray) -> Self:
+        return cls(*map(_values, cell.flatten()))
+
+    def to_cell(self) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(_cell, self)), self._fields)
+
+    def equations(self, other_factors: np.ndarray) -> Iterator[np.ndarray]:
+        """Stacks of each id's [X r]'[X r], with its rating count in place of r'r."""
+        padded = np.pad(other_factors, [(0, 0), (0, 1)])
+        yield np.empty((0, padded.shape[1], padded.shape[1]))
+
+        # Neighbours with equally many ratings share one batched matrix product.
+        offsets = np.cumulative_sum(self.sizes, include_initial=True)
+        steps = self.sizes + offsets[:-1] // RATINGS_PER_STEP
+        for first, last in pairwise(np.flatnonzero(np.diff(steps, prepend=0, append=0))):
+            span = slice(offsets[first], offsets[last])
+            copies = self.copies[span].reshape(last - first, -1)
+            design = padded.take(self.other_of[span], axis=0)
+            design[:, -1] = self.ratings[span]
+            design = design.reshape(*copies.shape, -1)
+            matrices = design.mT @ (design * copies[:, :, None] if copies.max() > 1 else design)
+            matrices[:, -1, -1] = copies.sum(axis=1)
+            yield matrices
+
+
+def build_block(rows: pa.Table) -> pa.Table:
+    """Put a block's ratings into one row, with the blocks that its results have to go to."""
+    partner_is_hot = pc.field("partner_is_hot")
+    own, of_hot_partners = rows.filter(~pc.field("owner_is_hot")), rows.filter(partner_is_hot)
+    by_hot_partner = _Groups.of(of_hot_partners, "partner", "owner")
+    first_rows = pc.index_in(by_hot_partner.ids, of_hot_partners["partner"])
+    routes = own.filter(~partner_is_hot).group_by(["owner", "partner_home"]).aggregate([])
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "by_owner": _Groups.of(own, "owner", "partner").to_cell(),
+            "by_hot_partner": by_hot_partner.to_cell(),
+            "hot_partner_homes": _cell(of_hot_partners["partner_home"].take(first_rows)),
+            "route_owners": _cell(routes["owner"]),
+            "route_blocks": _cell(routes["partner_home"]),
+        }
+    )
 
 
-def _pack(receivers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+def _pack(
+    content: str, sender: int, receivers: np.ndarray, ids: np.ndarray, vectors: np.ndarray
+) -> pa.Table:
     order = np.argsort(receivers, stable=True)
     blocks, starts = np.unique(receivers[order], return_index=True)
-    parts = np.split(order, starts[1:])
+    offsets, width = np.append(starts, len(order)), np.prod(vectors.shape[1:])
     return pa.table(
         {
-            "block": blocks.astype(np.int32),
-            "ids": [ids[part].tobytes() for part in parts],
-            "vectors": [vectors.take(part, axis=0).tobytes() for part in parts],
+            "block": blocks,
+            "sender": np.full_like(blocks, sender),
+            "content": pa.repeat(content, len(blocks)),
+            "ids": pa.ListArray.from_arrays(offsets, ids[order]),
+            "vectors": pa.ListArray.from_arrays(offsets * width, vectors.take(order, 0).ravel()),
         }
     )
 
 
-def _unpack(parcels: pa.Table, dtype: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.concat([np.frombuffer(cell.as_buffer(), np.int64) for cell in parcels["ids"]])
-    vectors = np.concat([np.frombuffer(cell.as_buffer(), dtype) for cell in parcels["vectors"]])
-    return ids, vectors.reshape(len(ids), -1)
-
-
-def build_block(rows: pa.Table, fit: FitSettings) -> pa.Table:
-    """Put a block's ratings into one row, ordered by their owner's rating count and id."""
-    owners, owner_of, counts = np.unique(rows["owner"], return_inverse=True, return_counts=True)
-    partners, partner_of = np.unique(rows["partner"], return_inverse=True)
-    by_count = np.argsort(counts, stable=True)
-    order = np.argsort(counts[owner_of] * len(owners) + owner_of)
-    arrays = {
-        "owners": owners[by_count],
-        "counts": counts[by_count],
-        "partners": partners,
-        "partner_of": partner_of[order].astype(np.int32),
-        "ratings": rows["rating"].to_numpy()[order],
-    }
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.table({"block": rows["block"][:1]} | packed)
-
-
-def request_partners(block: pa.Table, fit: FitSettings) -> pa.Table:
-    """Parcels that tell each partner's home that this block needs its factors."""
-    partners = _array(block, "partners")
-    return _pack(fit.home(partners), partners, np.full_like(partners, block["block"][0].as_py()))
-
-
-def sum_from_start(block: pa.Table, fit: FitSettings) -> pa.Table:
-    """Like `sum_equations`, from random factors that depend on the seed and the id alone."""
-    start = np.random.default_rng(fit.seed).random((N_START_VECTORS, fit.rank))
-    return _equations(block, start[_array(block, "partners") % N_START_VECTORS], fit)
-
-
-def sum_equations(block: pa.Table, partner_factors: pa.Table, fit: FitSettings) -> pa.Table:
-    """Parcels with this block's part of each owner's normal equations, for the owner's home."""
-    ids, factors = _unpack(partner_factors)
-    return _equations(block, factors.take(np.argsort(ids, stable=True), axis=0), fit)
-
-
-def _equations(block: pa.Table, partner_factors: np.ndarray, fit: FitSettings) -> pa.Table:
-    """Per owner, the upper triangle of [X r]'[X r], with the rating count in place of r'r."""
-    owners, counts = _array(block, "owners"), _array(block, "counts")
-    partner_of = _array(block, "partner_of", np.int32)
-    ratings = _array(block, "ratings", np.float64)
-    padded_factors = np.pad(partner_factors, [(0, 0), (0, 1)])
-    row, column = np.triu_indices(fit.rank + 1)
-    equations = np.empty((len(owners), len(row)))
-
-    # Owners with equally many ratings lie side by side and share one batched matrix product.
-    offsets = np.cumulative_sum(counts, include_initial=True)
-    count_changes = np.flatnonzero(np.diff(counts, prepend=0, append=0))
-    for first, last in pairwise(np.union1d(count_changes, range(0, len(owners), OWNERS_PER_STEP))):
-        span = slice(offsets[first], offsets[last])
-        design = padded_factors.take(partner_of[span], axis=0)
-        design[:, -1] = ratings[span]
-        design = design.reshape(last - first, counts[first], -1)
-        equations[first:last] = (design.mT @ design)[:, row, column]
-    equations[:, -1] = counts
-    return _pack(fit.home(owners), owners, equations)
-
-
-def _best_factors(equations: np.ndarray, fit: FitSettings) -> np.ndarray:
-    matrices = to_symmetric(equations, fit.rank + 1)
+def _look_up(wanted: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return vectors.take(pc.index_in(wanted, pa.array(ids)).to_numpy(), axis=0)
+
+
+def _best_factors(matrices: np.ndarray, fit: FitSettings) -> tuple[np.ndarray, np.ndarray]:
     gram, targets, counts = matrices[:, :-1, :-1], matrices[:, :-1, -1:], matrices[:, -1, -1]
     ridge = np.maximum(fit.penalty * counts, MIN_RELATIVE_PENALTY * np.linalg.trace(gram))
     gram[:, range(fit.rank), range(fit.rank)] += ridge[:, None]
-    return np.linalg.solve(gram, targets)[:, :, 0]
+    return counts.astype(np.int64), np.linalg.solve(gram, targets)[:, :, 0]
+
+
+def _solve(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> tuple[np.ndarray, ...]:
+    """The ids of a block's owners, hot ones included, their rating counts and best factors."""
+    own = _Groups.from_cell(block["by_owner"])
+    sent = arrivals.filter(pc.field("content") == "factors")
+    if sent.num_rows:
+        vectors = _values(sent["vectors"]).reshape(-1, fit.rank)
+        partner_factors = _look_up(own.other_ids, _values(sent["ids"]), vectors)
+    else:
+        partner_factors = fit.start_factors(own.other_ids)
+
+    parts = arrivals.filter(pc.field("content") == "equations")
+    hot_ids, hot_of = np.unique(_values(parts["ids"]), return_inverse=True)
+    sums = np.zeros((len(hot_ids), fit.rank + 1, fit.rank + 1))
+    np.add.at(sums, hot_of, _values(parts["vectors"]).reshape(-1, *sums.shape[1:]))
+
+    solved = [_best_factors(matrices, fit) for matrices in own.equations(partner_factors)]
+    counts, factors = zip(*solved, _best_factors(sums, fit))
+    return np.concat([own.ids, hot_ids]), np.concat(counts), np.concat(factors)
+
+
+def _hot_partner_parcels(block: pa.Table, sender: int, factors_of) -> pa.Table:
+    hot = _Groups.from_cell(block["by_hot_partner"])
+    equations = np.concat(list(hot.equations(factors_of(hot.other_ids))))
+    return _pack("equations", sender, _values(block["hot_partner_homes"]), hot.ids, equations)
+
+
+def start(block: pa.Table, fit: FitSettings) -> pa.Table:
+    """The first parcels. They hold no factors, since the receivers make the random ones."""
+    return _hot_partner_parcels(block, block["block"][0].as_py(), fit.start_factors)
 
 
-def _solve(parcels: pa.Table, fit: FitSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted ids of a home's owners, their rating counts and their best factors."""
-    ids, parts = _unpack(parcels)
-    owners, first_parts, owner_of = np.unique(ids, return_index=True, return_inverse=True)
-    equations = parts.take(first_parts, axis=0)
-    further_parts = np.delete(np.arange(len(ids)), first_parts)
-    np.add.at(equations, owner_of[further_parts], parts[further_parts])
-    steps = np.split(equations, range(OWNERS_PER_STEP, len(owners), OWNERS_PER_STEP))
-    factors = np.concat([_best_factors(step, fit) for step in steps])
-    return owners, equations[:, -1].astype(np.int64), factors
+def advance(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
+    """Solve for a block's owners, and give the parcels that the other side needs next."""
+    here = (block if block.num_rows else arrivals)["block"][0].as_py()
+    ids, _, factors = _solve(block, arrivals, fit)
 
+    def factors_of(wanted: np.ndarray) -> np.ndarray:
+        return _look_up(wanted, ids, factors)
 
-def solve_and_reply(requests: pa.Table, equations: pa.Table, fit: FitSettings) -> pa.Table:
-    """Parcels with the new factors of a home's owners, for the blocks that need them."""
-    owners, _, factors = _solve(equations, fit)
-    wanted, requesters = _unpack(requests, np.int64)
-    return _pack(requesters[:, 0], wanted, factors.take(owners.searchsorted(wanted), axis=0))
+    # A hot owner's factors go back to the blocks that its equations came from.
+    parts = arrivals.filter(pc.field("content") == "equations")
+    senders = np.repeat(parts["sender"], pc.list_value_length(parts["ids"]))
+    receivers = np.concat([_values(block["route_blocks"]), senders])
+    owners = np.concat([_values(block["route_owners"]), _values(parts["ids"])])
+    parcels = _pack("factors", here, receivers, owners, factors_of(owners))
+    return pa.concat_tables([parcels, _hot_partner_parcels(block, here, factors_of)])
 
 
-def solve_to_rows(equations: pa.Table, fit: FitSettings) -> pa.Table:
-    """The factors of a home's owners, one row each."""
-    owners, counts, factors = _solve(equations, fit)
-    return pa.table({"id": owners, "n_ratings": counts, "factors": to_lists(factors)})
+def finish(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
+    """Solve for a block's owners, and give one row for each."""
+    ids, counts, factors = _solve(block, arrivals, fit)
+    return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})

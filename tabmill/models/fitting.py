@@ -33,7 +33,7 @@ def canonical_layout(df: DataFrame, identity: Sequence[str], n_rows: int) -> Dat
     return df.repartition(partition_count(n_rows), *identity).sortWithinPartitions(*identity)
 
 
-def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], object]]) -> list:
+def run_concurrently(spark: SparkSession, fits: Iterable[Callable[[], object]]) -> list:
     """Run independent fits side by side, so that one fills the cores while another waits."""
     with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]

@@ -1,6 +1,6 @@
 """K-means: fitting from a seed, refining given centres, and assigning rows to centres."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -8,11 +8,13 @@ from typing import NamedTuple, Self
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.vectors import arg_min, literal_matrix, squared_distances, to_vector
-from tabmill.models.fitting import canonical_layout, fit_concurrently
+from tabmill.functions.vectors import arg_min, literal_matrix
+from tabmill.models.features import FeatureColumns, Features
+from tabmill.models.fitting import canonical_layout, run_concurrently
 from tabmill.operators.copies import tally
 from tabmill.operators.scaling import Standardizer
 from tabmill.sources.tables import small_table
@@ -29,21 +31,18 @@ _SWEEP_SCHEMA = (
 
 @dataclass(frozen=True)
 class Clustering:
-    """Cluster centres, one per row of ``centers``, in the space of some columns."""
+    """Cluster centres, one per row of ``centers``, in the space of some features."""
 
-    features: Sequence[str]
+    features: Features
     centers: np.ndarray
 
-    def distances(self) -> Column:
-        return squared_distances(self.features, self.centers)
-
     def center_of(self, cluster_id: Column) -> Column:
         return F.get(literal_matrix(self.centers), cluster_id)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``cluster_id`` (ties to the lower), its ``center`` and the ``squared_distance``."""
         cluster_id = arg_min(F.col("_distances"))
-        return df.withColumn("_distances", self.distances()).select(
+        return df.withColumn("_distances", self.features.squared_distances(self.centers)).select(
             *df.columns,
             cluster_id.alias("cluster_id"),
             self.center_of(cluster_id).alias("center"),
@@ -51,6 +50,14 @@ class Clustering:
         )
 
 
+class Members(NamedTuple):
+    """Per centre, the rows nearest to it: their number, summed squared distance and mean."""
+
+    sizes: list[int]
+    costs: list[float]
+    means: np.ndarray
+
+
 class Refinement(NamedTuple):
     centers: np.ndarray
     sizes: list[int]
@@ -61,34 +68,39 @@ class Refinement(NamedTuple):
 class WeightedPoints:
     """Stored points to be clustered, each standing for ``weight`` rows."""
 
-    features: Sequence[str]
+    features: Features
     points: DataFrame
     n_points: int
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], identity: Sequence[str]) -> Self:
+    def of(cls, df: DataFrame, features: Features, identity: Sequence[str]) -> Self:
         """Take rows with finite features and a ``weight``, which ``identity`` tells apart."""
         n_points = df.count()
-        points = canonical_layout(df, identity, n_points).select(*features, "weight")
+        points = canonical_layout(df, identity, n_points).select(*features.columns, "weight")
         return cls(features, materialize(points), n_points)
 
     def cluster(self, k: int, seed: int = SEED, max_iterations: int = MAX_ITERATIONS) -> Clustering:
         """Fit at most ``k`` centres with MLlib, starting from k-means|| seeds."""
         if self.n_points == 0:
-            return Clustering(self.features, np.empty((0, len(self.features))))
+            return Clustering(self.features, np.empty((0, len(self.features.names))))
+        vectors = self.points.withColumn("features", array_to_vector(self.features.array()))
         kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="weight")
-        model = kmeans.fit(self.points.select(to_vector(self.features).alias("features"), "weight"))
-        return Clustering(self.features, np.array(model.clusterCenters()))
-
-    def sizes_and_means(self, centers: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """How many rows are nearest to each centre, and their mean: the centre itself if none."""
-        distances = self.points.withColumn("_distances", squared_distances(self.features, centers))
-        mean = ", ".join(f"sum(`{feature}` * weight) / sum(weight)" for feature in self.features)
-        clusters = distances.groupBy(arg_min(F.col("_distances")))
-        sizes, means = [0] * len(centers), centers.copy()
-        for place, size, point in clusters.agg(F.sum("weight"), F.expr(f"array({mean})")).collect():
-            sizes[place], means[place] = size, point
-        return sizes, means
+        return Clustering(self.features, np.array(kmeans.fit(vectors).clusterCenters()))
+
+    def members(self, centers: np.ndarray) -> Members:
+        """One aggregate. The mean of a centre without rows is the centre itself."""
+        assigned = Clustering(self.features, centers).assign(self.points)
+        mean = (f"sum(_point[{place}] * weight) / sum(weight)" for place in range(centers.shape[1]))
+        clusters = assigned.withColumn("_point", self.features.array()).groupBy("cluster_id")
+        totals = clusters.agg(
+            F.sum("weight"),
+            F.expr("sum(squared_distance * weight)"),
+            F.expr(f"array({', '.join(mean)})"),
+        )
+        sizes, costs, means = [0] * len(centers), [0.0] * len(centers), centers.copy()
+        for place, *values in totals.collect():
+            sizes[place], costs[place], means[place] = values
+        return Members(sizes, costs, means)
 
     def refine(self, centers: ArrayLike, max_iterations: int = MAX_ITERATIONS) -> Refinement:
         """Run Lloyd's iterations from given centres, which ``pyspark.ml`` has no setting for.
@@ -98,39 +110,30 @@ class WeightedPoints:
         centers = np.array(centers, dtype=float)
         sizes, iterations, shift = [0] * len(centers), 0, np.inf
         while iterations < max_iterations and shift > TOLERANCE:
-            sizes, means = self.sizes_and_means(centers)
+            sizes, _, means = self.members(centers)
             shift = np.linalg.norm(means - centers, axis=1).max()
             centers, iterations = means, iterations + 1
         return Refinement(centers, sizes, iterations)
 
+    def total_cost(self) -> float:
+        """The summed squared distance of all rows to their mean."""
+        overall_mean = self.members(np.zeros((1, len(self.features.names)))).means
+        return self.members(overall_mean).costs[0]
+
     def sweep(self, ks: Sequence[int]) -> DataFrame:
-        """Cluster for every ``k``, and give each cluster's ``center``, size ``n`` and ``cost``.
+        """Cluster for every ``k``: each ``center``, its size ``n``, its ``cost`` and `total_cost`."""
+
+        def clusters(k: int) -> list[tuple]:
+            centers = self.cluster(k).centers
+            sizes, costs, _ = self.members(centers)
+            return [(k, place, *row) for place, row in enumerate(zip(centers, sizes, costs))]
 
-        The cost sums the squared distances to the centre; ``total_cost`` is that of one cluster.
-        """
         spark = self.points.sparkSession
-        if self.n_points == 0:
-            return small_table(spark, [], _SWEEP_SCHEMA)
-        clusterings = dict(zip(ks, fit_concurrently(spark, [partial(self.cluster, k) for k in ks])))
-        _, overall_mean = self.sizes_and_means(np.zeros((1, len(self.features))))
-        costs = self._costs(clusterings | {1: Clustering(self.features, overall_mean)})
-        _, total_cost = costs[1, 0]
-        rows = [
-            (k, cluster_id, center, *costs.get((k, cluster_id), (0, 0.0)), total_cost)
-            for k, clustering in clusterings.items()
-            for cluster_id, center in enumerate(clustering.centers)
-        ]
+        runs = [self.total_cost, *(partial(clusters, k) for k in ks)]
+        total_cost, *results = run_concurrently(spark, runs)
+        rows = [(*row, total_cost) for result in results for row in result]
         return small_table(spark, rows, _SWEEP_SCHEMA)
 
-    def _costs(self, clusterings: Mapping[int, Clustering]) -> dict[tuple[int, int], tuple]:
-        """The size and cost of every non-empty cluster of several clusterings, in one scan."""
-        options = F.array(*(F.struct(F.lit(k), each.distances()) for k, each in clusterings.items()))
-        distances = self.points.select("weight", F.inline(options).alias("k", "distances"))
-        costs = distances.groupBy("k", arg_min(F.col("distances"))).agg(
-            F.sum("weight"), F.sum(F.col("weight") * F.array_min("distances"))
-        )
-        return {(k, cluster_id): (n, cost) for k, cluster_id, n, cost in costs.collect()}
-
 
 def standardized_points(
     df: DataFrame, features: Sequence[str]
@@ -142,4 +145,4 @@ def standardized_points(
     distinct = tally(df, features)
     scaler = Standardizer.fit_weighted(distinct, features)
     complete = scaler.scale(distinct.dropna())
-    return scaler, WeightedPoints.of(complete, scaler.scaled_columns, identity=features)
+    return scaler, WeightedPoints.of(complete, FeatureColumns(scaler.scaled_columns), features)

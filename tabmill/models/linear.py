@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tabmill.arrays import to_matrix, to_symmetric
 from tabmill.functions.vectors import dot
-from tabmill.models.arrays import to_matrix, to_symmetric
 from tabmill.operators.splitting import TRAIN
 from tabmill.storage import materialize
 

@@ -1,6 +1,5 @@
 """Principal components from one scan for the covariance matrix."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.functions.vectors import dot
+from tabmill.models.features import Features
 from tabmill.operators.correlation import co_moments
 from tabmill.sources.tables import small_table
 
@@ -21,17 +20,18 @@ class PrincipalAxes:
     eigensolver, the sign could flip from one run to the next.
     """
 
-    features: Sequence[str]
+    features: Features
     k: int
     means: np.ndarray
     axes: np.ndarray
     variance_shares: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], k: int) -> Self:
+    def fit(cls, df: DataFrame, features: Features, k: int) -> Self:
         """Fit on rows whose features are all finite. The features are not scaled."""
-        means, scatter = np.zeros(len(features)), np.zeros((len(features), len(features)))
-        for pair in co_moments(df, features).collect():
+        width = len(features.names)
+        means, scatter = np.zeros(width), np.zeros((width, width))
+        for pair in co_moments(df, features.array(), width).collect():
             means[pair.a] = pair.mean_a or 0.0
             if pair.squares_a and pair.squares_b:
                 scatter[pair.a, pair.b] = scatter[pair.b, pair.a] = pair.cross
@@ -48,12 +48,14 @@ class PrincipalAxes:
 
     def components(self) -> list[Column]:
         """``pc1`` to ``pc<k>``: the uncentred features projected on the kept axes."""
-        named_axes = zip(self.component_columns, self.axes)
-        return [dot(self.features, axis).alias(name) for name, axis in named_axes]
+        products = self.features.dot_products(self.axes[: self.k])
+        return [products[place].alias(name) for place, name in enumerate(self.component_columns)]
 
     def residual(self) -> Column:
         """The squared length of the part of the centred features that the kept axes miss."""
-        lost = (dot(self.features, axis) - float(axis @ self.means) for axis in self.axes[self.k :])
+        dropped = self.axes[self.k :]
+        products = self.features.dot_products(dropped)
+        lost = (products[place] - float(mean) for place, mean in enumerate(dropped @ self.means))
         return sum((part**2 for part in lost), F.lit(0.0))
 
     def loadings(self, spark: SparkSession) -> DataFrame:
@@ -61,7 +63,7 @@ class PrincipalAxes:
         rows = [
             (place + 1, feature, loading, self.variance_shares[place])
             for place, axis in enumerate(self.axes[: self.k])
-            for feature, loading in zip(self.features, axis)
+            for feature, loading in zip(self.features.names, axis)
         ]
         schema = "component int, feature string, loading double, explained_variance double"
         return small_table(spark, rows, schema)

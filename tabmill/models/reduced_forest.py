@@ -1,11 +1,13 @@
 """Reduce, then classify: a random forest on the leading principal components."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tabmill.models.features import Features
 from tabmill.models.pca import PrincipalAxes
-from tabmill.models.trees import fit_forest
+from tabmill.models.trees import TreeModel, training_set
 from tabmill.operators.splitting import split_of, train_rows
 from tabmill.storage import materialize
 
@@ -16,17 +18,22 @@ MAX_DEPTH = 5
 TRAIN_SHARE = 0.7
 
 
+@dataclass(frozen=True)
 class ReducedForest:
-    """The axes are found on all examples, which needs no label; the forest sees the train rows."""
+    """``examples`` holds the key, ``label``, components and ``split`` of what it was fitted on."""
 
-    def __init__(self, examples: DataFrame, key: str, features: Sequence[str], train_share: float):
-        self.axes = PrincipalAxes.fit(examples, features, N_COMPONENTS)
-        reduced = materialize(examples.select(key, "label", *self.axes.components()))
-        self.examples = reduced.withColumn("split", split_of([key], train_share))
-        self.forest = fit_forest(
-            train_rows(self.examples), self.axes.component_columns, [key], N_TREES, MAX_DEPTH
-        )
+    axes: PrincipalAxes
+    forest: TreeModel
+    examples: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame, key: str, features: Features, train_share: float) -> Self:
+        """The axes are found on all rows, which needs no label. The forest sees the train rows."""
+        axes = PrincipalAxes.fit(df, features, N_COMPONENTS)
+        reduced = materialize(df.select(key, "label", *axes.components()))
+        examples = reduced.withColumn("split", split_of([key], train_share))
+        with training_set(train_rows(examples), axes.component_columns, [key]) as training:
+            return cls(axes, training.fit_forest(N_TREES, MAX_DEPTH), examples)
 
     def predictions(self) -> DataFrame:
-        """The key, ``label``, components, ``split`` and ``prediction`` of every example."""
         return self.forest.predict(self.examples)

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tabmill.arrays import to_matrix
 from tabmill.models.als import FactorModel
-from tabmill.models.arrays import to_matrix
 from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup, spread
 from tabmill.storage import materialize, store
@@ -120,8 +120,8 @@ def top_unrated_items(
 
     ``place`` runs from 1 by falling ``score``, ties to the smaller ``item_id``.
     """
-    users = model.users.select("user_id", "factors")
-    lengths = model.items.select("item_id", "factors", _length(model.rank).alias("length"))
+    users = model.factors("user").toDF("user_id", "factors")
+    lengths = model.factors("item").toDF("item_id", "factors").withColumn("length", _length(model.rank))
     items = rank_rows(lengths, [F.desc("length"), "item_id"], "position").withColumn(
         "block", F.expr(f"position DIV {block_size}")
     )

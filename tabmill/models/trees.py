@@ -1,7 +1,8 @@
 """Gini decision trees and random forests on MLlib, with their rules as tables."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -13,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import to_vector
@@ -149,60 +150,57 @@ class TreeModel:
         return cls(features, n_classes, _MODEL_KINDS[kind].load(f"{path}/fitted") if kind else None)
 
 
-def _fit(
-    estimator: DecisionTreeClassifier | RandomForestClassifier,
-    df: DataFrame,
-    features: Sequence[str],
-    identity: Sequence[str],
-) -> TreeModel:
-    n_rows, top_label = df.agg(F.count("*"), F.max("label")).first()
-    if n_rows == 0:
-        return TreeModel(features, 0, None)
-    n_classes = int(top_label) + 1
-    estimator.setParams(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="_prediction",
-        rawPredictionCol="_votes",
-        probabilityCol="_probabilities",
-        leafCol="_leaf",
-        minInfoGain=MIN_GAIN,
-    )
-    weights = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
-    # Declaring the classes spares MLlib a scan and lifts its limit of 100 inferred classes.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    label = F.col("label").cast("double").alias("_label", metadata=classes)
-
-    with cached(canonical_layout(df, identity, n_rows).select("label", *features, *weights)) as rows:
-        examples = rows.select(label, to_vector(features).alias("_features"), *weights)
-        return TreeModel(features, n_classes, estimator.fit(examples))
-
-
-def fit_tree(
-    df: DataFrame,
-    features: Sequence[str],
-    identity: Sequence[str],
-    max_depth: int,
-    weight: str | None = None,
-    seed: int = DEFAULT_SEED,
-) -> TreeModel:
-    """Learn ``label`` (0, 1, ...) from finite features.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cached examples that any number of trees and forests can learn from; see `training_set`."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    n_classes: int
+    weight: str | None
+
+    def where(self, condition: Column) -> Self:
+        """A part of the examples, chosen by their identity, without laying them out again."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows, n_classes=0 if rows.isEmpty() else self.n_classes)
+
+    def fit_tree(self, max_depth: int, seed: int = DEFAULT_SEED) -> TreeModel:
+        return self._fit(DecisionTreeClassifier(maxDepth=max_depth, seed=seed))
+
+    def fit_forest(self, n_trees: int, max_depth: int, seed: int = DEFAULT_SEED) -> TreeModel:
+        """Each tree learns from a bootstrap sample, and each node from a few random features."""
+        return self._fit(RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed))
+
+    def _fit(self, estimator: DecisionTreeClassifier | RandomForestClassifier) -> TreeModel:
+        if self.n_classes == 0:
+            return TreeModel(self.features, 0, None)
+        estimator.setParams(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol=self.weight or "",
+            predictionCol="_prediction",
+            rawPredictionCol="_votes",
+            probabilityCol="_probabilities",
+            leafCol="_leaf",
+            minInfoGain=MIN_GAIN,
+        )
+        # Declaring the classes spares MLlib a scan and lifts its limit of 100 inferred classes.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(self.n_classes, 2)}}
+        label = F.col("label").cast("double").alias("_label", metadata=classes)
+        examples = self.rows.select("*", label, to_vector(self.features).alias("_features"))
+        return TreeModel(self.features, self.n_classes, estimator.fit(examples))
+
+
+@contextmanager
+def training_set(
+    df: DataFrame, features: Sequence[str], identity: Sequence[str], weight: str | None = None
+) -> Iterator[TrainingSet]:
+    """Lay out rows with finite features and a ``label`` (0, 1, ...) for repeatable fits.
 
     Only identical rows may share their ``identity`` columns. With ``weight``, each row stands for
     that many copies.
     """
-    tree = DecisionTreeClassifier(maxDepth=max_depth, seed=seed)
-    return _fit(tree.setWeightCol(weight) if weight else tree, df, features, identity)
-
-
-def fit_forest(
-    df: DataFrame,
-    features: Sequence[str],
-    identity: Sequence[str],
-    n_trees: int,
-    max_depth: int,
-    seed: int = DEFAULT_SEED,
-) -> TreeModel:
-    """Like `fit_tree`, for a forest of trees on bootstrap samples and random feature subsets."""
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-    return _fit(forest, df, features, identity)
+    n_rows, n_classes = df.selectExpr("count(*)", "coalesce(int(max(label)) + 1, 0)").first()
+    columns = dict.fromkeys([*identity, "label", *features, *([weight] if weight else [])])
+    with cached(canonical_layout(df.select(*columns), identity, n_rows)) as rows:
+        yield TrainingSet(rows, features, n_classes, weight)

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.models.fitting import fit_concurrently
-from tabmill.models.trees import TreeModel, fit_tree
-from tabmill.operators.splitting import TEST, TRAIN, fold_of, train_rows
+from tabmill.models.fitting import run_concurrently
+from tabmill.models.trees import TrainingSet, TreeModel, training_set
+from tabmill.operators.splitting import TEST, TRAIN, fold_of
 from tabmill.sources.tables import small_table
 
 _SWEEP_SCHEMA = (
@@ -64,13 +64,15 @@ def tree_depth_sweep(
     tree is the top of any deeper one, so each fold is fitted and scored only once, at full depth.
     """
 
-    def judge(fold: int) -> _FoldScore:
-        split = F.when(fold_of(identity, n_folds) == fold, TEST).otherwise(TRAIN)
-        examples = df.withColumn("split", split)
-        tree = fit_tree(train_rows(examples), features, identity, max(depths))
+    def judge(training: TrainingSet, fold: int) -> _FoldScore:
+        is_held_out = fold_of(identity, n_folds) == fold
+        tree = training.where(~is_held_out).fit_tree(max(depths))
+        examples = training.rows.withColumn("split", F.when(is_held_out, TEST).otherwise(TRAIN))
         return _score_depths(tree, examples, depths)
 
-    scores = fit_concurrently(df.sparkSession, [partial(judge, fold) for fold in range(n_folds)])
+    with training_set(df, features, identity) as training:
+        folds = [partial(judge, training, fold) for fold in range(n_folds)]
+        scores = run_concurrently(df.sparkSession, folds)
     best = max(sorted(depths), key=lambda d: sum(score.exact_test_accuracy(d) for score in scores))
     rows = []
     for depth in depths:

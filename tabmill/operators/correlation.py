@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabmill.functions.vectors import all_finite
+from tabmill.arrays import to_matrix
+from tabmill.functions.vectors import all_finite, to_array
 from tabmill.operators.projection import select_once
 
 
@@ -17,6 +18,10 @@ def _pearson(cross: Column, spread_a: Column, spread_b: Column) -> Column:
     return F.try_divide(cross, F.sqrt(spread_a) * F.sqrt(spread_b))
 
 
+def _one_row(beside: DataFrame, *expressions: str) -> DataFrame:
+    return beside.sparkSession.range(1, numPartitions=1).selectExpr(*expressions)
+
+
 def label_correlations(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Correlate the label with every feature in one scan: ``feature``, ``n``, ``correlation``.
 
@@ -28,10 +33,8 @@ def label_correlations(df: DataFrame, label: str, features: Sequence[str]) -> Da
         F.array(*features).cast("array<double>").alias("xs"),
     )
     # One all-null row makes every feature appear, even if it has no usable row.
-    padding = df.sparkSession.range(1, numPartitions=1).selectExpr(
-        "double(NULL) AS y", f"array_repeat(double(NULL), {len(features)}) AS xs"
-    )
-    cells = values.unionByName(padding).select("y", F.posexplode_outer("xs").alias("place", "x"))
+    padding = _one_row(df, "double(NULL)", f"array_repeat(double(NULL), {len(features)})")
+    cells = values.union(padding).select("y", F.posexplode_outer("xs").alias("place", "x"))
     x, y = (F.when(all_finite(["x", "y"]), F.col(side)) for side in "xy")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.when(both_vary, _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
@@ -54,7 +57,7 @@ class _PairMoments(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Self:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = np.ascontiguousarray(to_matrix(batch[0]).T)
         finite = np.isfinite(values)
         present = finite.astype(float)
         n = present @ present.T
@@ -116,17 +119,17 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch(columns)
 
 
-def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Second moments of every pair of columns, given by their places ``a <= b``, in one scan.
+def co_moments(df: DataFrame, vector: Column, width: int) -> DataFrame:
+    """Second moments of every pair of an array's elements, by their places ``a <= b``, in one scan.
 
     Returns ``n``, ``mean_a``, the summed squared deviations ``squares_a`` and ``squares_b``
     (exactly 0 for a constant) and the summed products of deviations ``cross``. Hundreds of pairs
     are too many aggregates for generated code, so each task sums up its partition with matrix
     products and only those summaries are shuffled.
     """
-    values = df.selectExpr(*(f"double(`{column}`) AS `{column}`" for column in columns))
+    values = df.select(vector.cast("array<double>"))
     # One all-null row makes every pair appear, even for an empty table.
-    padding = df.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))
+    padding = _one_row(df, f"array_repeat(double(NULL), {width})")
     partials = values.union(padding).mapInArrow(_summarize_partition, _PARTIAL_SCHEMA)
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")
@@ -158,7 +161,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     both_orders = F.expr("inline(array(struct(a AS i, b AS j), struct(b AS i, a AS j)))")
     correlation = _pearson(F.col("cross"), F.col("squares_a"), F.col("squares_b"))
     return (
-        co_moments(df, columns)
+        co_moments(df, to_array(columns), len(columns))
         .where("a < b")
         .select(both_orders, "n", correlation.alias("correlation"))
         .select(

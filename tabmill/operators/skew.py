@@ -45,6 +45,12 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
+def hot_values(rows: DataFrame, key: Column, most_rows: int) -> DataFrame:
+    """The heaviest of the key's ``value``s whose row count ``n`` exceeds ``most_rows``."""
+    loads = rows.groupBy(key.alias("value")).agg(F.count("*").alias("n"))
+    return loads.where(F.col("n") > most_rows).orderBy(F.desc("n"), "value").limit(MAX_HOT_KEYS)
+
+
 @dataclass(frozen=True)
 class Salting:
     """How many ways each hot key of a table is split, so that none overloads a task."""
@@ -54,10 +60,8 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Self:
-        loads = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-        hot = loads.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), "_key")
-        ways = F.ceil(F.col("count") / rows_per_salt).alias("_ways")
-        return cls(keys, hot.limit(MAX_HOT_KEYS).select("_key", ways))
+        hot = hot_values(rows, F.xxhash64(*keys), rows_per_salt)
+        return cls(keys, hot.selectExpr("value AS _key", f"ceil(n / {rows_per_salt}) AS _ways"))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals out the rows of hot keys and is 0 for all others.

@@ -4,7 +4,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.functions.text import term_counts, tokens
+from tabmill.functions.text import run_ends, tokens
 from tabmill.operators.projection import select_once
 from tabmill.operators.skew import Lookup
 
@@ -28,13 +28,19 @@ def token_occurrences(df: DataFrame, text: str, *keep: str) -> DataFrame:
     Counting those gives document frequencies without shuffling (document, token) pairs.
     """
     occurrences = _with_sorted_tokens(df, text, *keep).select("*", F.posexplode("_tokens"))
-    return occurrences.selectExpr(*keep, "col AS token", "NOT col <=> get(_tokens, pos - 1) is_first")
+    is_first = "NOT col <=> get(_tokens, pos - 1) AS is_first"
+    return occurrences.selectExpr(*keep, "col AS token", is_first)
 
 
 def term_frequencies(df: DataFrame, text: str, *keep: str) -> DataFrame:
-    """One row per document and distinct ``token``, with its count ``tf``. Nothing is shuffled."""
-    documents = _with_sorted_tokens(df, text, *keep)
-    return documents.select(*keep, F.inline(term_counts(F.col("_tokens"))))
+    """One row per document and distinct ``token``, with its count ``tf``.
+
+    Counting inside the row saves the shuffle that exploding and grouping would need.
+    """
+    documents = _with_sorted_tokens(df, text, *keep).withColumn("_ends", run_ends(F.col("_tokens")))
+    return documents.select("*", F.posexplode_outer("_ends")).where("col IS NOT NULL").selectExpr(
+        *keep, "_tokens[col - 1] AS token", "bigint(col - coalesce(get(_ends, pos - 1), 0)) AS tf"
+    )
 
 
 def vocabulary(df: DataFrame, text: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.operators.profiling import cast_audit, schema_profile
 from tabmill.sources.tables import read_table
 
@@ -40,6 +41,7 @@ def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+@query
 def input_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, row count and null count of every column of the batch inputs."""
     return _by_table(
@@ -47,6 +49,7 @@ def input_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def numeric_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each numeric text column convert, are missing or would silently be lost."""
     return _by_table(

@@ -1,10 +1,15 @@
 """Bank campaign contacts: who refuses the offer."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import to_number
 from tabmill.functions.recode import indicator, one_hot
+from tabmill.models.features import FeatureColumns
 from tabmill.models.pca import PrincipalAxes
 from tabmill.models.reduced_forest import N_COMPONENTS, TRAIN_SHARE, ReducedForest
 from tabmill.operators.correlation import label_correlations
@@ -60,12 +65,18 @@ def _examples(encoded: DataFrame) -> DataFrame:
     return encoded.where("age IS NOT NULL").withColumn("label", F.col("outcome").cast("int"))
 
 
+@dataclass(frozen=True)
 class RefusalStudy:
     """A random forest that predicts refusals from three principal components."""
 
-    def __init__(self, contacts: DataFrame, train_share: float = TRAIN_SHARE):
-        self.encoded = encode_contacts(contacts)
-        self.model = ReducedForest(_examples(self.encoded), "contact_id", FEATURES, train_share)
+    encoded: DataFrame
+    model: ReducedForest
+
+    @classmethod
+    def fit(cls, contacts: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        encoded, features = encode_contacts(contacts), FeatureColumns(FEATURES)
+        model = ReducedForest.fit(_examples(encoded), "contact_id", features, train_share)
+        return cls(encoded, model)
 
     def predictions(self) -> DataFrame:
         return self.model.predictions()
@@ -75,13 +86,16 @@ class RefusalStudy:
         nodes = self.model.forest.rules(self.encoded.sparkSession)
         return nodes.select("tree_id", "node_id", "feature", "threshold", "probability")
 
+    def confusion(self) -> DataFrame:
+        return confusion_matrix(held_out_rows(self.predictions()))
+
     def reports(self) -> dict[str, DataFrame]:
         return {
             "correlations": label_correlations(self.encoded, "outcome", FEATURES),
             "components": self.model.axes.loadings(self.encoded.sparkSession),
             "row_counts": split_sizes(self.model.examples),
             "rules": self.rules(),
-            "confusion": confusion_matrix(held_out_rows(self.predictions())),
+            "confusion": self.confusion(),
         }
 
 
@@ -89,34 +103,46 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_contacts")
 
 
+@query
 def campaign_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the contacts to three components and predict refusals, learning on 70% of them."""
-    return RefusalStudy(_contacts(spark, data_dir)).predictions()
+    return RefusalStudy.fit(_contacts(spark, data_dir)).predictions()
+
+
+@query
+def campaign_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's confusion matrix and accuracy on the contacts that it has not seen."""
+    return RefusalStudy.fit(_contacts(spark, data_dir)).confusion()
 
 
+@query
 def campaign_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the forest that all contacts teach, as a table of nodes."""
-    return RefusalStudy(_contacts(spark, data_dir), train_share=1.0).rules()
+    return RefusalStudy.fit(_contacts(spark, data_dir), train_share=1.0).rules()
 
 
+@query
 def campaign_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact as one-hot dummies and yes/no flags."""
     return encode_contacts(_contacts(spark, data_dir))
 
 
+@query
 def campaign_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate refusal with each feature. A constant feature gives null."""
     return label_correlations(campaign_dummies(spark, data_dir), "outcome", FEATURES)
 
 
+@query
 def campaign_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three principal components, with their loadings and shares of variance."""
     examples = _examples(campaign_dummies(spark, data_dir))
-    return PrincipalAxes.fit(examples, FEATURES, N_COMPONENTS).loadings(spark)
+    return PrincipalAxes.fit(examples, FeatureColumns(FEATURES), N_COMPONENTS).loadings(spark)
 
 
+@query
 def campaign_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact's three components, and the ``residual`` that they do not capture."""
     examples = _examples(campaign_dummies(spark, data_dir))
-    axes = PrincipalAxes.fit(examples, FEATURES, N_COMPONENTS)
+    axes = PrincipalAxes.fit(examples, FeatureColumns(FEATURES), N_COMPONENTS)
     return examples.select("contact_id", *axes.components(), axes.residual().alias("residual"))

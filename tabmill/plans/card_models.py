@@ -1,15 +1,19 @@
 """Credit card holders: predicting default with a tree, a forest and naive Bayes."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.vectors import to_array
 from tabmill.models.bayes import BayesModel
-from tabmill.models.fitting import fit_concurrently
-from tabmill.models.trees import TreeModel, fit_forest, fit_tree
+from tabmill.models.fitting import run_concurrently
+from tabmill.models.trees import TrainingSet, TreeModel, training_set
 from tabmill.models.tuning import tree_depth_sweep
 from tabmill.operators.copies import identify_rows
 from tabmill.operators.evaluation import confusion_matrix
@@ -30,41 +34,54 @@ CANDIDATE_DEPTHS = (2, 4, 6, 8)
 N_FOLDS = 3
 
 
-class DefaultModels:
-    """The three default models, each learned on the train rows of some labelled examples.
+@dataclass(frozen=True)
+class DefaultExamples:
+    """Labelled accounts that ``key`` tells apart, split for the three default models.
 
     The tree and the forest share ``split``. Naive Bayes draws its own ``bayes_split``.
     """
 
-    def __init__(self, examples: DataFrame, key: str, train_share: float = TRAIN_SHARE):
-        self.key = key
-        self.examples = examples.withColumns(
-            {
-                "split": split_of([key], train_share),
-                "bayes_split": split_of([key], train_share, DEFAULT_SEED + 1),
-            }
-        )
+    rows: DataFrame
+    key: str
+
+    @classmethod
+    def split(cls, labelled: DataFrame, key: str, train_share: float = TRAIN_SHARE) -> Self:
+        splits = {
+            "split": split_of([key], train_share),
+            "bayes_split": split_of([key], train_share, DEFAULT_SEED + 1),
+        }
+        return cls(labelled.withColumns(splits), key)
+
+    @classmethod
+    def of_accounts(cls, accounts: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        """Accounts have no key, so an example is identified by its content."""
+        labelled = identify_rows(cards.labelled_examples(accounts, "custid"), "example_id")
+        return cls.split(labelled, "example_id", train_share)
+
+    def _training_set(self) -> AbstractContextManager[TrainingSet]:
+        return training_set(train_rows(self.rows), FEATURES, [self.key])
 
     def fit_tree(self) -> TreeModel:
-        return fit_tree(train_rows(self.examples), FEATURES, [self.key], TREE_DEPTH)
+        with self._training_set() as training:
+            return training.fit_tree(TREE_DEPTH)
 
     def fit_forest(self) -> TreeModel:
-        training = train_rows(self.examples)
-        return fit_forest(training, FEATURES, [self.key], FOREST_TREES, FOREST_DEPTH)
+        with self._training_set() as training:
+            return training.fit_forest(FOREST_TREES, FOREST_DEPTH)
 
     def fit_bayes(self) -> BayesModel:
-        return BayesModel.fit(train_rows(self.examples, "bayes_split"), FEATURES)
+        return BayesModel.fit(train_rows(self.rows, "bayes_split"), FEATURES)
 
     def tree_predictions(self) -> DataFrame:
-        scored = self.fit_tree().predict(self.examples, probability="probability", leaf="leaf_id")
+        scored = self.fit_tree().predict(self.rows, probability="probability", leaf="leaf_id")
         return self._present(scored, "split", ["leaf_id", "probability", "prediction"])
 
     def forest_predictions(self) -> DataFrame:
-        scored = self.fit_forest().predict(self.examples, probability="probability")
+        scored = self.fit_forest().predict(self.rows, probability="probability")
         return self._present(scored, "split", ["probability", "prediction"])
 
     def bayes_predictions(self) -> DataFrame:
-        scored = self.examples.withColumn("prediction", self.fit_bayes().prediction())
+        scored = self.rows.withColumn("prediction", self.fit_bayes().prediction())
         return self._present(scored, "bayes_split", ["prediction"])
 
     @staticmethod
@@ -72,58 +89,64 @@ class DefaultModels:
         features = to_array(FEATURES).alias("features")
         return scored.select("custid", "label", features, F.col(split).alias("split"), *outputs)
 
-    @cached_property
     def all_predictions(self) -> DataFrame:
         """The examples with ``tree_prediction``, ``forest_prediction`` and ``bayes_prediction``."""
-        tree, forest, bayes = fit_concurrently(
-            self.examples.sparkSession, [self.fit_tree, self.fit_forest, self.fit_bayes]
-        )
-        scored = forest.predict(tree.predict(self.examples, "tree_prediction"), "forest_prediction")
+        with self._training_set() as training:
+            fits = [
+                partial(training.fit_tree, TREE_DEPTH),
+                partial(training.fit_forest, FOREST_TREES, FOREST_DEPTH),
+                self.fit_bayes,
+            ]
+            tree, forest, bayes = run_concurrently(self.rows.sparkSession, fits)
+        scored = forest.predict(tree.predict(self.rows, "tree_prediction"), "forest_prediction")
         return scored.withColumn("bayes_prediction", bayes.prediction())
 
-    def comparison(self) -> DataFrame:
-        """Each model's confusion matrix and accuracy on its own test rows, from one scan."""
-        splits = {"tree": "split", "forest": "split", "bayes": "bayes_split"}
-        outcomes = {
-            model: {"split": F.col(split), "prediction": F.col(f"{model}_prediction")}
-            for model, split in splits.items()
-        }
-        by_model = self.all_predictions.select("label", stack("model", outcomes))
-        return confusion_matrix(held_out_rows(by_model), by=["model"])
 
+def compare_models(all_predictions: DataFrame) -> DataFrame:
+    """Each model's confusion matrix and accuracy on its own test rows, from one scan."""
+    splits = {"tree": "split", "forest": "split", "bayes": "bayes_split"}
+    outcomes = {
+        model: {"split": F.col(split), "prediction": F.col(f"{model}_prediction")}
+        for model, split in splits.items()
+    }
+    by_model = all_predictions.select("label", stack("model", outcomes))
+    return confusion_matrix(held_out_rows(by_model), by=["model"])
 
+
+@dataclass(frozen=True)
 class DefaultStudy:
     """From raw card lines to default rates, three default models and demographic segments."""
 
-    def __init__(self, lines: DataFrame):
-        self.accounts = store(cards.delivered_accounts(lines))
-        examples = cards.labelled_examples(self.accounts, "line_id", "custid")
-        self.models = DefaultModels(examples, "line_id")
+    accounts: DataFrame
+    scored: DataFrame
+    segments: Segmentation
+
+    @classmethod
+    def fit(cls, lines: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        accounts = store(cards.delivered_accounts(lines))
+        labelled = cards.labelled_examples(accounts, "line_id", "custid")
+        examples = DefaultExamples.split(labelled, "line_id", train_share)
+        fits = [examples.all_predictions, partial(Segmentation.fit, labelled)]
+        return cls(accounts, *run_concurrently(lines.sparkSession, fits))
 
     def predictions(self) -> DataFrame:
         columns = ["line_id", "custid", "label", "split", "tree_prediction", "forest_prediction"]
         columns += ["bayes_split", "bayes_prediction"]
-        segments = Segmentation(self.models.examples)
-        return segments.assign(self.models.all_predictions, *columns).select(*columns, "cluster_id")
+        return self.segments.assign(self.scored, *columns).select(*columns, "cluster_id")
 
     def reports(self) -> dict[str, DataFrame]:
         return {
             "rates_by_sex": cards.rates_by_sex(self.accounts),
             "rates_by_marriage_education": cards.rates_by_marriage_education(self.accounts),
             "rates_by_pay_delay": cards.rates_by_pay_delay(self.accounts),
-            "confusion": self.models.comparison(),
+            "confusion": compare_models(self.scored),
         }
 
 
-def account_models(accounts: DataFrame, train_share: float = TRAIN_SHARE) -> DefaultModels:
-    """Accounts have no key, so an example is identified by its content."""
-    examples = identify_rows(cards.labelled_examples(accounts, "custid"), "example_id")
-    return DefaultModels(examples, "example_id", train_share)
-
-
 def store_forest(accounts: DataFrame, model_path: str) -> None:
     """Train the forest on all accounts and store it in a new folder."""
-    account_models(accounts, train_share=1.0).fit_forest().save(accounts.sparkSession, model_path)
+    forest = DefaultExamples.of_accounts(accounts, train_share=1.0).fit_forest()
+    forest.save(accounts.sparkSession, model_path)
 
 
 def score_delivery(lines: DataFrame, model_path: str) -> DataFrame:
@@ -138,52 +161,63 @@ def fit_bayes_on_all(accounts: DataFrame) -> BayesModel:
     return BayesModel.fit(cards.labelled_examples(accounts), FEATURES)
 
 
-def _models(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE) -> DefaultModels:
-    return account_models(cards.known_accounts(spark, data_dir), train_share)
+def _examples(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE
+) -> DefaultExamples:
+    return DefaultExamples.of_accounts(cards.known_accounts(spark, data_dir), train_share)
 
 
+@query
 def card_default_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable card line with three default predictions and a demographic segment."""
-    return DefaultStudy(cards.card_lines(spark, data_dir)).predictions()
+    return DefaultStudy.fit(cards.card_lines(spark, data_dir)).predictions()
 
 
+@query
 def default_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's leaf, default probability and prediction from one decision tree."""
-    return _models(spark, data_dir).tree_predictions()
+    return _examples(spark, data_dir).tree_predictions()
 
 
+@query
 def default_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's default probability and prediction from a forest, on the tree's split."""
-    return _models(spark, data_dir).forest_predictions()
+    return _examples(spark, data_dir).forest_predictions()
 
 
+@query
 def default_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's default prediction from naive Bayes."""
-    return _models(spark, data_dir).bayes_predictions()
+    return _examples(spark, data_dir).bayes_predictions()
 
 
+@query
 def default_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out confusion matrix and accuracy of the three models."""
-    return _models(spark, data_dir).comparison()
+    return compare_models(_examples(spark, data_dir).all_predictions())
 
 
+@query
 def default_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the tree that all accounts teach, and the features it relies on."""
-    return _models(spark, data_dir, train_share=1.0).fit_tree().summary(spark).drop("rank")
+    return _examples(spark, data_dir, train_share=1.0).fit_tree().summary(spark).drop("rank")
 
 
+@query
 def default_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity decrease in the default forest."""
-    summary = _models(spark, data_dir).fit_forest().summary(spark)
+    summary = _examples(spark, data_dir).fit_forest().summary(spark)
     return summary.select("rank", "feature", "importance")
 
 
+@query
 def default_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree's depth by three-fold cross-validation."""
-    models = _models(spark, data_dir)
-    return tree_depth_sweep(models.examples, FEATURES, [models.key], CANDIDATE_DEPTHS, N_FOLDS)
+    examples = _examples(spark, data_dir)
+    return tree_depth_sweep(examples.rows, FEATURES, [examples.key], CANDIDATE_DEPTHS, N_FOLDS)
 
 
+@query
 def default_forest_delivery_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forest that all known accounts teach, and score the delivered lines with it."""
     model_path = scratch_path(spark, "default-forest")
@@ -191,11 +225,13 @@ def default_forest_delivery_scoring(spark: SparkSession, data_dir: str) -> DataF
     return score_delivery(cards.card_lines(spark, data_dir), model_path)
 
 
+@query
 def default_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors and feature weights of the naive Bayes model that all accounts teach."""
     return fit_bayes_on_all(cards.known_accounts(spark, data_dir)).parameters(spark)
 
 
+@query
 def default_bayes_delivery_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the naive Bayes model of the known accounts does on the delivered ones."""
     model = fit_bayes_on_all(cards.known_accounts(spark, data_dir))

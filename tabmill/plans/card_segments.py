@@ -1,10 +1,14 @@
 """Credit card holders: demographic segments."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.vectors import all_finite
-from tabmill.models.kmeans import standardized_points
+from tabmill.models.kmeans import Clustering, standardized_points
 from tabmill.operators.scaling import Standardizer
 from tabmill.plans.cards import default_rates, known_accounts
 
@@ -18,18 +22,24 @@ def known_demographics(accounts: DataFrame, *keep: str) -> DataFrame:
     return banded.select(*keep, *DEMOGRAPHICS).where(all_finite(DEMOGRAPHICS))
 
 
+@dataclass(frozen=True)
 class Segmentation:
     """K-means on the holders' z-scores. On the raw values, age alone would decide the segments."""
 
-    def __init__(self, accounts: DataFrame):
-        self.scaler, points = standardized_points(known_demographics(accounts), DEMOGRAPHICS)
-        self.clustering = points.cluster(N_SEGMENTS)
+    scaler: Standardizer
+    clustering: Clustering
+
+    @classmethod
+    def fit(cls, accounts: DataFrame) -> Self:
+        scaler, points = standardized_points(known_demographics(accounts), DEMOGRAPHICS)
+        return cls(scaler, points.cluster(N_SEGMENTS))
 
     def assign(self, accounts: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and the demographics, with ``cluster_id`` and ``center``."""
         return self.clustering.assign(self.scaler.scale(known_demographics(accounts, *keep)))
 
 
+@query
 def card_demographics_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's demographic vector, as it is and standardised."""
     holders = known_demographics(known_accounts(spark, data_dir), "custid")
@@ -41,17 +51,19 @@ def card_demographics_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def card_holder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every holder into one of four demographic segments."""
     accounts = known_accounts(spark, data_dir)
-    holders = Segmentation(accounts).assign(accounts, "custid")
+    holders = Segmentation.fit(accounts).assign(accounts, "custid")
     return holders.select("custid", *DEMOGRAPHICS, "cluster_id", "center")
 
 
+@query
 def card_segment_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's centre, in original units, and its default rate."""
     accounts = known_accounts(spark, data_dir)
-    segments = Segmentation(accounts)
+    segments = Segmentation.fit(accounts)
     center = segments.clustering.center_of(F.col("cluster_id"))
     rates = default_rates(segments.assign(accounts, "defaulted"), "cluster_id").withColumns(
         {name: center[place] for place, name in enumerate(segments.scaler.scaled_columns)}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import finite_or_null, to_number
 from tabmill.functions.recode import recode
 from tabmill.functions.vectors import all_finite, to_array
@@ -106,37 +107,50 @@ def rates_by_pay_delay(accounts: DataFrame) -> DataFrame:
     return default_rates(accounts, F.rint(mean_delay).alias("avg_pay_dur"))
 
 
+@query
 def card_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the well-formed card lines."""
     return delivered_accounts(card_lines(spark, data_dir))
 
 
+@query
 def card_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the card lines that ingestion drops, each with its place and the reason."""
     rejects = quarantine_rejects(card_lines(spark, data_dir), scratch_path(spark, "quarantine"))
     return rejects.select("line_id", "file_id", "line_no", "reason", "bad_column", "raw_line")
 
 
+@query
+def card_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many card lines ingestion drops, by reason and offending column."""
+    return reject_counts(rejected_lines(card_lines(spark, data_dir), CARD_CSV))
+
+
+@query
 def default_rate_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many card holders default, by sex."""
     return rates_by_sex(known_accounts(spark, data_dir))
 
 
+@query
 def default_rate_by_marriage_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many card holders default, by marital status and education."""
     return rates_by_marriage_education(known_accounts(spark, data_dir))
 
 
+@query
 def default_rate_by_pay_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many card holders default, by their mean payment delay."""
     return rates_by_pay_delay(known_accounts(spark, data_dir))
 
 
+@query
 def card_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every attribute of the holders with every other, the default flag included."""
     return correlation_matrix(known_accounts(spark, data_dir), [*FEATURES, "defaulted"])
 
 
+@query
 def card_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples as vectors, signed for the trees and absolute for naive Bayes."""
     return labelled_examples(known_accounts(spark, data_dir), "custid").select(
@@ -147,6 +161,7 @@ def card_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def card_feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 32) -> DataFrame:
     """The cuts that divide each feature into equally filled bins, as thresholds for trees."""
     cuts = quantile_cuts(known_accounts(spark, data_dir), FEATURES, n_bins)

@@ -43,6 +43,9 @@ SELECT line_id, file_id, line_no, reason, if(reason = 'bad_number', first_bad, N
     raw_line
 FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL"""
 
+REJECT_COUNTS = f"""
+SELECT reason, bad_column, count(*) AS n_lines FROM ({REJECTED_LINES}) GROUP BY ALL"""
+
 
 def default_rates(accounts: str, groups: str) -> str:
     return f"""

@@ -1,13 +1,17 @@
 """Cars on offer: grouping them by doors, body, power, revolutions and fuel economy."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import to_number
 from tabmill.functions.recode import recode
+from tabmill.models.features import FeatureColumns
 from tabmill.models.kmeans import Clustering, standardized_points
 from tabmill.operators.profiling import column_moments
 from tabmill.operators.projection import select_once
@@ -70,14 +74,38 @@ def _center_table(spark: SparkSession, centers: np.ndarray, sizes: Sequence[int]
     return small_table(spark, rows, f"cluster_id int, {features}, n bigint")
 
 
+def assign_to_centers(cars: DataFrame, centers: Centers) -> DataFrame:
+    """Each complete car's nearest centre. Centres come in original units, and are standardised."""
+    features = car_features(cars)
+    scaler = Standardizer.fit(features, FEATURES)
+    clustering = Clustering(FeatureColumns(scaler.scaled_columns), scaler.scale_points(centers))
+    assigned = clustering.assign(scaler.scale(features.dropna()))
+    return assigned.select("car_id", "cluster_id", "squared_distance")
+
+
+def refine_centers(cars: DataFrame, centers: Centers) -> DataFrame:
+    """Where k-means takes some centres, in original units, with their sizes ``n``."""
+    scaler, points = standardized_points(car_features(cars), FEATURES)
+    refined = points.refine(scaler.scale_points(centers))
+    table = _center_table(cars.sparkSession, scaler.restore_points(refined.centers), refined.sizes)
+    return table.withColumn("rounds", F.lit(refined.iterations))
+
+
+@dataclass(frozen=True)
 class CarClusterStudy:
-    """Four k-means clusters of the standardised cars."""
+    """K-means clusters of the standardised cars."""
+
+    features: DataFrame
+    scaler: Standardizer
+    clustering: Clustering
+    sizes: list[int]
 
-    def __init__(self, cars: DataFrame):
-        self.features = car_features(cars)
-        self.scaler, points = standardized_points(self.features, FEATURES)
-        self.clustering = points.cluster(N_CLUSTERS)
-        self.sizes, _ = points.sizes_and_means(self.clustering.centers)
+    @classmethod
+    def fit(cls, cars: DataFrame, n_clusters: int = N_CLUSTERS) -> Self:
+        features = car_features(cars)
+        scaler, points = standardized_points(features, FEATURES)
+        clustering = points.cluster(n_clusters)
+        return cls(features, scaler, clustering, points.members(clustering.centers).sizes)
 
     def predictions(self) -> DataFrame:
         """Every complete car, back in original units, with its cluster."""
@@ -100,54 +128,54 @@ class CarClusterStudy:
         }
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return car_features(read_table(spark, data_dir, "car_specs"))
+def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "car_specs")
 
 
+@query
 def car_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the cars, group them into four clusters and show them in original units."""
-    return CarClusterStudy(read_table(spark, data_dir, "car_specs")).predictions()
+    return CarClusterStudy.fit(_cars(spark, data_dir)).predictions()
 
 
+@query
 def car_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical car of each of the four clusters, and how many cars are like it."""
-    return CarClusterStudy(read_table(spark, data_dir, "car_specs")).clusters()
+    return CarClusterStudy.fit(_cars(spark, data_dir)).clusters()
 
 
+@query
 def car_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and sample standard deviation of each feature."""
-    return feature_moments(_features(spark, data_dir))
+    return feature_moments(car_features(_cars(spark, data_dir)))
 
 
+@query
 def car_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every car's features as z-scores. An unknown feature stays null."""
-    features = _features(spark, data_dir)
+    features = car_features(_cars(spark, data_dir))
     scaler = Standardizer.fit(features, FEATURES)
     return scaler.scale(features).select("car_id", *scaler.scaled_columns)
 
 
+@query
 def car_nearest_center(
     spark: SparkSession, data_dir: str, centers: Centers = TYPICAL_CARS
 ) -> DataFrame:
     """Assign every complete car to the nearest of some centres given in original units."""
-    features = _features(spark, data_dir)
-    scaler = Standardizer.fit(features, FEATURES)
-    clustering = Clustering(scaler.scaled_columns, scaler.scale_points(centers))
-    assigned = clustering.assign(scaler.scale(features.dropna()))
-    return assigned.select("car_id", "cluster_id", "squared_distance")
+    return assign_to_centers(_cars(spark, data_dir), centers)
 
 
+@query
 def car_centers_refined(
     spark: SparkSession, data_dir: str, centers: Centers = TYPICAL_CARS
 ) -> DataFrame:
     """Move given centres to where k-means takes them, and report them in original units."""
-    scaler, points = standardized_points(_features(spark, data_dir), FEATURES)
-    refined = points.refine(scaler.scale_points(centers))
-    table = _center_table(spark, scaler.restore_points(refined.centers), refined.sizes)
-    return table.withColumn("rounds", F.lit(refined.iterations))
+    return refine_centers(_cars(spark, data_dir), centers)
 
 
+@query
 def car_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters and their costs for 2 to 8 clusters, to show where more stop paying off."""
-    _, points = standardized_points(_features(spark, data_dir), FEATURES)
+    _, points = standardized_points(car_features(_cars(spark, data_dir)), FEATURES)
     return points.sweep(CLUSTER_COUNTS)

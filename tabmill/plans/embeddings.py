@@ -1,9 +1,14 @@
 """Ready-made wide vectors: clustering them, and classifying them after reduction."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import is_finite
+from tabmill.models.features import FeatureArray
 from tabmill.models.kmeans import WeightedPoints
 from tabmill.models.reduced_forest import TRAIN_SHARE, ReducedForest
 from tabmill.operators.evaluation import confusion_matrix
@@ -11,34 +16,36 @@ from tabmill.operators.indexing import ClassIndex
 from tabmill.operators.splitting import held_out_rows
 from tabmill.sources.tables import read_table
 
-WIDTH = 64
-FEATURES = tuple(f"x{place}" for place in range(WIDTH))
+FEATURES = FeatureArray("embedding", width=64)
 N_CLUSTERS = 4
 
 
 def complete_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``label`` and one column per element, for vectors of full width without gaps."""
-    vector = F.col("embedding")
+    """The rows whose ``embedding`` has the full width and only finite elements."""
+    vector = F.col(FEATURES.column)
     # array_contains gives null instead of false if it meets a null element.
     has_no_null = ~F.array_contains(vector, float("inf"))
-    complete = embeddings.where(
-        (F.size(vector) == WIDTH)
+    return embeddings.where(
+        (F.size(vector) == FEATURES.width)
         & has_no_null
         & is_finite(F.array_min(vector))
         & is_finite(F.array_max(vector))
     )
-    elements = (f"double(embedding[{place}]) AS {name}" for place, name in enumerate(FEATURES))
-    return complete.selectExpr("vec_id", "label", *elements)
 
 
+@dataclass(frozen=True)
 class EmbeddingStudy:
     """A random forest on three principal components. Labels may be any integers."""
 
-    def __init__(self, embeddings: DataFrame):
+    classes: ClassIndex
+    model: ReducedForest
+
+    @classmethod
+    def fit(cls, embeddings: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
         labelled = complete_vectors(embeddings).where("label IS NOT NULL")
-        self.classes = ClassIndex.fit(labelled, "label")
-        examples = labelled.withColumn("label", self.classes.encode("label"))
-        self.model = ReducedForest(examples, "vec_id", FEATURES, TRAIN_SHARE)
+        classes = ClassIndex.fit(labelled, "label")
+        examples = labelled.withColumn("label", classes.encode("label"))
+        return cls(classes, ReducedForest.fit(examples, "vec_id", FEATURES, train_share))
 
     def predictions(self) -> DataFrame:
         labels = {column: self.classes.decode(column) for column in ("label", "prediction")}
@@ -51,11 +58,13 @@ class EmbeddingStudy:
         }
 
 
+@query
 def embedding_pca_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the vectors to three components and predict their class, learning on 70% of them."""
-    return EmbeddingStudy(read_table(spark, data_dir, "embeddings")).predictions()
+    return EmbeddingStudy.fit(read_table(spark, data_dir, "embeddings")).predictions()
 
 
+@query
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the unscaled vectors into four clusters."""
     vectors = complete_vectors(read_table(spark, data_dir, "embeddings"))

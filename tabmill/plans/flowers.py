@@ -1,10 +1,14 @@
 """Flower samples: telling the species from four measurements."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.vectors import all_finite
-from tabmill.models.trees import fit_tree
+from tabmill.models.trees import TreeModel, training_set
 from tabmill.operators.copies import tally
 from tabmill.operators.correlation import label_correlations
 from tabmill.operators.evaluation import confusion_matrix
@@ -45,28 +49,33 @@ def measurement_correlations(named: DataFrame, index: ValueIndex) -> DataFrame:
     return label_correlations(index.encode(named, "species", "label"), "label", measurements)
 
 
-class SpeciesStudy:
-    """A decision tree for the species, learned on a share of the samples and judged on the rest.
-
-    Measurements are rounded, so they repeat: the tree learns from the distinct ones, weighted.
-    """
+def _examples(named: DataFrame, classes: ClassIndex) -> DataFrame:
+    return named.where(all_finite(MEASUREMENTS)).withColumn("label", classes.encode("species"))
 
-    def __init__(self, samples: DataFrame, train_share: float = TRAIN_SHARE):
-        self.named = named_samples(samples).withColumn("split", split_of(["sample_id"], train_share))
-        distinct = tally(self.named, ["split", "species", *MEASUREMENTS])
-        self.classes = ClassIndex.fit(distinct, "species", weight="weight")
-        training, identity = self._examples(train_rows(distinct)), ["label", *MEASUREMENTS]
-        self.tree = fit_tree(training, MEASUREMENTS, identity, MAX_DEPTH, weight="weight")
 
-    def _examples(self, named: DataFrame) -> DataFrame:
-        complete = named.where(all_finite(MEASUREMENTS))
-        return complete.withColumn("label", self.classes.encode("species"))
+@dataclass(frozen=True)
+class SpeciesStudy:
+    """A decision tree for the species, learned on a share of the samples and judged on the rest."""
+
+    named: DataFrame
+    classes: ClassIndex
+    tree: TreeModel
+
+    @classmethod
+    def fit(cls, samples: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        """Rounded measurements repeat, so the tree learns from the distinct ones, weighted."""
+        named = named_samples(samples).withColumn("split", split_of(["sample_id"], train_share))
+        distinct = tally(named, ["split", "species", *MEASUREMENTS])
+        classes = ClassIndex.fit(distinct, "species", weight="weight")
+        examples, identity = _examples(train_rows(distinct), classes), ["label", *MEASUREMENTS]
+        with training_set(examples, MEASUREMENTS, identity, weight="weight") as training:
+            return cls(named, classes, training.fit_tree(MAX_DEPTH))
 
     def _name_predictions(self, df: DataFrame) -> DataFrame:
         return df.withColumn("predicted_species", self.classes.decode("prediction"))
 
     def predictions(self) -> DataFrame:
-        scored = self.tree.predict(self._examples(self.named), leaf="leaf_id")
+        scored = self.tree.predict(_examples(self.named, self.classes), leaf="leaf_id")
         return self._name_predictions(scored).select(
             "sample_id", "species", "label", "split", "leaf_id", "prediction", "predicted_species"
         )
@@ -76,6 +85,9 @@ class SpeciesStudy:
             "node_id", "depth", "feature", "threshold", "n", "predicted_species", "impurity"
         )
 
+    def summary(self) -> DataFrame:
+        return self.tree.summary(self.named.sparkSession)
+
     def confusion(self) -> DataFrame:
         return confusion_matrix(held_out_rows(self.predictions()), "species", "predicted_species")
 
@@ -85,7 +97,7 @@ class SpeciesStudy:
             "species_counts": species_counts(index),
             "correlations": measurement_correlations(self.named, index),
             "rules": self.rules(),
-            "tree_summary": self.tree.summary(self.named.sparkSession),
+            "tree_summary": self.summary(),
             "confusion": self.confusion(),
         }
 
@@ -94,26 +106,37 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flower_samples")
 
 
+@query
 def species_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a tree on 70% of the samples and predict every sample's species by name."""
-    return SpeciesStudy(_samples(spark, data_dir)).predictions()
+    return SpeciesStudy.fit(_samples(spark, data_dir)).predictions()
 
 
+@query
 def species_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which species the tree mistakes for which, on the samples that it has not seen."""
-    return SpeciesStudy(_samples(spark, data_dir)).confusion()
+    return SpeciesStudy.fit(_samples(spark, data_dir)).confusion()
 
 
+@query
 def species_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the tree that all samples teach, as a table of nodes."""
-    return SpeciesStudy(_samples(spark, data_dir), train_share=1.0).rules()
+    return SpeciesStudy.fit(_samples(spark, data_dir), train_share=1.0).rules()
+
+
+@query
+def species_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the tree that all samples teach, and the measurements it relies on."""
+    return SpeciesStudy.fit(_samples(spark, data_dir), train_share=1.0).summary()
 
 
+@query
 def species_index_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species with its number and its row count."""
     return species_counts(ValueIndex.fit(named_samples(_samples(spark, data_dir)), "species"))
 
 
+@query
 def species_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the species number with each measurement."""
     named = named_samples(_samples(spark, data_dir))

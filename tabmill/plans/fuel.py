@@ -1,10 +1,15 @@
 """Fuel economy tests: what a car's miles per gallon depend on."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import to_number
 from tabmill.functions.recode import impute, recode
+from tabmill.functions.text import lower_case
 from tabmill.models.linear import LinearModel, fit_by_group, fit_overall, leave_one_group_out
 from tabmill.operators.correlation import label_correlations
 from tabmill.operators.indexing import ValueIndex
@@ -56,13 +61,18 @@ def usable_tests(tests: DataFrame, *keep: str) -> DataFrame:
     return values.dropna(subset=[LABEL, *FEATURES])
 
 
+@dataclass(frozen=True)
 class FuelEconomyStudy:
     """A linear model of fuel economy, learned on most tests and judged on the rest."""
 
-    def __init__(self, tests: DataFrame):
-        split = split_of(["test_id"], TRAIN_SHARE)
-        self.examples = usable_tests(tests, "test_id").withColumn("split", split)
-        self.model = LinearModel.fit(self.examples, LABEL, FEATURES)
+    examples: DataFrame
+    model: LinearModel
+
+    @classmethod
+    def fit(cls, tests: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        split = split_of(["test_id"], train_share)
+        examples = usable_tests(tests, "test_id").withColumn("split", split)
+        return cls(examples, LinearModel.fit(examples, LABEL, FEATURES))
 
     def predictions(self) -> DataFrame:
         """Every usable test with its ``prediction`` and the ``r2`` of its split."""
@@ -96,46 +106,54 @@ def index_car_names(tests: DataFrame, index_path: str) -> DataFrame:
     return index.decode(encoded.drop("car_name"), "name_index", "decoded_name")
 
 
+@query
 def mpg_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit fuel economy on 80% of the tests, predict all of them and score both splits."""
-    return FuelEconomyStudy(fuel_tests(spark, data_dir)).predictions()
+    return FuelEconomyStudy.fit(fuel_tests(spark, data_dir)).predictions()
 
 
+@query
 def mpg_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on its train and on its test rows, to show whether it overfits."""
-    return FuelEconomyStudy(fuel_tests(spark, data_dir)).scores()
+    return FuelEconomyStudy.fit(fuel_tests(spark, data_dir)).scores()
 
 
+@query
 def fuel_impute_horsepower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every test and fill unknown horsepower, marking where that was done."""
     tests = with_horsepower(fuel_tests(spark, data_dir))
     return tests.select("test_id", LABEL, *FEATURES, "hp_imputed")
 
 
+@query
 def mpg_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate fuel economy with itself and with each feature of the model."""
     return label_correlations(usable_tests(fuel_tests(spark, data_dir)), LABEL, [LABEL, *FEATURES])
 
 
+@query
 def mpg_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients, intercept and R-squared of the model over all usable tests."""
     return fit_overall(usable_tests(fuel_tests(spark, data_dir)), LABEL, FEATURES)
 
 
+@query
 def mpg_regression_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of its own for every make, the first word of the car's name."""
-    make = F.lower(F.substring_index(F.ltrim("car_name"), " ", 1))
+    make = lower_case(F.substring_index(F.ltrim("car_name"), " ", 1))
     tests = fuel_tests(spark, data_dir).withColumn("make", make)
     named = usable_tests(tests, "make").where(~F.col("make").isin("", "?"))
     return fit_by_group(named, LABEL, FEATURES, "make", MIN_ROWS_PER_MAKE)
 
 
+@query
 def mpg_holdout_r2_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model predicts each model year when it has not seen that year."""
     tests = usable_tests(fuel_tests(spark, data_dir))
     return leave_one_group_out(tests, LABEL, FEATURES, "modelyear")
 
 
+@query
 def car_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the many car names by frequency, and decode the numbers again."""
     tests = read_table(spark, data_dir, "fuel_tests")

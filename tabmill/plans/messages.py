@@ -1,8 +1,13 @@
 """Text messages: their vocabulary, and telling spam from the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.recode import recode
 from tabmill.functions.text import tokens
 from tabmill.models.text_bayes import TermClassifier, fit_hashed_classifier
@@ -23,10 +28,6 @@ def with_spam_label(messages: DataFrame) -> DataFrame:
     return messages.withColumn("label", recode(F.col("category"), {"spam": 1}, 0))
 
 
-def labelled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_spam_label(read_table(spark, data_dir, "sms_messages"))
-
-
 def store_spam_filter(messages: DataFrame, model_path: str) -> None:
     """Train a filter on the real tokens of all messages and store it in a new folder."""
     TermClassifier.fit(with_spam_label(messages), "message").save(messages.sparkSession, model_path)
@@ -37,60 +38,76 @@ def score_messages(messages: DataFrame, model_path: str) -> DataFrame:
     return TermClassifier.load(messages.sparkSession, model_path).predict(messages, "message")
 
 
+@dataclass(frozen=True)
 class SpamStudy:
     """A spam filter on hashed TF-IDF. ``model`` is one ML pipeline from raw text to prediction."""
 
-    def __init__(self, messages: DataFrame):
-        split = split_of(["message_id"], TRAIN_SHARE)
-        self.examples = with_spam_label(messages).withColumn("split", split)
-        self.model = fit_hashed_classifier(train_rows(self.examples), "message")
+    examples: DataFrame
+    model: PipelineModel
+
+    @classmethod
+    def fit(cls, messages: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        split = split_of(["message_id"], train_share)
+        examples = with_spam_label(messages).withColumn("split", split)
+        return cls(examples, fit_hashed_classifier(train_rows(examples), "message"))
 
     def predictions(self) -> DataFrame:
         scored = self.model.transform(self.examples)
         return scored.select("message_id", "label", "split", F.col("prediction").cast("int"))
 
+    def confusion(self) -> DataFrame:
+        return confusion_matrix(held_out_rows(self.predictions()))
+
     def reports(self) -> dict[str, DataFrame]:
-        return {
-            "row_counts": split_sizes(self.examples),
-            "confusion": confusion_matrix(held_out_rows(self.predictions())),
-        }
+        return {"row_counts": split_sizes(self.examples), "confusion": self.confusion()}
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sms_messages")
 
 
+@query
 def sms_spam_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the spam filter on 70% of the messages and classify all of them."""
-    return SpamStudy(read_table(spark, data_dir, "sms_messages")).predictions()
+    return SpamStudy.fit(_messages(spark, data_dir)).predictions()
 
 
+@query
 def sms_spam_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spam filter's confusion matrix and accuracy on the messages it has not seen."""
-    return confusion_matrix(held_out_rows(sms_spam_job(spark, data_dir)))
+    return SpamStudy.fit(_messages(spark, data_dir)).confusion()
 
 
+@query
 def sms_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a list of lower-case words."""
-    messages = read_table(spark, data_dir, "sms_messages")
+    messages = _messages(spark, data_dir)
     tokenized = messages.select("message_id", tokens("message").alias("tokens"))
     return tokenized.withColumn("n_tokens", F.size("tokens"))
 
 
+@query
 def sms_hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a sparse count vector of fixed width, which needs no vocabulary."""
-    return terms.hashed_counts(read_table(spark, data_dir, "sms_messages"), "message_id", "message")
+    return terms.hashed_counts(_messages(spark, data_dir), "message_id", "message")
 
 
+@query
 def sms_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary, with each term's frequencies and inverse document frequency."""
-    return terms.vocabulary(read_table(spark, data_dir, "sms_messages"), "message")
+    return terms.vocabulary(_messages(spark, data_dir), "message")
 
 
+@query
 def sms_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term of every message."""
-    return terms.tfidf(read_table(spark, data_dir, "sms_messages"), "message_id", "message")
+    return terms.tfidf(_messages(spark, data_dir), "message_id", "message")
 
 
+@query
 def sms_bayes_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each word points to spam, from a filter fitted on readable terms."""
-    model = TermClassifier.fit(labelled_messages(spark, data_dir), "message")
+    model = TermClassifier.fit(with_spam_label(_messages(spark, data_dir)), "message")
     return model.weights.selectExpr(
         "token",
         "weight_0 AS ham_weight",
@@ -99,12 +116,14 @@ def sms_bayes_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def sms_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct terms of spam, ham and both, to see if the hash buckets suffice."""
-    sketches = terms.vocabulary_sketches(labelled_messages(spark, data_dir), "message", "label")
+    messages = with_spam_label(_messages(spark, data_dir))
+    sketches = terms.vocabulary_sketches(messages, "message", "label")
 
-    def totals(*labels: int) -> dict:
-        def within(column: str):
+    def totals(*labels: int) -> dict[str, Column]:
+        def within(column: str) -> Column:
             return F.when(F.col("label").isin(*labels), F.col(column))
 
         n_terms = F.hll_sketch_estimate(F.hll_union_agg(within("sketch")))

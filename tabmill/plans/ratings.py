@@ -1,8 +1,12 @@
 """User ratings of items: predicting them and recommending from them."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import is_finite
 from tabmill.models.als import FactorModel
 from tabmill.models.top_items import top_unrated_items
@@ -42,12 +46,17 @@ def fit_recommender(ratings: DataFrame) -> FactorModel:
     return FactorModel.fit(ratings, RANK, ITERATIONS, PENALTY)
 
 
+@dataclass(frozen=True)
 class RatingStudy:
     """A recommender learned on most ratings and judged on the rest."""
 
-    def __init__(self, ratings: DataFrame):
-        self.examples = split_keyless(usable_ratings(ratings), TRAIN_SHARE)
-        self.model = fit_recommender(train_rows(self.examples))
+    examples: DataFrame
+    model: FactorModel
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        examples = split_keyless(usable_ratings(ratings), train_share)
+        return cls(examples, fit_recommender(train_rows(examples)))
 
     def predictions(self) -> DataFrame:
         return self.model.predict(self.examples)
@@ -72,26 +81,25 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(read_table(spark, data_dir, "ratings"))
 
 
+@query
 def rating_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the recommender on 90% of the ratings and predict all of them."""
-    return RatingStudy(read_table(spark, data_dir, "ratings")).predictions()
+    return RatingStudy.fit(read_table(spark, data_dir, "ratings")).predictions()
 
 
+@query
 def rating_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's error on held-out ratings, and how many it cannot predict."""
-    return RatingStudy(read_table(spark, data_dir, "ratings")).holdout_error()
+    return RatingStudy.fit(read_table(spark, data_dir, "ratings")).holdout_error()
 
 
+@query
 def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latent vector of every user and item, learned from all ratings."""
-    model = fit_recommender(_ratings(spark, data_dir))
-    users, items = (
-        table.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "n_ratings", "factors")
-        for side, table in (("user", model.users), ("item", model.items))
-    )
-    return users.unionByName(items)
+    return fit_recommender(_ratings(spark, data_dir)).table
 
 
+@query
 def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best items that they have not rated."""
     ratings = _ratings(spark, data_dir)
@@ -99,6 +107,7 @@ def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_factors(top_unrated_items(model, ratings, N_RECOMMENDATIONS))
 
 
+@query
 def rating_train_test_split(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -107,6 +116,7 @@ def rating_train_test_split(
     return write_split(split, scratch_path(spark, "rating-split"))
 
 
+@query
 def rating_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different users rated each item, to spot items with too little support.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.recode import recode
 from tabmill.models.text_bayes import TermClassifier
 from tabmill.operators.evaluation import confusion_matrix
@@ -30,6 +31,7 @@ def predict_sentiment(model: TermClassifier, posts: DataFrame, output: str) -> D
     return model.predict(posts, "post_text").withColumn(output, sentiment).drop("prediction")
 
 
+@query
 def sentiment_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment on 70% of the labelled posts; confusion and accuracy of both splits."""
     posts = labelled_posts(read_table(spark, data_dir, "movie_posts")).select(

@@ -1,19 +1,30 @@
 """Uploaded files of several feeds, and customer records, read from their raw lines."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmill.catalog import query
 from tabmill.functions.numbers import to_number
 from tabmill.plans.campaign import CAMPAIGN_CSV
 from tabmill.plans.cars import CAR_CSV
 from tabmill.plans.fuel import FUEL_CSV
 from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter, with_spam_label
 from tabmill.plans.ratings import RATING_CSV
-from tabmill.sources.delimited import CsvLayout, Field, parse_csv
+from tabmill.sources.delimited import Field, header_audit, parse_csv
 from tabmill.sources.json_lines import parse_json_lines
 from tabmill.sources.tables import read_table
 from tabmill.storage import scratch_path
 
+FEEDS = {
+    "car": CAR_CSV,
+    "fuel": FUEL_CSV,
+    "campaign": CAMPAIGN_CSV,
+    "sms": MESSAGE_CSV,
+    "rating": RATING_CSV,
+}
+
 CUSTOMER_JSON = (
     Field("name"),
     Field("gender"),
@@ -23,41 +34,59 @@ CUSTOMER_JSON = (
 )
 
 
-def _read_feed(spark: SparkSession, data_dir: str, feed: str, layout: CsvLayout) -> DataFrame:
+def _read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     lines = read_table(spark, data_dir, "upload_lines")
-    return parse_csv(lines.where(F.col("feed") == feed), layout)
+    return parse_csv(lines.where(F.col("feed") == feed), FEEDS[feed])
+
+
+@query
+def upload_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploaded files lack a column, add one, or are lost for want of a readable header."""
+    lines = read_table(spark, data_dir, "upload_lines")
+
+    def audit(feed: str) -> DataFrame:
+        files = header_audit(lines.where(F.col("feed") == feed), FEEDS[feed])
+        return files.select(F.lit(feed).alias("feed"), "*")
+
+    return reduce(DataFrame.unionByName, (audit(feed) for feed in FEEDS if FEEDS[feed].has_header))
 
 
+@query
 def car_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car files with differing headers, as one table of text columns."""
-    return _read_feed(spark, data_dir, "car", CAR_CSV).select("line_id", *CAR_CSV.names)
+    return _read_feed(spark, data_dir, "car").select("line_id", *CAR_CSV.names)
 
 
+@query
 def fuel_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel test files under a declared schema, counting the cells that are no numbers."""
-    tests = _read_feed(spark, data_dir, "fuel", FUEL_CSV)
+    tests = _read_feed(spark, data_dir, "fuel")
     return tests.select("line_id", *FUEL_CSV.names, "bad_cells")
 
 
+@query
 def campaign_csv_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign files with semicolons and quoted text; age and balance as numbers."""
-    contacts = _read_feed(spark, data_dir, "campaign", CAMPAIGN_CSV)
+    contacts = _read_feed(spark, data_dir, "campaign")
     numbers = {name: to_number(F.col(name)) for name in ("age", "balance")}
     return contacts.select("line_id", *CAMPAIGN_CSV.names).withColumns(numbers)
 
 
+@query
 def sms_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message files without a header. ``was_cut`` marks a message that a bare comma cut short."""
-    messages = with_spam_label(_read_feed(spark, data_dir, "sms", MESSAGE_CSV))
+    messages = with_spam_label(_read_feed(spark, data_dir, "sms"))
     was_cut = F.col("n_fields") > len(MESSAGE_CSV.fields)
     return messages.select("line_id", "label", "message", was_cut.alias("was_cut"))
 
 
+@query
 def rating_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating files without a header, as typed triples. A bad cell gives null."""
-    return _read_feed(spark, data_dir, "rating", RATING_CSV).select("line_id", *RATING_CSV.names)
+    return _read_feed(spark, data_dir, "rating").select("line_id", *RATING_CSV.names)
 
 
+@query
 def sms_upload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spam filter that all known messages teach, and score the uploaded ones with it."""
     model_path = scratch_path(spark, "spam-filter")
@@ -65,6 +94,7 @@ def sms_upload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_messages(sms_csv_headerless(spark, data_dir).drop("was_cut"), model_path)
 
 
+@query
 def customer_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed customer records from JSON lines. Unreadable lines are left out."""
     return parse_json_lines(read_table(spark, data_dir, "customer_lines"), CUSTOMER_JSON)

@@ -4,49 +4,69 @@ from tabmill.plans.common_sql import (
     csv_fields,
     number,
     text_bayes_predictions,
+    union_all,
     well_quoted,
     whole_number,
 )
 from tabmill.plans.messages_sql import SPAM_MODEL
 
+# The column names in the feeds that have a header.
+_FUEL_NUMBERS = "mpg cylinders displacement horsepower weight acceleration modelyear".split()
+_HEADERS = {
+    "car": "make fueltype aspire doors body drive cylinders hp rpm mpg-city mpg-hwy price".split(),
+    "fuel": [*_FUEL_NUMBERS, "name"],
+    "campaign": "age marital education default balance loan y note".split(),
+}
 
-def _records(feed: str, separator: str = ",") -> str:
+
+def _records(feed: str) -> str:
+    separator = ";" if feed == "campaign" else ","
     return f"""(
         SELECT line_id, file_id, line_no, {csv_fields(separator)} AS f FROM upload_lines
         WHERE feed = '{feed}' AND trim(raw_line, ' ') <> '' AND {well_quoted(separator)})"""
 
 
-def _by_header(feed: str, headers: str, separator: str = ",") -> str:
-    """``line_id`` and a text column for each of the space-separated ``headers``."""
-    columns = (f"""r.f[list_position(h.names, '{name}')] AS "{name}" """ for name in headers.split())
+def _header_names(feed: str) -> str:
+    return f"""(
+        SELECT DISTINCT file_id, list_transform(f, lambda x: coalesce(lower(x), '')) AS names
+        FROM {_records(feed)} WHERE line_no = 1)"""
+
+
+def _by_header(feed: str) -> str:
+    """``line_id`` and a text column for each name in the feed's header."""
+    columns = (f"""f[list_position(names, '{name}')] AS "{name}" """ for name in _HEADERS[feed])
     return f"""(
         SELECT line_id, {", ".join(columns)}
-        FROM {_records(feed, separator)} r
-        JOIN (SELECT file_id, list_transform(f, lambda x: lower(x)) AS names
-              FROM {_records(feed, separator)} WHERE line_no = 1) h USING (file_id)
-        WHERE line_no <> 1)"""
+        FROM {_records(feed)} JOIN {_header_names(feed)} USING (file_id) WHERE line_no <> 1)"""
+
 
+HEADER_AUDIT = union_all(
+    f"""SELECT feed, file_id, n_lines, names IS NOT NULL AS is_readable,
+        if(is_readable, list_filter({expected}, lambda x: x NOT IN names), NULL) AS missing,
+        list_filter(names, lambda x, i: x NOT IN {expected} AND list_position(names, x) = i)
+            AS surplus
+    FROM (SELECT feed, file_id, count(*) FILTER (line_no <> 1) AS n_lines
+          FROM upload_lines WHERE feed = '{feed}' GROUP BY ALL)
+    LEFT JOIN {_header_names(feed)} USING (file_id)"""
+    for feed, expected in _HEADERS.items()
+)
 
 CARS = f"""
-SELECT * RENAME ("mpg-city" AS mpg_city, "mpg-hwy" AS mpg_hwy) FROM
-{_by_header("car", "make fueltype aspire doors body drive cylinders hp rpm mpg-city mpg-hwy price")}
-"""
+SELECT * RENAME ("mpg-city" AS mpg_city, "mpg-hwy" AS mpg_hwy) FROM {_by_header("car")}"""
 
-_FUEL_NUMBERS = "mpg cylinders displacement horsepower weight acceleration modelyear"
 _BAD_FUEL_CELLS = " + ".join(
-    f"if(t.{name} <> '?' AND ({number(f't.{name}')}) IS NULL, 1, 0)"
-    for name in _FUEL_NUMBERS.split()
+    f"if(t.{name} <> '?' AND ({number(f't.{name}')}) IS NULL, 1, 0)" for name in _FUEL_NUMBERS
 )
 
 FUEL_TESTS = f"""
-SELECT line_id, {", ".join(f"{number(name)} AS {name}" for name in _FUEL_NUMBERS.split())},
+SELECT line_id, {", ".join(f"{number(name)} AS {name}" for name in _FUEL_NUMBERS)},
     nullif(name, '?') AS car_name, {_BAD_FUEL_CELLS} AS bad_cells
-FROM {_by_header("fuel", f"{_FUEL_NUMBERS} name")} t"""
+FROM {_by_header("fuel")} t"""
 
 CAMPAIGN_CONTACTS = f"""
 SELECT line_id, {number("age")} AS age, marital, education, "default" AS in_default,
     {number("balance")} AS balance, loan, y, note
-FROM {_by_header("campaign", "age marital education default balance loan y note", ";")}"""
+FROM {_by_header("campaign")}"""
 
 MESSAGES = f"""
 SELECT line_id, if(f[1] = 'spam', 1, 0) AS label, f[2] AS message, len(f) > 2 AS was_cut

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.fields import is_blank, is_well_quoted, split_fields
 from tabmill.functions.numbers import convert
+from tabmill.functions.text import lower_case
 from tabmill.operators.skew import Lookup
 from tabmill.sources.lines import read_lines
 from tabmill.storage import store
@@ -66,11 +67,31 @@ def header_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             position = F.coalesce(F.nullifzero(position), F.array_position("header", field.name))
         return position - 1
 
-    header = split_fields(F.lower("raw_line"), layout.separator).alias("header")
-    files = _readable(lines.where("line_no = 1"), layout).select("file_id", header)
+    # A header line that was landed twice must not double the file's records.
+    first_lines = lines.where("line_no = 1").groupBy("file_id")
+    first_lines = first_lines.agg(F.min_by("raw_line", "line_id").alias("raw_line"))
+    header = split_fields(lower_case(F.col("raw_line")), layout.separator).alias("header")
+    files = _readable(first_lines, layout).select("file_id", header)
     return files.withColumn("places", F.array(*map(place, layout.fields)).cast("array<int>"))
 
 
+def header_audit(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per ``file_id``: its ``n_lines`` below the header, and how that differs from the layout.
+
+    ``missing`` lists the fields that will be null and ``surplus`` the columns that are ignored.
+    Both are null where the header is not readable, so that `parse_csv` leaves the file out.
+    """
+    names = F.lit([field.header_name for field in layout.fields])
+    sizes = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") != 1).alias("n_lines"))
+    return sizes.join(header_places(lines, layout), "file_id", "left").select(
+        "file_id",
+        "n_lines",
+        F.col("header").isNotNull().alias("is_readable"),
+        F.array_except(names, "header").alias("missing"),
+        F.array_except("header", names).alias("surplus"),
+    )
+
+
 def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Turn a line table into ``line_id``, the typed fields, ``n_fields`` and ``bad_cells``.
 

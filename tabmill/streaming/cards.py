@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabmill.catalog import query
 from tabmill.models.bayes import BayesModel
 from tabmill.plans import cards
 from tabmill.plans.card_models import fit_bayes_on_all
@@ -51,6 +52,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "card_lines", LINE_SCHEMA)
 
 
+@query
 def stream_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all card lines; the default rates by marriage and education."""
     folder = StreamFolder(spark, scratch_path(spark, "default-rates"))
@@ -58,6 +60,7 @@ def stream_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_default_rates(folder)
 
 
+@query
 def stream_default_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn default from the known accounts, then stream all card lines and score each."""
     folder = StreamFolder(spark, scratch_path(spark, "default-scores"))

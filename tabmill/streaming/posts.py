@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabmill.catalog import query
 from tabmill.models.text_bayes import TermClassifier
 from tabmill.plans.sentiment import POSITIVE, fit_sentiment, predict_sentiment
 from tabmill.sources.tables import read_table, stream_table
@@ -129,6 +130,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "post_stream", POST_SCHEMA)
 
 
+@query
 def stream_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts; the lines of each minute and of the trailing three minutes."""
     folder = StreamFolder(spark, scratch_path(spark, "window-counts"))
@@ -136,6 +138,7 @@ def stream_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_window_counts(folder)
 
 
+@query
 def stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts; the lines, distinct posts and late lines by the hour of writing."""
     folder = StreamFolder(spark, scratch_path(spark, "hourly-counts"))
@@ -143,6 +146,7 @@ def stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly_counts(folder)
 
 
+@query
 def stream_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the labelled posts, then stream all posts and score each."""
     folder = StreamFolder(spark, scratch_path(spark, "sentiment"))
@@ -151,6 +155,7 @@ def stream_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scored_posts(folder)
 
 
+@query
 def stream_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts; the share of positive ones in every window of three minutes."""
     folder = StreamFolder(spark, scratch_path(spark, "sentiment-trend"))

@@ -48,6 +48,7 @@ SPECIFICATIONS = {
     cars.car_nearest_center: cars_sql.NEAREST_TYPICAL_CAR,
     cards.card_csv_ingest: cards_sql.DELIVERED_ACCOUNTS,
     cards.card_csv_rejects: cards_sql.REJECTED_LINES,
+    cards.card_reject_counts: cards_sql.REJECT_COUNTS,
     cards.default_rate_by_sex: cards_sql.RATES_BY_SEX,
     cards.default_rate_by_marriage_education: cards_sql.RATES_BY_MARRIAGE_EDUCATION,
     cards.default_rate_by_pay_delay: cards_sql.RATES_BY_PAY_DELAY,
@@ -66,6 +67,7 @@ SPECIFICATIONS = {
     uploads.campaign_csv_semicolon: uploads_sql.CAMPAIGN_CONTACTS,
     uploads.sms_csv_headerless: uploads_sql.MESSAGES,
     uploads.rating_csv_headerless: uploads_sql.RATINGS,
+    uploads.upload_header_audit: uploads_sql.HEADER_AUDIT,
     uploads.sms_upload_scoring: uploads_sql.SCORED_MESSAGES,
     uploads.customer_json_ingest: uploads_sql.CUSTOMERS,
     audits.input_schema_profile: audits_sql.SCHEMA_PROFILE,
