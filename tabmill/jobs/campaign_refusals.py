@@ -1,15 +1,15 @@
 """Predict who refuses a campaign offer, with a random forest on three principal components."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
+from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.models.reduced_forest import TRAIN_SHARE
 from tabmill.plans.campaign import CAMPAIGN_CSV, RefusalStudy
-from tabmill.sources.delimited import read_csv
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "contacts as semicolon CSV with a header").parse_args(argv)
-    spark = start_session("campaign-refusals")
-    records = read_csv(spark, args.input, CAMPAIGN_CSV, "contact_id")
-    deliver_study(RefusalStudy.fit(records), args.output)
+    parser = study_parser(__doc__, "contacts as semicolon CSV with a header", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    contacts = load_records(start_session("campaign-refusals"), args, CAMPAIGN_CSV, "contact_id")
+    deliver_study(RefusalStudy.fit(contacts, args.train_share), args.output)
 
 
 if __name__ == "__main__":

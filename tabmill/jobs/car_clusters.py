@@ -1,15 +1,15 @@
-"""Standardise five features of cars and group the cars into four clusters."""
+"""Standardise five features of cars and group the cars into clusters."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.cars import CAR_CSV, CarClusterStudy
-from tabmill.sources.delimited import read_csv
+from tabmill.jobs.command import batch_parser, deliver_study, load_records, start_session
+from tabmill.plans.cars import CAR_CSV, N_CLUSTERS, CarClusterStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "car specifications as CSV with a header").parse_args(argv)
-    spark = start_session("car-clusters")
-    records = read_csv(spark, args.input, CAR_CSV, "car_id")
-    deliver_study(CarClusterStudy.fit(records), args.output)
+    parser = batch_parser(__doc__, "car specifications as CSV with a header")
+    parser.add_argument("--clusters", type=int, default=N_CLUSTERS, help="default %(default)s")
+    args = parser.parse_args(argv)
+    cars = load_records(start_session("car-clusters"), args, CAR_CSV, "car_id")
+    deliver_study(CarClusterStudy.fit(cars, args.clusters), args.output)
 
 
 if __name__ == "__main__":

@@ -1,14 +1,15 @@
 """From raw card files to default rates, three default models and demographic segments."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.card_models import DefaultStudy
+from tabmill.jobs.command import deliver_study, start_session, study_parser
+from tabmill.plans.card_models import TRAIN_SHARE, DefaultStudy
 from tabmill.sources.lines import read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "card holders as CSV with 25 columns").parse_args(argv)
-    spark = start_session("card-default-study")
-    deliver_study(DefaultStudy.fit(read_lines(spark, args.input)), args.output)
+    parser = study_parser(__doc__, "card holders as CSV with 25 columns", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    lines = read_lines(start_session("card-default-study"), args.input)
+    deliver_study(DefaultStudy.fit(lines, args.train_share), args.output)
 
 
 if __name__ == "__main__":

@@ -1,23 +1,46 @@
 """What the entry points share: arguments, the session, and the delivery of results."""
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabmill.sources.delimited import CsvLayout, read_csv
+from tabmill.storage import store
+
 PREVIEW_ROWS = 20
 REPORT_ROWS = 400
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+class Study(Protocol):
+    """A model fitted on a table, with a prediction for every row and some small reports."""
+
+    def predictions(self) -> DataFrame: ...
+
+    def reports(self) -> dict[str, DataFrame]: ...
+
 
-def batch_parser(description: str, input_help: str, needs_output: bool = False):
-    parser = argparse.ArgumentParser(description=description)
+def batch_parser(description: str, input_help: str, needs_output: bool = False) -> ArgumentParser:
+    parser = ArgumentParser(description=description)
     parser.add_argument("input", help=f"file, folder or glob of {input_help}")
     parser.add_argument("--output", required=needs_output, help="new folder for the results")
     return parser
 
 
-def stream_parser(description: str, input_help: str):
-    parser = argparse.ArgumentParser(description=description)
+def study_parser(description: str, input_help: str, train_share: float) -> ArgumentParser:
+    parser = batch_parser(description, input_help)
+    parser.add_argument("--train-share", type=float, default=train_share, help="the rest is test")
+    return parser
+
+
+def stream_parser(description: str, input_help: str) -> ArgumentParser:
+    parser = ArgumentParser(description=description)
     parser.add_argument("input", help=f"folder in which Parquet files of {input_help} arrive")
     parser.add_argument("--output", required=True, help="the job's folder; reuse it to resume")
     parser.add_argument("--interval", help="keep running, e.g. '1 minute'; else stop when done")
@@ -28,20 +51,23 @@ def stream_parser(description: str, input_help: str):
 def start_session(name: str) -> SparkSession:
     """The master and the cluster's settings come from ``spark-submit`` or ``spark-defaults``."""
     builder = SparkSession.builder.appName(f"tabmill-{name}")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    return builder.config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def load_records(spark: SparkSession, args: Namespace, layout: CsvLayout, key: str) -> DataFrame:
+    """Parse the input files once. ``<output>/records`` leads from a key back to its line."""
+    records = read_csv(spark, args.input, layout).withColumnRenamed("line_id", key)
+    return store(records, f"{args.output}/records" if args.output else None)
 
 
-def deliver(tables: Mapping[str, DataFrame], output: str | None, n_shown: int = REPORT_ROWS) -> None:
+def deliver(tables: Mapping[str, DataFrame], output: str | None, shown: int = REPORT_ROWS) -> None:
     """Print the top of each table and, given a folder, store all of it there as Parquet."""
     for name, table in tables.items():
-        if output:
-            table.write.parquet(f"{output}/{name}")
-            table = table.sparkSession.read.schema(table.schema).parquet(f"{output}/{name}")
+        result = store(table, f"{output}/{name}") if output else table
         print(name)
-        table.show(n_shown, truncate=60)
+        result.show(shown, truncate=60)
 
 
-def deliver_study(study, output: str | None) -> None:
-    """Deliver the ``reports()`` and the ``predictions()`` of a study."""
+def deliver_study(study: Study, output: str | None) -> None:
     deliver(study.reports(), output)
     deliver({"predictions": study.predictions()}, output, PREVIEW_ROWS)

@@ -1,24 +1,24 @@
 """Learn one default model on 70% of the accounts and judge it on the rest."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, study_parser
 from tabmill.operators.evaluation import confusion_matrix
 from tabmill.operators.splitting import held_out_rows
-from tabmill.plans.card_models import DefaultModels, account_models
+from tabmill.plans.card_models import TRAIN_SHARE, DefaultExamples
 from tabmill.plans.cards import with_numeric_sex
 
 MODELS = {
-    "tree": DefaultModels.tree_predictions,
-    "forest": DefaultModels.forest_predictions,
-    "bayes": DefaultModels.bayes_predictions,
+    "tree": DefaultExamples.tree_predictions,
+    "forest": DefaultExamples.forest_predictions,
+    "bayes": DefaultExamples.bayes_predictions,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = batch_parser(__doc__, "card accounts as Parquet")
+    parser = study_parser(__doc__, "card accounts as Parquet", TRAIN_SHARE)
     parser.add_argument("--model", choices=MODELS, default="tree")
     args = parser.parse_args(argv)
     accounts = with_numeric_sex(start_session("default-model").read.parquet(args.input))
-    predictions = MODELS[args.model](account_models(accounts))
+    predictions = MODELS[args.model](DefaultExamples.of_accounts(accounts, args.train_share))
     deliver({"confusion": confusion_matrix(held_out_rows(predictions))}, args.output)
     deliver({"predictions": predictions}, args.output, PREVIEW_ROWS)
 

@@ -1,13 +1,15 @@
 """Classify wide vectors with a random forest on their three principal components."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
+from tabmill.jobs.command import deliver_study, start_session, study_parser
+from tabmill.models.reduced_forest import TRAIN_SHARE
 from tabmill.plans.embeddings import EmbeddingStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "vec_id, embedding and label as Parquet").parse_args(argv)
+    parser = study_parser(__doc__, "vec_id, embedding and label as Parquet", TRAIN_SHARE)
+    args = parser.parse_args(argv)
     embeddings = start_session("embedding-classes").read.parquet(args.input)
-    deliver_study(EmbeddingStudy.fit(embeddings), args.output)
+    deliver_study(EmbeddingStudy.fit(embeddings, args.train_share), args.output)
 
 
 if __name__ == "__main__":

@@ -1,15 +1,14 @@
 """Learn a decision tree for the species of flowers and judge it on held-out samples."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.flowers import FLOWER_CSV, SpeciesStudy
-from tabmill.sources.delimited import read_csv
+from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.plans.flowers import FLOWER_CSV, TRAIN_SHARE, SpeciesStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "flower samples as CSV with a header").parse_args(argv)
-    spark = start_session("flower-species")
-    records = read_csv(spark, args.input, FLOWER_CSV, "sample_id")
-    deliver_study(SpeciesStudy.fit(records), args.output)
+    parser = study_parser(__doc__, "flower samples as CSV with a header", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    samples = load_records(start_session("flower-species"), args, FLOWER_CSV, "sample_id")
+    deliver_study(SpeciesStudy.fit(samples, args.train_share), args.output)
 
 
 if __name__ == "__main__":

@@ -1,15 +1,14 @@
 """Fit a linear model of fuel economy and judge it on held-out tests."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.fuel import FUEL_CSV, FuelEconomyStudy
-from tabmill.sources.delimited import read_csv
+from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.plans.fuel import FUEL_CSV, TRAIN_SHARE, FuelEconomyStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "fuel tests as CSV with a header").parse_args(argv)
-    spark = start_session("fuel-economy")
-    records = read_csv(spark, args.input, FUEL_CSV, "test_id")
-    deliver_study(FuelEconomyStudy.fit(records), args.output)
+    parser = study_parser(__doc__, "fuel tests as CSV with a header", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    tests = load_records(start_session("fuel-economy"), args, FUEL_CSV, "test_id")
+    deliver_study(FuelEconomyStudy.fit(tests, args.train_share), args.output)
 
 
 if __name__ == "__main__":

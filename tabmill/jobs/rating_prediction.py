@@ -1,15 +1,14 @@
 """Learn a collaborative filtering model and predict held-out ratings."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.ratings import RATING_CSV, RatingStudy
-from tabmill.sources.delimited import read_csv
+from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.plans.ratings import RATING_CSV, TRAIN_SHARE, RatingStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "user,item,rating lines without a header").parse_args(argv)
-    spark = start_session("rating-prediction")
-    records = read_csv(spark, args.input, RATING_CSV, "line_id")
-    deliver_study(RatingStudy.fit(records), args.output)
+    parser = study_parser(__doc__, "user,item,rating lines without a header", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    ratings = load_records(start_session("rating-prediction"), args, RATING_CSV, "line_id")
+    deliver_study(RatingStudy.fit(ratings, args.train_share), args.output)
 
 
 if __name__ == "__main__":

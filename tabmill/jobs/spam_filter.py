@@ -3,15 +3,15 @@
 With an output folder, the fitted pipeline is stored in its subfolder ``model``.
 """
 
-from tabmill.jobs.command import batch_parser, deliver_study, start_session
-from tabmill.plans.messages import MESSAGE_CSV, SpamStudy
-from tabmill.sources.delimited import read_csv
+from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.plans.messages import MESSAGE_CSV, TRAIN_SHARE, SpamStudy
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = batch_parser(__doc__, "category,message lines without a header").parse_args(argv)
-    spark = start_session("spam-filter")
-    study = SpamStudy.fit(read_csv(spark, args.input, MESSAGE_CSV, "message_id"))
+    parser = study_parser(__doc__, "category,message lines without a header", TRAIN_SHARE)
+    args = parser.parse_args(argv)
+    messages = load_records(start_session("spam-filter"), args, MESSAGE_CSV, "message_id")
+    study = SpamStudy.fit(messages, args.train_share)
     deliver_study(study, args.output)
     if args.output:
         study.model.save(f"{args.output}/model")

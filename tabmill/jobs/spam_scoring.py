@@ -3,6 +3,7 @@
 from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
 from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter
 from tabmill.sources.delimited import read_csv
+from tabmill.sources.lines import ORIGIN
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -12,8 +13,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = start_session("spam-scoring")
     if args.train:
-        store_spam_filter(read_csv(spark, args.train, MESSAGE_CSV, "line_id"), args.model)
-    scores = score_messages(read_csv(spark, args.input, MESSAGE_CSV, "line_id"), args.model)
+        store_spam_filter(read_csv(spark, args.train, MESSAGE_CSV), args.model)
+    messages = read_csv(spark, args.input, MESSAGE_CSV).select(*ORIGIN, *MESSAGE_CSV.names)
+    scores = score_messages(messages, args.model)
     deliver({"scores": scores}, args.output, PREVIEW_ROWS)
 
 

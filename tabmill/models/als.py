@@ -102,7 +102,8 @@ class _Side:
         def run(block: pa.Table, arrivals: pa.Table) -> pa.Table:
             return step(block, arrivals, fit)
 
-        return _by_block(self.blocks, fit).cogroup(_by_block(parcels, fit)).applyInArrow(run, schema)
+        deliveries = _by_block(self.blocks, fit).cogroup(_by_block(parcels, fit))
+        return deliveries.applyInArrow(run, schema)
 
 
 def _alternate(users: _Side, items: _Side, iterations: int) -> DataFrame:

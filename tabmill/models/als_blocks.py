@@ -5,7 +5,7 @@ the items they rated, or the users who rated them. Vectors travel between the tw
 *parcels*: one row per receiving block, so that Spark's cost per row is not paid for every vector.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -69,7 +69,9 @@ class _Groups(NamedTuple):
             keys.dictionary.to_numpy()[by_size],
             sizes[by_size],
             others.dictionary.to_numpy(),
-            *(column.to_numpy()[order] for column in (others.indices, rows["rating"], rows["copies"])),
+            others.indices.to_numpy()[order],
+            rows["rating"].to_numpy()[order],
+            rows["copies"].to_numpy()[order],
         )
 
     @classmethod
@@ -153,6 +155,7 @@ def _solve(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> tuple[np.nd
         vectors = _values(sent["vectors"]).reshape(-1, fit.rank)
         partner_factors = _look_up(own.other_ids, _values(sent["ids"]), vectors)
     else:
+        # Only in the first half-step, or if the block has no ordinary owners.
         partner_factors = fit.start_factors(own.other_ids)
 
     parts = arrivals.filter(pc.field("content") == "equations")
@@ -165,7 +168,7 @@ def _solve(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> tuple[np.nd
     return np.concat([own.ids, hot_ids]), np.concat(counts), np.concat(factors)
 
 
-def _hot_partner_parcels(block: pa.Table, sender: int, factors_of) -> pa.Table:
+def _hot_partner_parcels(block: pa.Table, sender: int, factors_of: Callable) -> pa.Table:
     hot = _Groups.from_cell(block["by_hot_partner"])
     equations = np.concat(list(hot.equations(factors_of(hot.other_ids))))
     return _pack("equations", sender, _values(block["hot_partner_homes"]), hot.ids, equations)

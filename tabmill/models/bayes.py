@@ -30,7 +30,8 @@ class BayesModel:
     def fit(cls, df: DataFrame, features: Sequence[str], n_classes: int = 2) -> Self:
         """Fit on rows with finite features and a ``label`` from 0 to ``n_classes - 1``."""
         totals = ", ".join(f"sum(abs(`{feature}`))" for feature in features)
-        classes = df.groupBy(F.col("label").cast("int")).agg(F.count("*"), F.expr(f"array({totals})"))
+        by_label = df.groupBy(F.col("label").cast("int"))
+        classes = by_label.agg(F.count("*"), F.expr(f"array({totals})"))
         counts, sums = np.zeros(n_classes, dtype=np.int64), np.zeros((n_classes, len(features)))
         for label, count, feature_sums in classes.head(n_classes + 1):
             if label not in range(n_classes):

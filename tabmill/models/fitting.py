@@ -11,7 +11,7 @@ MAX_CONCURRENT_FITS = 8
 
 ROWS_PER_PARTITION = 500_000
 
-# A small input is still cut into up to 8 partitions, down to 2% of the full size, to use more cores.
+# To use more cores, a small input is still cut into up to 8 partitions, each at least 2% full.
 SMALL_PARTITIONS = 8
 SMALLEST_FILL = 0.02
 

@@ -121,7 +121,7 @@ class WeightedPoints:
         return self.members(overall_mean).costs[0]
 
     def sweep(self, ks: Sequence[int]) -> DataFrame:
-        """Cluster for every ``k``: each ``center``, its size ``n``, its ``cost`` and `total_cost`."""
+        """Cluster for every ``k``: each ``center`` with its size ``n`` and its ``cost``."""
 
         def clusters(k: int) -> list[tuple]:
             centers = self.cluster(k).centers

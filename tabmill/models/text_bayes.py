@@ -112,8 +112,9 @@ class TermClassifier:
 
     @cached_property
     def _evidence(self) -> Lookup:
-        table = self.weights.selectExpr("token AS _token", "idf * (weight_1 - weight_0) AS _evidence")
-        return Lookup.of_stored(table, ["_token"])
+        """What one occurrence of each token adds to the log odds of label 1."""
+        table = self.weights.selectExpr("token", "idf * (weight_1 - weight_0)")
+        return Lookup.of_stored(table.toDF("_token", "_evidence"), ["_token"])
 
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Replace the text column by ``prediction``. Unseen tokens are ignored, and ties give 0.

@@ -32,8 +32,11 @@ ROUNDING_SLACK = 1e-12
 _CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double, place bigint"
 
 
-def _length(rank: int) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'factors[{i}] * factors[{i}]' for i in range(rank))})")
+def _with_length(model: FactorModel, side: str) -> DataFrame:
+    """The side's ids, their ``factors`` and the vectors' ``length``."""
+    squares = " + ".join(f"factors[{i}] * factors[{i}]" for i in range(model.rank))
+    vectors = model.factors(side).withColumnRenamed(f"{side}_factors", "factors")
+    return vectors.selectExpr("*", f"sqrt({squares}) AS length")
 
 
 def _best_pairs(
@@ -99,8 +102,8 @@ def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int)
     return by_tile(visitors).cogroup(by_tile(stock)).applyInArrow(search_tile, _CANDIDATE_SCHEMA)
 
 
-def _blocks_within_reach(items: DataFrame, block_size: int, user_length: Column) -> Column:
-    """How many leading blocks may hold an item that scores the user's ``floor`` or more.
+def _blocks_within_reach(items: DataFrame, block_size: int) -> Column:
+    """How many leading blocks may hold an item that a user of some ``length`` scores ``floor``.
 
     The bound is checked at geometrically spaced blocks, of which there are a few dozen at most.
     """
@@ -109,7 +112,7 @@ def _blocks_within_reach(items: DataFrame, block_size: int, user_length: Column)
         stops.append(min(math.ceil(stops[-1] * 1.25), n_blocks))
     first_items = items.where(F.col("position").isin([stop * block_size for stop in stops]))
     lengths = np.array([row.length for row in first_items.collect()]) * (1 + ROUNDING_SLACK)
-    reachable = F.filter(F.lit(lengths), lambda length: user_length * length >= F.col("floor"))
+    reachable = F.filter(F.lit(lengths), lambda bound: F.col("length") * bound >= F.col("floor"))
     return F.lit(np.array(stops))[F.size(reachable)]
 
 
@@ -120,11 +123,9 @@ def top_unrated_items(
 
     ``place`` runs from 1 by falling ``score``, ties to the smaller ``item_id``.
     """
-    users = model.factors("user").toDF("user_id", "factors")
-    lengths = model.factors("item").toDF("item_id", "factors").withColumn("length", _length(model.rank))
-    items = rank_rows(lengths, [F.desc("length"), "item_id"], "position").withColumn(
-        "block", F.expr(f"position DIV {block_size}")
-    )
+    users = _with_length(model, "user")
+    by_length = rank_rows(_with_length(model, "item"), [F.desc("length"), "item_id"], "position")
+    items = by_length.withColumn("block", F.expr(f"position DIV {block_size}"))
     item_blocks = Lookup.of_stored(items.select("item_id", "block"), ["item_id"])
     rated = item_blocks.attach(ratings.selectExpr("bigint(user_id)", "bigint(item_id)"))
 
@@ -136,7 +137,7 @@ def top_unrated_items(
     unfinished = materialize(
         users.join(floors.hint("merge"), "user_id", "left")
         .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumn("reach", _blocks_within_reach(items, block_size, _length(model.rank)))
+        .withColumn("reach", _blocks_within_reach(items, block_size))
         .where("reach > 1")
     )
     further_visits = unfinished.withColumn("block", F.expr("explode(sequence(1L, reach - 1))"))

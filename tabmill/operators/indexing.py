@@ -46,7 +46,9 @@ class ValueIndex:
     def _n_bytes(self) -> int:
         return measure_bytes(self.table.select("value", "index"))
 
-    def _translate(self, df: DataFrame, key: Column, source: str, to: str, output: str) -> DataFrame:
+    def _translate(
+        self, df: DataFrame, key: Column, source: str, to: str, output: str
+    ) -> DataFrame:
         pairs = self.table.select(F.col(source).alias("_source"), F.col(to).alias(output))
         lookup = Lookup(pairs, ["_source"], self._n_bytes)
         return lookup.attach(df.withColumn("_source", key), keep_unmatched=True).drop("_source")

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.operators.profiling import column_moments
@@ -34,18 +34,20 @@ class Standardizer:
     @classmethod
     def fit_weighted(cls, tallied: DataFrame, columns: Sequence[str]) -> Self:
         """Like `fit`, for stored rows that each stand for ``weight`` rows. It reads them twice."""
-        names = [f"`{column}`" for column in columns]
-        counts = [f"sum(weight) FILTER (WHERE {x} IS NOT NULL)" for x in names]
-        means = tallied.selectExpr(
-            *(f"coalesce(sum({x} * weight) / {n}, 0)" for x, n in zip(names, counts))
-        ).first()
-        stddevs = tallied.selectExpr(
-            *(
-                f"if(min({x}) < max({x}), sqrt(sum(pow({x} - {mean!r}d, 2) * weight) / ({n} - 1)), 0)"
-                for x, n, mean in zip(names, counts, means)
-            )
-        ).first()
-        return cls(columns, list(means), list(stddevs))
+        values, weight = [F.col(column) for column in columns], F.col("weight")
+
+        def count(value: Column) -> Column:
+            return F.sum(F.when(value.isNotNull(), weight))
+
+        def mean(value: Column) -> Column:
+            return F.coalesce(F.sum(value * weight) / count(value), F.lit(0.0))
+
+        def stddev(value: Column, center: float) -> Column:
+            variance = F.sum((value - center) ** 2 * weight) / (count(value) - 1)
+            return F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
+
+        means = list(tallied.agg(*map(mean, values)).first())
+        return cls(columns, means, list(tallied.agg(*map(stddev, values, means)).first()))
 
     @property
     def scaled_columns(self) -> list[str]:

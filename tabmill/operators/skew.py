@@ -24,7 +24,7 @@ def _setting(df: DataFrame, name: str) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are small in bytes but heavy in work, so Spark must not merge partitions."""
+    """Shuffle rows that are small in bytes but heavy in work, keeping all partitions apart."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

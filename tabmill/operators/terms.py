@@ -61,7 +61,7 @@ def tfidf(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def hashed_counts(df: DataFrame, key: str, text: str, n_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Each document as a sparse vector: ``n_tokens``, ascending ``buckets`` and their ``counts``."""
+    """Each document as a sparse vector: ``n_tokens``, ascending ``buckets`` and ``counts``."""
     hashing = HashingTF(numFeatures=n_buckets, inputCol="_tokens", outputCol="_vector")
     vector = F.unwrap_udt("_vector")
     return hashing.transform(df.select(key, tokens(text).alias("_tokens"))).select(

@@ -1,6 +1,6 @@
 """The analyses of each data set, composed from sources, operators and models.
 
-A function that takes ``(spark, data_dir)`` is a ready-made query over the Parquet tables in
-``data_dir``. The ``*_sql`` module beside it states the same result in DuckDB SQL, wherever SQL
-can, and serves as its specification in the tests.
+The functions marked ``@query`` run on a folder of Parquet tables; all others take DataFrames. The
+``*_sql`` module beside a query states the same result in DuckDB SQL, wherever SQL can, and serves
+as its specification in the tests.
 """

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 def number(text: str) -> str:
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
     pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:

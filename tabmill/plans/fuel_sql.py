@@ -18,10 +18,11 @@ _TESTS = f"""
 def _least_squares(rows: str) -> str:
     """CTE ``fits``: one fit per ``grp``, by Gauss-Jordan elimination; null if it is not unique."""
     cells = [(a, b) for a in _VARIABLES for b in _VARIABLES]
+    variances = (f"if(min({v}) < max({v}), var_pop({v}), NULL) AS var_{v}" for v in _VARIABLES)
     query = f"""
         SELECT grp, count(*) AS n,
             {", ".join(f"avg({v}) AS mean_{v}" for v in _VARIABLES)},
-            {", ".join(f"if(min({v}) < max({v}), var_pop({v}), NULL) AS var_{v}" for v in _VARIABLES)},
+            {", ".join(variances)},
             {", ".join(f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in cells)}
         FROM ({rows}) GROUP BY grp"""
     for k in _FEATURES:
@@ -34,7 +35,8 @@ def _least_squares(rows: str) -> str:
         query = f"SELECT * REPLACE ({replaced}) FROM ({query})"
     return f"""
     fits AS (
-        SELECT grp, n, mean_mpg - {" - ".join(f"{f}_mpg * mean_{f}" for f in _FEATURES)} AS intercept,
+        SELECT grp, n,
+            mean_mpg - {" - ".join(f"{f}_mpg * mean_{f}" for f in _FEATURES)} AS intercept,
             {", ".join(f"{f}_mpg AS coef_{f}" for f in _FEATURES)},
             1 - mpg_mpg / var_mpg AS r2
         FROM ({query}))"""

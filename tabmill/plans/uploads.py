@@ -43,12 +43,12 @@ def _read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def upload_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded files lack a column, add one, or are lost for want of a readable header."""
     lines = read_table(spark, data_dir, "upload_lines")
-
-    def audit(feed: str) -> DataFrame:
-        files = header_audit(lines.where(F.col("feed") == feed), FEEDS[feed])
-        return files.select(F.lit(feed).alias("feed"), "*")
-
-    return reduce(DataFrame.unionByName, (audit(feed) for feed in FEEDS if FEEDS[feed].has_header))
+    audits = (
+        header_audit(lines.where(F.col("feed") == feed), layout, keep=["feed"])
+        for feed, layout in FEEDS.items()
+        if layout.has_header
+    )
+    return reduce(DataFrame.unionByName, audits)
 
 
 @query

@@ -15,8 +15,7 @@ from tabmill.functions.fields import is_blank, is_well_quoted, split_fields
 from tabmill.functions.numbers import convert
 from tabmill.functions.text import lower_case
 from tabmill.operators.skew import Lookup
-from tabmill.sources.lines import read_lines
-from tabmill.storage import store
+from tabmill.sources.lines import ORIGIN, read_lines
 
 
 @dataclass(frozen=True)
@@ -75,15 +74,16 @@ def header_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return files.withColumn("places", F.array(*map(place, layout.fields)).cast("array<int>"))
 
 
-def header_audit(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def header_audit(lines: DataFrame, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
     """Per ``file_id``: its ``n_lines`` below the header, and how that differs from the layout.
 
     ``missing`` lists the fields that will be null and ``surplus`` the columns that are ignored.
     Both are null where the header is not readable, so that `parse_csv` leaves the file out.
     """
     names = F.lit([field.header_name for field in layout.fields])
-    sizes = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") != 1).alias("n_lines"))
+    sizes = lines.groupBy(*keep, "file_id").agg(F.count_if(F.col("line_no") != 1).alias("n_lines"))
     return sizes.join(header_places(lines, layout), "file_id", "left").select(
+        *keep,
         "file_id",
         "n_lines",
         F.col("header").isNotNull().alias("is_readable"),
@@ -92,12 +92,13 @@ def header_audit(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def parse_csv(lines: DataFrame, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
     """Turn a line table into ``line_id``, the typed fields, ``n_fields`` and ``bad_cells``.
 
     Blank lines and lines with broken quoting give no row, and neither does a file whose header
     is one of these. Header names match in any case and order. Missing fields are null, surplus
     ones are ignored, and ``bad_cells`` counts the values that did not convert to their type.
+    ``keep`` names further columns of the lines to pass on.
     """
     if layout.has_header:
         files = Lookup.of(header_places(lines, layout).drop("header"), ["file_id"])
@@ -113,6 +114,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     fields = split_fields(F.col("raw_line"), layout.separator)
     cells = records.withColumn("_fields", fields).select(
         "line_id",
+        *keep,
         F.size("_fields").alias("n_fields"),
         *(cell(place).alias(f"_text_{name}") for name, place in zip(layout.names, places)),
     )
@@ -125,14 +127,12 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         if field.data_type != "string"
     ]
     bad_cells = F.expr(" + ".join(failures) or "0").alias("bad_cells")
-    return typed.select("line_id", *layout.names, "n_fields", bad_cells)
+    return typed.select("line_id", *keep, *layout.names, "n_fields", bad_cells)
 
 
-def read_csv(spark: SparkSession, path: str, layout: CsvLayout, record_id: str) -> DataFrame:
-    """Read CSV files into their typed fields, with a repeatable record number ``record_id``.
+def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """`parse_csv` for the files under ``path``, with each record's file and line number.
 
-    The files are parsed once, however often the result is used. A table that was exported under
-    its own column names is understood too.
+    A table that was exported under its own column names is understood too.
     """
-    records = parse_csv(read_lines(spark, path), replace(layout, accept_own_names=True))
-    return store(records.select(F.col("line_id").alias(record_id), *layout.names))
+    return parse_csv(read_lines(spark, path), replace(layout, accept_own_names=True), keep=ORIGIN)

@@ -13,10 +13,13 @@ from tabmill.sources.delimited import Field
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_json_lines(
+    lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
+) -> DataFrame:
     """``line_id`` and the typed top-level members of each line that is exactly one JSON object.
 
     Member names match with case. A member that is missing or does not convert gives null.
+    ``keep`` names further columns of the lines to pass on.
     """
     names = [field.name for field in fields] + ["_seal"]
     schema = ArrayType(StructType([StructField(name, StringType()) for name in names]))
@@ -28,10 +31,11 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     parsed = select_once(
         lines.where(line.rlike(r"\A\s*+\{")),
         "line_id",
+        *keep,
         seal.alias("seal"),
         F.from_json(sealed, schema, STRICT_JSON).alias("objects"),
     )
     record = F.col("objects")[0]
     return parsed.where("get(objects, 1)._seal = seal").select(
-        "line_id", *(convert(record[f.name], f.data_type).alias(f.name) for f in fields)
+        "line_id", *keep, *(convert(record[f.name], f.data_type).alias(f.name) for f in fields)
     )

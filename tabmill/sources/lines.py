@@ -11,6 +11,9 @@ from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup
 from tabmill.storage import materialize, store
 
+# The columns of `read_lines` that tell where a line came from.
+ORIGIN = ("file_path", "line_no")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the text files under ``path`` with their ``file_path``.

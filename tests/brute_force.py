@@ -1,10 +1,28 @@
-"""Plain single-machine versions of the models, to check the distributed ones against."""
+"""Plain single-machine versions of the algorithms, to check the distributed ones against."""
 
 from itertools import combinations
 
 import numpy as np
 
 
+def csv_fields(line, separator):
+    """Read a line character by character. None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == separator and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state == "start" else state
+    return None if state == "quoted" else fields
+
+
 def z_scores(values):
     return (values - np.nanmean(values, axis=0)) / np.nanstd(values, axis=0, ddof=1)
 
@@ -98,12 +116,28 @@ def best_factors(other_factors, ratings, penalty=0.1):
     return np.linalg.solve(other_factors.T @ other_factors + ridge, other_factors.T @ ratings)
 
 
+def alternating_least_squares(frame, start, iterations):
+    """User and item vectors by id, from a pandas frame of ratings and the items' first vectors."""
+
+    def solve(key, other_key, others):
+        return {
+            entity: best_factors(np.stack(rows[other_key].map(others)), rows["rating"])
+            for entity, rows in frame.groupby(key)
+        }
+
+    items = start
+    for _ in range(iterations):
+        users = solve("user_id", "item_id", items)
+        items = solve("item_id", "user_id", users)
+    return users, items
+
+
 def top_items(users, items, rated, n_best):
     """(user, place, item, score) rows, from dicts of vectors and a set of rated pairs."""
     item_ids, matrix = list(items), np.array(list(items.values()))
     rows = []
     for user, vector in users.items():
-        scores = (matrix * vector).sum(axis=1)
-        options = sorted((-s, item) for s, item in zip(scores, item_ids) if (user, item) not in rated)
+        scores = zip((matrix * vector).sum(axis=1), item_ids)
+        options = sorted((-s, item) for s, item in scores if (user, item) not in rated)
         rows += [(user, place, item, -s) for place, (s, item) in enumerate(options[:n_best], 1)]
     return rows

@@ -1,9 +1,12 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tabmill.operators.skew import BROADCAST_LIMIT_SETTING
+from tabmill.operators.skew import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
+from tabmill.sources.tables import small_table
+from tests import variants
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,9 +31,34 @@ def spark():
     session.stop()
 
 
+def _sample_dir(name):
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
+    return _sample_dir(os.environ.get("TEST_DATA_SET", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return _sample_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory):
+    return variants.derive(small_dir, tmp_path_factory.mktemp("odd"), variants.with_odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory):
+    return variants.derive(small_dir, tmp_path_factory.mktemp("empty"), variants.without_rows)
+
+
+@pytest.fixture
+def table(spark):
+    """Build a DataFrame from a schema and rows, in several partitions."""
+    return lambda schema, rows: small_table(spark, rows, schema).repartition(3)
 
 
 @pytest.fixture
@@ -52,7 +80,8 @@ def settings(spark):
 
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_strategy(request, settings):
-    """Run a test twice: as on small data, and as if no table were small enough to broadcast."""
+    """Run a test twice: as on small data, and with salted shuffles in place of broadcasts."""
     if request.param == "shuffle":
         settings(BROADCAST_LIMIT_SETTING, "-1")
+        settings(ROWS_PER_SALT_SETTING, "2")
     return request.param

@@ -9,6 +9,10 @@ import duckdb
 import numpy as np
 import pytest
 
+from tabmill.sources.tables import small_table
+
+LINES = "line_id bigint, file_id bigint, line_no bigint, raw_line string"
+
 
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables of a folder and give the result as an Arrow table."""
@@ -50,6 +54,21 @@ def assert_rows(actual, expected):
         assert _same(actual_row, expected_row), f"{actual_row} != {expected_row}"
 
 
+def evaluate(spark, expression, values, data_type="string"):
+    """Apply a column expression over ``value`` to some values, keeping their order."""
+    rows = small_table(spark, enumerate(values), f"place int, value {data_type}").repartition(2)
+    return [result for _, result in sorted(rows_of(rows.select("place", expression)))]
+
+
+def line_rows(*files):
+    """The rows of a line table with the schema `LINES`, from each file's list of lines."""
+    return [
+        (100 * file_id + line_no, file_id, line_no, line)
+        for file_id, lines in enumerate(files)
+        for line_no, line in enumerate(lines, start=1)
+    ]
+
+
 def plan_of(df):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain()

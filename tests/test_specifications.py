@@ -94,3 +94,8 @@ def assert_matches_specification(spark, query, data_dir):
 @each_query
 def test_on_sample_tables(spark, data_dir, query):
     assert_matches_specification(spark, query, data_dir)
+
+
+@each_query
+def test_on_odd_rows(spark, odd_dir, query):
+    assert_matches_specification(spark, query, odd_dir)

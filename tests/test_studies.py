@@ -27,6 +27,7 @@ from tabmill.plans import (
     ratings,
     sentiment,
 )
+from tabmill.sources.tables import small_table
 from tests import brute_force
 from tests.support import accuracy, assert_rows, assert_share, majority_share, rows_of, run_sql
 
@@ -189,7 +190,8 @@ class TestCars:
 
     def test_refined_centers(self, run, points, units):
         means, stddevs = units
-        centers, sizes, iterations = brute_force.lloyd(points, (cars.TYPICAL_CARS - means) / stddevs)
+        start = (cars.TYPICAL_CARS - means) / stddevs
+        centers, sizes, iterations = brute_force.lloyd(points, start)
         result = run(cars.car_centers_refined).sort_values("cluster_id")
         assert_allclose(result[list(cars.FEATURES)], centers * stddevs + means, atol=1e-9)
         assert list(result["n"]) == sizes
@@ -245,7 +247,8 @@ class TestCardHolders:
             values = np.sort(accounts[feature][np.isfinite(accounts[feature])])
             assert list(cuts["cut_no"]) == list(range(1, 32))
             assert set(cuts["n"]) == {len(values)}
-            assert cuts["cut_value"].is_monotonic_increasing and cuts["cut_value"].isin(values).all()
+            assert cuts["cut_value"].is_monotonic_increasing
+            assert cuts["cut_value"].isin(values).all()
             wanted, slack = cuts["cut_no"] / 32 * len(values), 0.005 * len(values) + 1
             assert (values.searchsorted(cuts["cut_value"], "left") <= wanted + slack).all()
             assert (values.searchsorted(cuts["cut_value"], "right") >= wanted - slack).all()
@@ -264,9 +267,11 @@ class TestCardHolders:
         accounts["age_range"] = accounts["age"].round(-1)
         holders = accounts[np.isfinite(accounts[names]).all(axis=1)]
         result = run(card_segments.card_segment_default_rates).sort_values("cluster_id")
-        points, centers = ((df[names] / holders[names].std()).to_numpy() for df in (holders, result))
+        units = holders[names].std()
+        points, centers = ((frame[names] / units).to_numpy() for frame in (holders, result))
         nearest = brute_force.squared_distances(points, centers).argmin(axis=1)
-        totals, defaults = np.bincount(nearest), np.bincount(nearest, holders["defaulted"].fillna(0))
+        totals = np.bincount(nearest)
+        defaults = np.bincount(nearest, holders["defaulted"].fillna(0))
         assert_array_equal(result[["total", "defaults"]].T, [totals, defaults])
         assert_array_equal(result["per_default"], np.floor(defaults * 100 / totals + 0.5))
         segments = run(card_segments.card_holder_segments)
@@ -324,7 +329,7 @@ class TestDefaultModels:
             assert_allclose(cells["accuracy"], accuracy(test))
 
     def test_tree_summary_is_close_to_the_exact_tree(self, run, examples):
-        result = run(card_models.default_tree_summary).set_index("feature").loc[list(cards.FEATURES)]
+        result = run(card_models.default_tree_summary).set_index("feature").reindex(cards.FEATURES)
         exact = brute_force.exact_tree_importances(
             np.stack(examples["features"]), examples["label"].to_numpy().astype(float), depth=6
         )
@@ -347,7 +352,8 @@ class TestDefaultModels:
         table = result.pivot(index="max_depth", columns="fold")
         assert list(table.index) == [2, 4, 6, 8]
         assert set(table["n_test"].sum(axis=1)) == {len(examples)}
-        assert_allclose(table["n_test"] / len(examples), 1 / 3, atol=0.01 + 2 / len(examples) ** 0.5)
+        slack = 0.01 + 2 / len(examples) ** 0.5
+        assert_allclose(table["n_test"] / len(examples), 1 / 3, atol=slack)
         assert table["train_accuracy"].diff().min(axis=None) >= 0
         mean_accuracy = table["test_accuracy"].mean(axis=1)
         assert mean_accuracy.min() > majority_share(examples)
@@ -366,24 +372,27 @@ class TestDefaultModels:
 
         assert_share(test["bayes_split"] == "train", 0.7)
         features, is_train = np.stack(lines["features"]), result["bayes_split"] == "train"
-        bayes = brute_force.bayes_predictions(features[is_train], result["label"][is_train], features)
+        train_labels = result["label"][is_train]
+        bayes = brute_force.bayes_predictions(features[is_train], train_labels, features)
         assert_array_equal(result["bayes_prediction"], bayes)
 
-        segmented = lines.assign(age=lines["age"].round(-1), cluster=result["cluster_id"].to_numpy())
+        segmented = lines.assign(age=lines["age"].round(-1), cluster=list(result["cluster_id"]))
         assert set(segmented["cluster"]) == {0, 1, 2, 3}
         alike = segmented.groupby(["sex", "education", "marriage", "age"])
         assert alike["cluster"].nunique().max() == 1
 
 
 class TestTexts:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def tokenized(self, spark, sql):
         frame = sql(
             f"""SELECT message_id, tokens, if(category = 'spam', 1, 0) AS label
             FROM ({messages_sql.TOKENS}) JOIN sms_messages USING (message_id) ORDER BY message_id"""
         )
-        hashing = HashingTF()
-        buckets = {token: hashing.indexOf(token) for token in set().union(*frame["tokens"])}
+        singles = [([token],) for token in set().union(*frame["tokens"])]
+        hashing = HashingTF(inputCol="tokens", outputCol="vector")
+        vectors = hashing.transform(small_table(spark, singles, "tokens array<string>")).collect()
+        buckets = {token: vector.indices[0] for (token,), vector in vectors}
         return frame.assign(counts=[Counter(map(buckets.get, row)) for row in frame["tokens"]])
 
     def test_hashed_counts(self, run, tokenized):
