@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +59,24 @@ def _best_pairs(
     return user[best], item[best], score[best], place[place <= n_best]
 
 
+def _rated_pairs(visitors: pa.Table, block: pa.Table, ratings: pa.Table) -> np.ndarray:
+    """A mask by visitor and item. Ratings by others, who are new to the model, are ignored."""
+    ratings = ratings.filter(pc.is_in(ratings["user_id"], visitors["user_id"]))
+    rows = pc.index_in(ratings["user_id"], visitors["user_id"])
+    columns = pc.index_in(ratings["item_id"], block["item_id"])
+    is_rated = np.zeros((len(visitors), len(block)), dtype=bool)
+    is_rated[rows.to_numpy(), columns.to_numpy()] = True
+    return is_rated
+
+
 def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> Iterator[pa.Table]:
-    """``stock`` holds a block's items (without a user) and the visitors' ratings of them."""
-    is_rating = stock["user_id"].is_valid().to_numpy()
-    visitors, block = visitors.sort_by("user_id"), stock.filter(~is_rating).sort_by("item_id")
+    """``stock`` holds a block's items, which have ``factors``, and the ratings of them."""
+    is_item = pc.field("factors").is_valid()
+    block = stock.filter(is_item).sort_by("item_id")
+    is_rated = _rated_pairs(visitors, block, stock.filter(~is_item))
     user_ids, users = visitors["user_id"].to_numpy(), to_matrix(visitors["factors"])
     item_ids, items = block["item_id"].to_numpy(), to_matrix(block["factors"])
-    floors, rated = visitors["floor"].to_numpy(), stock.filter(is_rating)
-    is_rated = np.zeros((len(users), len(items)), dtype=bool)
-    is_rated[user_ids.searchsorted(rated["user_id"]), item_ids.searchsorted(rated["item_id"])] = 1
+    floors = visitors["floor"].to_numpy()
 
     for first in range(0, len(users), USERS_PER_STEP):
         step = slice(first, first + USERS_PER_STEP)

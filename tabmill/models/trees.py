@@ -117,7 +117,8 @@ class TreeModel:
             n=round(labels.count()),
             prediction=int(node.prediction()),
             probability=labels.prob(1.0),
-            impurity=node.impurity(),
+            # The node's own figure is -1 where no valid split was found.
+            impurity=labels.calculate(),
         )
         if split:
             yield from self._walk(node.leftChild(), tree_id, 2 * node_id)

@@ -45,7 +45,7 @@ def species_counts(index: ValueIndex) -> DataFrame:
 
 
 def measurement_correlations(named: DataFrame, index: ValueIndex) -> DataFrame:
-    measurements = numeric_columns(named.drop("sample_id"))
+    measurements = numeric_columns(named.select(*FLOWER_CSV.names))
     return label_correlations(index.encode(named, "species", "label"), "label", measurements)
 
 

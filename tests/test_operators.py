@@ -158,7 +158,7 @@ def test_ranks_have_no_gaps_across_partitions(spark, settings):
 class TestSkew:
     @pytest.mark.parametrize("keep_unmatched", [False, True])
     def test_lookup_is_a_plain_join(self, table, join_strategy, keep_unmatched):
-        rows = table("key string, id int", [(key, 1) for key in [*"aaaaaaaaabbx", None, None, None]])
+        rows = table("key string, id int", [(key, 1) for key in [*"aaaaaaaaabbx", *[None] * 3]])
         values = table("key string, value int", [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)])
         expected = rows_of(rows.join(values, "key", "left" if keep_unmatched else "inner"))
         assert_rows(Lookup.of(values, ["key"]).attach(rows, keep_unmatched), expected)
@@ -210,7 +210,7 @@ class TestSplitting:
         stored = sorted(rows_of(write_split(split_keyless(rows, 0.9), f"{tmp_path}/sets")))
         assert [(value,) for value, _ in stored] == sorted(rows_of(rows))
         assert_share([split == "train" for _, split in stored], 0.9)
-        assert {path.name for path in tmp_path.glob("sets/split=*")} == {"split=train", "split=test"}
+        assert {path.name for path in tmp_path.glob("sets/*/")} == {"split=train", "split=test"}
         assert_rows(split_keyless(rows.repartition(5), 0.9), stored)
 
     def test_an_impossible_share_is_refused(self):
