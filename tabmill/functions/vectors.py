@@ -30,8 +30,12 @@ def _sum(terms: Sequence[str]) -> str:
 
 
 def all_finite(columns: Iterable[str]) -> Column:
-    """True where no column is null, NaN or infinite: only a finite value times 0 is 0."""
-    return F.expr(f"{_sum([f'`{column}` * 0d' for column in columns])} <=> 0d")
+    """True where no column is null, NaN or infinite: only a finite value times 0 is 0.
+
+    Each column gets a test of its own. The optimizer would copy a single test of n columns 2**n
+    times as soon as they are renamed, and run out of memory.
+    """
+    return F.expr(" AND ".join(f"`{column}` * 0d <=> 0d" for column in columns))
 
 
 def to_array(columns: Iterable[str], absolute: bool = False) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.operators.projection import with_column_once
 from tabmill.operators.skew import spread
 from tabmill.storage import materialize
 
@@ -61,11 +62,12 @@ def identify_rows(df: DataFrame, name: str) -> DataFrame:
     number, which needs no shuffle and keeps copies of a train row out of the test set, unless
     there are so many of them that they would spoil a split's shares or overload a task.
     """
-    content = F.xxhash64(*df.columns)
-    bucket = F.pmod(content, F.lit(CONTENT_BUCKETS))
-    crowded = _crowded_buckets(df, bucket)
+    # Filters must not be rewritten in terms of all the hashed columns; see `all_finite`.
+    hashed = with_column_once(df, name, F.xxhash64(*df.columns))
+    bucket = F.pmod(name, F.lit(CONTENT_BUCKETS))
+    crowded = _crowded_buckets(hashed, bucket)
     if not crowded:
-        return df.withColumn(name, content)
-    is_crowded = bucket.isin(crowded)
-    copies = number_copies(df.where(is_crowded), name).withColumn(name, F.xxhash64(content, name))
-    return df.where(~is_crowded).withColumn(name, content).unionByName(copies)
+        return hashed
+    copies = number_copies(hashed.where(bucket.isin(crowded)), "_copy")
+    told_apart = copies.withColumn(name, F.xxhash64(name, "_copy")).drop("_copy")
+    return hashed.where(~bucket.isin(crowded)).unionByName(told_apart)

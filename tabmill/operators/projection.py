@@ -15,6 +15,11 @@ def select_once(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
+def with_column_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like ``df.withColumn``, with the effect of `select_once` on the new column only."""
+    return df.withColumn(name, F.explode(F.array(column)))
+
+
 def stack(key: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that gives one row per entry: its name as ``key``, then its columns."""
     structs = [

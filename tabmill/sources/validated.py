@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.fields import is_blank, is_well_quoted, split_fields
 from tabmill.functions.numbers import PLAIN_DECIMAL_TEXT, PLAIN_WHOLE_TEXT, convert
-from tabmill.operators.projection import select_once
+from tabmill.operators.projection import select_once, with_column_once
 from tabmill.sources.delimited import CsvLayout
 
 
@@ -93,6 +93,6 @@ def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     line = F.col("raw_line")
     fields = split_fields(line, layout.separator)
-    judged = select_once(lines, "*", _reason(line, fields, layout).alias("reason"))
+    judged = with_column_once(lines, "reason", _reason(line, fields, layout))
     bad_column = F.when(F.col("reason") == "bad_number", _first_bad_column(fields, layout))
     return judged.where("reason IS NOT NULL").withColumn("bad_column", bad_column)

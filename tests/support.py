@@ -69,9 +69,9 @@ def line_rows(*files):
     ]
 
 
-def plan_of(df):
+def plan_of(df, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain()
+        df.explain(mode)
     return text.getvalue()
 
 

@@ -10,6 +10,7 @@ from numpy.testing import assert_allclose
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from tabmill.functions.vectors import all_finite
 from tabmill.operators import indexing, terms
 from tabmill.operators.copies import identify_rows, number_copies, tally
 from tabmill.operators.correlation import correlation_matrix, label_correlations
@@ -191,6 +192,13 @@ class TestCopies:
         assert counts.pop(-1) == 3000
         assert Counter(counts.values())[1] > 0.99 * len(counts)
 
+    def test_wide_rows_can_be_renamed_afterwards(self, spark):
+        names = [f"x{place}" for place in range(40)]
+        wide = spark.range(9000).selectExpr(*(f"double(least(id, 6000)) AS {x}" for x in names))
+        identified = identify_rows(wide.where(all_finite(names)), "n")
+        renamed = identified.toDF(*(f"new_{name}" for name in identified.columns))
+        assert renamed.where("rand(1) < 2").toArrow().num_rows == 9000
+
 
 class TestSplitting:
     def test_shares_folds_and_seeds(self, spark):

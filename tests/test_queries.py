@@ -2,11 +2,17 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tabmill.catalog import all_queries
-from tabmill.plans import cards, fuel, messages, uploads
+from tabmill.plans import card_models, cards, embeddings, fuel, messages, uploads
 from tests.support import plan_of
+from tests.test_specifications import SPECIFICATIONS
+
+# HotSpot only interprets a method with more bytes, which is many times slower.
+LONGEST_COMPILED_METHOD = 8000
 
 # The reports that have a fixed number of rows. All other results are empty for empty tables.
 FIXED_SIZES = {
@@ -36,6 +42,16 @@ def test_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty_dir,
     assert result.toArrow().num_rows == FIXED_SIZES.get(name, 0)
 
 
+@pytest.mark.parametrize("query", [q for q in all_queries().values() if q not in SPECIFICATIONS])
+def test_odd_rows_do_not_spoil_a_model(spark, odd_dir, query):
+    result = query(spark, odd_dir).toArrow()
+    assert result.num_rows > 0
+    for column in result.columns:
+        values = pc.list_flatten(column) if pa.types.is_list(column.type) else column
+        if pa.types.is_floating(values.type):
+            assert pc.all(pc.is_finite(values)).as_py()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -57,3 +73,19 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
     by_sex = plan_of(cards.default_rate_by_sex(spark, small_dir))
     assert "ReadSchema: struct<sex:string,defaulted:double>" in by_sex
     assert "EqualTo(feed,sms)" in plan_of(uploads.sms_csv_headerless(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        card_models.card_default_study_job,
+        card_models.default_bayes_delivery_confusion,
+        card_models.default_forest_delivery_scoring,
+        embeddings.embedding_clusters,
+        uploads.fuel_csv_typed,
+    ],
+)
+def test_wide_rows_generate_code_that_the_jvm_compiles(spark, small_dir, settings, query):
+    settings("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, small_dir), "codegen"))
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
