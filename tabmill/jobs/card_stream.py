@@ -2,13 +2,14 @@
 
 from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, stream_parser
 from tabmill.plans.cards import with_numeric_sex
+from tabmill.sources.lines import stream_lines
 from tabmill.sources.tables import stream_files
 from tabmill.streaming import cards
 from tabmill.streaming.folder import StreamFolder
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = stream_parser(__doc__, "card lines (line_id, raw_line)")
+    parser = stream_parser(__doc__, "card lines (in Parquet: line_id, raw_line)")
     parser.add_argument("--task", choices=("rates", "scores"), required=True)
     parser.add_argument("--train", help="Parquet table of known accounts, for the scores")
     args = parser.parse_args(argv)
@@ -16,7 +17,10 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--task scores needs --train")
 
     spark = start_session(f"card-{args.task}")
-    lines = stream_files(spark, args.input, cards.LINE_SCHEMA, args.files_per_batch)
+    if args.format == "text":
+        lines = stream_lines(spark, args.input, args.files_per_batch)
+    else:
+        lines = stream_files(spark, args.input, cards.LINE_SCHEMA, args.files_per_batch)
     folder = StreamFolder(spark, args.output, args.interval)
     if args.task == "rates":
         cards.start_default_rates(lines, folder).awaitTermination()

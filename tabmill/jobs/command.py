@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.sources.delimited import CsvLayout, read_csv
+from tabmill.sources.tables import FILES_PER_BATCH
 from tabmill.storage import store
 
 PREVIEW_ROWS = 20
@@ -15,6 +16,8 @@ REPORT_ROWS = 400
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,10 +44,11 @@ def study_parser(description: str, input_help: str, train_share: float) -> Argum
 
 def stream_parser(description: str, input_help: str) -> ArgumentParser:
     parser = ArgumentParser(description=description)
-    parser.add_argument("input", help=f"folder in which Parquet files of {input_help} arrive")
+    parser.add_argument("input", help=f"folder in which files of {input_help} arrive")
+    parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
     parser.add_argument("--output", required=True, help="the job's folder; reuse it to resume")
     parser.add_argument("--interval", help="keep running, e.g. '1 minute'; else stop when done")
-    parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="at most")
     return parser
 
 

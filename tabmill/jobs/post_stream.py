@@ -1,6 +1,9 @@
 """Count or score a stream of posts."""
 
 from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, stream_parser
+from tabmill.plans.sentiment import POST_CSV
+from tabmill.sources.delimited import read_csv
+from tabmill.sources.lines import stream_lines
 from tabmill.sources.tables import stream_files
 from tabmill.streaming import posts
 from tabmill.streaming.folder import StreamFolder
@@ -20,18 +23,21 @@ def main(argv: list[str] | None = None) -> None:
     tasks = COUNTING_TASKS | SCORING_TASKS
     parser = stream_parser(__doc__, "posts")
     parser.add_argument("--task", choices=tasks, required=True)
-    parser.add_argument("--train", help="Parquet table of labelled posts, for the scoring tasks")
+    parser.add_argument("--train", help="labelled posts: Parquet, or sentiment,text lines")
     args = parser.parse_args(argv)
-    if args.task in SCORING_TASKS and not args.train:
-        parser.error(f"--task {args.task} needs --train")
+    if (args.task in SCORING_TASKS) != bool(args.train):
+        parser.error(f"--train goes with the tasks {' and '.join(SCORING_TASKS)}")
 
     spark = start_session(f"post-{args.task}")
-    inputs = [stream_files(spark, args.input, posts.POST_SCHEMA, args.files_per_batch)]
-    if args.task in SCORING_TASKS:
-        inputs.append(spark.read.parquet(args.train))
+    if args.format == "text":
+        arrivals = posts.lines_as_posts(stream_lines(spark, args.input, args.files_per_batch))
+        training = [read_csv(spark, args.train, POST_CSV)] if args.train else []
+    else:
+        arrivals = stream_files(spark, args.input, posts.POST_SCHEMA, args.files_per_batch)
+        training = [spark.read.parquet(args.train)] if args.train else []
     folder = StreamFolder(spark, args.output, args.interval)
     start, read = tasks[args.task]
-    start(*inputs, folder).awaitTermination()
+    start(arrivals, *training, folder).awaitTermination()
     deliver({args.task: read(folder)}, None, PREVIEW_ROWS)
 
 

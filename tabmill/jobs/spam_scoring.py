@@ -1,9 +1,8 @@
 """Score message files with a stored spam filter, after training it if asked to."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, load_records, start_session
 from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter
 from tabmill.sources.delimited import read_csv
-from tabmill.sources.lines import ORIGIN
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -14,8 +13,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = start_session("spam-scoring")
     if args.train:
         store_spam_filter(read_csv(spark, args.train, MESSAGE_CSV), args.model)
-    messages = read_csv(spark, args.input, MESSAGE_CSV).select(*ORIGIN, *MESSAGE_CSV.names)
-    scores = score_messages(messages, args.model)
+    messages = load_records(spark, args, MESSAGE_CSV, "line_id")
+    scores = score_messages(messages.select("line_id", *MESSAGE_CSV.names), args.model)
     deliver({"scores": scores}, args.output, PREVIEW_ROWS)
 
 

@@ -11,6 +11,7 @@ from tabmill.operators.skew import spread
 from tabmill.storage import materialize
 
 COPIES_PER_CHUNK = 20_000
+MAX_COPIES_PER_TASK = 250_000
 
 # Copies are looked for per hash bucket instead of per row, so that no rows are shuffled for it.
 CONTENT_BUCKETS = 1024
@@ -41,18 +42,19 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
 
 
 def _crowded_buckets(df: DataFrame, bucket: Column) -> list[int]:
-    """The buckets whose copies must be drawn one by one for a share of the rows to come out right.
+    """The buckets with too many copies, which show as an excess over the usual load.
 
-    Drawing groups of sizes g misses a count by at most sqrt(sum g²) / 2 in standard deviation,
-    and the squared excess loads of the buckets estimate that sum.
+    Drawing groups of sizes g as wholes misses a count by at most sqrt(sum g²) / 2 in standard
+    deviation, and the squared excesses estimate that sum.
     """
     loads = np.zeros(CONTENT_BUCKETS)
     for bucket_no, load in df.groupBy(bucket).count().collect():
         loads[bucket_no] = load
     lightest_first = np.argsort(loads, stable=True)
-    error = np.sqrt(np.cumsum((loads[lightest_first] - np.median(loads)) ** 2))
-    allowed = SHARE_TOLERANCE * loads.sum() + np.sqrt(loads.sum())
-    return lightest_first[error > allowed].tolist()
+    excess = loads[lightest_first] - np.median(loads)
+    allowed_error = SHARE_TOLERANCE * loads.sum() + np.sqrt(loads.sum())
+    spoils_shares = np.sqrt(np.cumsum(excess**2)) > allowed_error
+    return lightest_first[spoils_shares | (excess > MAX_COPIES_PER_TASK)].tolist()
 
 
 def identify_rows(df: DataFrame, name: str) -> DataFrame:

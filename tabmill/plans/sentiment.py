@@ -8,8 +8,11 @@ from tabmill.functions.recode import recode
 from tabmill.models.text_bayes import TermClassifier
 from tabmill.operators.evaluation import confusion_matrix
 from tabmill.operators.splitting import split_of, train_rows
+from tabmill.sources.delimited import CsvLayout, Field
 from tabmill.sources.tables import read_table
 
+POST_CSV = CsvLayout([Field("sentiment"), Field("post_text")], has_header=False)
+
 POSITIVE = "positive"
 NEGATIVE = "negative"
 TRAIN_SHARE = 0.7

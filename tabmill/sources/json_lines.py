@@ -1,8 +1,9 @@
 """JSON lines whose values, numbers included, arrive as text."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -11,6 +12,13 @@ from tabmill.operators.projection import select_once
 from tabmill.sources.delimited import Field
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
+
+def _quote_bare_numbers(line: Column, fields: Sequence[Field]) -> Column:
+    """Keep a number's spelling in the text fields, where ``from_json`` would turn 1.50 into 1.5."""
+    names = "|".join(re.escape(field.name) for field in fields if field.data_type == "string")
+    return F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
 
 
 def parse_json_lines(
@@ -27,7 +35,8 @@ def parse_json_lines(
     # as an array that ends in a seal, which comes second only if the line is one complete value.
     line = F.col("raw_line")
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    ending = F.concat(F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), _quote_bare_numbers(line, fields), ending)
     parsed = select_once(
         lines.where(line.rlike(r"\A\s*+\{")),
         "line_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup
+from tabmill.sources.tables import FILES_PER_BATCH, file_stream_reader
 from tabmill.storage import materialize, store
 
 # The columns of `read_lines` that tell where a line came from.
@@ -48,3 +49,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "raw_line",
         "file_path",
     )
+
+
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The ``raw_line``s of the text files that arrive under ``path``, as a stream.
+
+    A stream cannot number its lines, so ``line_id`` is a hash of the file's path and the line.
+    ``received_at`` is the file's modification time in UTC.
+    """
+    lines = file_stream_reader(spark, files_per_batch).text(path)
+    since_epoch = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
+    return lines.selectExpr(
+        "xxhash64(_metadata.file_path, value) AS line_id",
+        "value AS raw_line",
+        f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS received_at",
+    )

@@ -1,9 +1,10 @@
 """Intermediate results that survive the loss of an executor.
 
 Everything is kept under the shared folder that the cluster names in ``spark.checkpoint.dir``.
-Nothing in this package deletes or overwrites a path.
+No path that a caller names is ever deleted or overwritten.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _folder_until_exit() -> str:
+    temporary = tempfile.TemporaryDirectory(prefix="tabmill-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    return temporary.name
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return this application's checkpoint folder.
 
@@ -25,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabmill-"))
+        context.setCheckpointDir(folder or _folder_until_exit())
     return context.getCheckpointDir()
 
 

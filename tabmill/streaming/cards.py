@@ -34,11 +34,8 @@ def read_default_rates(folder: StreamFolder) -> DataFrame:
 def start_default_scoring(
     lines: DataFrame, accounts: DataFrame, folder: StreamFolder
 ) -> StreamingQuery:
-    """Append the naive Bayes prediction for every usable line.
-
-    The model is trained on the first start only, so that a resumed job scores as before.
-    """
-    path = folder.write_once("model", lambda to: fit_bayes_on_all(accounts).save(folder.spark, to))
+    """Append the naive Bayes prediction for every usable line."""
+    path = folder.stored_model(lambda to: fit_bayes_on_all(accounts).save(folder.spark, to))
     prediction = BayesModel.load(folder.spark, path).prediction()
     arrivals = cards.scorable(cards.delivered_accounts(lines), "line_id", "custid")
     return folder.append_rows(arrivals.select("line_id", "custid", prediction.alias("prediction")))

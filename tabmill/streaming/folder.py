@@ -1,14 +1,29 @@
 """Where a streaming job keeps its progress, its model and its output."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for one streaming query, which takes a copy of the session's when it starts."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """A shared folder that belongs to one job. Starting the job on it again resumes the job.
@@ -25,66 +40,35 @@ class StreamFolder:
     def output(self) -> str:
         return f"{self.path}/output"
 
-    def _locate(self, path: str):
-        """The Hadoop file system and path, for the few file operations PySpark does not offer."""
-        context = self.spark.sparkContext
-        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
-
-    def write_once(self, name: str, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill the subfolder ``name``, unless that was done before; give its path.
-
-        The folder is written aside and renamed when complete, so a crash never leaves half of it
-        and a replayed micro-batch is not written twice. Like Spark's own stream checkpoints, this
-        needs a file system with atomic renames.
-        """
-        file_system, target = self._locate(f"{self.path}/{name}")
-        if not file_system.exists(target):
-            staging = f"{self.path}/staging/{uuid.uuid4().hex}"
-            write(staging)
-            file_system.mkdirs(target.getParent())
-            if not file_system.rename(self._locate(staging)[1], target):
-                raise OSError(f"could not rename {staging} to {target}")
-        return f"{self.path}/{name}"
-
-    def _start(self, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
-        """A query copies the session's settings when it starts, so they are restored at once."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        previous = {key: self.spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                self.spark.conf.set(key, value)
-            return writer.start()
-        finally:
-            for key, value in previous.items():
-                self.spark.conf.set(key, value)
-
     def append_rows(self, stream: DataFrame) -> StreamingQuery:
         """Append a stateless stream to the output with Spark's exactly-once file sink."""
-        return self._start(stream.writeStream.format("parquet").option("path", self.output), {})
+        return self._start(stream.writeStream.format("parquet").option("path", self.output))
 
     def store_batches(
         self,
         stream: DataFrame,
         output_mode: str = "append",
         transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Store each micro-batch, after ``transform``, exactly once as ``output/batch=<id>``."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            name = f"output/batch={batch_id}"
-            file_system, target = self._locate(f"{self.path}/{name}")
-            if file_system.exists(target):
+            target = f"{self.output}/batch={batch_id}"
+            if self._exists(target):
                 # A replayed batch must still run, or the stream's state would miss its rows.
                 batch.write.format("noop").mode("append").save()
-            self.write_once(name, lambda path: transform(batch).write.parquet(path))
+            else:
+                self._publish(target, transform(batch).write.parquet)
 
-        file_system, output = self._locate(self.output)
-        file_system.mkdirs(output)
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
-        return self._start(writer, settings or {})
+        self._file_system.mkdirs(self._hadoop_path(self.output))
+        return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(store))
+
+    def stored_model(self, train_into: Callable[[str], None]) -> str:
+        """The path of the job's model. It is trained only once, so a resumed job scores alike."""
+        target = f"{self.path}/model"
+        if not self._exists(target):
+            self._publish(target, train_into)
+        return target
 
     def read_rows(self, schema: str) -> DataFrame:
         """Everything that was written."""
@@ -95,3 +79,28 @@ class StreamFolder:
         versions = self.spark.read.schema(f"{schema}, batch bigint").parquet(self.output)
         row = F.struct(*versions.drop("batch").columns)
         return versions.groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
+
+    def _publish(self, target: str, write: Callable[[str], None]) -> None:
+        """Write a folder aside and rename it when complete, so a crash never leaves half of it.
+
+        Like Spark's own stream checkpoints, this needs a file system with atomic renames.
+        """
+        staging = f"{self.path}/staging/{uuid.uuid4().hex}"
+        write(staging)
+        if not self._file_system.rename(self._hadoop_path(staging), self._hadoop_path(target)):
+            raise OSError(f"could not rename {staging} to {target}")
+
+    def _exists(self, path: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(path))
+
+    def _hadoop_path(self, path: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    @property
+    def _file_system(self) -> JavaObject:
+        """PySpark offers no file operations, so these go to Hadoop, which knows every scheme."""
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())

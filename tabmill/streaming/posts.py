@@ -16,7 +16,7 @@ from tabmill.models.text_bayes import TermClassifier
 from tabmill.plans.sentiment import POSITIVE, fit_sentiment, predict_sentiment
 from tabmill.sources.tables import read_table, stream_table
 from tabmill.storage import scratch_path
-from tabmill.streaming.folder import StreamFolder
+from tabmill.streaming.folder import StreamFolder, session_settings
 
 POST_SCHEMA = "post_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, post_text string"
 
@@ -37,6 +37,13 @@ def _interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
 
+def lines_as_posts(lines: DataFrame) -> DataFrame:
+    """Take each line of a text stream as a post that was written when it arrived."""
+    return lines.selectExpr(
+        "line_id AS post_id", "received_at AS posted_at", "received_at", "raw_line AS post_text"
+    )
+
+
 def start_window_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuery:
     """Keep the lines per batch and per trailing window current. The state is a row a minute."""
     batch_start = F.col("window.end") - _interval(BATCH)
@@ -70,6 +77,7 @@ def start_hourly_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
         "post_id",
         (F.col("received_at") > F.col("posted_at") + _interval(LATE_AFTER)).alias("is_late"),
     )
+    # A stream has no distinct count, so each post's first sighting is an event of its own.
     ids = dated.select("hour_start", "post_id")
     first_sightings = ids.mapInArrow(_drop_nearby_copies, ids.schema).dropDuplicates()
     events = dated.drop("post_id").unionByName(first_sightings, allowMissingColumns=True)
@@ -78,7 +86,8 @@ def start_hourly_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
         F.count("post_id").alias("n_posts"),
         F.count_if("is_late").alias("n_late"),
     )
-    return folder.store_batches(counts, "update", settings=ON_DISK_STATE)
+    with session_settings(folder.spark, ON_DISK_STATE):
+        return folder.store_batches(counts, "update")
 
 
 def read_hourly_counts(folder: StreamFolder) -> DataFrame:
@@ -87,8 +96,7 @@ def read_hourly_counts(folder: StreamFolder) -> DataFrame:
 
 
 def _scorer(labelled: DataFrame, folder: StreamFolder) -> Callable[[DataFrame], DataFrame]:
-    """The model is trained on the first start only, so that a resumed job scores as before."""
-    path = folder.write_once("model", lambda to: fit_sentiment(labelled).save(folder.spark, to))
+    path = folder.stored_model(lambda to: fit_sentiment(labelled).save(folder.spark, to))
     model = TermClassifier.load(folder.spark, path)
     return lambda batch: predict_sentiment(model, batch, "sentiment")
 

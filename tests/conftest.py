@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tabmill.jobs.command import SESSION_SETTINGS
 from tabmill.operators.skew import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from tabmill.sources.tables import small_table
 from tests import variants
@@ -18,10 +19,8 @@ def spark():
         .appName("tabmill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Not UTC, so that a result that depends on the session's zone is noticed.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

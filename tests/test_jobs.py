@@ -1,8 +1,10 @@
 """The command-line jobs, from files to stored results."""
 
 import csv
+import os
 import subprocess
 import sys
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,6 +40,7 @@ from tabmill.plans.flowers import FLOWER_CSV
 from tabmill.plans.fuel import FUEL_CSV
 from tabmill.plans.messages import MESSAGE_CSV
 from tabmill.plans.ratings import RATING_CSV
+from tabmill.streaming.cards_sql import DEFAULT_RATES
 from tests import brute_force
 from tests.support import accuracy, assert_rows, assert_share, rows_of, run_sql
 
@@ -166,8 +169,7 @@ def test_card_intake(work):
 def test_card_default_study(work):
     stored = work.run(card_default_study, work.lines("card_lines"))
     assert {"rates_by_sex", "rates_by_pay_delay"} <= stored
-    rates = cards_sql.default_rates(cards_sql.DELIVERED_ACCOUNTS, cards_sql.MARRIAGE_AND_EDUCATION)
-    work.assert_result("rates_by_marriage_education", rates)
+    work.assert_result("rates_by_marriage_education", DEFAULT_RATES)
     accuracies = work.result("confusion").groupby("model")["accuracy"].first()
     for model, split in {"tree": "split", "forest": "split", "bayes": "bayes_split"}.items():
         held_out = work.result("predictions").query(f"{split} == 'test'")
@@ -239,6 +241,29 @@ def test_stream_jobs(work, capsys, job, task, table, training, column):
     assert column in capsys.readouterr().out
 
 
+def test_card_stream_of_csv_files(work):
+    (work.path / "inbox").mkdir()
+    work.lines("card_lines").rename(work.path / "inbox" / "cards.csv")
+    work.run(card_stream, work.path / "inbox", "--task", "rates", "--format", "text")
+    work.assert_result("output", DEFAULT_RATES)
+
+
+def test_post_stream_of_text_files(work):
+    # The posts are made up for the test.
+    labelled, arrival = work.path / "labelled.csv", work.path / "inbox" / "posts.txt"
+    labelled.write_text("positive,a great film\nnegative,a dull film\n")
+    arrival.parent.mkdir()
+    arrival.write_text("Great cast\nso dull\n")
+    os.utime(arrival, (0, datetime(2025, 3, 3, 12, tzinfo=UTC).timestamp()))
+    options = ["--task", "sentiment", "--format", "text", "--train", labelled]
+    work.run(post_stream, arrival.parent, *options)
+    work.assert_result(
+        "output",
+        """SELECT TIMESTAMP '2025-03-03 12:00' AS received_at,
+            unnest(['positive', 'negative']) AS sentiment""",
+    )
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     run_query.main([])
     assert "default_rate_by_sex\n    How many card holders default" in capsys.readouterr().out

@@ -124,6 +124,8 @@ class TestJsonLines:
         cases = {
             ' {"pay":" 1e3 ","name":" A\\u00e9 ","age":"007"} ': (" Aé ", 7, 1000),
             '{"name":12,"age":30,"pay":2.5}': ("12", 30, 2.5),
+            '{"name" : -1.50e0}': ("-1.50e0", None, None),
+            r'{"name":"\"name\":1.0"}': ('"name":1.0', None, None),
             '{"name":"","age":30.0,"pay":"NaN"}': ("", None, None),
             '{"Name":"a","age":null,"pay":[1],"more":{"name":"b"}}': (None, None, None),
             "{}": (None, None, None),
@@ -133,4 +135,4 @@ class TestJsonLines:
     def test_a_line_must_be_exactly_one_object(self, table):
         lines = ["", "null", "7", '[{"name":"a"}]', '{"name":"a"', "{'name':'a'}", '{"pay":NaN}']
         lines += ['{"name":"a"} x', '{"name":"a"}{}', '{"name":"a"},{}', '{"name":"a"}]']
-        assert self.parse(table, lines).isEmpty()
+        assert self.parse(table, [*lines, '{"name":01}']).isEmpty()

@@ -1,5 +1,6 @@
 """Stream jobs give the batch result however they are cut up, stopped or made to crash."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
@@ -146,6 +147,15 @@ def test_a_failed_batch_leaves_no_output_and_is_done_again(spark, inbox, folder)
     assert_rows(folder.read_rows("n bigint"), [(0,), (1,)])
 
 
+def test_an_old_file_that_arrives_late_is_read(spark, inbox, folder):
+    stream = stream_files(spark, str(inbox), "n bigint")
+    for year in (2025, 2020):
+        pq.write_table(pa.table({"n": [year]}), inbox / str(year))
+        os.utime(inbox / str(year), (0, datetime(year, 1, 1).timestamp()))
+        folder.append_rows(stream).awaitTermination()
+    assert_rows(folder.read_rows("n bigint"), [(2020,), (2025,)])
+
+
 def test_the_settings_of_a_job_do_not_leak_into_the_session(spark, inbox, folder):
     before = {key: spark.conf.get(key) for key in posts.ON_DISK_STATE}
     stream = stream_files(spark, str(inbox), posts.POST_SCHEMA)
