@@ -1,23 +1,27 @@
-"""Conversion between Arrow list columns of one width and NumPy matrices, inside tasks."""
+"""Conversion between Arrow list columns and NumPy arrays, inside tasks."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+Lists = pa.Array | pa.ChunkedArray
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
+def flatten(lists: Lists) -> np.ndarray:
+    """All elements, list after list. A null among doubles becomes NaN."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One list for each stretch between two neighbouring bounds."""
+    return pa.ListArray.from_arrays(bounds if len(bounds) else [0], values)
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
+def to_matrix(lists: Lists) -> np.ndarray:
+    """The lists, which must be of one length, as the rows of a matrix."""
+    return flatten(lists).reshape(len(lists), -1)
 
-def to_symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
-    """Turn rows that each hold an upper triangle, row by row, into a stack of full matrices."""
-    row, column = np.triu_indices(size)
-    place = np.empty((size, size), dtype=int)
-    place[row, column] = place[column, row] = range(len(row))
-    return triangles.take(place, axis=1)
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    n_rows, width = matrix.shape
+    return cut(matrix.ravel(), np.arange(n_rows + 1) * width)

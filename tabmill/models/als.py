@@ -27,9 +27,10 @@ from tabmill.models.als_blocks import BLOCK_SCHEMA, FACTOR_SCHEMA, PARCEL_SCHEMA
 from tabmill.models.fitting import partition_count, run_concurrently
 from tabmill.operators.skew import Lookup, hot_values
 from tabmill.operators.splitting import DEFAULT_SEED
+from tabmill.settings import NARROW_ARROW_ROWS, WIDE_ARROW_ROWS, session_settings
 from tabmill.storage import materialize, store
 
-RATINGS_PER_BLOCK = 2_000_000
+RATINGS_PER_BLOCK = 1_000_000
 
 # A user or item is hot once its ratings would fill this share of a block.
 HOT_SHARE_OF_BLOCK = 1 / 32
@@ -107,6 +108,7 @@ class _Side:
 
 
 def _alternate(users: _Side, items: _Side, iterations: int) -> DataFrame:
+    """The factors of both sides, as one plan in which Spark reuses every repeated shuffle."""
     to_users = items.start()
     for iteration in range(1, iterations):
         if iteration % CHECKPOINT_INTERVAL == 0:
@@ -150,8 +152,10 @@ class FactorModel:
             partial(_Side.lay_out, marked, "user", "item", fit),
             partial(_Side.lay_out, marked, "item", "user", fit),
         ]
-        users, items = run_concurrently(ratings.sparkSession, layouts)
-        return cls(store(_alternate(users, items, iterations)), rank)
+        with session_settings(ratings.sparkSession, NARROW_ARROW_ROWS):
+            users, items = run_concurrently(ratings.sparkSession, layouts)
+        with session_settings(ratings.sparkSession, WIDE_ARROW_ROWS):
+            return cls(store(_alternate(users, items, iterations)), rank)
 
     def factors(self, side: str) -> DataFrame:
         """``user_id`` and ``user_factors``, or the same for the side ``item``."""

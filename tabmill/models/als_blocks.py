@@ -2,10 +2,11 @@
 
 A block's *owners* are the users, or the items, whose factors it solves for. Their *partners* are
 the items they rated, or the users who rated them. Vectors travel between the two sides in
-*parcels*: one row per receiving block, so that Spark's cost per row is not paid for every vector.
+*parcels*. Blocks and parcels are rows of arrays, long enough that Spark's cost per row does not
+count and short enough to fit the buffers that it reuses.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -13,17 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabmill.arrays import to_lists
+from tabmill.arrays import cut, flatten, to_lists
 
-_GROUPS_TYPE = """struct<ids array<bigint>, sizes array<bigint>, other_ids array<bigint>,
-    other_of array<int>, ratings array<double>, copies array<bigint>>"""
-BLOCK_SCHEMA = f"""block int, by_owner {_GROUPS_TYPE}, by_hot_partner {_GROUPS_TYPE},
-    hot_partner_homes array<int>, route_owners array<bigint>, route_blocks array<int>"""
-PARCEL_SCHEMA = "block int, sender int, content string, ids array<bigint>, vectors array<double>"
+BLOCK_SCHEMA = """block int, content string, ids array<bigint>, sizes array<bigint>,
+    others array<bigint>, ratings array<double>, copies array<bigint>,
+    route_ids array<bigint>, route_blocks array<int>"""
+PARCEL_SCHEMA = "block int, content string, sender int, ids array<bigint>, vectors array<double>"
 FACTOR_SCHEMA = "entity_id bigint, n_ratings bigint, factors array<double>"
 
-N_START_VECTORS = 8191
+VALUES_PER_ROW = 16_384
+BYTES_PER_BATCH = 2**20
 RATINGS_PER_STEP = 8192
+N_START_VECTORS = 8191
 
 # Keeps the equations solvable where huge ratings would round the penalty away.
 MIN_RELATIVE_PENALTY = 1e-14
@@ -41,162 +43,179 @@ class FitSettings(NamedTuple):
         return vectors[ids % N_START_VECTORS]
 
 
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _bounds(*labels: np.ndarray) -> np.ndarray:
+    """The bounds of the stretches in which none of some non-negative labels changes."""
+    return np.flatnonzero(np.diff(labels, prepend=-1, append=-1).any(axis=0))
+
+
+def _rows(lists: dict[str, pa.Array], **constants: str | np.int32) -> pa.Table:
+    repeated = {name: pa.repeat(value, len(lists["ids"])) for name, value in constants.items()}
+    table = pa.table(lists | repeated)
+    rows_per_batch = len(table) * BYTES_PER_BATCH // (table.nbytes + 1) + 1
+    return pa.Table.from_batches(table.to_batches(rows_per_batch), table.schema)
+
 
+def _holding(content: str, rows: pa.Table) -> pa.Table:
+    return rows.filter(pc.field("content") == content)
+
+
+class _Vectors(NamedTuple):
+    """The factors, or the normal equations, of some ids."""
+
+    ids: np.ndarray
+    values: np.ndarray
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        return pc.index_in(wanted, pa.array(self.ids)).to_numpy()
+
+    def send(self, content: str, sender: int, ids: np.ndarray, receivers: np.ndarray) -> pa.Table:
+        """Parcels that bring the vector of each of ``ids`` to the block beside it."""
+        order = np.argsort(receivers, stable=True)
+        ids, receivers, width = ids[order], receivers[order], np.prod(self.values.shape[1:])
+        bounds = _bounds(receivers, np.arange(len(ids)) * width // VALUES_PER_ROW)
+        parcels = {
+            "block": pa.array(receivers[bounds[:-1]]),
+            "ids": cut(ids, bounds),
+            "vectors": cut(self.values.take(self.places(ids), axis=0).ravel(), bounds * width),
+        }
+        return _rows(parcels, content=content, sender=np.int32(sender))
 
-def _cell(values: np.ndarray | pa.ChunkedArray) -> pa.Array:
-    return to_lists(np.asarray(values)[None])
 
+class _Runs(NamedTuple):
+    """Ratings in one run per id, and the routes by which each id's result leaves the block.
 
-class _Groups(NamedTuple):
-    """Ratings in runs, one per id, by rising size. Each is with ``other_ids[other_of]``."""
+    ``others`` holds each rating's other party. ``copies`` is empty if all are 1.
+    """
 
     ids: np.ndarray
     sizes: np.ndarray
-    other_ids: np.ndarray
-    other_of: np.ndarray
+    others: np.ndarray
     ratings: np.ndarray
     copies: np.ndarray
+    route_ids: np.ndarray
+    route_blocks: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, key: str, other: str) -> Self:
-        keys, others = (rows[name].combine_chunks().dictionary_encode() for name in (key, other))
-        sizes = np.bincount(keys.indices)
+    def of(cls, ratings: pa.Table, key: str, other: str, is_routed: pc.Expression) -> Self:
+        keys = ratings[key].combine_chunks().dictionary_encode()
+        sizes, copies = np.bincount(keys.indices), ratings["copies"].to_numpy()
         by_size = np.argsort(sizes, stable=True)
         order = np.argsort(np.argsort(by_size).astype(np.int32)[keys.indices])
+        links = ratings.group_by([key, "partner_home", "partner_is_hot"]).aggregate([])
+        routes = links.filter(is_routed)
         return cls(
-            keys.dictionary.to_numpy()[by_size],
-            sizes[by_size],
-            others.dictionary.to_numpy(),
-            others.indices.to_numpy()[order],
-            rows["rating"].to_numpy()[order],
-            rows["copies"].to_numpy()[order],
+            ids=keys.dictionary.to_numpy()[by_size],
+            sizes=sizes[by_size],
+            others=ratings[other].to_numpy()[order],
+            ratings=ratings["rating"].to_numpy()[order],
+            copies=copies[order] if (copies > 1).any() else copies[:0],
+            route_ids=routes[key].to_numpy(),
+            route_blocks=routes["partner_home"].to_numpy(),
         )
 
+    def to_rows(self, block: int, content: str) -> pa.Table:
+        """Rows of whole runs, which can be put together again in any order."""
+        by_id = _bounds(self._offsets[:-1] // VALUES_PER_ROW)
+        by_rating = self._offsets[by_id]
+        by_copy = np.minimum(by_rating, len(self.copies))
+        by_route = np.linspace(0, len(self.route_ids), len(by_id), dtype=int)
+        lists = map(cut, self, (by_id, by_id, by_rating, by_rating, by_copy, by_route, by_route))
+        return _rows(dict(zip(self._fields, lists)), block=np.int32(block), content=content)
+
     @classmethod
-    def from_cell(cls, cell: pa.ChunkedArray) -> Self:
-        return cls(*map(_values, cell.flatten()))
-
-    def to_cell(self) -> pa.Array:
-        return pa.StructArray.from_arrays(list(map(_cell, self)), self._fields)
-
-    def equations(self, other_factors: np.ndarray) -> Iterator[np.ndarray]:
-        """Stacks of each id's [X r]'[X r], with its rating count in place of r'r."""
-        padded = np.pad(other_factors, [(0, 0), (0, 1)])
-        yield np.empty((0, padded.shape[1], padded.shape[1]))
-
-        # Neighbours with equally many ratings share one batched matrix product.
-        offsets = np.cumulative_sum(self.sizes, include_initial=True)
-        steps = self.sizes + offsets[:-1] // RATINGS_PER_STEP
-        for first, last in pairwise(np.flatnonzero(np.diff(steps, prepend=0, append=0))):
-            span = slice(offsets[first], offsets[last])
-            copies = self.copies[span].reshape(last - first, -1)
-            design = padded.take(self.other_of[span], axis=0)
+    def from_rows(cls, rows: pa.Table) -> Self:
+        return cls(*(flatten(rows[name]) for name in cls._fields))
+
+    @property
+    def _offsets(self) -> np.ndarray:
+        return np.cumulative_sum(self.sizes, include_initial=True)
+
+    def equations(self, factors: _Vectors) -> Iterator[np.ndarray]:
+        """Stacks of each id's [X r]'[X r], with its rating count in place of r'r.
+
+        X holds the other parties' factors and r the ratings. Neighbouring runs of equal size
+        share one batched matrix product.
+        """
+        padded, other_of = np.pad(factors.values, [(0, 0), (0, 1)]), factors.places(self.others)
+        offsets, width = self._offsets, padded.shape[1]
+        if len(self.ids) == 0:
+            yield np.empty((0, width, width))
+        for first, last in pairwise(_bounds(self.sizes, offsets[:-1] // RATINGS_PER_STEP)):
+            span, counts = slice(offsets[first], offsets[last]), self.sizes[first:last]
+            design = padded.take(other_of[span], axis=0)
             design[:, -1] = self.ratings[span]
-            design = design.reshape(*copies.shape, -1)
-            matrices = design.mT @ (design * copies[:, :, None] if copies.max() > 1 else design)
-            matrices[:, -1, -1] = copies.sum(axis=1)
+            if len(self.copies):
+                design *= np.sqrt(self.copies[span])[:, None]
+                counts = self.copies[span].reshape(last - first, -1).sum(axis=1)
+            design = design.reshape(last - first, -1, width)
+            matrices = design.mT @ design
+            matrices[:, -1, -1] = counts
             yield matrices
 
 
-def build_block(rows: pa.Table) -> pa.Table:
-    """Put a block's ratings into one row, with the blocks that its results have to go to."""
-    partner_is_hot = pc.field("partner_is_hot")
-    own, of_hot_partners = rows.filter(~pc.field("owner_is_hot")), rows.filter(partner_is_hot)
-    by_hot_partner = _Groups.of(of_hot_partners, "partner", "owner")
-    first_rows = pc.index_in(by_hot_partner.ids, of_hot_partners["partner"])
-    routes = own.filter(~partner_is_hot).group_by(["owner", "partner_home"]).aggregate([])
-    return pa.table(
-        {
-            "block": rows["block"][:1],
-            "by_owner": _Groups.of(own, "owner", "partner").to_cell(),
-            "by_hot_partner": by_hot_partner.to_cell(),
-            "hot_partner_homes": _cell(of_hot_partners["partner_home"].take(first_rows)),
-            "route_owners": _cell(routes["owner"]),
-            "route_blocks": _cell(routes["partner_home"]),
-        }
-    )
-
-
-def _pack(
-    content: str, sender: int, receivers: np.ndarray, ids: np.ndarray, vectors: np.ndarray
-) -> pa.Table:
-    order = np.argsort(receivers, stable=True)
-    blocks, starts = np.unique(receivers[order], return_index=True)
-    offsets, width = np.append(starts, len(order)), np.prod(vectors.shape[1:])
-    return pa.table(
-        {
-            "block": blocks,
-            "sender": np.full_like(blocks, sender),
-            "content": pa.repeat(content, len(blocks)),
-            "ids": pa.ListArray.from_arrays(offsets, ids[order]),
-            "vectors": pa.ListArray.from_arrays(offsets * width, vectors.take(order, 0).ravel()),
-        }
-    )
-
-
-def _look_up(wanted: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return vectors.take(pc.index_in(wanted, pa.array(ids)).to_numpy(), axis=0)
-
-
 def _best_factors(matrices: np.ndarray, fit: FitSettings) -> tuple[np.ndarray, np.ndarray]:
     gram, targets, counts = matrices[:, :-1, :-1], matrices[:, :-1, -1:], matrices[:, -1, -1]
     ridge = np.maximum(fit.penalty * counts, MIN_RELATIVE_PENALTY * np.linalg.trace(gram))
     gram[:, range(fit.rank), range(fit.rank)] += ridge[:, None]
-    return counts.astype(np.int64), np.linalg.solve(gram, targets)[:, :, 0]
+    return np.linalg.solve(gram, targets)[:, :, 0], counts.astype(np.int64)
 
 
-def _solve(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> tuple[np.ndarray, ...]:
-    """The ids of a block's owners, hot ones included, their rating counts and best factors."""
-    own = _Groups.from_cell(block["by_owner"])
-    sent = arrivals.filter(pc.field("content") == "factors")
+def _solve(own: _Runs, arrivals: pa.Table, fit: FitSettings) -> tuple[_Vectors, np.ndarray]:
+    """The best factors of a block's owners, hot ones included, and their rating counts."""
+    sent = _holding("factors", arrivals)
     if sent.num_rows:
-        vectors = _values(sent["vectors"]).reshape(-1, fit.rank)
-        partner_factors = _look_up(own.other_ids, _values(sent["ids"]), vectors)
+        partners = _Vectors(flatten(sent["ids"]), flatten(sent["vectors"]).reshape(-1, fit.rank))
     else:
         # Only in the first half-step, or if the block has no ordinary owners.
-        partner_factors = fit.start_factors(own.other_ids)
+        partner_ids = np.unique(own.others)
+        partners = _Vectors(partner_ids, fit.start_factors(partner_ids))
 
-    parts = arrivals.filter(pc.field("content") == "equations")
-    hot_ids, hot_of = np.unique(_values(parts["ids"]), return_inverse=True)
+    parts = _holding("equations", arrivals)
+    hot_ids, hot_of = np.unique(flatten(parts["ids"]), return_inverse=True)
     sums = np.zeros((len(hot_ids), fit.rank + 1, fit.rank + 1))
-    np.add.at(sums, hot_of, _values(parts["vectors"]).reshape(-1, *sums.shape[1:]))
+    np.add.at(sums, hot_of, flatten(parts["vectors"]).reshape(-1, *sums.shape[1:]))
+
+    solved = [_best_factors(matrices, fit) for matrices in own.equations(partners)]
+    factors, counts = map(np.concat, zip(*solved, _best_factors(sums, fit)))
+    return _Vectors(np.concat([own.ids, hot_ids]), factors), counts
 
-    solved = [_best_factors(matrices, fit) for matrices in own.equations(partner_factors)]
-    counts, factors = zip(*solved, _best_factors(sums, fit))
-    return np.concat([own.ids, hot_ids]), np.concat(counts), np.concat(factors)
 
+def _hot_partner_parcels(block: pa.Table, here: int, factors: _Vectors) -> pa.Table:
+    hot = _Runs.from_rows(_holding("hot partners", block))
+    equations = _Vectors(hot.ids, np.concat(list(hot.equations(factors))))
+    return equations.send("equations", here, hot.route_ids, hot.route_blocks)
 
-def _hot_partner_parcels(block: pa.Table, sender: int, factors_of: Callable) -> pa.Table:
-    hot = _Groups.from_cell(block["by_hot_partner"])
-    equations = np.concat(list(hot.equations(factors_of(hot.other_ids))))
-    return _pack("equations", sender, _values(block["hot_partner_homes"]), hot.ids, equations)
+
+def build_block(ratings: pa.Table) -> pa.Table:
+    """Group a block's ratings by ordinary owner, and those of hot partners by the partner too."""
+    here, partner_is_hot = ratings["block"][0].as_py(), pc.field("partner_is_hot")
+    own = _Runs.of(ratings.filter(~pc.field("owner_is_hot")), "owner", "partner", ~partner_is_hot)
+    hot = _Runs.of(ratings.filter(partner_is_hot), "partner", "owner", partner_is_hot)
+    return pa.concat_tables([own.to_rows(here, "owners"), hot.to_rows(here, "hot partners")])
 
 
 def start(block: pa.Table, fit: FitSettings) -> pa.Table:
     """The first parcels. They hold no factors, since the receivers make the random ones."""
-    return _hot_partner_parcels(block, block["block"][0].as_py(), fit.start_factors)
+    owners = np.unique(flatten(_holding("hot partners", block)["others"]))
+    factors = _Vectors(owners, fit.start_factors(owners))
+    return _hot_partner_parcels(block, block["block"][0].as_py(), factors)
 
 
 def advance(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
     """Solve for a block's owners, and give the parcels that the other side needs next."""
     here = (block if block.num_rows else arrivals)["block"][0].as_py()
-    ids, _, factors = _solve(block, arrivals, fit)
-
-    def factors_of(wanted: np.ndarray) -> np.ndarray:
-        return _look_up(wanted, ids, factors)
+    own = _Runs.from_rows(_holding("owners", block))
+    factors, _ = _solve(own, arrivals, fit)
 
     # A hot owner's factors go back to the blocks that its equations came from.
-    parts = arrivals.filter(pc.field("content") == "equations")
+    parts = _holding("equations", arrivals)
     senders = np.repeat(parts["sender"], pc.list_value_length(parts["ids"]))
-    receivers = np.concat([_values(block["route_blocks"]), senders])
-    owners = np.concat([_values(block["route_owners"]), _values(parts["ids"])])
-    parcels = _pack("factors", here, receivers, owners, factors_of(owners))
-    return pa.concat_tables([parcels, _hot_partner_parcels(block, here, factors_of)])
+    owners = np.concat([own.route_ids, flatten(parts["ids"])])
+    parcels = factors.send("factors", here, owners, np.concat([own.route_blocks, senders]))
+    return pa.concat_tables([parcels, _hot_partner_parcels(block, here, factors)])
 
 
 def finish(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
     """Solve for a block's owners, and give one row for each."""
-    ids, counts, factors = _solve(block, arrivals, fit)
+    (ids, factors), counts = _solve(_Runs.from_rows(_holding("owners", block)), arrivals, fit)
     return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabmill.arrays import to_matrix, to_symmetric
+from tabmill.arrays import to_matrix
 from tabmill.functions.vectors import dot
 from tabmill.operators.splitting import TRAIN
 from tabmill.storage import materialize
@@ -57,7 +57,9 @@ class _Moments(NamedTuple):
     @classmethod
     def of(cls, rows: pa.RecordBatch | pa.Table) -> Self:
         means = to_matrix(rows["means"])
-        scatter = to_symmetric(to_matrix(rows["scatter"]), means.shape[1])
+        a, b = np.triu_indices(means.shape[1])
+        scatter = np.empty((*means.shape, means.shape[1]))
+        scatter[:, a, b] = scatter[:, b, a] = to_matrix(rows["scatter"])
         return cls(rows["n"].to_numpy().astype(float), means, scatter)
 
     @classmethod

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabmill.models.features import Features
 from tabmill.operators.correlation import co_moments
+from tabmill.settings import NARROW_ARROW_ROWS, session_settings
 from tabmill.sources.tables import small_table
 
 
@@ -30,8 +31,10 @@ class PrincipalAxes:
     def fit(cls, df: DataFrame, features: Features, k: int) -> Self:
         """Fit on rows whose features are all finite. The features are not scaled."""
         width = len(features.names)
+        with session_settings(df.sparkSession, NARROW_ARROW_ROWS):
+            pairs = co_moments(df, features.array(), width).collect()
         means, scatter = np.zeros(width), np.zeros((width, width))
-        for pair in co_moments(df, features.array(), width).collect():
+        for pair in pairs:
             means[pair.a] = pair.mean_a or 0.0
             if pair.squares_a and pair.squares_b:
                 scatter[pair.a, pair.b] = scatter[pair.b, pair.a] = pair.cross

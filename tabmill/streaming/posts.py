@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tabmill.catalog import query
 from tabmill.models.text_bayes import TermClassifier
 from tabmill.plans.sentiment import POSITIVE, fit_sentiment, predict_sentiment
+from tabmill.settings import NARROW_ARROW_ROWS, ON_DISK_STATE, session_settings
 from tabmill.sources.tables import read_table, stream_table
 from tabmill.storage import scratch_path
-from tabmill.streaming.folder import StreamFolder, session_settings
+from tabmill.streaming.folder import StreamFolder
 
 POST_SCHEMA = "post_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, post_text string"
 
@@ -25,13 +26,6 @@ BATCH = "1 minute"
 WINDOW = "3 minutes"
 LATE_AFTER = "10 minutes"
 
-# The ids seen so far grow with the stream, so they are kept on disk instead of on the heap.
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def _interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
@@ -71,7 +65,10 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def start_hourly_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuery:
-    """Keep the lines, distinct posts and late lines current for each hour of ``posted_at``."""
+    """Keep the lines, distinct posts and late lines current for each hour of ``posted_at``.
+
+    The ids seen so far grow with the stream, so this state is kept on disk.
+    """
     dated = posts.select(
         F.window("posted_at", "1 hour")["start"].alias("hour_start"),
         "post_id",
@@ -86,7 +83,7 @@ def start_hourly_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
         F.count("post_id").alias("n_posts"),
         F.count_if("is_late").alias("n_late"),
     )
-    with session_settings(folder.spark, ON_DISK_STATE):
+    with session_settings(folder.spark, ON_DISK_STATE | NARROW_ARROW_ROWS):
         return folder.store_batches(counts, "update")
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from tabmill.models import top_items
+from tabmill.models import als_blocks, top_items
 from tabmill.models.als import FactorModel
 from tabmill.models.als_blocks import FACTOR_SCHEMA, FitSettings
 from tests import brute_force
@@ -33,7 +33,8 @@ def model_of(table, users, items):
 
 class TestFit:
     @pytest.mark.parametrize(("ratings_per_block", "iterations"), [(10**6, 6), (300, 2), (60, 1)])
-    def test_equals_brute_force_for_any_block_size(self, table, ratings_per_block, iterations):
+    def test_equals_brute_force(self, table, monkeypatch, ratings_per_block, iterations):
+        monkeypatch.setattr(als_blocks, "VALUES_PER_ROW", 8)
         frame = skewed_ratings()
         ratings = table(RATINGS, frame.itertuples(index=False))
         model = FactorModel.fit(ratings, RANK, iterations, PENALTY, SEED, ratings_per_block)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabmill.plans.cards import known_accounts
+from tabmill.settings import ON_DISK_STATE
 from tabmill.sources.tables import read_table, stream_files
 from tabmill.streaming import cards, cards_sql, posts, posts_sql
 from tabmill.streaming.folder import StreamFolder
@@ -157,7 +158,7 @@ def test_an_old_file_that_arrives_late_is_read(spark, inbox, folder):
 
 
 def test_the_settings_of_a_job_do_not_leak_into_the_session(spark, inbox, folder):
-    before = {key: spark.conf.get(key) for key in posts.ON_DISK_STATE}
+    before = {key: spark.conf.get(key) for key in ON_DISK_STATE}
     stream = stream_files(spark, str(inbox), posts.POST_SCHEMA)
     posts.start_hourly_counts(stream, folder).awaitTermination()
     assert {key: spark.conf.get(key) for key in before} == before
