@@ -12,7 +12,6 @@ Items are treated alike. A half-step is one cogroup of a side's blocks with what
 sent them. No factors are broadcast or collected.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -38,7 +37,7 @@ HOT_SHARE_OF_BLOCK = 1 / 32
 CHECKPOINT_INTERVAL = 5
 
 
-def _mark_hot(ratings: DataFrame, most_ratings: int) -> DataFrame:
+def _mark_hot(ratings: DataFrame, min_share: float) -> DataFrame:
     """Add ``user_is_hot``, ``item_is_hot`` and ``copies``.
 
     The ratings of a hot item by a hot user cannot be spread by either. They become one row with
@@ -46,7 +45,7 @@ def _mark_hot(ratings: DataFrame, most_ratings: int) -> DataFrame:
     """
 
     def is_hot(key: str) -> Column:
-        ids = [row.value for row in hot_values(ratings, F.col(key), most_ratings).collect()]
+        ids = [row.value for row in hot_values(ratings, F.col(key), min_share).collect()]
         return F.col(key).isin(ids)
 
     searches = [partial(is_hot, "user_id"), partial(is_hot, "item_id")]
@@ -145,9 +144,8 @@ class FactorModel:
         if iterations < 1 or penalty <= 0:
             raise ValueError("iterations and penalty must be positive")
         ratings = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
-        n_ratings = ratings.count()
-        fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
-        marked = _mark_hot(ratings, math.ceil(HOT_SHARE_OF_BLOCK * n_ratings / fit.n_blocks))
+        fit = FitSettings(partition_count(ratings.count(), ratings_per_block), rank, penalty, seed)
+        marked = _mark_hot(ratings, HOT_SHARE_OF_BLOCK / fit.n_blocks)
         layouts = [
             partial(_Side.lay_out, marked, "user", "item", fit),
             partial(_Side.lay_out, marked, "item", "user", fit),
@@ -168,7 +166,7 @@ class FactorModel:
         # If only the larger side needs a shuffle, the rows go through it without any factors.
         joined = df
         for side in sorted(sides, key=lambda side: -side.n_bytes):
-            joined = side.attach(joined, keep_unmatched=True)
+            joined = side.attach(joined, keep_unmatched=True, keys_as_in=df)
         return joined.select(*df.columns, "user_factors", "item_factors")
 
     def predict(self, df: DataFrame) -> DataFrame:

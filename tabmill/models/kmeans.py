@@ -84,7 +84,10 @@ class WeightedPoints:
         if self.n_points == 0:
             return Clustering(self.features, np.empty((0, len(self.features.names))))
         vectors = self.points.withColumn("features", array_to_vector(self.features.array()))
-        kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="weight")
+        # The block solver fails if there are fewer distinct points than clusters.
+        kmeans = KMeans(
+            k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="weight", solver="row"
+        )
         return Clustering(self.features, np.array(kmeans.fit(vectors).clusterCenters()))
 
     def members(self, centers: np.ndarray) -> Members:

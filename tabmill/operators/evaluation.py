@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,12 +11,15 @@ def confusion_matrix(
 ) -> DataFrame:
     """``n`` per label and prediction that occur, and the ``accuracy`` of each ``by`` group.
 
-    The window runs over the cells of the matrix, not over the scored rows.
+    The rows are counted first, so only the few cells of a matrix are brought together.
     """
     cells = df.groupBy(*by, label, prediction).agg(F.count("*").alias("n"))
-    matrix = Window.partitionBy(*by)
     hits = F.when(F.col(label) == F.col(prediction), F.col("n")).otherwise(0)
-    return cells.withColumn("accuracy", F.sum(hits).over(matrix) / F.sum("n").over(matrix))
+    matrices = cells.groupBy(*by).agg(
+        F.array_sort(F.array_agg(F.struct(label, prediction, "n"))).alias("cells"),
+        (F.sum(hits) / F.sum("n")).alias("accuracy"),
+    )
+    return matrices.select(*by, F.inline("cells"), "accuracy")
 
 
 def regression_scores(

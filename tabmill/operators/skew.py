@@ -4,28 +4,35 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 
 from tabmill.storage import materialize
 
-# The largest lookup table that is broadcast, and the most rows of one key that one task joins.
 BROADCAST_LIMIT_SETTING = "spark.tabmill.broadcastBytes"
-ROWS_PER_SALT_SETTING = "spark.tabmill.rowsPerSalt"
-DEFAULTS = {BROADCAST_LIMIT_SETTING: 128 * 2**20, ROWS_PER_SALT_SETTING: 250_000}
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+# A key is salted until each part of it fills at most this share of an average partition.
+SALT_SHARE_OF_PARTITION = 1 / 4
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/250,000 of the rows.
 MAX_HOT_KEYS = 250_000
 
 
-def _setting(df: DataFrame, name: str) -> int:
-    return int(df.sparkSession.conf.get(name, str(DEFAULTS[name])))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small in bytes but heavy in work, keeping all partitions apart."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Never on a cluster that has switched Spark's own broadcast joins off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _cell_bytes_sql(field: StructField) -> str:
@@ -45,23 +52,33 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def hot_values(rows: DataFrame, key: Column, most_rows: int) -> DataFrame:
-    """The heaviest of the key's ``value``s whose row count ``n`` exceeds ``most_rows``."""
+def hot_values(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
+    """Each ``value`` of the key whose ``share`` of the rows exceeds ``min_share``.
+
+    Shares sum to 1, so there are fewer than ``1 / min_share`` of them, and never `MAX_HOT_KEYS`.
+    """
     loads = rows.groupBy(key.alias("value")).agg(F.count("*").alias("n"))
-    return loads.where(F.col("n") > most_rows).orderBy(F.desc("n"), "value").limit(MAX_HOT_KEYS)
+    share = F.col("n") / loads.agg(F.sum("n")).scalar()
+    shares = loads.select("value", share.alias("share"))
+    return shares.where(F.col("share") > max(min_share, 1 / MAX_HOT_KEYS))
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How many ways each hot key of a table is split, so that none overloads a task."""
+    """How many ways each hot key of a table is split, so that none overloads a task.
+
+    ``hot`` holds two numbers for each of the `hot_values`, so it is safe to broadcast.
+    """
 
     keys: Sequence[str]
     hot: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Self:
-        hot = hot_values(rows, F.xxhash64(*keys), rows_per_salt)
-        return cls(keys, hot.selectExpr("value AS _key", f"ceil(n / {rows_per_salt}) AS _ways"))
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        salt_share = SALT_SHARE_OF_PARTITION / shuffle_partitions(rows.sparkSession)
+        hot = hot_values(rows, F.xxhash64(*keys), salt_share)
+        ways = F.ceil(F.col("share") / salt_share)
+        return cls(keys, materialize(hot.select(F.col("value").alias("_key"), ways.alias("_ways"))))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals out the rows of hot keys and is 0 for all others.
@@ -104,11 +121,16 @@ class Lookup:
         """Measure a table that is already cheap to read again."""
         return cls(table, keys, measure_bytes(table))
 
-    def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """Add the table's columns to ``rows``."""
+    def attach(
+        self, rows: DataFrame, keep_unmatched: bool = False, keys_as_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the table's columns to ``rows``.
+
+        ``keys_as_in`` may be a DataFrame with the same keys that is cheaper to find hot keys in.
+        """
         how = "left" if keep_unmatched else "inner"
-        if self.n_bytes <= _setting(rows, BROADCAST_LIMIT_SETTING):
+        if may_broadcast(rows.sparkSession, self.n_bytes):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        salting = Salting.of(rows, self.keys, _setting(rows, ROWS_PER_SALT_SETTING))
+        salting = Salting.of(rows if keys_as_in is None else keys_as_in, self.keys)
         table = salting.replicate(self.table).hint("merge")
         return salting.salt(rows).join(table, [*self.keys, "_salt"], how).drop("_salt")

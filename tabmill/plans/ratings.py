@@ -20,7 +20,7 @@ from tabmill.operators.splitting import (
 )
 from tabmill.sources.delimited import CsvLayout, Field
 from tabmill.sources.tables import read_table
-from tabmill.storage import scratch_path
+from tabmill.storage import scratch_path, store
 
 RATING_CSV = CsvLayout(
     [Field("user_id", "bigint"), Field("item_id", "bigint"), Field("rating", "double")],
@@ -104,7 +104,7 @@ def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best items that they have not rated."""
     ratings = _ratings(spark, data_dir)
     model = fit_recommender(ratings)
-    return model.with_factors(top_unrated_items(model, ratings, N_RECOMMENDATIONS))
+    return model.with_factors(store(top_unrated_items(model, ratings, N_RECOMMENDATIONS)))
 
 
 @query

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabmill.jobs.command import SESSION_SETTINGS
-from tabmill.operators.skew import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from tabmill.sources.tables import small_table
 from tests import variants
 
@@ -18,7 +17,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("tabmill-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.driver.memory", "2g")
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         # Not UTC, so that a result that depends on the session's zone is noticed.
@@ -81,6 +81,5 @@ def settings(spark):
 def join_strategy(request, settings):
     """Run a test twice: as on small data, and with salted shuffles in place of broadcasts."""
     if request.param == "shuffle":
-        settings(BROADCAST_LIMIT_SETTING, "-1")
-        settings(ROWS_PER_SALT_SETTING, "2")
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     return request.param

@@ -173,8 +173,8 @@ class TestSkew:
 
     def test_salting_splits_only_hot_keys(self, spark):
         rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key", "id")
-        groups = Salting.of(rows, ["key"], 500).salt(rows).groupBy("key", "_salt").count().collect()
-        assert max(group["count"] for group in groups) < 600
+        groups = Salting.of(rows, ["key"]).salt(rows).groupBy("key", "_salt").count().collect()
+        assert max(group["count"] for group in groups) < 400
         assert {group["key"] for group in groups if group["_salt"]} == {-1}
 
 
