@@ -18,7 +18,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model", choices=MODELS, default="tree")
     args = parser.parse_args(argv)
     accounts = with_numeric_sex(start_session("default-model").read.parquet(args.input))
-    predictions = MODELS[args.model](DefaultExamples.of_accounts(accounts, args.train_share))
+    predictions = MODELS[args.model](DefaultExamples.of(accounts, args.train_share))
     deliver({"confusion": confusion_matrix(held_out_rows(predictions))}, args.output)
     deliver({"predictions": predictions}, args.output, PREVIEW_ROWS)
 

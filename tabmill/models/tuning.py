@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.models.fitting import run_concurrently
-from tabmill.models.trees import TrainingSet, TreeModel, training_set
+from tabmill.models.trees import TrainingSet, TreeModel
 from tabmill.operators.splitting import TEST, TRAIN, fold_of
 from tabmill.sources.tables import small_table
 
@@ -51,28 +51,21 @@ def _score_depths(tree: TreeModel, examples: DataFrame, depths: Sequence[int]) -
     return score
 
 
-def tree_depth_sweep(
-    df: DataFrame,
-    features: Sequence[str],
-    identity: Sequence[str],
-    depths: Sequence[int],
-    n_folds: int,
-) -> DataFrame:
+def tree_depth_sweep(examples: TrainingSet, depths: Sequence[int], n_folds: int) -> DataFrame:
     """Train and test accuracy per ``max_depth`` and ``fold``.
 
     ``is_best`` marks the depth with the best mean test accuracy, ties to the smaller. A greedy
     tree is the top of any deeper one, so each fold is fitted and scored only once, at full depth.
     """
 
-    def judge(training: TrainingSet, fold: int) -> _FoldScore:
-        is_held_out = fold_of(identity, n_folds) == fold
-        tree = training.where(~is_held_out).fit_tree(max(depths))
-        examples = training.rows.withColumn("split", F.when(is_held_out, TEST).otherwise(TRAIN))
-        return _score_depths(tree, examples, depths)
+    def judge(fold: int) -> _FoldScore:
+        is_held_out = fold_of(examples.identity, n_folds) == fold
+        tree = examples.where(~is_held_out).fit_tree(max(depths))
+        split = F.when(is_held_out, TEST).otherwise(TRAIN)
+        return _score_depths(tree, examples.rows.withColumn("split", split), depths)
 
-    with training_set(df, features, identity) as training:
-        folds = [partial(judge, training, fold) for fold in range(n_folds)]
-        scores = run_concurrently(df.sparkSession, folds)
+    spark = examples.rows.sparkSession
+    scores = run_concurrently(spark, [partial(judge, fold) for fold in range(n_folds)])
     best = max(sorted(depths), key=lambda d: sum(score.exact_test_accuracy(d) for score in scores))
     rows = []
     for depth in depths:
@@ -80,4 +73,4 @@ def tree_depth_sweep(
             accuracies = [score.accuracy(split, depth) for split in (TRAIN, TEST)]
             sizes = [score.rows.total(), score.rows[TEST]]
             rows.append((depth, fold, *sizes, *accuracies, depth == best))
-    return small_table(df.sparkSession, rows, _SWEEP_SCHEMA)
+    return small_table(spark, rows, _SWEEP_SCHEMA)

@@ -43,30 +43,33 @@ class DefaultExamples:
 
     rows: DataFrame
     key: str
+    size_hint: int
 
     @classmethod
-    def split(cls, labelled: DataFrame, key: str, train_share: float = TRAIN_SHARE) -> Self:
+    def of(
+        cls, accounts: DataFrame, train_share: float = TRAIN_SHARE, key: str | None = None
+    ) -> Self:
+        """Without a ``key``, an example is identified by its content."""
+        if key is None:
+            key = "example_id"
+            labelled = identify_rows(cards.labelled_examples(accounts, "custid"), key)
+        else:
+            labelled = cards.labelled_examples(accounts, key, "custid")
         splits = {
             "split": split_of([key], train_share),
             "bayes_split": split_of([key], train_share, DEFAULT_SEED + 1),
         }
-        return cls(labelled.withColumns(splits), key)
+        return cls(labelled.withColumns(splits), key, round(accounts.count() * train_share))
 
-    @classmethod
-    def of_accounts(cls, accounts: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
-        """Accounts have no key, so an example is identified by its content."""
-        labelled = identify_rows(cards.labelled_examples(accounts, "custid"), "example_id")
-        return cls.split(labelled, "example_id", train_share)
-
-    def _training_set(self) -> AbstractContextManager[TrainingSet]:
-        return training_set(train_rows(self.rows), FEATURES, [self.key])
+    def training_set(self) -> AbstractContextManager[TrainingSet]:
+        return training_set(train_rows(self.rows), FEATURES, [self.key], size_hint=self.size_hint)
 
     def fit_tree(self) -> TreeModel:
-        with self._training_set() as training:
+        with self.training_set() as training:
             return training.fit_tree(TREE_DEPTH)
 
     def fit_forest(self) -> TreeModel:
-        with self._training_set() as training:
+        with self.training_set() as training:
             return training.fit_forest(FOREST_TREES, FOREST_DEPTH)
 
     def fit_bayes(self) -> BayesModel:
@@ -91,7 +94,7 @@ class DefaultExamples:
 
     def all_predictions(self) -> DataFrame:
         """The examples with ``tree_prediction``, ``forest_prediction`` and ``bayes_prediction``."""
-        with self._training_set() as training:
+        with self.training_set() as training:
             fits = [
                 partial(training.fit_tree, TREE_DEPTH),
                 partial(training.fit_forest, FOREST_TREES, FOREST_DEPTH),
@@ -124,9 +127,8 @@ class DefaultStudy:
     @classmethod
     def fit(cls, lines: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
         accounts = store(cards.delivered_accounts(lines))
-        labelled = cards.labelled_examples(accounts, "line_id", "custid")
-        examples = DefaultExamples.split(labelled, "line_id", train_share)
-        fits = [examples.all_predictions, partial(Segmentation.fit, labelled)]
+        examples = DefaultExamples.of(accounts, train_share, key="line_id")
+        fits = [examples.all_predictions, partial(Segmentation.fit, examples.rows)]
         return cls(accounts, *run_concurrently(lines.sparkSession, fits))
 
     def predictions(self) -> DataFrame:
@@ -145,7 +147,7 @@ class DefaultStudy:
 
 def store_forest(accounts: DataFrame, model_path: str) -> None:
     """Train the forest on all accounts and store it in a new folder."""
-    forest = DefaultExamples.of_accounts(accounts, train_share=1.0).fit_forest()
+    forest = DefaultExamples.of(accounts, train_share=1.0).fit_forest()
     forest.save(accounts.sparkSession, model_path)
 
 
@@ -164,7 +166,7 @@ def fit_bayes_on_all(accounts: DataFrame) -> BayesModel:
 def _examples(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE
 ) -> DefaultExamples:
-    return DefaultExamples.of_accounts(cards.known_accounts(spark, data_dir), train_share)
+    return DefaultExamples.of(cards.known_accounts(spark, data_dir), train_share)
 
 
 @query
@@ -213,8 +215,8 @@ def default_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def default_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree's depth by three-fold cross-validation."""
-    examples = _examples(spark, data_dir)
-    return tree_depth_sweep(examples.rows, FEATURES, [examples.key], CANDIDATE_DEPTHS, N_FOLDS)
+    with _examples(spark, data_dir, train_share=1.0).training_set() as examples:
+        return tree_depth_sweep(examples, CANDIDATE_DEPTHS, N_FOLDS)
 
 
 @query

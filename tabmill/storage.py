@@ -63,8 +63,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of an iterative fit. Lost blocks are rebuilt from lineage."""
     df.persist()
     try:
-        # Filling the cache first keeps concurrent fits from each starting to compute it.
-        df.count()
         yield df
     finally:
         df.unpersist()
