@@ -146,6 +146,7 @@ def standardized_points(
     Each feature is scaled by all of its values, those of incomplete rows too.
     """
     distinct = tally(df, features)
-    scaler = Standardizer.fit_weighted(distinct, features)
+    # Coded features often lie exactly between two seeds, where the last bit picks the cluster.
+    scaler = Standardizer.fit_weighted(distinct, features).steadied()
     complete = scaler.scale(distinct.dropna())
     return scaler, WeightedPoints.of(complete, FeatureColumns(scaler.scaled_columns), features)

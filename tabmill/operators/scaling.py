@@ -1,7 +1,7 @@
 """Z-scores and the way back to original units."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tabmill.operators.profiling import column_moments
 
+# About 11 decimal digits: far finer than any use needs, far coarser than the error of a sum.
+STEADY_BITS = 38
+
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -49,6 +52,13 @@ class Standardizer:
         means = list(tallied.agg(*map(mean, values)).first())
         return cls(columns, means, list(tallied.agg(*map(stddev, values, means)).first()))
 
+    def steadied(self) -> Self:
+        """Round away the last bits, which depend on the order that the rows were added up in."""
+        step = np.ldexp(1.0, np.frexp(self.stddevs)[1] - STEADY_BITS)
+        means = np.where(self.stddevs, np.rint(self.means / step) * step, self.means)
+        stddevs = np.rint(self.stddevs / step) * step
+        return replace(self, means=means.tolist(), stddevs=stddevs.tolist())
+
     @property
     def scaled_columns(self) -> list[str]:
         return [f"z_{column}" for column in self.columns]

@@ -19,6 +19,9 @@ ON_DISK_STATE = {
     )
 }
 
+# Every micro-batch commits one state store per partition, so a state of few rows gets few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

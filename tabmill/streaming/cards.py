@@ -7,6 +7,7 @@ from tabmill.catalog import query
 from tabmill.models.bayes import BayesModel
 from tabmill.plans import cards
 from tabmill.plans.card_models import fit_bayes_on_all
+from tabmill.settings import SMALL_STATE, session_settings
 from tabmill.sources.tables import stream_table
 from tabmill.storage import scratch_path
 from tabmill.streaming.folder import StreamFolder
@@ -20,7 +21,8 @@ def start_default_rates(lines: DataFrame, folder: StreamFolder) -> StreamingQuer
     The table has twelve rows at most, so every micro-batch stores all of it.
     """
     rates = cards.rates_by_marriage_education(cards.delivered_accounts(lines))
-    return folder.store_batches(rates, "complete")
+    with session_settings(folder.spark, SMALL_STATE):
+        return folder.store_batches(rates, "complete")
 
 
 def read_default_rates(folder: StreamFolder) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabmill.catalog import query
 from tabmill.models.text_bayes import TermClassifier
 from tabmill.plans.sentiment import POSITIVE, fit_sentiment, predict_sentiment
-from tabmill.settings import NARROW_ARROW_ROWS, ON_DISK_STATE, session_settings
+from tabmill.settings import NARROW_ARROW_ROWS, ON_DISK_STATE, SMALL_STATE, session_settings
 from tabmill.sources.tables import read_table, stream_table
 from tabmill.storage import scratch_path
 from tabmill.streaming.folder import StreamFolder
@@ -49,7 +49,8 @@ def start_window_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
             F.count("*").alias("window_lines"),
         )
     )
-    return folder.store_batches(counts, "update")
+    with session_settings(folder.spark, SMALL_STATE):
+        return folder.store_batches(counts, "update")
 
 
 def read_window_counts(folder: StreamFolder) -> DataFrame:

@@ -116,6 +116,13 @@ class TestScaling:
         scaler = Standardizer.fit_weighted(distinct, ["a", "b"])
         assert_allclose([scaler.means, scaler.stddevs], [[2, 0.1], [3**0.5, 0]])
 
+    def test_steadied_statistics_ignore_rounding_noise(self):
+        exact = Standardizer(["a", "b"], [1 / 3, 0.1], [3**0.5, 0.0])
+        noisy = Standardizer(["a", "b"], [1 / 3 + 1e-16, 0.1], [3**0.5 - 1e-15, 0.0])
+        assert exact != noisy
+        assert exact.steadied() == noisy.steadied()
+        assert_allclose(noisy.steadied().stddevs, exact.stddevs, rtol=1e-11)
+
 
 class TestIndexing:
     NAMES = ["b", "b", "b", "é", "é", "a", "a", "Z", "Z", "", None]
