@@ -69,6 +69,7 @@ def fit_hashed_classifier(df: DataFrame, text: str, n_buckets: int = HASH_BUCKET
         for label, n in enumerate(label_counts)
     ]
     means = small_table(df.sparkSession, rows, "label int, weight bigint, mean array<double>")
+    # The means are smoothed already, and the thresholds send ties to label 0.
     bayes = NaiveBayes(
         featuresCol="_tfidf",
         weightCol="weight",

@@ -113,7 +113,7 @@ def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int)
 
 
 def _blocks_within_reach(items: DataFrame, block_size: int) -> Column:
-    """How many leading blocks may hold an item that a user of some ``length`` scores ``floor``.
+    """For a user with a ``length`` and a ``floor`` to beat: how many leading blocks to search.
 
     The bound is checked at geometrically spaced blocks, of which there are a few dozen at most.
     """
@@ -143,6 +143,7 @@ def top_unrated_items(
     first_visits = users.withColumns({"floor": no_floor, "block": F.lit(0).cast("bigint")})
     first = store(_search(first_visits, items, rated, n_best))
 
+    # The worst score that made a user's list is the floor. A list that is not full has none.
     floors = first.where(F.col("place") == n_best).selectExpr("user_id", "score AS floor")
     unfinished = materialize(
         users.join(floors.hint("merge"), "user_id", "left")

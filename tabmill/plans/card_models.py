@@ -61,15 +61,15 @@ class DefaultExamples:
         }
         return cls(labelled.withColumns(splits), key, round(accounts.count() * train_share))
 
-    def training_set(self) -> AbstractContextManager[TrainingSet]:
+    def tree_training_set(self) -> AbstractContextManager[TrainingSet]:
         return training_set(train_rows(self.rows), FEATURES, [self.key], size_hint=self.size_hint)
 
     def fit_tree(self) -> TreeModel:
-        with self.training_set() as training:
+        with self.tree_training_set() as training:
             return training.fit_tree(TREE_DEPTH)
 
     def fit_forest(self) -> TreeModel:
-        with self.training_set() as training:
+        with self.tree_training_set() as training:
             return training.fit_forest(FOREST_TREES, FOREST_DEPTH)
 
     def fit_bayes(self) -> BayesModel:
@@ -94,7 +94,7 @@ class DefaultExamples:
 
     def all_predictions(self) -> DataFrame:
         """The examples with ``tree_prediction``, ``forest_prediction`` and ``bayes_prediction``."""
-        with self.training_set() as training:
+        with self.tree_training_set() as training:
             fits = [
                 partial(training.fit_tree, TREE_DEPTH),
                 partial(training.fit_forest, FOREST_TREES, FOREST_DEPTH),
@@ -215,7 +215,7 @@ def default_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def default_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree's depth by three-fold cross-validation."""
-    with _examples(spark, data_dir, train_share=1.0).training_set() as examples:
+    with _examples(spark, data_dir, train_share=1.0).tree_training_set() as examples:
         return tree_depth_sweep(examples, CANDIDATE_DEPTHS, N_FOLDS)
 
 

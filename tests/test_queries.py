@@ -8,8 +8,8 @@ import pytest
 
 from tabmill.catalog import all_queries
 from tabmill.plans import card_models, cards, embeddings, fuel, messages, uploads
+from tests.specifications import SPECIFICATIONS
 from tests.support import plan_of
-from tests.test_specifications import SPECIFICATIONS
 
 # HotSpot only interprets a method with more bytes, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
