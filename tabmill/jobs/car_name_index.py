@@ -1,6 +1,6 @@
 """Encode the car names of fuel tests as numbers, and store the table ``index`` to decode them."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, load_records, start_session
+from tabmill.jobs.command import batch_parser, deliver, load_records, start_session
 from tabmill.plans.fuel import FUEL_CSV, index_car_names
 
 
@@ -8,7 +8,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = batch_parser(__doc__, "fuel tests as CSV with a header", needs_output=True)
     args = parser.parse_args(argv)
     tests = load_records(start_session("car-name-index"), args, FUEL_CSV, "test_id")
-    deliver({"encoded": index_car_names(tests, f"{args.output}/index")}, args.output, PREVIEW_ROWS)
+    deliver("encoded", index_car_names(tests, f"{args.output}/index"), args.output)
 
 
 if __name__ == "__main__":

@@ -1,15 +1,17 @@
 """From raw card files to default rates, three default models and demographic segments."""
 
-from tabmill.jobs.command import deliver_study, start_session, study_parser
+from tabmill.jobs.command import deliver_study, keep_records, start_session, study_parser
 from tabmill.plans.card_models import TRAIN_SHARE, DefaultStudy
-from tabmill.sources.lines import read_lines
+from tabmill.plans.cards import delivered_accounts
+from tabmill.sources.lines import ORIGIN, read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = study_parser(__doc__, "card holders as CSV with 25 columns", TRAIN_SHARE)
     args = parser.parse_args(argv)
     lines = read_lines(start_session("card-default-study"), args.input)
-    deliver_study(DefaultStudy.fit(lines, args.train_share), args.output)
+    accounts = keep_records(delivered_accounts(lines, keep=ORIGIN), args.output)
+    deliver_study(DefaultStudy.fit(accounts, args.train_share), args.output)
 
 
 if __name__ == "__main__":

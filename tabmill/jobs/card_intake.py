@@ -1,17 +1,17 @@
 """Load card files into ``accounts``, and put the malformed lines into ``quarantine``."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import batch_parser, deliver, deliver_reports, start_session
 from tabmill.plans.cards import delivered_accounts, quarantine_rejects, reject_counts
-from tabmill.sources.lines import read_lines
+from tabmill.sources.lines import ORIGIN, read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = batch_parser(__doc__, "card holders as CSV with 25 columns", needs_output=True)
     args = parser.parse_args(argv)
     lines = read_lines(start_session("card-intake"), args.input)
-    deliver({"accounts": delivered_accounts(lines)}, args.output, PREVIEW_ROWS)
+    deliver("accounts", delivered_accounts(lines, keep=ORIGIN), args.output)
     rejects = quarantine_rejects(lines, f"{args.output}/quarantine")
-    deliver({"reject_counts": reject_counts(rejects)}, args.output)
+    deliver_reports({"reject_counts": reject_counts(rejects)}, args.output)
 
 
 if __name__ == "__main__":

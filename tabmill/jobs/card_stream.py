@@ -1,6 +1,6 @@
 """Keep default rates current, or score for default, as card lines arrive."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, stream_parser
+from tabmill.jobs.command import deliver, deliver_reports, start_session, stream_parser
 from tabmill.plans.cards import with_numeric_sex
 from tabmill.sources.lines import stream_lines
 from tabmill.sources.tables import stream_files
@@ -24,11 +24,11 @@ def main(argv: list[str] | None = None) -> None:
     folder = StreamFolder(spark, args.output, args.interval)
     if args.task == "rates":
         cards.start_default_rates(lines, folder).awaitTermination()
-        deliver({"rates": cards.read_default_rates(folder)}, None)
+        deliver_reports({"rates": cards.read_default_rates(folder)}, None)
     else:
         accounts = with_numeric_sex(spark.read.parquet(args.train))
         cards.start_default_scoring(lines, accounts, folder).awaitTermination()
-        deliver({"scores": cards.read_default_scores(folder)}, None, PREVIEW_ROWS)
+        deliver("scores", cards.read_default_scores(folder), None)
 
 
 if __name__ == "__main__":

@@ -58,20 +58,33 @@ def start_session(name: str) -> SparkSession:
     return builder.config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def keep_records(records: DataFrame, output: str | None) -> DataFrame:
+    """Parse the input once. ``<output>/records`` leads from a key back to its file and line."""
+    return store(records, f"{output}/records" if output else None)
+
+
 def load_records(spark: SparkSession, args: Namespace, layout: CsvLayout, key: str) -> DataFrame:
-    """Parse the input files once. ``<output>/records`` leads from a key back to its line."""
-    records = read_csv(spark, args.input, layout).withColumnRenamed("line_id", key)
-    return store(records, f"{args.output}/records" if args.output else None)
+    records = read_csv(spark, args.input, layout)
+    return keep_records(records.withColumnRenamed("line_id", key), args.output)
+
+
+def _stored(name: str, table: DataFrame, output: str | None) -> DataFrame:
+    return store(table, f"{output}/{name}") if output else table
+
+
+def deliver(name: str, table: DataFrame, output: str | None, shown: int = PREVIEW_ROWS) -> None:
+    """Print some rows of a table and, given a folder, store all of it there as Parquet."""
+    print(name)
+    _stored(name, table, output).show(shown, truncate=60)
 
 
-def deliver(tables: Mapping[str, DataFrame], output: str | None, shown: int = REPORT_ROWS) -> None:
-    """Print the top of each table and, given a folder, store all of it there as Parquet."""
-    for name, table in tables.items():
-        result = store(table, f"{output}/{name}") if output else table
+def deliver_reports(reports: Mapping[str, DataFrame], output: str | None) -> None:
+    """Like `deliver`, for small tables, which are printed in order."""
+    for name, report in reports.items():
         print(name)
-        result.show(shown, truncate=60)
+        _stored(name, report, output).orderBy(*report.columns).show(REPORT_ROWS, truncate=False)
 
 
 def deliver_study(study: Study, output: str | None) -> None:
-    deliver(study.reports(), output)
-    deliver({"predictions": study.predictions()}, output, PREVIEW_ROWS)
+    deliver_reports(study.reports(), output)
+    deliver("predictions", study.predictions(), output)

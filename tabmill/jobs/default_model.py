@@ -1,6 +1,6 @@
 """Learn one default model on 70% of the accounts and judge it on the rest."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, study_parser
+from tabmill.jobs.command import deliver, deliver_reports, start_session, study_parser
 from tabmill.operators.evaluation import confusion_matrix
 from tabmill.operators.splitting import held_out_rows
 from tabmill.plans.card_models import TRAIN_SHARE, DefaultExamples
@@ -19,8 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     accounts = with_numeric_sex(start_session("default-model").read.parquet(args.input))
     predictions = MODELS[args.model](DefaultExamples.of(accounts, args.train_share))
-    deliver({"confusion": confusion_matrix(held_out_rows(predictions))}, args.output)
-    deliver({"predictions": predictions}, args.output, PREVIEW_ROWS)
+    deliver_reports({"confusion": confusion_matrix(held_out_rows(predictions))}, args.output)
+    deliver("predictions", predictions, args.output)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,9 @@
 """Score card files for default with a stored random forest, after training it if asked to."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import batch_parser, deliver, start_session
 from tabmill.plans.card_models import score_delivery, store_forest
 from tabmill.plans.cards import with_numeric_sex
-from tabmill.sources.lines import read_lines
+from tabmill.sources.lines import ORIGIN, read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -14,8 +14,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = start_session("default-scoring")
     if args.train:
         store_forest(with_numeric_sex(spark.read.parquet(args.train)), args.model)
-    scores = score_delivery(read_lines(spark, args.input), args.model)
-    deliver({"scores": scores}, args.output, PREVIEW_ROWS)
+    scores = score_delivery(read_lines(spark, args.input), args.model, keep=ORIGIN)
+    deliver("scores", scores, args.output)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Load the files of one feed into typed ``records``, and report files with unusual ``headers``."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import batch_parser, deliver, deliver_reports, start_session
 from tabmill.plans.uploads import CUSTOMER_JSON, FEEDS
 from tabmill.sources.delimited import header_audit, parse_csv
 from tabmill.sources.json_lines import parse_json_lines
@@ -23,8 +23,8 @@ def main(argv: list[str] | None = None) -> None:
         if layout.has_header:
             files = header_audit(lines, layout, keep=["file_path"])
             unusual = files.where("NOT is_readable OR size(missing) + size(surplus) > 0")
-            deliver({"headers": unusual}, args.output)
-    deliver({"records": records}, args.output, PREVIEW_ROWS)
+            deliver_reports({"headers": unusual}, args.output)
+    deliver("records", records, args.output)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Count or score a stream of posts."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, deliver, start_session, stream_parser
+from tabmill.jobs.command import deliver, start_session, stream_parser
 from tabmill.plans.sentiment import POST_CSV
 from tabmill.sources.delimited import read_csv
 from tabmill.sources.lines import stream_lines
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     folder = StreamFolder(spark, args.output, args.interval)
     start, read = tasks[args.task]
     start(arrivals, *training, folder).awaitTermination()
-    deliver({args.task: read(folder)}, None, PREVIEW_ROWS)
+    deliver(args.task, read(folder), None)
 
 
 if __name__ == "__main__":

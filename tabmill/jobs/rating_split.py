@@ -1,6 +1,6 @@
 """Split ratings into stored train and test sets that come out the same on every run."""
 
-from tabmill.jobs.command import batch_parser, deliver, start_session
+from tabmill.jobs.command import batch_parser, deliver_reports, start_session
 from tabmill.operators.splitting import DEFAULT_SEED, split_keyless, split_sizes, write_split
 from tabmill.plans.ratings import TRAIN_SHARE, usable_ratings
 
@@ -12,7 +12,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     ratings = usable_ratings(start_session("rating-split").read.parquet(args.input))
     stored = write_split(split_keyless(ratings, args.train_share, args.seed), args.output)
-    deliver({"row_counts": split_sizes(stored)}, None)
+    deliver_reports({"row_counts": split_sizes(stored)}, None)
 
 
 if __name__ == "__main__":

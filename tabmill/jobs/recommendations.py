@@ -1,6 +1,6 @@
 """Recommend to every user the best items they have not rated, from stored factors."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, start_session
+from tabmill.jobs.command import batch_parser, deliver, start_session
 from tabmill.models.als import FactorModel
 from tabmill.models.top_items import top_unrated_items
 from tabmill.plans.ratings import N_RECOMMENDATIONS, fit_recommender, usable_ratings
@@ -17,7 +17,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.fit:
         fit_recommender(ratings).save(args.model)
     best = top_unrated_items(FactorModel.load(spark, args.model), ratings, args.top)
-    deliver({"recommendations": best}, args.output, PREVIEW_ROWS)
+    deliver("recommendations", best, args.output)
 
 
 if __name__ == "__main__":

@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("a query needs a data_dir")
     else:
         result = queries[args.query](start_session(args.query), args.data_dir)
-        deliver({args.query: result}, args.output, args.show)
+        deliver(args.query, result, args.output, args.show)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Score message files with a stored spam filter, after training it if asked to."""
 
-from tabmill.jobs.command import PREVIEW_ROWS, batch_parser, deliver, load_records, start_session
+from tabmill.jobs.command import batch_parser, deliver, load_records, start_session
 from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter
 from tabmill.sources.delimited import read_csv
 
@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> None:
         store_spam_filter(read_csv(spark, args.train, MESSAGE_CSV), args.model)
     messages = load_records(spark, args, MESSAGE_CSV, "line_id")
     scores = score_messages(messages.select("line_id", *MESSAGE_CSV.names), args.model)
-    deliver({"scores": scores}, args.output, PREVIEW_ROWS)
+    deliver("scores", scores, args.output)
 
 
 if __name__ == "__main__":

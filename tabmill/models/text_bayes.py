@@ -5,7 +5,7 @@ works on the real tokens, so it has no collisions and its weights can be read.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -117,6 +117,19 @@ class TermClassifier:
         table = self.weights.selectExpr("token", "idf * (weight_1 - weight_0)")
         return Lookup.of_stored(table.toDF("_token", "_evidence"), ["_token"])
 
+    def restricted_to(self, df: DataFrame, text: str) -> Self:
+        """A model that predicts alike on ``df``, for a batch that is small beside the vocabulary.
+
+        A vocabulary that is too large to broadcast is cut down to the batch's tokens, so it is
+        only scanned instead of shuffled.
+        """
+        if self._evidence.is_broadcast:
+            return self
+        needed = Lookup.of(df.select(F.explode(tokens(text)).alias("token")).distinct(), ["token"])
+        if not needed.is_broadcast:
+            return self
+        return replace(self, weights=materialize(needed.attach(self.weights)))
+
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Replace the text column by ``prediction``. Unseen tokens are ignored, and ties give 0.
 

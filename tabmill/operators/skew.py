@@ -28,11 +28,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Never on a cluster that has switched Spark's own broadcast joins off."""
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Negative on a cluster that has switched Spark's own broadcast joins off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _cell_bytes_sql(field: StructField) -> str:
@@ -121,6 +121,10 @@ class Lookup:
         """Measure a table that is already cheap to read again."""
         return cls(table, keys, measure_bytes(table))
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
+
     def attach(
         self, rows: DataFrame, keep_unmatched: bool = False, keys_as_in: DataFrame | None = None
     ) -> DataFrame:
@@ -129,7 +133,7 @@ class Lookup:
         ``keys_as_in`` may be a DataFrame with the same keys that is cheaper to find hot keys in.
         """
         how = "left" if keep_unmatched else "inner"
-        if may_broadcast(rows.sparkSession, self.n_bytes):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         salting = Salting.of(rows if keys_as_in is None else keys_as_in, self.keys)
         table = salting.replicate(self.table).hint("merge")

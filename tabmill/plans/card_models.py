@@ -118,18 +118,18 @@ def compare_models(all_predictions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DefaultStudy:
-    """From raw card lines to default rates, three default models and demographic segments."""
+    """Default rates, three default models and demographic segments of delivered accounts."""
 
     accounts: DataFrame
     scored: DataFrame
     segments: Segmentation
 
     @classmethod
-    def fit(cls, lines: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
-        accounts = store(cards.delivered_accounts(lines))
+    def fit(cls, accounts: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
+        """The accounts are read many times, so they should be stored after parsing."""
         examples = DefaultExamples.of(accounts, train_share, key="line_id")
         fits = [examples.all_predictions, partial(Segmentation.fit, examples.rows)]
-        return cls(accounts, *run_concurrently(lines.sparkSession, fits))
+        return cls(accounts, *run_concurrently(accounts.sparkSession, fits))
 
     def predictions(self) -> DataFrame:
         columns = ["line_id", "custid", "label", "split", "tree_prediction", "forest_prediction"]
@@ -151,12 +151,12 @@ def store_forest(accounts: DataFrame, model_path: str) -> None:
     forest.save(accounts.sparkSession, model_path)
 
 
-def score_delivery(lines: DataFrame, model_path: str) -> DataFrame:
+def score_delivery(lines: DataFrame, model_path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Score the accounts on delivered card lines with a stored tree or forest."""
     model = TreeModel.load(lines.sparkSession, model_path)
-    accounts = cards.scorable(cards.delivered_accounts(lines), "line_id", "custid")
+    accounts = cards.scorable(cards.delivered_accounts(lines, keep), "line_id", *keep, "custid")
     scored = model.predict(accounts, probability="probability")
-    return scored.select("line_id", "custid", "probability", "prediction")
+    return scored.select("line_id", *keep, "custid", "probability", "prediction")
 
 
 def fit_bayes_on_all(accounts: DataFrame) -> BayesModel:
@@ -172,7 +172,7 @@ def _examples(
 @query
 def card_default_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable card line with three default predictions and a demographic segment."""
-    return DefaultStudy.fit(cards.card_lines(spark, data_dir)).predictions()
+    return DefaultStudy.fit(store(cards.card_csv_ingest(spark, data_dir))).predictions()
 
 
 @query

@@ -1,5 +1,7 @@
 """Credit card holders: reading their records and describing who defaults."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_lines")
 
 
-def delivered_accounts(lines: DataFrame) -> DataFrame:
+def delivered_accounts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The accounts on the well-formed lines of a line table or stream, with their ``line_id``."""
-    return with_numeric_sex(accepted_records(lines, CARD_CSV))
+    return with_numeric_sex(accepted_records(lines, CARD_CSV, keep))
 
 
 def quarantine_rejects(lines: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ bound by position and each line is judged alone, so all of this works on streams
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +64,11 @@ def _reason(line: Column, fields: Column, layout: CsvLayout) -> Column:
     )
 
 
-def accepted_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """``line_id`` and the typed fields of the well-formed lines. Empty fields are null."""
+def accepted_records(lines: DataFrame, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
+    """``line_id`` and the typed fields of the well-formed lines. Empty fields are null.
+
+    ``keep`` names further columns of the lines to pass on.
+    """
     line = F.col("raw_line")
     fields = split_fields(line, layout.separator)
     records = lines.where(_reason(line, fields, layout).isNull()).withColumn("_fields", fields)
@@ -82,7 +86,8 @@ def accepted_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             others.append(value.alias(field.name))
             columns.append(f"`{field.name}`")
     doubles = F.transform("_fields", as_double).alias("_doubles")
-    return select_once(records, "line_id", doubles, *others).selectExpr("line_id", *columns)
+    values = select_once(records, "line_id", *keep, doubles, *others)
+    return values.selectExpr("line_id", *keep, *columns)
 
 
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -96,7 +96,11 @@ def read_hourly_counts(folder: StreamFolder) -> DataFrame:
 def _scorer(labelled: DataFrame, folder: StreamFolder) -> Callable[[DataFrame], DataFrame]:
     path = folder.stored_model(lambda to: fit_sentiment(labelled).save(folder.spark, to))
     model = TermClassifier.load(folder.spark, path)
-    return lambda batch: predict_sentiment(model, batch, "sentiment")
+
+    def score(batch: DataFrame) -> DataFrame:
+        return predict_sentiment(model.restricted_to(batch, "post_text"), batch, "sentiment")
+
+    return score
 
 
 def start_sentiment_scoring(

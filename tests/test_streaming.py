@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabmill.operators.skew import BROADCAST_LIMIT_SETTING
 from tabmill.plans.cards import known_accounts
 from tabmill.settings import ON_DISK_STATE
 from tabmill.sources.tables import read_table, stream_files
@@ -98,6 +99,21 @@ def test_a_job_resumes_after_a_crash(spark, small_dir, inbox, folder, job):
     assert_rows(job.read(folder), rows_of(run_sql(small_dir, job.specification)))
 
 
+@pytest.mark.parametrize("limit", [0, 5000])
+def test_a_vocabulary_too_large_to_broadcast(spark, table, inbox, folder, settings, limit):
+    settings(BROADCAST_LIMIT_SETTING, limit)
+    # The posts are made up for the test.
+    codes = " ".join(map(str, range(999)))
+    examples = [("positive", f"great {codes}"), ("negative", "dull " * 999)]
+    texts = ["great 7", "dull", "unheard-of", None]
+    pq.write_table(pa.table({"post_id": range(4), "post_text": texts}), inbox / "posts.parquet")
+    stream = stream_files(spark, str(inbox), posts.POST_SCHEMA)
+    labelled = table("sentiment string, post_text string", examples)
+    posts.start_sentiment_scoring(stream, labelled, folder).awaitTermination()
+    expected = enumerate(["positive", "negative", "negative", "negative"])
+    assert_rows(posts.read_scored_posts(folder).drop("received_at"), expected)
+
+
 class TestCounts:
     NOON = datetime(2025, 3, 3, 12)
 
