@@ -21,16 +21,16 @@ from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup, spread
 from tabmill.storage import materialize, store
 
-ITEMS_PER_BLOCK = 2048
+ITEMS_PER_BLOCK = 8192
 
 # A tile is one block and a share of its visitors. It is what one call of the search holds.
-USERS_PER_TILE = 2048
-USERS_PER_STEP = 128
+USERS_PER_TILE = 8192
+USERS_PER_STEP = 32
 
 # Covers the rounding error of a dot product, relative to the product of the lengths.
 ROUNDING_SLACK = 1e-12
 
-_CANDIDATE_SCHEMA = "user_id bigint, item_id bigint, score double, place bigint"
+_RANKING_SCHEMA = "user_id bigint, place int, item_id bigint, score double"
 
 
 def _with_length(model: FactorModel, side: str) -> DataFrame:
@@ -40,19 +40,39 @@ def _with_length(model: FactorModel, side: str) -> DataFrame:
     return vectors.selectExpr("*", f"sqrt({squares}) AS length")
 
 
-def _best_pairs(
-    users: np.ndarray, floors: np.ndarray, items: np.ndarray, is_rated: np.ndarray, n_best: int
+def _safe_bar(scores: np.ndarray, n_best: int) -> np.ndarray:
+    """Per row, a score that its ``n_best`` all reach: the n-th best of some stretches' maxima."""
+    starts = np.unique(np.linspace(0, scores.shape[1], 4 * n_best, endpoint=False, dtype=int))
+    maxima = np.sort(np.maximum.reduceat(scores, starts, axis=1), axis=1)
+    return maxima[:, -min(n_best, len(starts))]
+
+
+def _finalists(
+    users: np.ndarray, items: np.ndarray, floors: np.ndarray, rated: np.ndarray, n_best: int
+) -> Iterator[np.ndarray]:
+    """For some users at a time, the unrated pairs that may be among the best from the floor up.
+
+    A pair is numbered by its place in the matrix of users by items. ``rated`` is sorted.
+    """
+    slack = ROUNDING_SLACK * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
+    columns = np.ascontiguousarray(items.T)
+    for first in range(0, len(users), USERS_PER_STEP):
+        step, first_pair = slice(first, first + USERS_PER_STEP), first * len(items)
+        scores = users[step] @ columns
+        start, stop = rated.searchsorted([first_pair, first_pair + scores.size])
+        scores.flat[rated[start:stop] - first_pair] = -np.inf
+        bar = np.maximum(_safe_bar(scores, n_best), floors[step]) - slack[step]
+        yield first_pair + np.flatnonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
+
+
+def _winners(
+    pairs: np.ndarray, users: np.ndarray, items: np.ndarray, n_best: int
 ) -> tuple[np.ndarray, ...]:
-    """User row, item row, score and place of each user's best unrated items from the floor up."""
-    scores = users @ items.T
-    scores[is_rated] = -np.inf
-    last = -min(n_best, len(items))
-    bar = np.maximum(np.partition(scores, last, axis=1)[:, last], floors)
-    bar -= ROUNDING_SLACK * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
-    finalists = np.flatnonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
-    user, item = np.divmod(finalists, len(items))
-
-    # Scoring the finalists pair by pair gives equal vectors equal scores in every tile.
+    """User row, item row, score and place of each user's best pairs.
+
+    Scoring pair by pair, unlike a matrix product, gives equal vectors equal scores in every tile.
+    """
+    user, item = np.divmod(pairs, len(items))
     score = (users[user] * items[item]).sum(axis=1)
     place = np.arange(len(user)) - np.searchsorted(user, user) + 1
     best = np.lexsort((-score, user))[place <= n_best]
@@ -60,29 +80,24 @@ def _best_pairs(
 
 
 def _rated_pairs(visitors: pa.Table, block: pa.Table, ratings: pa.Table) -> np.ndarray:
-    """A mask by visitor and item. Ratings by others, who are new to the model, are ignored."""
+    """Ratings by others than the visitors, who are new to the model, are ignored."""
     ratings = ratings.filter(pc.is_in(ratings["user_id"], visitors["user_id"]))
-    rows = pc.index_in(ratings["user_id"], visitors["user_id"])
-    columns = pc.index_in(ratings["item_id"], block["item_id"])
-    is_rated = np.zeros((len(visitors), len(block)), dtype=bool)
-    is_rated[rows.to_numpy(), columns.to_numpy()] = True
-    return is_rated
+    rows = pc.index_in(ratings["user_id"], visitors["user_id"]).to_numpy()
+    columns = pc.index_in(ratings["item_id"], block["item_id"]).to_numpy()
+    return np.sort(np.ravel_multi_index((rows, columns), (len(visitors), len(block))))
 
 
-def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> Iterator[pa.Table]:
+def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> pa.Table:
     """``stock`` holds a block's items, which have ``factors``, and the ratings of them."""
     is_item = pc.field("factors").is_valid()
     block = stock.filter(is_item).sort_by("item_id")
-    is_rated = _rated_pairs(visitors, block, stock.filter(~is_item))
-    user_ids, users = visitors["user_id"].to_numpy(), to_matrix(visitors["factors"])
-    item_ids, items = block["item_id"].to_numpy(), to_matrix(block["factors"])
-    floors = visitors["floor"].to_numpy()
-
-    for first in range(0, len(users), USERS_PER_STEP):
-        step = slice(first, first + USERS_PER_STEP)
-        user, item, *ranking = _best_pairs(users[step], floors[step], items, is_rated[step], n_best)
-        columns = [user_ids[step][user], item_ids[item], *ranking]
-        yield pa.table(columns, ["user_id", "item_id", "score", "place"])
+    rated = _rated_pairs(visitors, block, stock.filter(~is_item))
+    users, items = to_matrix(visitors["factors"]), to_matrix(block["factors"])
+    finalists = _finalists(users, items, visitors["floor"].to_numpy(), rated, n_best)
+    winners = (_winners(pairs, users, items, n_best) for pairs in finalists)
+    user, item, score, place = map(np.concat, zip(*winners))
+    ids = {"user_id": visitors["user_id"].take(user), "item_id": block["item_id"].take(item)}
+    return pa.table(ids | {"score": score, "place": place.astype(np.int32)})
 
 
 def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int) -> DataFrame:
@@ -103,13 +118,13 @@ def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int)
         return spread(df, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
 
     def search_tile(visitors: pa.Table, stock: pa.Table) -> pa.Table:
-        return pa.concat_tables(_search_tile(visitors, stock, n_best))
+        return _search_tile(visitors, stock, n_best)
 
     visitors = in_tiles(visits, own_shard, "user_id", "factors", "floor")
     stock = in_tiles(items, every_shard, "item_id", "factors").unionByName(
         in_tiles(rated, own_shard, "item_id", "user_id").distinct(), allowMissingColumns=True
     )
-    return by_tile(visitors).cogroup(by_tile(stock)).applyInArrow(search_tile, _CANDIDATE_SCHEMA)
+    return by_tile(visitors).cogroup(by_tile(stock)).applyInArrow(search_tile, _RANKING_SCHEMA)
 
 
 def _blocks_within_reach(items: DataFrame, block_size: int) -> Column:
@@ -151,10 +166,12 @@ def top_unrated_items(
         .withColumn("reach", _blocks_within_reach(items, block_size))
         .where("reach > 1")
     )
+    if unfinished.isEmpty():
+        return first
     further_visits = unfinished.withColumn("block", F.expr("explode(sequence(1L, reach - 1))"))
     reaches = Lookup.of_stored(unfinished.select("user_id", "reach"), ["user_id"])
     further = _search(further_visits, items, reaches.attach(rated).where("block < reach"), n_best)
 
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     ranked = first.unionByName(further).withColumn("place", F.row_number().over(by_score))
-    return ranked.where(F.col("place") <= n_best).select("user_id", "place", "item_id", "score")
+    return ranked.where(F.col("place") <= n_best)
