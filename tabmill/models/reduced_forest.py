@@ -9,7 +9,7 @@ from tabmill.models.features import Features
 from tabmill.models.pca import PrincipalAxes
 from tabmill.models.trees import TreeModel, training_set
 from tabmill.operators.splitting import split_of, train_rows
-from tabmill.storage import materialize
+from tabmill.storage import store
 
 # The model: how many components it keeps, its forest, and its train share.
 N_COMPONENTS = 3
@@ -30,7 +30,7 @@ class ReducedForest:
     def fit(cls, df: DataFrame, key: str, features: Features, train_share: float) -> Self:
         """The axes are found on all rows, which needs no label. The forest sees the train rows."""
         axes = PrincipalAxes.fit(df, features, N_COMPONENTS)
-        reduced = materialize(df.select(key, "label", *axes.components()))
+        reduced = store(df.select(key, "label", *axes.components()))
         examples = reduced.withColumn("split", split_of([key], train_share))
         with training_set(train_rows(examples), axes.component_columns, [key]) as training:
             return cls(axes, training.fit_forest(N_TREES, MAX_DEPTH), examples)

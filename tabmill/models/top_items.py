@@ -19,6 +19,7 @@ from tabmill.arrays import to_matrix
 from tabmill.models.als import FactorModel
 from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup, spread
+from tabmill.settings import NARROW_ARROW_ROWS, session_settings
 from tabmill.storage import materialize, store
 
 ITEMS_PER_BLOCK = 8192
@@ -101,7 +102,7 @@ def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> pa.Table:
 
 
 def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int) -> DataFrame:
-    """The best items of each visit, which is a user with ``factors`` and a ``floor`` at a block.
+    """Store the best items of each visit: a user with ``factors`` and a ``floor`` at a block.
 
     A block is copied into as many tiles as its number of visitors calls for.
     """
@@ -124,7 +125,9 @@ def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int)
     stock = in_tiles(items, every_shard, "item_id", "factors").unionByName(
         in_tiles(rated, own_shard, "item_id", "user_id").distinct(), allowMissingColumns=True
     )
-    return by_tile(visitors).cogroup(by_tile(stock)).applyInArrow(search_tile, _RANKING_SCHEMA)
+    tiles = by_tile(visitors).cogroup(by_tile(stock))
+    with session_settings(visits.sparkSession, NARROW_ARROW_ROWS):
+        return store(tiles.applyInArrow(search_tile, _RANKING_SCHEMA))
 
 
 def _blocks_within_reach(items: DataFrame, block_size: int) -> Column:
@@ -156,7 +159,7 @@ def top_unrated_items(
 
     no_floor = F.lit(-math.inf)
     first_visits = users.withColumns({"floor": no_floor, "block": F.lit(0).cast("bigint")})
-    first = store(_search(first_visits, items, rated, n_best))
+    first = _search(first_visits, items, rated, n_best)
 
     # The worst score that made a user's list is the floor. A list that is not full has none.
     floors = first.where(F.col("place") == n_best).selectExpr("user_id", "score AS floor")
