@@ -1,4 +1,6 @@
-"""Conversion between Arrow list columns and NumPy arrays, inside tasks."""
+"""Arrow list columns as NumPy arrays, and arrays cut into runs, inside tasks."""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +27,21 @@ def to_matrix(lists: Lists) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.Array:
     n_rows, width = matrix.shape
     return cut(matrix.ravel(), np.arange(n_rows + 1) * width)
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """The bounds of runs of the given sizes that follow each other."""
+    return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
+
+
+def spans(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """``range(start, start + size)`` for each start and size, one after the other."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut a sequence so that in each slice, all sizes but the last sum to less than ``limit``."""
+    numbers = bounds_of(sizes)[:-1] // limit
+    changes = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+    return [slice(*pair) for pair in pairwise(changes.tolist())]

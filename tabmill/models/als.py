@@ -29,6 +29,7 @@ from tabmill.operators.splitting import DEFAULT_SEED
 from tabmill.settings import NARROW_ARROW_ROWS, WIDE_ARROW_ROWS, session_settings
 from tabmill.storage import materialize, store
 
+SIDES = ("user", "item")
 RATINGS_PER_BLOCK = 1_000_000
 
 # A user or item is hot once its ratings would fill this share of a block.
@@ -162,11 +163,13 @@ class FactorModel:
 
     def with_factors(self, df: DataFrame) -> DataFrame:
         """Add ``user_factors`` and ``item_factors``; null for an id that was not trained on."""
-        sides = [Lookup.of_stored(self.factors(side), [f"{side}_id"]) for side in ("user", "item")]
+        lookups = {side: Lookup.of_stored(self.factors(side), [f"{side}_id"]) for side in SIDES}
         # If only the larger side needs a shuffle, the rows go through it without any factors.
         joined = df
-        for side in sorted(sides, key=lambda side: -side.n_bytes):
-            joined = side.attach(joined, keep_unmatched=True, keys_as_in=df)
+        for side in sorted(SIDES, key=lambda side: -lookups[side].n_bytes):
+            entities = self.table.where(F.col("side") == side)
+            loads = entities.selectExpr(f"entity_id AS {side}_id", "n_ratings AS n")
+            joined = lookups[side].attach(joined, keep_unmatched=True, loads=loads)
         return joined.select(*df.columns, "user_factors", "item_factors")
 
     def predict(self, df: DataFrame) -> DataFrame:

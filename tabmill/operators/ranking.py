@@ -1,10 +1,10 @@
-"""Row numbering without a single-partition window."""
+"""Row numbers and running totals without a single-partition window."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmill.storage import materialize
@@ -30,3 +30,25 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFr
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     start = F.lit(np.fromiter(starts, np.int64))[range_no]
     return ranges.withColumn(name, start + F.col("_id") % 2**ROW_BITS).drop("_id")
+
+
+def running_totals(
+    df: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, a column's sum over all rows that come earlier in the order.
+
+    It works on stored ranges as `rank_rows` does, and collects one row of sums per range.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    by_range = ranges.groupBy("_range").agg(*(F.sum(totals[name]).alias(name) for name in totals))
+    range_sums = {row["_range"]: row.asDict() for row in by_range.collect()}
+    n_ranges = max(range_sums, default=0) + 1
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def running(name: str) -> Column:
+        sums = (range_sums.get(i, {}).get(name) or 0 for i in range(n_ranges))
+        start = F.lit(np.array(list(accumulate(sums, initial=0))))[F.col("_range")]
+        return start + F.coalesce(F.sum(totals[name]).over(earlier), F.lit(0))
+
+    placed = ranges.repartitionById(n_ranges, "_range")
+    return placed.withColumns({name: running(name) for name in totals}).drop("_range")

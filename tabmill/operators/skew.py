@@ -6,7 +6,14 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tabmill.storage import materialize
 
@@ -37,9 +44,9 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _cell_bytes_sql(field: StructField) -> str:
     match field.dataType:
-        case NumericType():
+        case NumericType() | BooleanType():
             return "8"
-        case StringType():
+        case StringType() | BinaryType():
             return f"16 + coalesce(octet_length(`{field.name}`), 0)"
         case ArrayType(elementType=NumericType()):
             return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
@@ -67,7 +74,7 @@ def hot_values(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
 class Salting:
     """How many ways each hot key of a table is split, so that none overloads a task.
 
-    ``hot`` holds two numbers for each of the `hot_values`, so it is safe to broadcast.
+    Shares sum to 1, so ``hot`` has fewer than four rows per partition and is safe to broadcast.
     """
 
     keys: Sequence[str]
@@ -75,10 +82,16 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        salt_share = SALT_SHARE_OF_PARTITION / shuffle_partitions(rows.sparkSession)
-        hot = hot_values(rows, F.xxhash64(*keys), salt_share)
-        ways = F.ceil(F.col("share") / salt_share)
-        return cls(keys, materialize(hot.select(F.col("value").alias("_key"), ways.alias("_ways"))))
+        """Count the rows of each key."""
+        return cls.of_loads(rows.groupBy(*keys).agg(F.count("*").alias("n")), keys)
+
+    @classmethod
+    def of_loads(cls, loads: DataFrame, keys: Sequence[str]) -> Self:
+        """Take the row count ``n`` of each key from a table that has it already."""
+        salt_share = SALT_SHARE_OF_PARTITION / shuffle_partitions(loads.sparkSession)
+        ways = F.ceil(F.try_divide("n", loads.agg(F.sum("n")).scalar()) / salt_share)
+        hot = loads.select(F.xxhash64(*keys).alias("_key"), ways.alias("_ways")).where("_ways > 1")
+        return cls(keys, materialize(hot))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, which deals out the rows of hot keys and is 0 for all others.
@@ -125,16 +138,24 @@ class Lookup:
     def is_broadcast(self) -> bool:
         return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
 
+    @property
+    def side(self) -> DataFrame:
+        """The table for a plain join, with rows whose keys are too diverse to need salting."""
+        return F.broadcast(self.table) if self.is_broadcast else self.table
+
     def attach(
-        self, rows: DataFrame, keep_unmatched: bool = False, keys_as_in: DataFrame | None = None
+        self, rows: DataFrame, keep_unmatched: bool = False, loads: DataFrame | None = None
     ) -> DataFrame:
         """Add the table's columns to ``rows``.
 
-        ``keys_as_in`` may be a DataFrame with the same keys that is cheaper to find hot keys in.
+        ``loads`` may hold the keys with about their row counts as ``n``, which saves counting them.
         """
         how = "left" if keep_unmatched else "inner"
         if self.is_broadcast:
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        salting = Salting.of(rows if keys_as_in is None else keys_as_in, self.keys)
+            return rows.join(self.side, list(self.keys), how)
+        if loads is None:
+            salting = Salting.of(rows, self.keys)
+        else:
+            salting = Salting.of_loads(loads, self.keys)
         table = salting.replicate(self.table).hint("merge")
         return salting.salt(rows).join(table, [*self.keys, "_salt"], how).drop("_salt")

@@ -12,6 +12,9 @@ NARROW_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1
 # Rows of long arrays go in batches that fit pooled buffers, which halves the executor's memory.
 WIDE_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
+# By default, shuffle files stay until the garbage collector happens to find their plan.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Keeps a stream's state on the executors' disks instead of on their heaps.
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,17 +1,22 @@
 """Intermediate results that survive the loss of an executor.
 
 Everything is kept under the shared folder that the cluster names in ``spark.checkpoint.dir``.
-No path that a caller names is ever deleted or overwritten.
+Only folders that this module has named and filled in the same run are ever removed. No path that
+a caller names is deleted or overwritten.
 """
 
 import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import Self
 
+from py4j.protocol import Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 
+from tabmill.settings import PROMPT_SHUFFLE_CLEANUP, session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,9 +41,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class _OwnFolder:
+    """A freshly named folder in the shared one. It is removed when Python exits, at the latest."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        atexit.register(self.remove)
+
+    def remove(self) -> None:
+        # At exit, the JVM may have gone first.
+        with suppress(ConnectionError, Py4JNetworkError):
+            self._file_system.delete(self._location, True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder, for files that last as long as this run."""
+    return _OwnFolder(spark, purpose).path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,7 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder, by default in the shared one, and read it back.
+    """Write ``df`` as Parquet to a new folder, by default a `scratch_path`, and read it back.
 
     For results as large as an input table this beats `materialize`: the files are several times
     smaller, and later steps read only the columns that they need.
@@ -58,6 +78,45 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of a long computation, removed when its ``with`` block ends.
+
+    The shuffle files behind a table are released as soon as it is written.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, _OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        folder = _OwnFolder(self._spark, "table")
+        with session_settings(self._spark, PROMPT_SHUFFLE_CLEANUP):
+            table = store(df, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def store_bucketed(self, df: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """Store a table so that it can be grouped and joined by ``key`` without a shuffle."""
+        folder, name = _OwnFolder(self._spark, "table"), f"tabmill_{uuid.uuid4().hex}"
+        df.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=folder.path)
+        table = self._spark.table(name)
+        # The DataFrame keeps the layout, and the files of an external table outlive its name.
+        self._spark.sql(f"DROP TABLE {name}")
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables early that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of an iterative fit. Lost blocks are rebuilt from lineage."""
