@@ -76,7 +76,7 @@ def _best_tree(
     hessians = _leaf_sums(cells, probabilities * (1 - probabilities), shape) + penalty
     gains = (gradients**2 / hessians).sum(axis=0)
     cuts = np.unravel_index(gains.argmax(), shape)
-    leaves = sum((bins > cut) << axis for axis, (bins, cut) in enumerate(zip(np.indices(shape), cuts)))
+    leaves = sum((bins > cuts[axis]) << axis for axis, bins in enumerate(np.indices(shape)))
     return gains.max(), (gradients / hessians)[:, *cuts][leaves]
 
 
@@ -107,8 +107,9 @@ class AdditiveModel(NamedTuple):
 
         features = range(values.shape[1])
         singles = boost([Term.blank(values, (feature,), boosting.n_bins) for feature in features])
-        pairs = [Term.blank(values, pair, boosting.n_pair_bins) for pair in combinations(features, 2)]
-        strongest = sorted(pairs, key=gain, reverse=True)[: boosting.n_pairs]
+        pairs = combinations(features, 2)
+        grids = [Term.blank(values, pair, boosting.n_pair_bins) for pair in pairs]
+        strongest = sorted(grids, key=gain, reverse=True)[: boosting.n_pairs]
         return cls(intercept, singles + boost(strongest))
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:

@@ -115,7 +115,8 @@ def candidate_parts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
         for fact in ("kind", "role", "is_weak")
     ]
     parts = placed.withColumn("scope", scope).where(~is_break & F.col("is_long_enough"))
-    return _without_echoes(parts.select("doc_id", "row_key", "scope", "start", "end", "rank", *facts))
+    described = parts.select("doc_id", "row_key", "scope", "start", "end", "rank", *facts)
+    return _without_echoes(described)
 
 
 def _without_echoes(parts: DataFrame) -> DataFrame:

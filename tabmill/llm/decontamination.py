@@ -60,7 +60,7 @@ class LeakRule:
 
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
-    """Turn ``item_id`` and ``text`` into items whose ``answer`` is the last of several sentences."""
+    """Make items of ``item_id`` and ``text``. The last of several sentences is the ``answer``."""
     text = text_of()
     question = F.regexp_extract(text, r"(?s)^.*[.?!:]\s(?=\s*+\S)", 0)
     answer = F.substr(text, F.length(question) + 1)

@@ -27,7 +27,8 @@ def _signed_fields(digits: Column, n_words: int, bits: int) -> Column:
         return F.conv(F.substr(hexadecimal, place * 16 + 1, F.lit(16)), 16, -10).cast("bigint")
 
     def fields(value: Column) -> Column:
-        return F.array(*(F.shiftright(F.shiftleft(value, n), 64 - bits) for n in range(0, 64, bits)))
+        starts = range(0, 64, bits)
+        return F.array(*(F.shiftright(F.shiftleft(value, start), 64 - bits) for start in starts))
 
     places = F.sequence(F.lit(0), F.lit(n_words - 1))
     words = let(digits, lambda known: F.transform(places, lambda place: word(known, place)))
@@ -101,4 +102,5 @@ def likeness(left: Column, right: Column) -> Column:
         return F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
 
     estimate = let(F.transform(F.array(left, right), _to_lanes), cosine)
-    return F.when(left == right, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
+    clipped = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
+    return F.when(left == right, 1.0).otherwise(clipped)

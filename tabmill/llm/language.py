@@ -40,7 +40,10 @@ RIGHT_DECLARATIONS, WRONG_DECLARATIONS = 9.0, 1.0
 # Labels under which a country's registry hands out domains, as in example.co.uk.
 SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
-_MARKUP = r"(?is)<script\b.*?(?:</script|$)>?|<style\b.*?(?:</style|$)>?|<!--.*?(?:-->|$)|<[^<>]*>|&#?\w+;"
+_MARKUP = (
+    r"(?is)<script\b.*?(?:</script|$)>?|<style\b.*?(?:</style|$)>?"
+    r"|<!--.*?(?:-->|$)|<[^<>]*>|&#?\w+;"
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",

@@ -41,7 +41,8 @@ class Recipe:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(*self.weights, self.scale, self.max_passes, self.block_words, self.shard_blocks) <= 0:
+        sizes = self.scale, self.max_passes, self.block_words, self.shard_blocks
+        if min(*self.weights, *sizes) <= 0:
             raise ValueError("the weights and sizes of a mix must be positive")
 
 
@@ -75,7 +76,8 @@ def _targets(sources: DataFrame, n_words: float, recipe: Recipe) -> DataFrame:
     all_weight = filling.agg(F.sum("weight")).scalar()
     bound = (n_words - F.col("full_words")) / (all_weight - F.col("full_weight"))
     level = filling.select(bound.alias("bound")).agg(F.max("bound")).scalar()
-    return filling.select(*sources.columns, F.least(capacity, level * F.col("weight")).alias("target"))
+    target = F.least(capacity, level * F.col("weight"))
+    return filling.select(*sources.columns, target.alias("target"))
 
 
 def apportion(sources: DataFrame, n_blocks: int, block_words: int) -> DataFrame:
@@ -169,7 +171,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     most one document of a source is cut short, where the source's last block ends.
     """
     use = F.struct("size", "pass_no", "taken", "shard", "place")
-    uses = Mix.plan(docs, recipe).uses().groupBy(*DOCUMENT_KEYS).agg(F.collect_list(use).alias("uses"))
+    by_document = Mix.plan(docs, recipe).uses().groupBy(DOCUMENT_KEYS)
+    uses = by_document.agg(F.collect_list(use).alias("uses"))
     packed = one_row_per(docs, {"source_key": _source_key(docs), "row_key": row_key(docs)})
     used = packed.join(uses, DOCUMENT_KEYS).select("row", F.inline("uses"))
 

@@ -132,11 +132,12 @@ class _Sampler:
         at_context, at_dish, root_tables = _sweep_columns(sweep)
         joiners = _each_row(seatings, _word_joiners, "key bigint, context bigint, dish bigint")
         known = self.words.select("key", "n", *_sweep_columns(*self.sampled_sweeps))
-        parts = known.unionByName(joiners.toDF("key", at_context, at_dish), allowMissingColumns=True)
+        renamed = joiners.toDF("key", at_context, at_dish)
+        parts = known.unionByName(renamed, allowMissingColumns=True)
         sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns[1:])
         customers = F.col("n") - F.col(at_dish)
-        words = parts.groupBy("key").agg(*sums).withColumn(root_tables, reseat_root("key", customers))
-        words = self.scratch.store(words)
+        summed = parts.groupBy("key").agg(*sums)
+        words = self.scratch.store(summed.withColumn(root_tables, reseat_root("key", customers)))
 
         totals = words.agg(F.count("*"), F.sum(customers), F.sum(root_tables)).first()
         self.roots.append(Root(*(total or 0 for total in totals)))
@@ -160,7 +161,8 @@ def _sample(
     shards: DataFrame, pair_counts: DataFrame, n_buckets: int, prior: PitmanYor, scratch: Scratch
 ) -> _Sampler:
     def start(row: pa.Table, replies: pa.Table) -> pa.Table:
-        return Seating.start(Shard.from_row(row), *exchange.answers(replies, 2)).to_row(_number(row))
+        seating = Seating.start(Shard.from_row(row), *exchange.answers(replies, 2))
+        return seating.to_row(_number(row))
 
     seatings = scratch.store(_with_replies(shards, pair_counts, start, SEATING_SCHEMA))
     counts = _each_row(shards, _word_counts, "key bigint, n bigint").groupBy("key")
@@ -168,7 +170,8 @@ def _sample(
     words = scratch.store(counts.agg(F.sum("n").alias("n")).withColumns(first_state))
     n_words, n_tokens = words.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
 
-    sampler = _Sampler(seatings, words, [Root(n_words, n_tokens, n_words)], n_buckets, prior, scratch)
+    root = Root(n_words, customers=n_tokens, tables=n_words)
+    sampler = _Sampler(seatings, words, [root], n_buckets, prior, scratch)
     for _ in range(prior.burn_in + prior.n_samples):
         sampler.advance()
     return sampler
@@ -240,7 +243,8 @@ def score_documents(
             yield from restaurants.encode(batch, shard_bytes)
 
     flag = is_training.eqNullSafe(True).alias("is_training")
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", flag).mapInArrow(encode, SHARD_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", flag)
+    rows = texts.mapInArrow(encode, SHARD_SCHEMA)
     with Scratch(docs.sparkSession) as scratch:
         numbered = rows.withColumn("shard", F.monotonically_increasing_id())
         shards = scratch.store_bucketed(numbered, "shard", shuffle_partitions(docs.sparkSession))

@@ -198,7 +198,7 @@ class Format:
 
 
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", r"[A-Za-z0-9][\w.+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     Format("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),

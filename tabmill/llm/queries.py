@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabmill.llm.credentials import RULES, find_credentials
 from tabmill.llm.decontamination import find_leaks, split_answers
 from tabmill.llm.documents import in_fold
+from tabmill.llm.fingerprints import fingerprint
 from tabmill.llm.language import TrigramModel, identify_languages
 from tabmill.llm.lines import deduplicate_lines
 from tabmill.llm.mixing import DOCUMENT_KEYS, Mix
@@ -124,6 +125,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a fingerprint of its paragraphs that ignores their order."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many common lines it loses, and the digest of the text that is left."""
     kept = deduplicate_lines(read_table(spark, data_dir, "documents"))

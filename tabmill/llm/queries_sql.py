@@ -15,7 +15,8 @@ common AS (
     GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ),
 judged AS (
-    SELECT *, coalesce(doc_id != keeper, false) AS is_dropped FROM keyed LEFT JOIN common USING (key)
+    SELECT *, coalesce(doc_id != keeper, false) AS is_dropped
+    FROM keyed LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), ''))

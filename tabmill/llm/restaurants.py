@@ -80,7 +80,8 @@ def encode(batch: pa.RecordBatch, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     for part in portions(byte_sizes(batch["text"]), shard_bytes):
         docs = batch[part]
         found = Words.of(docs["text"])
-        words, tokens = np.unique(np.insert(found.hashes, found.bounds[1:], END), return_inverse=True)
+        closed = np.insert(found.hashes, found.bounds[1:], END)
+        words, tokens = np.unique(closed, return_inverse=True)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
@@ -177,7 +178,8 @@ class Seating(NamedTuple):
             + log_gammas(parents, self.words, [*stream, _PARENT_DRAW])[self.dishes]
             + np.log(discount / (prior.root_strength + root.customers))
         )
-        tables = draw_tables(self.customers, log_rates, discount, self.keys, [*stream, _SEATING_DRAW])
+        seating_stream = [*stream, _SEATING_DRAW]
+        tables = draw_tables(self.customers, log_rates, discount, self.keys, seating_stream)
         joiners = self.customers - tables
         sampled = joiners * (sweep > prior.burn_in)
         return self._replace(joiners=joiners, joiner_sum=self.joiner_sum + sampled)

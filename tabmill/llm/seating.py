@@ -97,7 +97,8 @@ def draw_tables(
     """Seat all customers of each dish anew, and count their tables."""
     tables = np.minimum(customers, 1)
     few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
-    tables[few] = _exact_tables(customers[few], log_rates[few], discount, uniforms(keys[few], stream))
+    draws = uniforms(keys[few], stream)
+    tables[few] = _exact_tables(customers[few], log_rates[few], discount, draws)
     many = np.flatnonzero(customers > EXACT_CUSTOMERS)
     mean, variance = table_moments(customers[many], log_rates[many], discount)
     drawn = np.rint(mean + np.sqrt(variance) * _normals(keys[many], stream))

@@ -51,7 +51,7 @@ def test_strong_spans_of_the_sample(spark, data_dir):
 
 def test_strong_spans_of_jumbled_fragments(spark, table, tmp_path):
     fragments = ["token", "API_key", "ſecret", "=", ": ", '"', " ", "\n", "\n\n", "😀", "é", "AKIA"]
-    fragments += [ACCESS, "0123456789ab", "beef", "XYZ123", "secret=", "user=ann ", "AKIA0123456789"]
+    fragments += [ACCESS, ACCESS[:14], "0123456789ab", "beef", "XYZ123", "secret=", "user=ann "]
     rng = random.Random(0)
     rows = [(i, "".join(rng.choices(fragments, k=40))) for i in range(300)] + [(300, None)]
     table(DOCS, rows).write.parquet(f"{tmp_path}/documents.parquet")

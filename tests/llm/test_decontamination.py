@@ -65,7 +65,7 @@ def test_the_leaks_of_the_sample_are_the_items_that_it_contains(spark, data_dir)
 def test_items_of_any_length_are_found_at_any_place(table, index_bytes):
     items = [(i, prose(f"q{i}", n), prose(f"a{i}", 3)) for i, n in enumerate([2, 30, 61, 62, 400])]
     docs = [
-        (doc_id, f"{prose(doc_id, doc_id)} {' '.join(items[doc_id % 5][1:])} {prose(-1, doc_id % 7)}")
+        (doc_id, " ".join([prose(doc_id, doc_id), *items[doc_id % 5][1:], prose(-1, doc_id % 7)]))
         for doc_id in range(330)
     ]
     leaks = find_leaks(table(DOCS, docs), table(ITEMS, items), index_bytes=index_bytes)

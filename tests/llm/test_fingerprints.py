@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabmill.llm.__main__ import main
 from tabmill.llm.fingerprints import LANES, fingerprint, likeness, merge, revise
-from tests.llm.support import prose
-from tests.support import evaluate
+from tests.llm.support import prose, sample_rows
+from tests.support import assert_rows, evaluate
 
 
 def text_at(place):
@@ -30,7 +31,8 @@ def paragraphs(seeds):
 
 def test_fingerprints_are_sums_of_hashed_paragraphs(spark):
     texts = [None, "", "\n\n", "é😀", "a\n\nb", "x\n" * 70_000, paragraphs(range(3000))]
-    assert evaluate(spark, fingerprint(F.col("value")), texts) == list(map(expected_fingerprint, texts))
+    expected = list(map(expected_fingerprint, texts))
+    assert evaluate(spark, fingerprint(F.col("value")), texts) == expected
 
 
 def test_order_does_not_count_but_repeats_do(spark):
@@ -42,13 +44,15 @@ def test_order_does_not_count_but_repeats_do(spark):
 
 def test_an_edit_updates_a_fingerprint_without_the_rest_of_the_text(spark):
     edits = [["a\nb\nc", "b", "d\ne"], ["a", "a", None], [None, None, "a"]]
-    revised = evaluate(spark, revise(fingerprint(text_at(0)), text_at(1), text_at(2)), edits, "array<string>")
+    revision = revise(fingerprint(text_at(0)), text_at(1), text_at(2))
+    revised = evaluate(spark, revision, edits, "array<string>")
     assert revised == list(map(expected_fingerprint, ["a\nc\nd\ne", "", "a"]))
 
 
 def test_fingerprints_of_parts_merge(spark):
     merged = merge(fingerprint(text_at(0)), fingerprint(text_at(1)))
-    assert evaluate(spark, merged, [["a\nb", "b"]], "array<string>") == [expected_fingerprint("b\nb\na")]
+    expected = expected_fingerprint("b\nb\na")
+    assert evaluate(spark, merged, [["a\nb", "b"]], "array<string>") == [expected]
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
@@ -57,3 +61,10 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     values = evaluate(spark, estimate, [*pairs, ["", None], ["", "a"]], "array<string>")
     assert values[1:4] == pytest.approx([0.9, 0.5, 0], abs=0.2)
     assert (values[0], *values[4:]) == (1, 1, 0)
+
+
+def test_the_command_line_stores_the_fingerprints_of_the_sample(spark, small_dir, tmp_path):
+    main(["document_fingerprints", small_dir, "--output", str(tmp_path)])
+    rows = sample_rows(small_dir)
+    expected = [(row["doc_id"], expected_fingerprint(row["text"])) for row in rows]
+    assert_rows(spark.read.parquet(f"{tmp_path}/document_fingerprints"), expected)

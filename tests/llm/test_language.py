@@ -32,7 +32,8 @@ def identify(table, model, known, asked):
 
 
 def test_addresses_and_declarations_are_read(spark):
-    urls = ["https://Ann@News.Example.co.uk.:80/a.de", "http://example.de", "//localhost", "?", None]
+    urls = ["https://Ann@News.Example.co.uk.:80/a.de", "http://example.de", "//localhost"]
+    urls += ["?", None]
     levels = F.array(*address_levels(F.col("value")).values())
     assert evaluate(spark, levels, urls) == [
         ["uk", "example.co.uk", "news.example.co.uk"],
@@ -83,7 +84,8 @@ def test_the_posterior_is_the_product_of_the_evidence(table, model):
 
 def test_text_outweighs_markup_and_scripts_are_not_text(table, model):
     html = page(f"{GERMAN}<script>'</p>{ENGLISH * 9}'</script><!-- {ENGLISH * 9} -->", "en")
-    (row,) = identify(table, model, [("http://a.test", page(ENGLISH, "en"))] * 20, [("http://a.test", html)])
+    known = [("http://a.test", page(ENGLISH, "en"))] * 20
+    (row,) = identify(table, model, known, [("http://a.test", html)])
     assert (row.language, row.declared_language, row.host_language) == ("de", "en", "en")
 
 
@@ -96,5 +98,6 @@ def test_odd_rows(table, model, join_strategy):
 def test_without_evidence(table, model):
     blank = table(PAGES, [(1, None, None)])
     assert_rows(identify_languages(blank, model), [(1, "de", 0.5, None, None, "de")])
-    assert identify_languages(blank, TrigramModel.fit(table(LABELLED, []))).first().language == "und"
+    untrained = TrigramModel.fit(table(LABELLED, []))
+    assert identify_languages(blank, untrained).first().language == "und"
     assert identify_languages(table(PAGES, []), model).isEmpty()

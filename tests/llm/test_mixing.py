@@ -92,7 +92,8 @@ def test_the_seed_and_nothing_else_decides_what_is_taken(table):
 
 def test_the_mixed_corpus_holds_the_words_that_the_plan_takes(table):
     rows = corpus() + [(None, prose(0, 90), "a"), (1, None, "a"), *[(2, prose(1, 70), "b")] * 3]
-    docs = with_clashing_columns(table(f"{SOURCED}, mix_pass string", [(*row, "x") for row in rows]))
+    rows = [(*row, "stale") for row in rows]
+    docs = with_clashing_columns(table(f"{SOURCED}, mix_pass string", rows))
     mixed = mix_documents(docs)
     assert mixed.columns == [*docs.columns, "mix_shard", "mix_place"]
 

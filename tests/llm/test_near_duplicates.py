@@ -72,7 +72,8 @@ def test_the_sample_has_the_classes_that_all_pairs_give(spark, data_dir):
 
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(table, join_strategy):
     rng, original, chain = random.Random(1), prose(0, 300), [prose(1, 200)]
-    crowd = [edited(original, rng.sample(range(300), rng.randint(1, 5)), f"e{i}") for i in range(90)]
+    places = [rng.sample(range(300), rng.randint(1, 5)) for _ in range(90)]
+    crowd = [edited(original, own, f"e{i}") for i, own in enumerate(places)]
     for step in range(8):
         chain.append(edited(chain[-1], [20 * step + 5, 20 * step + 15]))
     texts = crowd + [edited(text, [7]) for text in crowd[:20]] + chain + [chain[3]] * 60

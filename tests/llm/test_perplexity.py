@@ -92,7 +92,8 @@ def test_the_chain_reaches_the_exact_posterior_of_a_tiny_corpus():
 
 
 def test_the_sample_is_counted_exactly_and_predicted_better_than_by_unigrams(spark, data_dir):
-    split = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in sample_rows(data_dir)}
+    texts = {row["doc_id"]: row["text"] or "" for row in sample_rows(data_dir)}
+    split = {doc_id: [*text.encode().lower().split(), None] for doc_id, text in texts.items()}
     held_out = {doc_id for doc_id in split if zlib.crc32(b"%d" % doc_id) % 5 == 1}
     counts = Counter(token for doc_id in split.keys() - held_out for token in split[doc_id])
     whole = counts.total() + 0.5 * (len(counts) + 1)
@@ -118,7 +119,8 @@ def test_word_order_is_learned(table):
     cycle = [f"w{i}" for i in range(30)] * 3
     texts = [" ".join(cycle[start : start + 40]) for start in rng.choices(range(30), k=60)]
     probes = [(-1, " ".join(cycle[:40])), (-2, " ".join(rng.sample(cycle[:40], 40)))]
-    scores = by_id(score_documents(table(DOCS, [*enumerate(texts), *probes]), F.expr("doc_id >= 0")))
+    docs = table(DOCS, [*enumerate(texts), *probes])
+    scores = by_id(score_documents(docs, F.expr("doc_id >= 0")))
     assert scores[-1].perplexity < 3 and scores[-2].perplexity > 30
 
 
@@ -148,7 +150,8 @@ def test_odd_rows_get_scores_that_do_not_depend_on_the_shards(table):
     scores = score_documents(docs, is_training, SHORT_CHAIN)
     expected = [(1, True, 1), (2, True, 1), (None, False, 3), (3, True, 3), (3, True, 3)]
     assert_rows(scores.where("n_tokens < 9").select("doc_id", "is_training", "n_tokens"), expected)
-    assert_rows(score_documents(docs.repartition(2), is_training, SHORT_CHAIN, 5000), rows_of(scores))
+    in_small_shards = score_documents(docs.repartition(2), is_training, SHORT_CHAIN, 5000)
+    assert_rows(in_small_shards, rows_of(scores))
 
 
 def test_without_training_rows_every_score_is_zero(table):

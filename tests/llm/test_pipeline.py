@@ -26,7 +26,7 @@ def stages(spark, tmp_path_factory):
     texts = [(i, prose(i, 100 + i)) for i in range(40)]
     texts += [(i, "BUY!!! " * i) for i in range(40, 60)]
     texts += [(i, f"{prose(i, 100)}\n{FOOTER}") for i in (60, 61, 62)]
-    texts += [(63, texts[1][1]), (64, edited(texts[30][1], [50])), texts[2], (None, prose(0, 99)[::-1])]
+    texts += [(63, texts[1][1]), (64, edited(texts[30][1], [50])), texts[2], (None, prose(99, 99))]
     texts += [(65, f"{prose(65, 80)} {ITEM}"), (66, None), (67, "")]
     folder = write_tables(
         spark,
@@ -38,7 +38,8 @@ def stages(spark, tmp_path_factory):
     output = tmp_path_factory.mktemp("stages")
     corpus_pipeline.main([folder, "--output", str(output)])
     tables = {"input": spark.read.parquet(f"{folder}/documents.parquet")}
-    return tables | {name: spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = (name for name, _ in corpus_pipeline.STAGES)
+    return tables | {name: spark.read.parquet(f"{output}/{name}") for name in names}
 
 
 def lost(stages, before, after):

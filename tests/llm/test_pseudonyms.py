@@ -50,13 +50,14 @@ def test_pseudonyms_are_valid_values_of_the_same_format_and_can_be_undone(table)
     once = replaced(table, texts)
     for text, kind, row in zip(texts, VALUES.values(), once):
         assert row.text != text and shape(row.text) == shape(text)
-        assert [(found.kind, f"é ({found.pseudonym}).") for found in row.findings] == [(kind, row.text)]
+        assert row.findings == [(kind, row.text.removeprefix("é (").removesuffix(")."))]
     restored = restore(table(DOCS, [(row.doc_id, row.text) for row in once]), KEY)
     assert_rows(restored, list(enumerate(texts)))
 
 
 def test_check_digits_hold(table):
-    card, iban = (row.text for row in replaced(table, ["378282246310005", "GB82WEST12345698765432"]))
+    originals = ["378282246310005", "GB82WEST12345698765432"]
+    card, iban = (row.text for row in replaced(table, originals))
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(card[::-1])) % 10 == 0
     assert int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97 == 1
 

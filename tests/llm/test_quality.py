@@ -40,7 +40,8 @@ def test_an_interaction_is_found_that_single_features_cannot_express():
     def held_out_accuracy(model):
         return np.mean((model.probabilities(values[3000:]) > 0.5) == labels[3000:])
 
-    additive, paired = (AdditiveModel.fit(values[:3000], labels[:3000], Boosting(n_pairs=n)) for n in (0, 1))
+    additive = AdditiveModel.fit(values[:3000], labels[:3000], Boosting(n_pairs=0))
+    paired = AdditiveModel.fit(values[:3000], labels[:3000], Boosting(n_pairs=1))
     assert paired.terms[-1].features == (1, 3)
     assert held_out_accuracy(additive) < 0.6 < 0.95 < held_out_accuracy(paired)
 
@@ -74,7 +75,7 @@ def test_the_sample_is_bounded(table):
 
 def test_odd_rows(spark, table):
     rows, labels = examples()
-    rows += [(None, prose(0, 90)), (None, "BUY!!! " * 200_000), rows[1], rows[2], (90, None), (91, "")]
+    rows += [(None, prose(0, 90)), (None, "BUY!!! " * 200_000), *rows[1:3], (90, None), (91, "")]
     labels += [(None, 1), (1, None), (3, 7), (90, 0), (91, 0), (999, 1), labels[0]]
     docs = with_clashing_columns(table(DOCS, rows))
     classifier = QualityClassifier.fit(docs, with_clashing_columns(table(LABELS, labels)))

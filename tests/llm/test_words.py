@@ -49,7 +49,8 @@ def shard_keys():
 
 
 def ask(spark, shards):
-    batches = [exchange.requests(n, keys, 5, np.full(len(keys), 2)) for n, keys in enumerate(shards)]
+    counts = [np.full(len(keys), 2) for keys in shards]
+    batches = [exchange.requests(n, keys, 5, counts[n]) for n, keys in enumerate(shards)]
     return spark.createDataFrame(pa.Table.from_batches(batches))
 
 
