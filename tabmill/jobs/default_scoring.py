@@ -1,7 +1,7 @@
 """Score card files for default with a stored random forest, after training it if asked to."""
 
-from tabmill.jobs.command import batch_parser, deliver, start_session
-from tabmill.plans.card_models import score_delivery, store_forest
+from tabmill.jobs.command import batch_parser, deliver, deliver_reports, start_session
+from tabmill.plans.card_models import delivery_cutoffs, score_delivery, store_forest
 from tabmill.plans.cards import with_numeric_sex
 from tabmill.sources.lines import ORIGIN, read_lines
 
@@ -14,8 +14,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = start_session("default-scoring")
     if args.train:
         store_forest(with_numeric_sex(spark.read.parquet(args.train)), args.model)
-    scores = score_delivery(read_lines(spark, args.input), args.model, keep=ORIGIN)
-    deliver("scores", scores, args.output)
+    lines = read_lines(spark, args.input)
+    deliver_reports({"cutoffs": delivery_cutoffs(lines, args.model)}, args.output)
+    deliver("scores", score_delivery(lines, args.model, keep=ORIGIN), args.output)
 
 
 if __name__ == "__main__":

@@ -195,19 +195,15 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    df: DataFrame,
-    features: Sequence[str],
-    identity: Sequence[str],
-    weight: str | None = None,
-    size_hint: int | None = None,
+    df: DataFrame, features: Sequence[str], identity: Sequence[str], weight: str | None = None
 ) -> Iterator[TrainingSet]:
     """Lay out rows with finite features and a ``label`` (0, 1, ...) for repeatable fits.
 
     Only identical rows may share their ``identity`` columns. With ``weight``, each row stands for
-    that many copies. A rough row count as ``size_hint`` saves the scan that counts them.
+    that many copies.
     """
     columns = dict.fromkeys([*identity, "label", *features, *([weight] if weight else [])])
-    with cached(canonical_layout(df.select(*columns), identity, size_hint or df.count())) as rows:
+    with cached(canonical_layout(df.select(*columns), identity, df.count())) as rows:
         # This also fills the cache, before concurrent fits could each start to compute it.
         n_classes = rows.selectExpr("coalesce(int(max(label)) + 1, 0)").first()[0]
         yield TrainingSet(rows, features, identity, n_classes, weight)

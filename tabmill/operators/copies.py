@@ -2,22 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.operators.projection import with_column_once
 from tabmill.operators.skew import spread
-from tabmill.storage import materialize
+from tabmill.storage import materialize, store
 
 COPIES_PER_CHUNK = 20_000
-MAX_COPIES_PER_TASK = 250_000
-
-# Copies are looked for per hash bucket instead of per row, so that no rows are shuffled for it.
-CONTENT_BUCKETS = 1024
-
-# How far copies that are drawn together may move a share of the rows: two standard deviations.
-SHARE_TOLERANCE = 0.005
 
 
 def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,42 +25,20 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
 
     They are counted before the shuffle and expanded after it, a large group by many tasks.
     """
-    groups = materialize(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")))
-    chunk_starts = F.expr(f"sequence(0L, _copies - 1, {COPIES_PER_CHUNK})")
-    chunks = spread(groups.withColumn("_first", F.explode(chunk_starts)), *df.columns, "_first")
-    numbers = F.expr(f"sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)")
+    size = COPIES_PER_CHUNK
+    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    later_starts = F.explode(F.expr(f"sequence({size}L, _copies - 1, {size})"))
+    later = groups.where(F.col("_copies") > size).withColumn("_first", later_starts)
+    chunks = groups.withColumn("_first", F.lit(0)).union(spread(later, *df.columns, "_first"))
+    numbers = F.expr(f"sequence(_first, least(_first + {size}, _copies) - 1)")
     return chunks.select(*df.columns, F.explode(numbers).alias(name))
 
 
-def _crowded_buckets(df: DataFrame, bucket: Column) -> list[int]:
-    """The buckets with too many copies, which show as an excess over the usual load.
-
-    Drawing groups of sizes g as wholes misses a count by at most sqrt(sum g²) / 2 in standard
-    deviation, and the squared excesses estimate that sum.
-    """
-    loads = np.zeros(CONTENT_BUCKETS)
-    for bucket_no, load in df.groupBy(bucket).count().collect():
-        loads[bucket_no] = load
-    lightest_first = np.argsort(loads, stable=True)
-    excess = loads[lightest_first] - np.median(loads)
-    allowed_error = SHARE_TOLERANCE * loads.sum() + np.sqrt(loads.sum())
-    spoils_shares = np.sqrt(np.cumsum(excess**2)) > allowed_error
-    return lightest_first[spoils_shares | (excess > MAX_COPIES_PER_TASK)].tolist()
-
-
 def identify_rows(df: DataFrame, name: str) -> DataFrame:
-    """Give the rows of a keyless table a number to be drawn and spread by.
+    """Store a keyless table with a number for each row to be drawn and spread by.
 
-    It depends on the table's content only, not on row order or file layout. Copies share their
-    number, which needs no shuffle and keeps copies of a train row out of the test set, unless
-    there are so many of them that they would spoil a split's shares or overload a task.
+    It hashes the row's content and which copy of that content the row is. So it depends neither on
+    row order or file layout, nor on what other rows there are.
     """
-    # Filters must not be rewritten in terms of all the hashed columns; see `all_finite`.
-    hashed = with_column_once(df, name, F.xxhash64(*df.columns))
-    bucket = F.pmod(name, F.lit(CONTENT_BUCKETS))
-    crowded = _crowded_buckets(hashed, bucket)
-    if not crowded:
-        return hashed
-    copies = number_copies(hashed.where(bucket.isin(crowded)), "_copy")
-    told_apart = copies.withColumn(name, F.xxhash64(name, "_copy")).drop("_copy")
-    return hashed.where(~bucket.isin(crowded)).unionByName(told_apart)
+    numbered = number_copies(df, "_copy")
+    return store(numbered.select(*df.columns, F.xxhash64(*numbered.columns).alias(name)))

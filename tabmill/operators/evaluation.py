@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.operators.ranking import running_totals
+from tabmill.storage import materialize
+
 
 def confusion_matrix(
     df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
@@ -22,6 +25,32 @@ def confusion_matrix(
     return matrices.select(*by, F.inline("cells"), "accuracy")
 
 
+def cutoff_curve(df: DataFrame, score: str, label: str = "label") -> DataFrame:
+    """For each distinct score as ``cutoff``: what flagging the rows at or above it would catch.
+
+    Only rows with a score and a label of 0 or 1 count. ``auc`` is the share of (1, 0) pairs that
+    the score puts in order, ties counting half. Undefined ratios are null.
+    """
+    labelled = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    counts = (F.count_if(F.col(label) == value).alias(f"n_{value}") for value in (0, 1))
+    ties = materialize(labelled.groupBy(F.col(score).alias("cutoff")).agg(*counts))
+    n_0, n_1 = F.col("n_0"), F.col("n_1")
+    steps = running_totals(ties, [F.desc("cutoff")], {"higher_0": n_0, "higher_1": n_1})
+    in_order = F.sum(n_0 * (F.col("higher_1") + n_1 / 2))
+    totals = steps.agg(F.sum(n_0), F.sum(n_1), in_order).first()
+    negatives, positives, n_in_order = (F.lit(total).cast("double") for total in totals)
+    caught, false_alarms = F.col("higher_1") + n_1, F.col("higher_0") + n_0
+    return steps.select(
+        "cutoff",
+        caught.alias("true_positives"),
+        false_alarms.alias("false_positives"),
+        (caught / (caught + false_alarms)).alias("precision"),
+        F.try_divide(caught, positives).alias("recall"),
+        F.try_divide(false_alarms, negatives).alias("false_positive_rate"),
+        F.try_divide(n_in_order, positives * negatives).alias("auc"),
+    )
+
+
 def regression_scores(
     df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:

@@ -43,7 +43,8 @@ def running_totals(
     by_range = ranges.groupBy("_range").agg(*(F.sum(totals[name]).alias(name) for name in totals))
     range_sums = {row["_range"]: row.asDict() for row in by_range.collect()}
     n_ranges = max(range_sums, default=0) + 1
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def running(name: str) -> Column:
         sums = (range_sums.get(i, {}).get(name) or 0 for i in range(n_ranges))

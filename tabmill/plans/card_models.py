@@ -16,7 +16,7 @@ from tabmill.models.fitting import run_concurrently
 from tabmill.models.trees import TrainingSet, TreeModel, training_set
 from tabmill.models.tuning import tree_depth_sweep
 from tabmill.operators.copies import identify_rows
-from tabmill.operators.evaluation import confusion_matrix
+from tabmill.operators.evaluation import confusion_matrix, cutoff_curve
 from tabmill.operators.projection import stack
 from tabmill.operators.splitting import DEFAULT_SEED, held_out_rows, split_of, train_rows
 from tabmill.plans import cards
@@ -43,7 +43,6 @@ class DefaultExamples:
 
     rows: DataFrame
     key: str
-    size_hint: int
 
     @classmethod
     def of(
@@ -59,10 +58,10 @@ class DefaultExamples:
             "split": split_of([key], train_share),
             "bayes_split": split_of([key], train_share, DEFAULT_SEED + 1),
         }
-        return cls(labelled.withColumns(splits), key, round(accounts.count() * train_share))
+        return cls(labelled.withColumns(splits), key)
 
     def tree_training_set(self) -> AbstractContextManager[TrainingSet]:
-        return training_set(train_rows(self.rows), FEATURES, [self.key], size_hint=self.size_hint)
+        return training_set(train_rows(self.rows), FEATURES, [self.key])
 
     def fit_tree(self) -> TreeModel:
         with self.tree_training_set() as training:
@@ -159,6 +158,13 @@ def score_delivery(lines: DataFrame, model_path: str, keep: Sequence[str] = ())
     return scored.select("line_id", *keep, "custid", "probability", "prediction")
 
 
+def delivery_cutoffs(lines: DataFrame, model_path: str) -> DataFrame:
+    """The `cutoff_curve` of a stored model on the card lines that state whether they defaulted."""
+    model = TreeModel.load(lines.sparkSession, model_path)
+    examples = cards.labelled_examples(cards.delivered_accounts(lines))
+    return cutoff_curve(model.predict(examples, probability="probability"), "probability")
+
+
 def fit_bayes_on_all(accounts: DataFrame) -> BayesModel:
     return BayesModel.fit(cards.labelled_examples(accounts), FEATURES)
 
@@ -219,12 +225,22 @@ def default_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return tree_depth_sweep(examples, CANDIDATE_DEPTHS, N_FOLDS)
 
 
+def _stored_forest(spark: SparkSession, data_dir: str) -> str:
+    model_path = scratch_path(spark, "default-forest")
+    store_forest(cards.known_accounts(spark, data_dir), model_path)
+    return model_path
+
+
 @query
 def default_forest_delivery_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forest that all known accounts teach, and score the delivered lines with it."""
-    model_path = scratch_path(spark, "default-forest")
-    store_forest(cards.known_accounts(spark, data_dir), model_path)
-    return score_delivery(cards.card_lines(spark, data_dir), model_path)
+    return score_delivery(cards.card_lines(spark, data_dir), _stored_forest(spark, data_dir))
+
+
+@query
+def default_cutoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered defaults that the forest catches at each cut-off, and its false alarms."""
+    return delivery_cutoffs(cards.card_lines(spark, data_dir), _stored_forest(spark, data_dir))
 
 
 @query
