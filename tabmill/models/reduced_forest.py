@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tabmill.models.features import Features
 from tabmill.models.pca import PrincipalAxes
 from tabmill.models.trees import TreeModel, training_set
+from tabmill.operators.indexing import ValueIndex
 from tabmill.operators.splitting import split_of, train_rows
 from tabmill.storage import store
 
@@ -25,15 +26,28 @@ class ReducedForest:
     axes: PrincipalAxes
     forest: TreeModel
     examples: DataFrame
+    classes: ValueIndex | None
 
     @classmethod
-    def fit(cls, df: DataFrame, key: str, features: Features, train_share: float) -> Self:
-        """The axes are found on all rows, which needs no label. The forest sees the train rows."""
+    def fit(
+        cls, df: DataFrame, key: str, features: Features, train_share: float, renumber: bool = False
+    ) -> Self:
+        """The axes are found on all rows, which needs no label. The forest sees the train rows.
+
+        Labels must count from 0, unless ``renumber`` is set.
+        """
         axes = PrincipalAxes.fit(df, features, N_COMPONENTS)
         reduced = store(df.select(key, "label", *axes.components()))
         examples = reduced.withColumn("split", split_of([key], train_share))
-        with training_set(train_rows(examples), axes.component_columns, [key]) as training:
-            return cls(axes, training.fit_forest(N_TREES, MAX_DEPTH), examples)
+        known, classes = train_rows(examples), None
+        if renumber:
+            classes = ValueIndex.fit(known, "label")
+            known = classes.encode(known, "label", "label")
+        with training_set(known, axes.component_columns, [key]) as training:
+            return cls(axes, training.fit_forest(N_TREES, MAX_DEPTH), examples, classes)
 
     def predictions(self) -> DataFrame:
-        return self.forest.predict(self.examples)
+        scored = self.forest.predict(self.examples)
+        if self.classes is None:
+            return scored
+        return self.classes.decode(scored, "prediction", "prediction", recount=True)

@@ -1,57 +1,55 @@
 """Numbering the values of a column from 0 by falling frequency, and the way back.
 
-Ties are in code point order, and null gets no number. `ValueIndex` is a table and takes any
-number of values. `ClassIndex` is a constant in the plan, for the few labels of a classifier.
+Ties are in code point order, and null gets no number. The index is a table, so it takes any number
+of values.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from tabmill.operators.ranking import rank_rows
 from tabmill.operators.skew import Lookup, measure_bytes
 
-MAX_CLASSES = 10_000
-
-
-def _value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
-    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-    return values.agg((F.sum(weight) if weight else F.count("*")).alias("n"))
-
 
 @dataclass(frozen=True)
 class ValueIndex:
-    """A stored ``table`` of each ``value``, its row count ``n`` and its number ``index``."""
+    """A stored ``table`` of each ``value``, its row count ``n`` and its number ``index``.
+
+    A join with it is salted by those counts, unless it is told to ``recount`` other rows.
+    """
 
     table: DataFrame
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str) -> Self:
-        return cls(rank_rows(_value_counts(df, column), [F.desc("n"), "value"], "index"))
+    def fit(cls, df: DataFrame, column: str, weight: str | None = None) -> Self:
+        """With ``weight``, each row stands for that many."""
+        values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+        counts = values.agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+        return cls(rank_rows(counts, [F.desc("n"), "value"], "index"))
 
-    def encode(self, df: DataFrame, column: str, output: str) -> DataFrame:
-        """Add the number of each value as ``output``; null for a value that has none."""
-        return self._translate(df, F.col(column), "value", "index", output)
+    def encode(self, df: DataFrame, column: str, output: str, recount: bool = False) -> DataFrame:
+        """Put the number of each value into ``output``; null for a value that has none."""
+        return self._translate(df, F.col(column), ("value", "index"), output, recount)
 
-    def decode(self, df: DataFrame, column: str, output: str) -> DataFrame:
-        """Add the value that each number stands for as ``output``; null for an unknown number."""
-        return self._translate(df, F.col(column).cast("bigint"), "index", "value", output)
+    def decode(self, df: DataFrame, column: str, output: str, recount: bool = False) -> DataFrame:
+        """Put the value of each number into ``output``; null for an unknown number."""
+        return self._translate(df, F.col(column).cast("long"), ("index", "value"), output, recount)
 
     @cached_property
     def _n_bytes(self) -> int:
         return measure_bytes(self.table.select("value", "index"))
 
     def _translate(
-        self, df: DataFrame, key: Column, source: str, to: str, output: str
+        self, df: DataFrame, key: Column, direction: tuple[str, str], output: str, recount: bool
     ) -> DataFrame:
-        pairs = self.table.select(F.col(source).alias("_source"), F.col(to).alias(output))
-        lookup = Lookup(pairs, ["_source"], self._n_bytes)
-        return lookup.attach(df.withColumn("_source", key), keep_unmatched=True).drop("_source")
+        pairs = self.table.select(*direction, "n").toDF("_from", "_to", "n")
+        lookup = Lookup(pairs.drop("n"), ["_from"], self._n_bytes)
+        joined = lookup.attach(df.withColumn("_from", key), True, None if recount else pairs)
+        return joined.withColumn(output, F.col("_to")).drop("_from", "_to")
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
@@ -59,32 +57,3 @@ class ValueIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.parquet(path))
-
-
-@dataclass(frozen=True)
-class ClassIndex:
-    """The classes of a label column, most frequent first."""
-
-    classes: Sequence[str | int]
-    data_type: DataType
-
-    @classmethod
-    def fit(cls, df: DataFrame, column: str, weight: str | None = None) -> Self:
-        """With ``weight``, each row stands for that many."""
-        ranked = _value_counts(df, column, weight).orderBy(F.desc("n"), "value")
-        classes = [row.value for row in ranked.head(MAX_CLASSES + 1)]
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{column} has over {MAX_CLASSES} values, too many for a class label")
-        return cls(classes, df.schema[column].dataType)
-
-    @cached_property
-    def _literal(self) -> Column:
-        return F.lit(list(self.classes)).cast(ArrayType(self.data_type))
-
-    def encode(self, column: str) -> Column:
-        """The number of each class; null for an unknown one."""
-        return (F.nullifzero(F.array_position(self._literal, F.col(column))) - 1).cast("int")
-
-    def decode(self, column: str) -> Column:
-        """The class that each number stands for; null for an unknown number."""
-        return F.get(self._literal, column)

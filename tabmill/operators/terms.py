@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabmill.functions.text import run_ends, tokens
 from tabmill.operators.projection import select_once
 from tabmill.operators.skew import Lookup
+from tabmill.storage import materialize
 
 HASH_BUCKETS = 262_144
 
@@ -55,8 +56,9 @@ def vocabulary(df: DataFrame, text: str) -> DataFrame:
 
 def tfidf(df: DataFrame, key: str, text: str) -> DataFrame:
     """``tf`` and ``tfidf`` of every distinct token of every document, on the real tokens."""
-    weights = Lookup.of(vocabulary(df, text).select("token", "idf"), ["token"])
-    terms = weights.attach(term_frequencies(df, text, key))
+    known = materialize(vocabulary(df, text).selectExpr("token", "idf", "df AS n"))
+    weights = Lookup.of_stored(known.drop("n"), ["token"])
+    terms = weights.attach(term_frequencies(df, text, key), loads=known)
     return terms.select(key, "token", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

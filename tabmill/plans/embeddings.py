@@ -12,7 +12,6 @@ from tabmill.models.features import FeatureArray
 from tabmill.models.kmeans import WeightedPoints
 from tabmill.models.reduced_forest import TRAIN_SHARE, ReducedForest
 from tabmill.operators.evaluation import confusion_matrix
-from tabmill.operators.indexing import ClassIndex
 from tabmill.operators.splitting import held_out_rows
 from tabmill.sources.tables import read_table
 
@@ -37,19 +36,15 @@ def complete_vectors(embeddings: DataFrame) -> DataFrame:
 class EmbeddingStudy:
     """A random forest on three principal components. Labels may be any integers."""
 
-    classes: ClassIndex
     model: ReducedForest
 
     @classmethod
     def fit(cls, embeddings: DataFrame, train_share: float = TRAIN_SHARE) -> Self:
         labelled = complete_vectors(embeddings).where("label IS NOT NULL")
-        classes = ClassIndex.fit(labelled, "label")
-        examples = labelled.withColumn("label", classes.encode("label"))
-        return cls(classes, ReducedForest.fit(examples, "vec_id", FEATURES, train_share))
+        return cls(ReducedForest.fit(labelled, "vec_id", FEATURES, train_share, renumber=True))
 
     def predictions(self) -> DataFrame:
-        labels = {column: self.classes.decode(column) for column in ("label", "prediction")}
-        return self.model.predictions().withColumns(labels)
+        return self.model.predictions()
 
     def reports(self) -> dict[str, DataFrame]:
         return {

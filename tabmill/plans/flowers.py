@@ -1,6 +1,7 @@
 """Flower samples: telling the species from four measurements."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tabmill.catalog import query
 from tabmill.functions.vectors import all_finite
+from tabmill.models.fitting import run_concurrently
 from tabmill.models.trees import TreeModel, training_set
 from tabmill.operators.copies import tally
 from tabmill.operators.correlation import label_correlations
 from tabmill.operators.evaluation import confusion_matrix
-from tabmill.operators.indexing import ClassIndex, ValueIndex
+from tabmill.operators.indexing import ValueIndex
 from tabmill.operators.profiling import numeric_columns
 from tabmill.operators.splitting import held_out_rows, split_of, train_rows
 from tabmill.sources.delimited import CsvLayout, Field
@@ -49,16 +51,24 @@ def measurement_correlations(named: DataFrame, index: ValueIndex) -> DataFrame:
     return label_correlations(index.encode(named, "species", "label"), "label", measurements)
 
 
-def _examples(named: DataFrame, classes: ClassIndex) -> DataFrame:
-    return named.where(all_finite(MEASUREMENTS)).withColumn("label", classes.encode("species"))
+def _fit_tree(examples: DataFrame) -> tuple[ValueIndex, TreeModel]:
+    """The tree's statistics grow with its classes, so it knows only those that it can learn."""
+    classes = ValueIndex.fit(examples, "species", weight="weight")
+    numbered, identity = classes.encode(examples, "species", "label"), ["label", *MEASUREMENTS]
+    with training_set(numbered, MEASUREMENTS, identity, weight="weight") as training:
+        return classes, training.fit_tree(MAX_DEPTH)
 
 
 @dataclass(frozen=True)
 class SpeciesStudy:
-    """A decision tree for the species, learned on a share of the samples and judged on the rest."""
+    """A decision tree for the species, learned on a share of the samples and judged on the rest.
+
+    ``labels`` numbers the species of the whole table, and ``classes`` those of the tree.
+    """
 
     named: DataFrame
-    classes: ClassIndex
+    labels: ValueIndex
+    classes: ValueIndex
     tree: TreeModel
 
     @classmethod
@@ -66,18 +76,28 @@ class SpeciesStudy:
         """Rounded measurements repeat, so the tree learns from the distinct ones, weighted."""
         named = named_samples(samples).withColumn("split", split_of(["sample_id"], train_share))
         distinct = tally(named, ["split", "species", *MEASUREMENTS])
-        classes = ClassIndex.fit(distinct, "species", weight="weight")
-        examples, identity = _examples(train_rows(distinct), classes), ["label", *MEASUREMENTS]
-        with training_set(examples, MEASUREMENTS, identity, weight="weight") as training:
-            return cls(named, classes, training.fit_tree(MAX_DEPTH))
+        fits = [
+            partial(ValueIndex.fit, distinct, "species", weight="weight"),
+            partial(_fit_tree, train_rows(distinct).where(all_finite(MEASUREMENTS))),
+        ]
+        labels, (classes, tree) = run_concurrently(samples.sparkSession, fits)
+        return cls(named, labels, classes, tree)
 
     def _name_predictions(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("predicted_species", self.classes.decode("prediction"))
+        return self.classes.decode(df, "prediction", "predicted_species", recount=True)
 
     def predictions(self) -> DataFrame:
-        scored = self.tree.predict(_examples(self.named, self.classes), leaf="leaf_id")
-        return self._name_predictions(scored).select(
-            "sample_id", "species", "label", "split", "leaf_id", "prediction", "predicted_species"
+        measured = self.named.where(all_finite(MEASUREMENTS))
+        examples = self.labels.encode(measured, "species", "label")
+        scored = self._name_predictions(self.tree.predict(examples, leaf="leaf_id"))
+        return self.labels.encode(scored, "predicted_species", "prediction", recount=True).select(
+            "sample_id",
+            "species",
+            F.col("label").cast("int"),
+            "split",
+            "leaf_id",
+            F.col("prediction").cast("int"),
+            "predicted_species",
         )
 
     def rules(self) -> DataFrame:
@@ -92,10 +112,9 @@ class SpeciesStudy:
         return confusion_matrix(held_out_rows(self.predictions()), "species", "predicted_species")
 
     def reports(self) -> dict[str, DataFrame]:
-        index = ValueIndex.fit(self.named, "species")
         return {
-            "species_counts": species_counts(index),
-            "correlations": measurement_correlations(self.named, index),
+            "species_counts": species_counts(self.labels),
+            "correlations": measurement_correlations(self.named, self.labels),
             "rules": self.rules(),
             "tree_summary": self.summary(),
             "confusion": self.confusion(),
