@@ -9,12 +9,11 @@ breaks. Here the ratings are placed by the hybrid cut of Chen, Shi, Chen and Che
   equations, and only those sums meet.
 
 Items are treated alike. A half-step is one cogroup of a side's blocks with what the other side
-sent them. No factors are broadcast or collected.
+sent them. No factors are broadcast, and neither factors nor ids are collected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import pyarrow as pa
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tabmill.models import als_blocks
 from tabmill.models.als_blocks import BLOCK_SCHEMA, FACTOR_SCHEMA, PARCEL_SCHEMA, FitSettings
-from tabmill.models.fitting import partition_count, run_concurrently
-from tabmill.operators.skew import Lookup, hot_values
+from tabmill.models.fitting import partition_count
+from tabmill.operators.projection import stack
+from tabmill.operators.skew import Lookup, measure_bytes
 from tabmill.operators.splitting import DEFAULT_SEED
 from tabmill.settings import NARROW_ARROW_ROWS, WIDE_ARROW_ROWS, session_settings
 from tabmill.storage import materialize, store
@@ -37,25 +37,34 @@ HOT_SHARE_OF_BLOCK = 1 / 32
 
 CHECKPOINT_INTERVAL = 5
 
+# Dividing by a power of two changes no digit, and keeps sums and products of huge values finite.
+_LARGE = 2.0**520
 
-def _mark_hot(ratings: DataFrame, min_share: float) -> DataFrame:
-    """Add ``user_is_hot``, ``item_is_hot`` and ``copies``.
+
+def _loads(ratings: DataFrame) -> DataFrame:
+    """The number ``n`` of ratings of each ``side`` and ``entity_id``, from one scan."""
+    ids = stack("side", {side: {"entity_id": F.col(f"{side}_id")} for side in SIDES})
+    entities = ratings.select(ids).groupBy("side", "entity_id")
+    return materialize(entities.agg(F.count("*").alias("n")))
+
+
+def _mark_hot(ratings: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``user_is_hot``, ``item_is_hot`` and ``copies``, given the `_loads` of the hot ids.
 
     The ratings of a hot item by a hot user cannot be spread by either. They become one row with
     their mean, which counts ``copies`` times and so gives the same equations.
     """
-
-    def is_hot(key: str) -> Column:
-        ids = [row.value for row in hot_values(ratings, F.col(key), min_share).collect()]
-        return F.col(key).isin(ids)
-
-    searches = [partial(is_hot, "user_id"), partial(is_hot, "item_id")]
-    user_is_hot, item_is_hot = run_concurrently(ratings.sparkSession, searches)
-    pairs = ratings.where(user_is_hot & item_is_hot).groupBy("user_id", "item_id")
-    merged = materialize(pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("copies")))
-    rows = ratings.where(~(user_is_hot & item_is_hot)).withColumn("copies", F.lit(1))
-    flags = {"user_is_hot": user_is_hot, "item_is_hot": item_is_hot}
-    return rows.unionByName(merged).withColumns(flags)
+    n_bytes = measure_bytes(hot)
+    for side in SIDES:
+        ids = hot.where(F.col("side") == side).selectExpr(f"entity_id AS {side}_id", "n")
+        matched = Lookup(ids, [f"{side}_id"], n_bytes).attach(ratings, True, loads=ids)
+        ratings = matched.withColumn(f"{side}_is_hot", F.col("n").isNotNull()).drop("n")
+    both_hot = F.col("user_is_hot") & F.col("item_is_hot")
+    pairs = ratings.where(both_hot).groupBy(*ratings.drop("rating").columns)
+    merged = pairs.agg(
+        (F.avg(F.col("rating") / _LARGE) * _LARGE).alias("rating"), F.count("*").alias("copies")
+    )
+    return ratings.where(~both_hot).withColumn("copies", F.lit(1)).unionByName(merged)
 
 
 def _by_block(df: DataFrame, fit: FitSettings) -> GroupedData:
@@ -71,21 +80,33 @@ class _Side:
     fit: FitSettings
 
     @classmethod
-    def lay_out(cls, marked: DataFrame, owner: str, partner: str, fit: FitSettings) -> Self:
-        def home(key: str) -> Column:
-            return F.pmod(F.hash(key), F.lit(fit.n_blocks))
-
-        rows = marked.where(f"NOT {owner}_is_hot OR {partner}_is_hot").selectExpr(
-            f"{owner}_id AS owner",
-            f"{partner}_id AS partner",
-            f"{owner}_is_hot AS owner_is_hot",
-            f"{partner}_is_hot AS partner_is_hot",
-            "rating",
-            "copies",
-        )
-        placed = rows.withColumns({"block": home("owner"), "partner_home": home("partner")})
-        blocks = _by_block(placed, fit).applyInArrow(als_blocks.build_block, BLOCK_SCHEMA)
-        return cls(materialize(blocks), fit)
+    def lay_out(cls, marked: DataFrame, fit: FitSettings) -> list[Self]:
+        """The users and the items. Every rating is sent to both in one shuffle."""
+
+        def home(side: str) -> Column:
+            return F.pmod(F.hash(f"{side}_id"), F.lit(fit.n_blocks))
+
+        def seen_by(owner: str, partner: str) -> dict[str, Column]:
+            return {
+                "slot": home(owner) * len(SIDES) + SIDES.index(owner),
+                "block": home(owner),
+                "partner_home": home(partner),
+                "owner": F.col(f"{owner}_id"),
+                "partner": F.col(f"{partner}_id"),
+                "owner_is_hot": F.col(f"{owner}_is_hot"),
+                "partner_is_hot": F.col(f"{partner}_is_hot"),
+            }
+
+        def build(ratings: pa.Table) -> pa.Table:
+            rows = als_blocks.build_block(ratings)
+            return rows.append_column("slot", pa.repeat(ratings["slot"][0], len(rows)))
+
+        views = stack("side", {"user": seen_by("user", "item"), "item": seen_by("item", "user")})
+        rows = marked.select("rating", "copies", views).where("NOT owner_is_hot OR partner_is_hot")
+        slots = rows.drop("side").repartitionById(len(SIDES) * fit.n_blocks, "slot").groupBy("slot")
+        blocks = materialize(slots.applyInArrow(build, f"{BLOCK_SCHEMA}, slot int"))
+        side = F.col("slot") % len(SIDES)
+        return [cls(blocks.where(side == number).drop("slot"), fit) for number in range(len(SIDES))]
 
     def start(self) -> DataFrame:
         """The parcels that follow from random factors on this side."""
@@ -145,17 +166,41 @@ class FactorModel:
         if iterations < 1 or penalty <= 0:
             raise ValueError("iterations and penalty must be positive")
         ratings = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
-        fit = FitSettings(partition_count(ratings.count(), ratings_per_block), rank, penalty, seed)
-        marked = _mark_hot(ratings, HOT_SHARE_OF_BLOCK / fit.n_blocks)
-        layouts = [
-            partial(_Side.lay_out, marked, "user", "item", fit),
-            partial(_Side.lay_out, marked, "item", "user", fit),
-        ]
+        loads = _loads(ratings)
+        n_ratings = loads.where("side = 'user'").agg(F.sum("n")).first()[0] or 0
+        fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
+        hot = loads.where(F.col("n") > HOT_SHARE_OF_BLOCK * ratings_per_block)
         with session_settings(ratings.sparkSession, NARROW_ARROW_ROWS):
-            users, items = run_concurrently(ratings.sparkSession, layouts)
+            users, items = _Side.lay_out(_mark_hot(ratings, hot), fit)
         with session_settings(ratings.sparkSession, WIDE_ARROW_ROWS):
             return cls(store(_alternate(users, items, iterations)), rank)
 
+    def items_only(self) -> Self:
+        return type(self)(self.table.where("side = 'item'"), self.rank)
+
+    def with_new_users(self, ratings: DataFrame, penalty: float) -> Self:
+        """The same items, and in place of the users those of ``ratings``, each fitted once.
+
+        Ratings of unknown items are ignored. Tasks sum up the normal equations of the ratings that
+        they hold, so no user's ratings are brought together.
+        """
+        fit = FitSettings(partition_count(ratings.count()), self.rank, penalty, DEFAULT_SEED)
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from als_blocks.equation_parcels(batch, fit).to_batches()
+
+        def solve(arrivals: pa.Table) -> pa.Table:
+            return als_blocks.solve_parcels(arrivals, fit)
+
+        rated = Lookup.of_stored(self.factors("item"), ["item_id"]).attach(ratings)
+        rows = rated.selectExpr("bigint(user_id) AS owner", "double(rating)", "item_factors")
+        home = F.pmod(F.hash("owner"), F.lit(fit.n_blocks))
+        parcels = rows.withColumn("home", home).mapInArrow(summarize, PARCEL_SCHEMA)
+        users = store(_by_block(parcels, fit).applyInArrow(solve, FACTOR_SCHEMA))
+        table = users.selectExpr("'user' AS side", "*").union(self.items_only().table)
+        return type(self)(table, self.rank)
+
     def factors(self, side: str) -> DataFrame:
         """``user_id`` and ``user_factors``, or the same for the side ``item``."""
         entities = self.table.where(F.col("side") == side)
@@ -172,10 +217,16 @@ class FactorModel:
             joined = lookups[side].attach(joined, keep_unmatched=True, loads=loads)
         return joined.select(*df.columns, "user_factors", "item_factors")
 
+    def dot_product(self) -> Column:
+        """Of ``user_factors`` and ``item_factors``. Terms that overflow cannot make it NaN."""
+        pairs = [(f"user_factors[{i}]", f"item_factors[{i}]") for i in range(self.rank)]
+        plain = " + ".join(f"{user} * {item}" for user, item in pairs)
+        shrunk = " + ".join(f"({user} / {_LARGE}) * ({item} / {_LARGE})" for user, item in pairs)
+        return F.nanvl(F.expr(plain), F.expr(shrunk) * _LARGE * _LARGE)
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the dot product ``prediction``; null for a user or item that was not trained on."""
-        product = " + ".join(f"user_factors[{i}] * item_factors[{i}]" for i in range(self.rank))
-        return self.with_factors(df).select(*df.columns, F.expr(product).alias("prediction"))
+        return self.with_factors(df).select(*df.columns, self.dot_product().alias("prediction"))
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)

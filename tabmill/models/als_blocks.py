@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabmill.arrays import cut, flatten, to_lists
+from tabmill.arrays import cut, flatten, to_lists, to_matrix
 
 BLOCK_SCHEMA = """block int, content string, ids array<bigint>, sizes array<bigint>,
     others array<bigint>, ratings array<double>, copies array<bigint>,
@@ -30,6 +30,11 @@ N_START_VECTORS = 8191
 # Keeps the equations solvable where huge ratings would round the penalty away.
 MIN_RELATIVE_PENALTY = 1e-14
 
+# So that products cannot overflow, ratings are divided by 2**RATING_SHIFT, and the factors in an
+# id's equations by the power of two that brings them below 2**FACTOR_BITS. Neither loses a digit.
+RATING_SHIFT = 200
+FACTOR_BITS = 100
+
 
 class FitSettings(NamedTuple):
     n_blocks: int
@@ -133,31 +138,57 @@ class _Runs(NamedTuple):
     def equations(self, factors: _Vectors) -> Iterator[np.ndarray]:
         """Stacks of each id's [X r]'[X r], with its rating count in place of r'r.
 
-        X holds the other parties' factors and r the ratings. Neighbouring runs of equal size
-        share one batched matrix product.
+        X holds the other parties' factors and r the ratings, both scaled. The last row starts
+        with the exponent that X was scaled by. Neighbouring runs of equal size share one batched
+        matrix product.
         """
         padded, other_of = np.pad(factors.values, [(0, 0), (0, 1)]), factors.places(self.others)
         offsets, width = self._offsets, padded.shape[1]
+        excess = np.maximum(np.frexp(abs(padded).max(axis=1))[1] - FACTOR_BITS, 0)
+        shifts = np.maximum.reduceat(excess[other_of], offsets[:-1])
         if len(self.ids) == 0:
             yield np.empty((0, width, width))
         for first, last in pairwise(_bounds(self.sizes, offsets[:-1] // RATINGS_PER_STEP)):
             span, counts = slice(offsets[first], offsets[last]), self.sizes[first:last]
             design = padded.take(other_of[span], axis=0)
-            design[:, -1] = self.ratings[span]
+            if shifts[first:last].any():
+                design = np.ldexp(design, -np.repeat(shifts[first:last], counts)[:, None])
+            design[:, -1] = self.ratings[span] * 2.0**-RATING_SHIFT
             if len(self.copies):
                 design *= np.sqrt(self.copies[span])[:, None]
                 counts = self.copies[span].reshape(last - first, -1).sum(axis=1)
             design = design.reshape(last - first, -1, width)
             matrices = design.mT @ design
-            matrices[:, -1, -1] = counts
+            matrices[:, -1, 0], matrices[:, -1, -1] = shifts[first:last], counts
             yield matrices
 
 
 def _best_factors(matrices: np.ndarray, fit: FitSettings) -> tuple[np.ndarray, np.ndarray]:
     gram, targets, counts = matrices[:, :-1, :-1], matrices[:, :-1, -1:], matrices[:, -1, -1]
-    ridge = np.maximum(fit.penalty * counts, MIN_RELATIVE_PENALTY * np.linalg.trace(gram))
+    shifts = matrices[:, -1, 0].astype(int)
+    penalties = np.ldexp(fit.penalty * counts, -2 * shifts)
+    ridge = np.maximum(penalties, MIN_RELATIVE_PENALTY * np.linalg.trace(gram))
     gram[:, range(fit.rank), range(fit.rank)] += ridge[:, None]
-    return np.linalg.solve(gram, targets)[:, :, 0], counts.astype(np.int64)
+    scaled = np.linalg.solve(gram, targets)[:, :, 0]
+    if not np.isfinite(scaled).all():
+        raise ValueError("ratings must be finite")
+    with np.errstate(over="ignore"):
+        factors = np.ldexp(scaled, RATING_SHIFT - shifts[:, None])
+    return factors.clip(np.finfo(float).min, np.finfo(float).max), counts.astype(np.int64)
+
+
+def _summed_equations(arrivals: pa.Table, fit: FitSettings) -> _Vectors:
+    """Add up the parts of each id's equations, on the coarsest of their scales."""
+    parcels, width = _holding("equations", arrivals), fit.rank + 1
+    ids, id_of = np.unique(flatten(parcels["ids"]), return_inverse=True)
+    parts = flatten(parcels["vectors"]).reshape(-1, width, width)
+    shifts, scales = np.zeros(len(ids)), np.ones(parts.shape[:2])
+    np.maximum.at(shifts, id_of, parts[:, -1, 0])
+    scales[:, :-1] = np.exp2(parts[:, -1, 0] - shifts[id_of])[:, None]
+    sums = np.zeros((len(ids), width, width))
+    np.add.at(sums, id_of, parts * scales[:, :, None] * scales[:, None, :])
+    sums[:, -1, 0] = shifts
+    return _Vectors(ids, sums)
 
 
 def _solve(own: _Runs, arrivals: pa.Table, fit: FitSettings) -> tuple[_Vectors, np.ndarray]:
@@ -170,11 +201,7 @@ def _solve(own: _Runs, arrivals: pa.Table, fit: FitSettings) -> tuple[_Vectors,
         partner_ids = np.unique(own.others)
         partners = _Vectors(partner_ids, fit.start_factors(partner_ids))
 
-    parts = _holding("equations", arrivals)
-    hot_ids, hot_of = np.unique(flatten(parts["ids"]), return_inverse=True)
-    sums = np.zeros((len(hot_ids), fit.rank + 1, fit.rank + 1))
-    np.add.at(sums, hot_of, flatten(parts["vectors"]).reshape(-1, *sums.shape[1:]))
-
+    hot_ids, sums = _summed_equations(arrivals, fit)
     solved = [_best_factors(matrices, fit) for matrices in own.equations(partners)]
     factors, counts = map(np.concat, zip(*solved, _best_factors(sums, fit)))
     return _Vectors(np.concat([own.ids, hot_ids]), factors), counts
@@ -219,3 +246,23 @@ def finish(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
     """Solve for a block's owners, and give one row for each."""
     (ids, factors), counts = _solve(_Runs.from_rows(_holding("owners", block)), arrivals, fit)
     return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})
+
+
+def equation_parcels(ratings: pa.RecordBatch, fit: FitSettings) -> pa.Table:
+    """Send each ``owner``'s equations to its ``home``, given ``rating`` and ``item_factors``."""
+    owners = ratings["owner"].to_numpy()
+    rows = np.argsort(owners)
+    ids, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+    homes = ratings["home"].to_numpy()[firsts]
+    runs = _Runs(ids, sizes, rows, ratings["rating"].to_numpy()[rows], sizes[:0], ids, homes)
+    factors = _Vectors(np.arange(len(rows)), to_matrix(ratings["item_factors"]))
+    equations = _Vectors(ids, np.concat(list(runs.equations(factors))))
+    parcels = equations.send("equations", 0, ids, homes)
+    return parcels.select(["block", "content", "sender", "ids", "vectors"])
+
+
+def solve_parcels(arrivals: pa.Table, fit: FitSettings) -> pa.Table:
+    """Like `finish`, for owners whose ratings all lie elsewhere."""
+    ids, sums = _summed_equations(arrivals, fit)
+    factors, counts = _best_factors(sums, fit)
+    return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})

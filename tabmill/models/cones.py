@@ -1,0 +1,99 @@
+"""Blocks of vectors that are alike in direction and length, and what a block can score at most.
+
+The bound is that of the cone trees of Ram and Gray (2012): a dot product is at most the longest
+length in the block times the cosine of the smallest angle that the block's cone allows.
+"""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+
+# Covers the rounding of an angle that is computed from a cosine near 1.
+ANGLE_SLACK = 1e-6
+
+# Lets a split cut through a crowd of equal vectors.
+JITTER = 1e-9
+
+
+def lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction of a zero vector is zero. Squares of huge or tiny values are avoided."""
+    sizes = abs(vectors).max(axis=1, keepdims=True)
+    shapes = vectors / np.where(sizes > 0, sizes, 1)
+    norms = np.maximum(np.linalg.norm(shapes, axis=1, keepdims=True), 1)
+    lengths = np.minimum(sizes, np.finfo(float).max / 2 / norms) * norms
+    return lengths.ravel(), shapes / norms
+
+
+def _positions(vectors: np.ndarray) -> np.ndarray:
+    """A space in which turning a vector and stretching it change a score about equally."""
+    lengths, directions = lengths_and_directions(vectors)
+    return np.column_stack([directions, np.log(np.maximum(lengths, np.finfo(float).tiny))])
+
+
+class Partition(NamedTuple):
+    """A complete binary tree of splits. Node k has the children 2k and 2k + 1."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, draws: np.ndarray, depth: int) -> Self:
+        """Halve a sample again and again along its widest spread. ``draws`` are uniform."""
+        positions = _positions(sample)
+        tree = cls(np.zeros((2**depth, positions.shape[1])), np.zeros(2**depth))
+        members = {1: np.arange(len(sample))}
+        for node in range(1, 2**depth):
+            rows, is_right = members.pop(node), np.empty(0, bool)
+            if len(rows):
+                centred = positions[rows] - positions[rows].mean(axis=0)
+                tree.axes[node] = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+                values = tree._values(positions[rows], draws[rows], node)
+                tree.cuts[node] = np.median(values)
+                is_right = values > tree.cuts[node]
+            members[2 * node], members[2 * node + 1] = rows[~is_right], rows[is_right]
+        return tree
+
+    def _values(self, positions: np.ndarray, draws: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return (positions * self.axes[nodes]).sum(axis=1) + JITTER * draws
+
+    def blocks(self, vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        positions, nodes = _positions(vectors), np.ones(len(vectors), np.int32)
+        for _ in range(len(self.cuts).bit_length() - 1):
+            nodes = 2 * nodes + (self._values(positions, draws, nodes) > self.cuts[nodes])
+        return nodes - len(self.cuts)
+
+
+class Cones(NamedTuple):
+    """For each of some ``blocks``: its size, mean direction, widest angle and range of lengths."""
+
+    blocks: np.ndarray
+    sizes: np.ndarray
+    axes: np.ndarray
+    openings: np.ndarray
+    shortest: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def around(cls, block: int, vectors: np.ndarray) -> Self:
+        lengths, directions = lengths_and_directions(vectors)
+        _, axes = lengths_and_directions(directions.sum(axis=0, keepdims=True))
+        opening = np.arccos(np.clip(directions @ axes[0], -1, 1)).max() + ANGLE_SLACK
+        facts = (block, len(vectors), axes[0], opening, lengths.min(), lengths.max())
+        return cls(*(np.array([fact]) for fact in facts))
+
+    def next_visits(
+        self, queries: np.ndarray, floors: np.ndarray, is_visited: np.ndarray, quota: int
+    ) -> np.ndarray:
+        """Mark each query's most promising new blocks among those that could reach its floor."""
+        lengths, directions = lengths_and_directions(queries)
+        angles = np.arccos(np.clip(directions @ self.axes.T, -1, 1))
+        cosines = np.cos(np.maximum(angles - self.openings, 0)) + ANGLE_SLACK
+        bounds = cosines * np.where(cosines > 0, self.longest, self.shortest)
+        with np.errstate(over="ignore"):
+            is_open = ~is_visited & (bounds * lengths[:, None] >= floors[:, None])
+        # The bound favours wide cones, so the order supposes half of each opening.
+        hopes = np.cos(np.maximum(angles - self.openings / 2, 0)) * self.longest
+        chosen = np.argsort(np.where(is_open, -hopes, np.inf), axis=1)[:, :quota]
+        is_chosen = np.zeros_like(is_open)
+        np.put_along_axis(is_chosen, chosen, True, axis=1)
+        return is_chosen & is_open

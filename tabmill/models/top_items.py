@@ -1,13 +1,13 @@
-"""Each user's best unrated items, exactly, without scoring every user against every item.
+"""The best items for every user or item, exactly, without scoring all pairs.
 
-A score is at most the product of the two vectors' lengths, the bound behind LEMP (Teflioudi,
-Gemulla and Mykytiuk, 2015). Items are cut into blocks by falling length. Every user first
-searches the first block, and then only those blocks whose items are long enough to beat what
-the first one gave.
+Items are cut into blocks that are alike in direction and length. A query visits its most promising
+block first, and then four times as many in each round. The worst score on its list is its *floor*,
+which rises from round to round, and a block whose cone cannot reach the floor is never visited.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +15,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tabmill.arrays import to_matrix
+from tabmill.arrays import bounds_of, cut, flatten, to_lists, to_matrix
 from tabmill.models.als import FactorModel
-from tabmill.operators.ranking import rank_rows
+from tabmill.models.cones import Cones, Partition, lengths_and_directions
 from tabmill.operators.skew import Lookup, spread
-from tabmill.settings import NARROW_ARROW_ROWS, session_settings
-from tabmill.storage import materialize, store
+from tabmill.operators.splitting import DEFAULT_SEED, uniform_draw
+from tabmill.sources.tables import small_table
+from tabmill.storage import Scratch, store
 
-ITEMS_PER_BLOCK = 8192
+ITEMS_PER_BLOCK = 4096
+
+# Every task knows the cones of all blocks, so beyond 2**MAX_DEPTH of them the blocks grow instead.
+# The blocks are shaped on a sample of so many items for each.
+MAX_DEPTH = 14
+SAMPLE_PER_BLOCK = 32
+
+ROUND_GROWTH = 4
 
 # A tile is one block and a share of its visitors. It is what one call of the search holds.
-USERS_PER_TILE = 8192
-USERS_PER_STEP = 32
+QUERIES_PER_TILE = 4096
+QUERIES_PER_STEP = 32
 
 # Covers the rounding error of a dot product, relative to the product of the lengths.
 ROUNDING_SLACK = 1e-12
 
-_RANKING_SCHEMA = "user_id bigint, place int, item_id bigint, score double"
-
-
-def _with_length(model: FactorModel, side: str) -> DataFrame:
-    """The side's ids, their ``factors`` and the vectors' ``length``."""
-    squares = " + ".join(f"factors[{i}] * factors[{i}]" for i in range(model.rank))
-    vectors = model.factors(side).withColumnRenamed(f"{side}_factors", "factors")
-    return vectors.selectExpr("*", f"sqrt({squares}) AS length")
+_RANKING_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
+_CONE_SCHEMA = """blocks bigint, sizes bigint, axes array<double>,
+    openings double, shortest double, longest double"""
 
 
 def _safe_bar(scores: np.ndarray, n_best: int) -> np.ndarray:
@@ -49,132 +52,191 @@ def _safe_bar(scores: np.ndarray, n_best: int) -> np.ndarray:
 
 
 def _finalists(
-    users: np.ndarray, items: np.ndarray, floors: np.ndarray, rated: np.ndarray, n_best: int
+    queries: np.ndarray, items: np.ndarray, floors: np.ndarray, excluded: np.ndarray, n_best: int
 ) -> Iterator[np.ndarray]:
-    """For some users at a time, the unrated pairs that may be among the best from the floor up.
+    """For some queries at a time, the allowed pairs that may be among the best from the floor up.
 
-    A pair is numbered by its place in the matrix of users by items. ``rated`` is sorted.
+    A pair is numbered by its place in the matrix of queries by items. ``excluded`` is sorted.
     """
-    slack = ROUNDING_SLACK * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
+    lengths, directions = lengths_and_directions(queries)
+    floors = floors / np.where(lengths > 0, lengths, 1)
+    slack = ROUNDING_SLACK * lengths_and_directions(items)[0].max()
     columns = np.ascontiguousarray(items.T)
-    for first in range(0, len(users), USERS_PER_STEP):
-        step, first_pair = slice(first, first + USERS_PER_STEP), first * len(items)
-        scores = users[step] @ columns
-        start, stop = rated.searchsorted([first_pair, first_pair + scores.size])
-        scores.flat[rated[start:stop] - first_pair] = -np.inf
-        bar = np.maximum(_safe_bar(scores, n_best), floors[step]) - slack[step]
+    for first in range(0, len(queries), QUERIES_PER_STEP):
+        step, first_pair = slice(first, first + QUERIES_PER_STEP), first * len(items)
+        scores = directions[step] @ columns
+        start, stop = excluded.searchsorted([first_pair, first_pair + scores.size])
+        scores.flat[excluded[start:stop] - first_pair] = -np.inf
+        bar = np.maximum(_safe_bar(scores, n_best), floors[step]) - slack
         yield first_pair + np.flatnonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
 
 
 def _winners(
-    pairs: np.ndarray, users: np.ndarray, items: np.ndarray, n_best: int
+    pairs: np.ndarray, queries: np.ndarray, items: np.ndarray, n_best: int
 ) -> tuple[np.ndarray, ...]:
-    """User row, item row, score and place of each user's best pairs.
+    """Query row, item row, score and place of each query's best pairs.
 
     Scoring pair by pair, unlike a matrix product, gives equal vectors equal scores in every tile.
     """
-    user, item = np.divmod(pairs, len(items))
-    score = (users[user] * items[item]).sum(axis=1)
-    place = np.arange(len(user)) - np.searchsorted(user, user) + 1
-    best = np.lexsort((-score, user))[place <= n_best]
-    return user[best], item[best], score[best], place[place <= n_best]
-
-
-def _rated_pairs(visitors: pa.Table, block: pa.Table, ratings: pa.Table) -> np.ndarray:
-    """Ratings by others than the visitors, who are new to the model, are ignored."""
-    ratings = ratings.filter(pc.is_in(ratings["user_id"], visitors["user_id"]))
-    rows = pc.index_in(ratings["user_id"], visitors["user_id"]).to_numpy()
-    columns = pc.index_in(ratings["item_id"], block["item_id"]).to_numpy()
-    return np.sort(np.ravel_multi_index((rows, columns), (len(visitors), len(block))))
-
-
-def _search_tile(visitors: pa.Table, stock: pa.Table, n_best: int) -> pa.Table:
-    """``stock`` holds a block's items, which have ``factors``, and the ratings of them."""
-    is_item = pc.field("factors").is_valid()
-    block = stock.filter(is_item).sort_by("item_id")
-    rated = _rated_pairs(visitors, block, stock.filter(~is_item))
-    users, items = to_matrix(visitors["factors"]), to_matrix(block["factors"])
-    finalists = _finalists(users, items, visitors["floor"].to_numpy(), rated, n_best)
-    winners = (_winners(pairs, users, items, n_best) for pairs in finalists)
-    user, item, score, place = map(np.concat, zip(*winners))
-    ids = {"user_id": visitors["user_id"].take(user), "item_id": block["item_id"].take(item)}
+    query, item = np.divmod(pairs, len(items))
+    score = (queries[query] * items[item]).sum(axis=1)
+    place = np.arange(len(query)) - np.searchsorted(query, query) + 1
+    best = np.lexsort((-score, query))[place <= n_best]
+    return query[best], item[best], score[best], place[place <= n_best]
+
+
+def _search_tile(visitors: pa.Table, block: pa.Table, n_best: int) -> pa.Table:
+    block = block.sort_by("item_id")
+    rows = pc.list_parent_indices(visitors["excluded"].combine_chunks()).to_numpy()
+    columns = block["item_id"].to_numpy().searchsorted(flatten(visitors["excluded"]))
+    excluded = np.sort(rows * len(block) + columns)
+    queries, items = to_matrix(visitors["factors"]), to_matrix(block["factors"])
+    finalists = _finalists(queries, items, visitors["floor"].to_numpy(), excluded, n_best)
+    winners = (_winners(pairs, queries, items, n_best) for pairs in finalists)
+    query, item, score, place = map(np.concat, zip(*winners))
+    ids = {"query_id": visitors["query_id"].take(query), "item_id": block["item_id"].take(item)}
     return pa.table(ids | {"score": score, "place": place.astype(np.int32)})
 
 
-def _search(visits: DataFrame, items: DataFrame, rated: DataFrame, n_best: int) -> DataFrame:
-    """Store the best items of each visit: a user with ``factors`` and a ``floor`` at a block.
+def _search(visits: DataFrame, items: DataFrame, n_visitors: np.ndarray, n_best: int) -> DataFrame:
+    """The best items of each visit. A block is copied into as many tiles as its visitors need."""
+    n_shards = F.lit(-(-n_visitors // QUERIES_PER_TILE))[F.col("block")]
 
-    A block is copied into as many tiles as its number of visitors calls for.
-    """
-    n_shards = F.ceil(F.count("*") / USERS_PER_TILE).alias("n_shards")
-    blocks = Lookup.of(visits.groupBy("block").agg(n_shards), ["block"])
-    own_shard = F.pmod(F.xxhash64("user_id"), "n_shards")
-    every_shard = F.explode(F.expr("sequence(0L, n_shards - 1)"))
+    def by_tile(df: DataFrame, shard: Column) -> GroupedData:
+        return spread(df.withColumn("shard", shard), "block", "shard").groupBy("block", "shard")
+
+    def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tile(visitors, block, n_best)
+
+    visitors = by_tile(visits, F.pmod(F.xxhash64("query_id"), n_shards))
+    copies = by_tile(items.where(n_shards > 0), F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    return visitors.cogroup(copies).applyInArrow(search_tile, _RANKING_SCHEMA)
+
+
+def _in_blocks(items: DataFrame, n_items: int, block_size: int) -> DataFrame:
+    depth = min(max(math.ceil(math.log2(n_items / block_size)), 0), MAX_DEPTH)
+    draw = uniform_draw(["item_id"], DEFAULT_SEED)
+    is_sampled = uniform_draw(["item_id"], DEFAULT_SEED + 1) * n_items < SAMPLE_PER_BLOCK << depth
+    sample = items.where(is_sampled).select("factors", draw.alias("draw")).toArrow()
+    partition = Partition.fit(to_matrix(sample["factors"]), sample["draw"].to_numpy(), depth)
+
+    @F.arrow_udf("int")
+    def block_of(factors: pa.Array, draws: pa.Array) -> pa.Array:
+        return pa.array(partition.blocks(to_matrix(factors), draws.to_numpy()))
+
+    return items.withColumn("block", block_of("factors", draw))
 
-    def in_tiles(df: DataFrame, shard: Column, *columns: str) -> DataFrame:
-        tile = [F.col("block").alias("tile_block"), shard.alias("tile_shard")]
-        return blocks.attach(df).select(*tile, *columns)
 
-    def by_tile(df: DataFrame) -> GroupedData:
-        return spread(df, "tile_block", "tile_shard").groupBy("tile_block", "tile_shard")
+def _cones(items: DataFrame) -> Cones:
+    def describe(block: pa.Table) -> pa.Table:
+        cone = Cones.around(block["block"][0].as_py(), to_matrix(block["factors"]))
+        return pa.table(cone._replace(axes=to_lists(cone.axes))._asdict())
 
-    def search_tile(visitors: pa.Table, stock: pa.Table) -> pa.Table:
-        return _search_tile(visitors, stock, n_best)
+    table = items.groupBy("block").applyInArrow(describe, _CONE_SCHEMA).toArrow().sort_by("blocks")
+    cones = Cones(*(column.to_numpy() for column in table.columns))
+    return cones._replace(axes=to_matrix(table["axes"]))
 
-    visitors = in_tiles(visits, own_shard, "user_id", "factors", "floor")
-    stock = in_tiles(items, every_shard, "item_id", "factors").unionByName(
-        in_tiles(rated, own_shard, "item_id", "user_id").distinct(), allowMissingColumns=True
-    )
-    tiles = by_tile(visitors).cogroup(by_tile(stock))
-    with session_settings(visits.sparkSession, NARROW_ARROW_ROWS):
-        return store(tiles.applyInArrow(search_tile, _RANKING_SCHEMA))
 
+def _next_blocks(cones: Cones, quota: int) -> Column:
+    """For a query with ``factors``, a ``floor`` and ``visited`` blocks: where to search next."""
 
-def _blocks_within_reach(items: DataFrame, block_size: int) -> Column:
-    """For a user with a ``length`` and a ``floor`` to beat: how many leading blocks to search.
+    @F.arrow_udf("array<int>")
+    def choose(factors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
+        chosen, n_rows = [], 2**18 // len(cones.blocks)
+        for step in (slice(first, first + n_rows) for first in range(0, len(factors), n_rows)):
+            queries, seen = to_matrix(factors[step]), visited[step]
+            is_visited = np.zeros((len(queries), len(cones.blocks)), bool)
+            columns = cones.blocks.searchsorted(flatten(seen))
+            is_visited[pc.list_parent_indices(seen), columns] = True
+            is_next = cones.next_visits(queries, floors[step].to_numpy(), is_visited, quota)
+            blocks = cones.blocks[is_next.nonzero()[1]].astype(np.int32)
+            chosen.append(cut(blocks, bounds_of(is_next.sum(axis=1))))
+        return pa.concat_arrays(chosen)
 
-    The bound is checked at geometrically spaced blocks, of which there are a few dozen at most.
+    # Without this mark, a filter on the result would run the function a second time.
+    return choose.asNondeterministic()("factors", "floor", "visited")
+
+
+class Search(NamedTuple):
+    """``best`` has ``query_id``, ``place``, ``item_id`` and ``score``."""
+
+    best: DataFrame
+    n_pairs_scored: int
+
+
+def best_items(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    n_best: int,
+    block_size: int = ITEMS_PER_BLOCK,
+) -> Search:
+    """Each query's items with the highest dot products, leaving out the ``excluded`` pairs.
+
+    Queries and items are an id and a vector, pairs a query's and an item's id. ``place`` runs from
+    1 by falling ``score``, ties to the smaller ``item_id``.
     """
-    n_blocks, stops = math.ceil(items.count() / block_size), [1]
-    while stops[-1] < n_blocks:
-        stops.append(min(math.ceil(stops[-1] * 1.25), n_blocks))
-    first_items = items.where(F.col("position").isin([stop * block_size for stop in stops]))
-    lengths = np.array([row.length for row in first_items.collect()]) * (1 + ROUNDING_SLACK)
-    reachable = F.filter(F.lit(lengths), lambda bound: F.col("length") * bound >= F.col("floor"))
-    return F.lit(np.array(stops))[F.size(reachable)]
+    spark, n_items, n_pairs_scored = queries.sparkSession, items.count(), 0
+    best = small_table(spark, [], _RANKING_SCHEMA)
+    if n_items == 0:
+        return Search(best, n_pairs_scored)
+
+    with Scratch(spark) as scratch:
+        items = scratch.store(_in_blocks(items.toDF("item_id", "factors"), n_items, block_size))
+        cones, blocks = _cones(items), Lookup.of_stored(items.drop("factors"), ["item_id"])
+        pairs = blocks.attach(excluded.toDF("query_id", "item_id")).groupBy("query_id", "block")
+        exclusions = scratch.store(pairs.agg(F.collect_set("item_id").alias("excluded")))
+
+        start = {"floor": F.lit(-math.inf), "visited": F.array().cast("array<int>")}
+        waiting, quota = queries.toDF("query_id", "factors").withColumns(start), 1
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
+        while True:
+            planned = waiting.withColumn("next", _next_blocks(cones, quota))
+            planned = scratch.store(planned.where("size(next) > 0"))
+            block = F.explode("next").alias("block")
+            visits = planned.select("query_id", "factors", "floor", block)
+            loads = visits.groupBy("block").count().toArrow()
+            if loads.num_rows == 0:
+                return Search(store(best), n_pairs_scored)
+            n_visitors = np.zeros(cones.blocks[-1] + 1, np.int64)
+            n_visitors[loads["block"]] = loads["count"]
+            n_pairs_scored += int(n_visitors[cones.blocks] @ cones.sizes)
+
+            visits = visits.join(exclusions, ["query_id", "block"], "left")
+            found = best.union(_search(visits, items, n_visitors, n_best))
+            ranked = found.withColumn("place", F.row_number().over(by_score))
+            best = scratch.store(ranked.where(F.col("place") <= n_best))
+            # A list that is not full has no floor yet.
+            floors = best.where(F.col("place") == n_best).select("query_id", "score")
+            waiting = planned.join(floors, "query_id", "left").selectExpr(
+                "query_id",
+                "factors",
+                "coalesce(score, floor) AS floor",
+                "concat(visited, next) AS visited",
+            )
+            quota *= ROUND_GROWTH
 
 
 def top_unrated_items(
     model: FactorModel, ratings: DataFrame, n_best: int, block_size: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
-    """For every user of the model, the best items that ``ratings`` has no row for.
+    """For every ``user_id`` of the model, the `best_items` that ``ratings`` has no row for."""
+    rated = ratings.selectExpr("bigint(user_id)", "bigint(item_id)")
+    search = best_items(model.factors("user"), model.factors("item"), rated, n_best, block_size)
+    return search.best.withColumnRenamed("query_id", "user_id")
+
+
+def similar_items(model: FactorModel, n_best: int, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """For every ``item_id``, by ``place``, the ``similar_item_id``s with the highest cosine.
 
-    ``place`` runs from 1 by falling ``score``, ties to the smaller ``item_id``.
+    The ``similarity`` of a zero vector to any other is 0.
     """
-    users = _with_length(model, "user")
-    by_length = rank_rows(_with_length(model, "item"), [F.desc("length"), "item_id"], "position")
-    items = by_length.withColumn("block", F.expr(f"position DIV {block_size}"))
-    item_blocks = Lookup.of_stored(items.select("item_id", "block"), ["item_id"])
-    rated = item_blocks.attach(ratings.selectExpr("bigint(user_id)", "bigint(item_id)"))
-
-    no_floor = F.lit(-math.inf)
-    first_visits = users.withColumns({"floor": no_floor, "block": F.lit(0).cast("bigint")})
-    first = _search(first_visits, items, rated, n_best)
-
-    # The worst score that made a user's list is the floor. A list that is not full has none.
-    floors = first.where(F.col("place") == n_best).selectExpr("user_id", "score AS floor")
-    unfinished = materialize(
-        users.join(floors.hint("merge"), "user_id", "left")
-        .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumn("reach", _blocks_within_reach(items, block_size))
-        .where("reach > 1")
-    )
-    if unfinished.isEmpty():
-        return first
-    further_visits = unfinished.withColumn("block", F.expr("explode(sequence(1L, reach - 1))"))
-    reaches = Lookup.of_stored(unfinished.select("user_id", "reach"), ["user_id"])
-    further = _search(further_visits, items, reaches.attach(rated).where("block < reach"), n_best)
-
-    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    ranked = first.unionByName(further).withColumn("place", F.row_number().over(by_score))
-    return ranked.where(F.col("place") <= n_best)
+
+    @F.arrow_udf("array<double>")
+    def direction(factors: pa.Array) -> pa.Array:
+        return to_lists(lengths_and_directions(to_matrix(factors))[1])
+
+    units = store(model.factors("item").withColumn("item_factors", direction("item_factors")))
+    themselves = units.select("item_id", "item_id")
+    best = best_items(units, units, themselves, n_best, block_size).best
+    return best.toDF("item_id", "place", "similar_item_id", "similarity")

@@ -23,8 +23,6 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 # A key is salted until each part of it fills at most this share of an average partition.
 SALT_SHARE_OF_PARTITION = 1 / 4
 
-MAX_HOT_KEYS = 250_000
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,17 +57,6 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def hot_values(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
-    """Each ``value`` of the key whose ``share`` of the rows exceeds ``min_share``.
-
-    Shares sum to 1, so there are fewer than ``1 / min_share`` of them, and never `MAX_HOT_KEYS`.
-    """
-    loads = rows.groupBy(key.alias("value")).agg(F.count("*").alias("n"))
-    share = F.col("n") / loads.agg(F.sum("n")).scalar()
-    shares = loads.select("value", share.alias("share"))
-    return shares.where(F.col("share") > max(min_share, 1 / MAX_HOT_KEYS))
-
-
 @dataclass(frozen=True)
 class Salting:
     """How many ways each hot key of a table is split, so that none overloads a task.

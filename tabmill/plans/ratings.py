@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabmill.catalog import query
 from tabmill.functions.numbers import is_finite
 from tabmill.models.als import FactorModel
-from tabmill.models.top_items import top_unrated_items
+from tabmill.models.top_items import similar_items, top_unrated_items
 from tabmill.operators.evaluation import regression_scores
+from tabmill.operators.skew import Lookup
 from tabmill.operators.splitting import (
     DEFAULT_SEED,
     held_out_rows,
@@ -20,7 +21,7 @@ from tabmill.operators.splitting import (
 )
 from tabmill.sources.delimited import CsvLayout, Field
 from tabmill.sources.tables import read_table
-from tabmill.storage import scratch_path
+from tabmill.storage import scratch_path, store
 
 RATING_CSV = CsvLayout(
     [Field("user_id", "bigint"), Field("item_id", "bigint"), Field("rating", "double")],
@@ -46,6 +47,25 @@ def fit_recommender(ratings: DataFrame) -> FactorModel:
     return FactorModel.fit(ratings, RANK, ITERATIONS, PENALTY)
 
 
+def serve_new_users(
+    ratings: DataFrame, model_path: str, n_best: int = N_RECOMMENDATIONS
+) -> DataFrame:
+    """Fit users to stored item vectors, and score the items they rated and their best other ones.
+
+    Only the recommendations have a ``place``. ``n_ratings`` counts a user's ratings of known items.
+    """
+    ratings = store(usable_ratings(ratings))
+    model = FactorModel.load(ratings.sparkSession, model_path).with_new_users(ratings, PENALTY)
+    rated = ratings.select("user_id", "item_id").distinct()
+    pairs = top_unrated_items(model, ratings, n_best).unionByName(rated, allowMissingColumns=True)
+    users = model.table.where("side = 'user'").selectExpr("entity_id AS user_id", "n_ratings")
+    scored = model.with_factors(Lookup.of_stored(users, ["user_id"]).attach(pairs))
+    score = F.coalesce("score", model.dot_product()).alias("score")
+    return scored.where("item_factors IS NOT NULL").select(
+        "user_id", "item_id", "n_ratings", "place", score, "user_factors", "item_factors"
+    )
+
+
 @dataclass(frozen=True)
 class RatingStudy:
     """A recommender learned on most ratings and judged on the rest."""
@@ -107,6 +127,14 @@ def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_factors(top_unrated_items(model, ratings, N_RECOMMENDATIONS))
 
 
+@query
+def rating_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the ten items whose vectors point most nearly the same way."""
+    model = fit_recommender(_ratings(spark, data_dir))
+    vectors = Lookup.of_stored(model.factors("item"), ["item_id"])
+    return similar_items(model, N_RECOMMENDATIONS).join(vectors.side, "item_id")
+
+
 @query
 def rating_train_test_split(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED

@@ -49,10 +49,19 @@ class TestFit:
         ]
         assert_rows(model.table, expected)
 
-    def test_huge_ratings_give_finite_factors(self, table):
-        model = FactorModel.fit(table(RATINGS, [(1, 1, 1e30), (2, 1, 3.0)]), RANK, 2, PENALTY)
+    @pytest.mark.parametrize("huge", [1e30, 1e160, -1e307])
+    def test_a_huge_rating_is_predicted(self, table, huge):
+        model = FactorModel.fit(table(RATINGS, [(1, 1, huge), (2, 1, 3.0)]), RANK, 2, PENALTY)
         predicted = model.predict(table(RATINGS, [(1, 1, None)])).first().prediction
-        assert_allclose(predicted, 1e30)
+        assert_allclose(predicted, huge)
+
+    def test_huge_ratings_of_hot_ids_give_finite_factors(self, table):
+        frame = skewed_ratings()
+        frame.loc[[0, 600, 900, 901, 1100], "rating"] = [1e160, -1e200, 1.7e308, 1.7e308, 1e300]
+        ratings = table(RATINGS, frame.itertuples(index=False))
+        model = FactorModel.fit(ratings, RANK, 2, PENALTY, SEED, ratings_per_block=2000)
+        assert np.isfinite([row.factors for row in model.table.collect()]).all()
+        assert model.predict(ratings).where("isnan(prediction)").isEmpty()
 
     def test_no_penalty_is_refused(self, table):
         with pytest.raises(ValueError, match="positive"):
@@ -69,7 +78,7 @@ def test_a_stored_model_predicts_null_for_unknown_ids(spark, table, join_strateg
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_top_items_are_exact(table, join_strategy, monkeypatch, block_size):
     """Whole-number factors tie often. User 0 has rated all items, and user 1 all but two."""
-    monkeypatch.setattr(top_items, "USERS_PER_TILE", 16)
+    monkeypatch.setattr(top_items, "QUERIES_PER_TILE", 16)
     rng = np.random.default_rng(0)
     users = dict(enumerate(rng.integers(-2, 3, size=(30, RANK)).astype(float)))
     items = dict(enumerate(rng.integers(-1, 5, size=(60, RANK)).astype(float)))
@@ -80,3 +89,34 @@ def test_top_items_are_exact(table, join_strategy, monkeypatch, block_size):
     ratings = table("user_id bigint, item_id bigint", [*rated, (99, 5), (5, 99), (None, 5)])
     result = top_items.top_unrated_items(model_of(table, users, items), ratings, 5, block_size)
     assert_rows(result, brute_force.top_items(users, items, set(rated), 5))
+
+
+def test_blocks_of_equally_long_vectors_are_skipped_by_their_direction(table):
+    vectors = np.random.default_rng(0).normal(size=(1100, RANK))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    users, items = dict(enumerate(vectors[:100])), dict(enumerate(units[100:]))
+    model, nothing = model_of(table, users, items), table("user_id bigint, item_id bigint", [])
+    search = top_items.best_items(model.factors("user"), model.factors("item"), nothing, 5, 32)
+    assert_rows(search.best, brute_force.top_items(users, items, set(), 5))
+    assert search.n_pairs_scored < 0.2 * len(users) * len(items)
+
+
+def test_similar_items_are_ranked_by_cosine(table):
+    items = {1: [1e200, 0.0, 0.0], 2: [3.0, 4.0, 0.0], 3: [0.0, 0.0, 0.0], 4: [-1.0, 0.0, 0.0]}
+    expected = [(1, 1, 2, 0.6), (1, 2, 3, 0), (2, 1, 1, 0.6), (2, 2, 3, 0)]
+    expected += [(3, 1, 1, 0), (3, 2, 2, 0), (4, 1, 3, 0), (4, 2, 2, -0.6)]
+    assert_rows(top_items.similar_items(model_of(table, {}, items), 2, block_size=2), expected)
+
+
+def test_new_users_get_their_best_vectors_for_the_stored_items(table, join_strategy):
+    frame, rng = skewed_ratings(), np.random.default_rng(1)
+    items = {item: rng.normal(size=RANK) for item in frame["item_id"].unique()[5:]}
+    known = frame[frame["item_id"].isin(items)]
+    expected = [
+        ("user", user, len(rows), list(brute_force.best_factors(vectors, rows["rating"])))
+        for user, rows in known.groupby("user_id")
+        for vectors in [np.stack([items[item] for item in rows["item_id"]])]
+    ]
+    stored = model_of(table, {GUEST: np.ones(RANK), 5: np.ones(RANK)}, items)
+    model = stored.with_new_users(table(RATINGS, frame.itertuples(index=False)), PENALTY)
+    assert_rows(model.table.where("side = 'user'"), expected)
