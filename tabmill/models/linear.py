@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabmill.arrays import to_matrix
 from tabmill.functions.vectors import dot
+from tabmill.operators.skew import shuffle_partitions
 from tabmill.operators.splitting import TRAIN
 from tabmill.storage import materialize
 
@@ -25,13 +26,16 @@ RANK_TOLERANCE = 1e-11
 
 
 def _aggregate_moments(groups: GroupedData, columns: Sequence[str], *more: Column) -> DataFrame:
-    """A constant column is recognised by its range, and gets a scatter of exactly 0."""
+    """A constant column is recognised by its range, and gets its exact mean and no scatter."""
 
     def scatter(a: str, b: str) -> str:
         both_vary = f"min(`{a}`) < max(`{a}`) AND min(`{b}`) < max(`{b}`)"
         return f"if({both_vary}, covar_pop(`{a}`, `{b}`) * count(1), 0)"
 
-    means = ", ".join(f"coalesce(avg(`{column}`), 0)" for column in columns)
+    def mean(a: str) -> str:
+        return f"coalesce(if(min(`{a}`) < max(`{a}`), avg(`{a}`), min(`{a}`)), 0)"
+
+    means = ", ".join(map(mean, columns))
     triangle = ", ".join(scatter(a, b) for a, b in combinations_with_replacement(columns, 2))
     return groups.agg(
         F.count("*").alias("n"),
@@ -66,21 +70,37 @@ class _Moments(NamedTuple):
     def of_no_rows(cls, n_columns: int) -> Self:
         return cls(np.zeros(1), np.zeros((1, n_columns)), np.zeros((1, n_columns, n_columns)))
 
-    @property
-    def feature_spread(self) -> np.ndarray:
-        return np.sqrt(self.scatter.diagonal(axis1=1, axis2=2)[:, :-1])
-
-    def without(self, parts: Self) -> Self:
-        """For each part, the moments of the rows that remain when it is taken out."""
-        n = self.n - parts.n
-        gap = self.means - parts.means
-        ratio = parts.n / np.maximum(n, 1)
-        between = np.einsum("g,gi,gj->gij", self.n * ratio, gap, gap)
-        means = self.means + ratio[:, None] * gap
-        return _Moments(n, means, self.scatter - parts.scatter - between)
-
-    def solve(self, spread: np.ndarray) -> _Fits:
-        """Solve the normal equations in units of ``spread``; the shortest best fit if several."""
+    def take(self, rows: np.ndarray | slice) -> Self:
+        return _Moments(*(values[rows] for values in self))
+
+    def merged(self, other: Self) -> Self:
+        """Group by group, the moments of both sides' rows together."""
+        n, gap = self.n + other.n, other.means - self.means
+        share = other.n / np.maximum(n, 1)
+        between = np.einsum("g,gi,gj->gij", self.n * share, gap, gap)
+        means = self.means + share[:, None] * gap
+        return _Moments(n, means, self.scatter + other.scatter + between)
+
+    def _shifted(self, steps: int) -> Self:
+        return _Moments(*(np.concat([np.zeros_like(v[:steps]), v[:-steps]]) for v in self))
+
+    def _of_earlier(self) -> Self:
+        earlier = self._shifted(1)
+        for power in range(len(self.n).bit_length()):
+            earlier = earlier.merged(earlier._shifted(2**power))
+        return earlier
+
+    def of_others(self) -> Self:
+        """For each group, the moments of all the others.
+
+        They are merged, since subtracting a group with an outlier would leave only rounding noise.
+        """
+        backwards = slice(None, None, -1)
+        return self._of_earlier().merged(self.take(backwards)._of_earlier().take(backwards))
+
+    def solve(self) -> _Fits:
+        """Solve the standardised normal equations; the shortest best fit if there are several."""
+        spread = np.sqrt(self.scatter.diagonal(axis1=1, axis2=2)[:, :-1])
         scale = 1 / np.where(spread > 0, spread, np.inf)
         system = np.einsum("gi,gij,gj->gij", scale, self.scatter[:, :-1, :-1], scale)
         strengths, axes = np.linalg.eigh(np.nan_to_num(system))
@@ -146,7 +166,7 @@ class LinearModel:
         names = rows["split"].to_pylist()
         splits = {name: _Moments.of(rows.slice(place, 1)) for place, name in enumerate(names)}
         training = splits.get(TRAIN, _Moments.of_no_rows(len(features) + 1))
-        fits = training.solve(training.feature_spread)
+        fits = training.solve()
 
         def score(moments: _Moments) -> Score:
             r2 = moments.r2(fits).item()
@@ -163,7 +183,7 @@ def fit_overall(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame
     """One row with ``n``, ``intercept``, ``coef_<feature>`` and the training ``r2``."""
     row = _aggregate_moments(df.groupBy(), [*features, label]).toArrow()
     moments = _Moments.of(row)
-    values = _describe_fits(moments, moments.solve(moments.feature_spread), moments.n > 0)
+    values = _describe_fits(moments, moments.solve(), moments.n > 0)
     result = pa.table([row["n"], *values], ["n", *_fit_columns(features)])
     return df.sparkSession.createDataFrame(result)
 
@@ -177,7 +197,7 @@ def fit_by_group(
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             moments = _Moments.of(batch)
-            fits = moments.solve(moments.feature_spread)
+            fits = moments.solve()
             values = _describe_fits(moments, fits, (moments.n >= min_rows) & fits.is_unique)
             yield pa.record_batch([batch[by], batch["n"], *values], [by, "n", *outputs])
 
@@ -188,30 +208,33 @@ def fit_by_group(
 def leave_one_group_out(df: DataFrame, label: str, features: Sequence[str], by: str) -> DataFrame:
     """Judge on each group the fit of all the others: ``n_train``, ``n_test``, ``rmse``, ``r2``.
 
-    The training moments are the table's minus the group's, so one scan serves all groups. The
-    scores are null where the best fit is not unique.
+    One scan gives the moments of every group and of buckets of groups. A group's training moments
+    are those of the other buckets and of the other groups in its own. The scores are null where
+    the best fit is not unique.
     """
-    rollup = df.withColumn("_group", F.col(by)).rollup("_group")
-    is_total = (F.grouping("_group") == 1).alias("is_total")
-    groups = materialize(_aggregate_moments(rollup, [*features, label], is_total))
-    total = groups.where("is_total").toArrow()
-    whole = _Moments.of(total) if total.num_rows else _Moments.of_no_rows(len(features) + 1)
-
-    def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held_out = _Moments.of(batch)
-            training = whole.without(held_out)
-            # What the subtraction leaves of a constant feature is noise on the table's scale.
-            fits = training.solve(whole.feature_spread)
-            yield pa.record_batch(
-                {
-                    by: batch["_group"],
-                    "n_train": training.n.astype(np.int64),
-                    "n_test": batch["n"],
-                    "rmse": _null_unless(fits.is_unique, held_out.rmse(fits)),
-                    "r2": _null_unless(fits.is_unique, held_out.r2(fits)),
-                }
-            )
+    bucket = F.pmod(F.hash(by), F.lit(shuffle_partitions(df.sparkSession)))
+    keyed, keys = df.withColumns({"_bucket": bucket, "_group": F.col(by)}), ["_bucket", "_group"]
+    is_bucket = (F.grouping("_group") == 1).alias("is_bucket")
+    levels = keyed.groupingSets([keys, keys[:1]], *keys)
+    moments = materialize(_aggregate_moments(levels, [*features, label], is_bucket))
+    buckets = moments.where("is_bucket").toArrow()
+    numbers = buckets["_bucket"].to_numpy()
+    outside = _Moments.of(buckets).of_others() if buckets.num_rows else None
+
+    def judge(groups: pa.Table) -> pa.Table:
+        held_out = _Moments.of(groups)
+        other_buckets = outside.take(numbers == groups["_bucket"][0].as_py())
+        training = held_out.of_others().merged(other_buckets)
+        fits = training.solve()
+        return pa.table(
+            {
+                by: groups["_group"],
+                "n_train": training.n.astype(np.int64),
+                "n_test": groups["n"],
+                "rmse": _null_unless(fits.is_unique, held_out.rmse(fits)),
+                "r2": _null_unless(fits.is_unique, held_out.r2(fits)),
+            }
+        )
 
     schema = f"{_key_ddl(df, by)}, n_train bigint, n_test bigint, rmse double, r2 double"
-    return groups.where("NOT is_total").mapInArrow(judge_batches, schema)
+    return moments.where("NOT is_bucket").groupBy("_bucket").applyInArrow(judge, schema)
