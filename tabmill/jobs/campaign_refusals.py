@@ -1,14 +1,23 @@
 """Predict who refuses a campaign offer, with a random forest on three principal components."""
 
-from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.jobs.command import (
+    deliver_study,
+    load_headered_records,
+    start_session,
+    study_parser,
+    with_header_option,
+)
 from tabmill.models.reduced_forest import TRAIN_SHARE
 from tabmill.plans.campaign import CAMPAIGN_CSV, RefusalStudy
 
+REQUIRED = ("age", "marital", "education", "in_default", "balance", "loan", "y")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = study_parser(__doc__, "contacts as semicolon CSV with a header", TRAIN_SHARE)
-    args = parser.parse_args(argv)
-    contacts = load_records(start_session("campaign-refusals"), args, CAMPAIGN_CSV, "contact_id")
+    args = with_header_option(parser).parse_args(argv)
+    spark = start_session("campaign-refusals")
+    contacts = load_headered_records(spark, args, CAMPAIGN_CSV, "contact_id", REQUIRED)
     deliver_study(RefusalStudy.fit(contacts, args.train_share), args.output)
 
 

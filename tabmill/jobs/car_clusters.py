@@ -1,14 +1,23 @@
 """Standardise five features of cars and group the cars into clusters."""
 
-from tabmill.jobs.command import batch_parser, deliver_study, load_records, start_session
+from tabmill.jobs.command import (
+    batch_parser,
+    deliver_study,
+    load_headered_records,
+    start_session,
+    with_header_option,
+)
 from tabmill.plans.cars import CAR_CSV, N_CLUSTERS, CarClusterStudy
 
+REQUIRED = ("doors", "body", "hp", "rpm", "mpg_city")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = batch_parser(__doc__, "car specifications as CSV with a header")
     parser.add_argument("--clusters", type=int, default=N_CLUSTERS, help="default %(default)s")
-    args = parser.parse_args(argv)
-    cars = load_records(start_session("car-clusters"), args, CAR_CSV, "car_id")
+    args = with_header_option(parser).parse_args(argv)
+    spark = start_session("car-clusters")
+    cars = load_headered_records(spark, args, CAR_CSV, "car_id", REQUIRED)
     deliver_study(CarClusterStudy.fit(cars, args.clusters), args.output)
 
 

@@ -1,13 +1,22 @@
 """Encode the car names of fuel tests as numbers, and store the table ``index`` to decode them."""
 
-from tabmill.jobs.command import batch_parser, deliver, load_records, start_session
+from tabmill.jobs.command import (
+    batch_parser,
+    deliver,
+    load_headered_records,
+    start_session,
+    with_header_option,
+)
 from tabmill.plans.fuel import FUEL_CSV, index_car_names
 
+REQUIRED = ("car_name",)
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = batch_parser(__doc__, "fuel tests as CSV with a header", needs_output=True)
-    args = parser.parse_args(argv)
-    tests = load_records(start_session("car-name-index"), args, FUEL_CSV, "test_id")
+    args = with_header_option(parser).parse_args(argv)
+    spark = start_session("car-name-index")
+    tests = load_headered_records(spark, args, FUEL_CSV, "test_id", REQUIRED)
     deliver("encoded", index_car_names(tests, f"{args.output}/index"), args.output)
 
 

@@ -1,12 +1,15 @@
 """What the entry points share: arguments, the session, and the delivery of results."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabmill.sources.delimited import CsvLayout, read_csv
+from tabmill.sources.delimited import CsvLayout, header_audit, parse_csv, read_csv
+from tabmill.sources.lines import ORIGIN, read_lines
 from tabmill.sources.tables import FILES_PER_BATCH
 from tabmill.storage import store
 
@@ -42,6 +45,13 @@ def study_parser(description: str, input_help: str, train_share: float) -> Argum
     return parser
 
 
+def with_header_option(parser: ArgumentParser) -> ArgumentParser:
+    """For the jobs that call `load_headered_records`."""
+    explanation = "take the columns in their usual order, whatever the header says"
+    parser.add_argument("--by-position", action="store_true", help=explanation)
+    return parser
+
+
 def stream_parser(description: str, input_help: str) -> ArgumentParser:
     parser = ArgumentParser(description=description)
     parser.add_argument("input", help=f"folder in which files of {input_help} arrive")
@@ -68,6 +78,30 @@ def load_records(spark: SparkSession, args: Namespace, layout: CsvLayout, key: s
     return keep_records(records.withColumnRenamed("line_id", key), args.output)
 
 
+def report_headers(lines: DataFrame, layout: CsvLayout, output: str | None) -> set[str]:
+    """Deliver the files with unusual ``headers``, and return the fields that no file has."""
+    files = store(header_audit(lines, layout, keep=["file_path"]))
+    unusual = files.where("NOT is_readable OR size(missing) + size(surplus) > 0")
+    deliver_reports({"headers": unusual}, output)
+    lacks = (F.array_contains("missing", field.header_name) for field in layout.fields)
+    absent = files.agg(*(F.bool_and(F.coalesce(lack, F.lit(True))) for lack in lacks)).first()
+    return {name for name, is_absent in zip(layout.names, absent) if is_absent}
+
+
+def load_headered_records(
+    spark: SparkSession, args: Namespace, layout: CsvLayout, key: str, required: Sequence[str]
+) -> DataFrame:
+    """Like `load_records`, but reports the headers and stops if no file has a required field."""
+    layout = replace(layout, accept_own_names=True, by_position=args.by_position)
+    lines = read_lines(spark, args.input)
+    absent = report_headers(lines, layout, args.output) & set(required)
+    if absent and not args.by_position:
+        names = ", ".join(field.header_name for field in layout.fields if field.name in absent)
+        raise ValueError(f"no file in {args.input} has the columns {names}; see --by-position")
+    records = parse_csv(lines, layout, keep=ORIGIN)
+    return keep_records(records.withColumnRenamed("line_id", key), args.output)
+
+
 def _stored(name: str, table: DataFrame, output: str | None) -> DataFrame:
     return store(table, f"{output}/{name}") if output else table
 

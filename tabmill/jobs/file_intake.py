@@ -1,8 +1,8 @@
 """Load the files of one feed into typed ``records``, and report files with unusual ``headers``."""
 
-from tabmill.jobs.command import batch_parser, deliver, deliver_reports, start_session
+from tabmill.jobs.command import batch_parser, deliver, report_headers, start_session
 from tabmill.plans.uploads import CUSTOMER_JSON, FEEDS
-from tabmill.sources.delimited import header_audit, parse_csv
+from tabmill.sources.delimited import parse_csv
 from tabmill.sources.json_lines import parse_json_lines
 from tabmill.sources.lines import ORIGIN, read_lines
 
@@ -21,9 +21,7 @@ def main(argv: list[str] | None = None) -> None:
         layout = FEEDS[args.feed]
         records = parse_csv(lines, layout, keep=ORIGIN)
         if layout.has_header:
-            files = header_audit(lines, layout, keep=["file_path"])
-            unusual = files.where("NOT is_readable OR size(missing) + size(surplus) > 0")
-            deliver_reports({"headers": unusual}, args.output)
+            report_headers(lines, layout, args.output)
     deliver("records", records, args.output)
 
 

@@ -1,13 +1,22 @@
 """Learn a decision tree for the species of flowers and judge it on held-out samples."""
 
-from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.jobs.command import (
+    deliver_study,
+    load_headered_records,
+    start_session,
+    study_parser,
+    with_header_option,
+)
 from tabmill.plans.flowers import FLOWER_CSV, TRAIN_SHARE, SpeciesStudy
 
+REQUIRED = FLOWER_CSV.names
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = study_parser(__doc__, "flower samples as CSV with a header", TRAIN_SHARE)
-    args = parser.parse_args(argv)
-    samples = load_records(start_session("flower-species"), args, FLOWER_CSV, "sample_id")
+    args = with_header_option(parser).parse_args(argv)
+    spark = start_session("flower-species")
+    samples = load_headered_records(spark, args, FLOWER_CSV, "sample_id", REQUIRED)
     deliver_study(SpeciesStudy.fit(samples, args.train_share), args.output)
 
 

@@ -1,13 +1,22 @@
 """Fit a linear model of fuel economy and judge it on held-out tests."""
 
-from tabmill.jobs.command import deliver_study, load_records, start_session, study_parser
+from tabmill.jobs.command import (
+    deliver_study,
+    load_headered_records,
+    start_session,
+    study_parser,
+    with_header_option,
+)
 from tabmill.plans.fuel import FUEL_CSV, TRAIN_SHARE, FuelEconomyStudy
 
+REQUIRED = ("mpg", "cylinders", "horsepower", "acceleration", "modelyear")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = study_parser(__doc__, "fuel tests as CSV with a header", TRAIN_SHARE)
-    args = parser.parse_args(argv)
-    tests = load_records(start_session("fuel-economy"), args, FUEL_CSV, "test_id")
+    args = with_header_option(parser).parse_args(argv)
+    spark = start_session("fuel-economy")
+    tests = load_headered_records(spark, args, FUEL_CSV, "test_id", REQUIRED)
     deliver_study(FuelEconomyStudy.fit(tests, args.train_share), args.output)
 
 

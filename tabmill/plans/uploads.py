@@ -1,5 +1,6 @@
 """Uploaded files of several feeds, and customer records, read from their raw lines."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tabmill.plans.campaign import CAMPAIGN_CSV
 from tabmill.plans.cars import CAR_CSV
 from tabmill.plans.fuel import FUEL_CSV
 from tabmill.plans.messages import MESSAGE_CSV, score_messages, store_spam_filter, with_spam_label
-from tabmill.plans.ratings import RATING_CSV
+from tabmill.plans.ratings import RATING_CSV, fit_recommender, serve_new_users, usable_ratings
 from tabmill.sources.delimited import Field, header_audit, parse_csv
 from tabmill.sources.json_lines import parse_json_lines
 from tabmill.sources.tables import read_table
@@ -34,9 +35,11 @@ CUSTOMER_JSON = (
 )
 
 
-def _read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "upload_lines")
-    return parse_csv(lines.where(F.col("feed") == feed), FEEDS[feed])
+def _read_feed(
+    spark: SparkSession, data_dir: str, feed: str, by_position: bool = False
+) -> DataFrame:
+    lines = read_table(spark, data_dir, "upload_lines").where(F.col("feed") == feed)
+    return parse_csv(lines, replace(FEEDS[feed], by_position=by_position))
 
 
 @query
@@ -64,6 +67,13 @@ def fuel_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.select("line_id", *FUEL_CSV.names, "bad_cells")
 
 
+@query
+def fuel_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel test files bound by position whatever their header says, noting where it disagrees."""
+    tests = _read_feed(spark, data_dir, "fuel", by_position=True)
+    return tests.select("line_id", *FUEL_CSV.names, "header_matches")
+
+
 @query
 def campaign_csv_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign files with semicolons and quoted text; age and balance as numbers."""
@@ -86,6 +96,15 @@ def rating_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_feed(spark, data_dir, "rating").select("line_id", *RATING_CSV.names)
 
 
+@query
+def rating_new_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the item vectors of all known ratings, and serve the users of the uploaded ones."""
+    model_path = scratch_path(spark, "item-factors")
+    known = usable_ratings(read_table(spark, data_dir, "ratings"))
+    fit_recommender(known).items_only().save(model_path)
+    return serve_new_users(rating_csv_headerless(spark, data_dir), model_path)
+
+
 @query
 def sms_upload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spam filter that all known messages teach, and score the uploaded ones with it."""

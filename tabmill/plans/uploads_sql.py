@@ -19,17 +19,24 @@ _HEADERS = {
 }
 
 
+def _separator(feed: str) -> str:
+    return ";" if feed == "campaign" else ","
+
+
 def _records(feed: str) -> str:
-    separator = ";" if feed == "campaign" else ","
+    separator = _separator(feed)
     return f"""(
         SELECT line_id, file_id, line_no, {csv_fields(separator)} AS f FROM upload_lines
         WHERE feed = '{feed}' AND trim(raw_line, ' ') <> '' AND {well_quoted(separator)})"""
 
 
 def _header_names(feed: str) -> str:
+    separator = _separator(feed)
     return f"""(
-        SELECT DISTINCT file_id, list_transform(f, lambda x: coalesce(lower(x), '')) AS names
-        FROM {_records(feed)} WHERE line_no = 1)"""
+        SELECT DISTINCT file_id,
+            list_transform({csv_fields(separator)}, lambda x: coalesce(lower(x), '')) AS names
+        FROM upload_lines
+        WHERE feed = '{feed}' AND line_no = 1 AND {well_quoted(separator)})"""
 
 
 def _by_header(feed: str) -> str:
@@ -63,6 +70,12 @@ SELECT line_id, {", ".join(f"{number(name)} AS {name}" for name in _FUEL_NUMBERS
     nullif(name, '?') AS car_name, {_BAD_FUEL_CELLS} AS bad_cells
 FROM {_by_header("fuel")} t"""
 
+FUEL_TESTS_BY_POSITION = f"""
+SELECT line_id,
+    {", ".join(f"{number(f'f[{n}]')} AS {name}" for n, name in enumerate(_FUEL_NUMBERS, 1))},
+    nullif(f[8], '?') AS car_name, coalesce(names = {_HEADERS["fuel"]}, false) AS header_matches
+FROM {_records("fuel")} LEFT JOIN {_header_names("fuel")} USING (file_id) WHERE line_no <> 1"""
+
 CAMPAIGN_CONTACTS = f"""
 SELECT line_id, {number("age")} AS age, marital, education, "default" AS in_default,
     {number("balance")} AS balance, loan, y, note

@@ -2,7 +2,7 @@
 
 Spark's CSV source binds a schema by position and takes the header of one file for all files, so
 a delivery with reordered columns is misread without a warning. Here every file is bound by the
-names in its own header.
+names in its own header, unless its layout asks for positions.
 """
 
 from collections.abc import Sequence
@@ -36,6 +36,7 @@ class CsvLayout:
     """A file format. An empty field is null, and so is one that is exactly ``null_token``.
 
     With ``accept_own_names``, a file that lacks a field's header may head it by its ``name``.
+    With ``by_position``, the header is skipped whatever it says, and only compared with the fields.
     """
 
     fields: Sequence[Field]
@@ -43,6 +44,7 @@ class CsvLayout:
     has_header: bool = True
     null_token: str = ""
     accept_own_names: bool = False
+    by_position: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -55,7 +57,7 @@ def _readable(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def header_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file with a readable header: its lower-case names, and where it has each field.
+    """Per file whose first line is well quoted: its lower-case names, and where each field is.
 
     Returns ``file_id``, ``header`` and ``places``, which count from 0; -1 marks a missing field.
     """
@@ -70,7 +72,8 @@ def header_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     first_lines = lines.where("line_no = 1").groupBy("file_id")
     first_lines = first_lines.agg(F.min_by("raw_line", "line_id").alias("raw_line"))
     header = split_fields(lower_case(F.col("raw_line")), layout.separator).alias("header")
-    files = _readable(first_lines, layout).select("file_id", header)
+    is_readable = is_well_quoted(F.col("raw_line"), layout.separator)
+    files = first_lines.where(is_readable).select("file_id", header)
     return files.withColumn("places", F.array(*map(place, layout.fields)).cast("array<int>"))
 
 
@@ -81,26 +84,35 @@ def header_audit(lines: DataFrame, layout: CsvLayout, keep: Sequence[str] = ())
     Both are null where the header is not readable, so that `parse_csv` leaves the file out.
     """
     names = F.lit([field.header_name for field in layout.fields])
+    is_readable, places = F.col("header").isNotNull(), F.col("places")
+    bound = F.transform(places, lambda place: F.get("header", place))
     sizes = lines.groupBy(*keep, "file_id").agg(F.count_if(F.col("line_no") != 1).alias("n_lines"))
     return sizes.join(header_places(lines, layout), "file_id", "left").select(
         *keep,
         "file_id",
         "n_lines",
-        F.col("header").isNotNull().alias("is_readable"),
-        F.array_except(names, "header").alias("missing"),
-        F.array_except("header", names).alias("surplus"),
+        is_readable.alias("is_readable"),
+        F.when(is_readable, F.filter(names, lambda _, field: places[field] < 0)).alias("missing"),
+        F.array_except("header", bound).alias("surplus"),
     )
 
 
 def parse_csv(lines: DataFrame, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
     """Turn a line table into ``line_id``, the typed fields, ``n_fields`` and ``bad_cells``.
 
-    Blank lines and lines with broken quoting give no row, and neither does a file whose header
-    is one of these. Header names match in any case and order. Missing fields are null, surplus
+    Blank lines and lines with broken quoting give no row, and neither does a file whose header is
+    broken or absent. Header names match in any case and order. Missing fields are null, surplus
     ones are ignored, and ``bad_cells`` counts the values that did not convert to their type.
-    ``keep`` names further columns of the lines to pass on.
+    ``keep`` names further columns of the lines to pass on. Binding by position loses no file, and
+    adds ``header_matches``: whether the header lists just the layout's fields, in their order.
     """
-    if layout.has_header:
+    if layout.has_header and layout.by_position:
+        places, keep = range(len(layout.fields)), [*keep, "header_matches"]
+        in_order = (F.col("places") == F.lit(list(places))) & (F.size("header") == len(places))
+        files = header_places(lines, layout).select("file_id", in_order.alias("header_matches"))
+        body = _readable(lines.where("line_no <> 1"), layout)
+        records = Lookup.of(files, ["file_id"]).attach(body, True).fillna(False, "header_matches")
+    elif layout.has_header:
         files = Lookup.of(header_places(lines, layout).drop("header"), ["file_id"])
         records = files.attach(_readable(lines.where("line_no <> 1"), layout))
         places = [F.col("places")[number] for number in range(len(layout.fields))]

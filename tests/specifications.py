@@ -61,6 +61,7 @@ SPECIFICATIONS = {
     ratings.rating_distinct_raters: ratings_sql.RATERS_PER_ITEM,
     uploads.car_csv_by_header: uploads_sql.CARS,
     uploads.fuel_csv_typed: uploads_sql.FUEL_TESTS,
+    uploads.fuel_csv_by_position: uploads_sql.FUEL_TESTS_BY_POSITION,
     uploads.campaign_csv_semicolon: uploads_sql.CAMPAIGN_CONTACTS,
     uploads.sms_csv_headerless: uploads_sql.MESSAGES,
     uploads.rating_csv_headerless: uploads_sql.RATINGS,

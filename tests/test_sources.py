@@ -46,19 +46,26 @@ class TestLenientCsv:
         ["ID,Name,Top-Speed", "1,a,10"],
         ['"top-speed",colour,id,ID', "20,red,2,99"],
         ['id,"name', "3,lost"],
-        ["", "4,lost"],
+        ["", "4,unnamed"],
     )
 
     def test_every_file_is_bound_by_its_own_header(self, table, join_strategy):
         records = parse_csv(table(LINES, line_rows(*self.FILES)), LAYOUT)
-        assert_rows(records.select(*LAYOUT.names), [(1, "a", 10), (2, None, 20)])
+        assert_rows(records.select(*LAYOUT.names), [(1, "a", 10), (2, None, 20), (None,) * 3])
+
+    def test_binding_by_position_loses_no_file(self, table, join_strategy):
+        lines = table(LINES, [*line_rows(*self.FILES), (999, 9, 2, "5,headless")])
+        records = parse_csv(lines, replace(LAYOUT, by_position=True))
+        others = [(20, "red"), (3, "lost"), (4, "unnamed"), (5, "headless")]
+        expected = [(1, "a", True), *((*row, False) for row in others)]
+        assert_rows(records.select("id", "name", "header_matches"), expected)
 
     def test_header_audit(self, table):
         expected = [
             (0, 1, True, [], []),
             (1, 1, True, ["name"], ["colour"]),
             (2, 1, False, None, None),
-            (3, 1, False, None, None),
+            (3, 1, True, ["id", "name", "top-speed"], [""]),
         ]
         assert_rows(header_audit(table(LINES, line_rows(*self.FILES)), LAYOUT), expected)
 
