@@ -4,6 +4,11 @@ The CSV and JSON readers all start from this shape, so files on disk and lines t
 in a table are read by the same rules.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,18 +56,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's ``place`` in its ``block`` of a file, which one task reads in order."""
+    n_seen = Counter()
+    for batch in batches:
+        blocks, places = batch["block"].to_numpy(), np.arange(len(batch))
+        for block, first, size in zip(*np.unique(blocks, return_index=True, return_counts=True)):
+            places[first : first + size] += n_seen[block] - first
+            n_seen[block] += size
+        yield batch.append_column("place", pa.array(places))
+
+
 def stream_lines(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The ``raw_line``s of the text files that arrive under ``path``, as a stream.
 
-    A stream cannot number its lines, so ``line_id`` is a hash of the file's path and the line.
-    ``received_at`` is the file's modification time in UTC.
+    ``line_id`` hashes where the line lies, so repeated lines have different ids. ``received_at`` is
+    the file's modification time in UTC.
     """
-    lines = file_stream_reader(spark, files_per_batch).text(path)
     since_epoch = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
-    return lines.selectExpr(
-        "xxhash64(_metadata.file_path, value) AS line_id",
+    lines = file_stream_reader(spark, files_per_batch).text(path).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
         "value AS raw_line",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS received_at",
     )
+    schema = "block bigint, raw_line string, received_at timestamp_ntz, place bigint"
+    numbered = lines.mapInArrow(_number_lines, schema)
+    return numbered.selectExpr("xxhash64(block, place) AS line_id", "raw_line", "received_at")

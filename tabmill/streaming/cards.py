@@ -30,7 +30,7 @@ def read_default_rates(folder: StreamFolder) -> DataFrame:
         "marriage_name string, education_name string, "
         "total bigint, defaults double, per_default double"
     )
-    return folder.read_latest(schema, ["marriage_name", "education_name"])
+    return folder.read_last_batch(schema)
 
 
 def start_default_scoring(

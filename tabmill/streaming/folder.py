@@ -1,7 +1,7 @@
 """Where a streaming job keeps its progress, its model and its output."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -9,18 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabmill.sources.tables import small_table
+
+# Turns the rows of many batches, each with its ``batch``, into fewer rows of the same columns.
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def latest_by(*keys: str) -> Fold:
+    """The fold of an updating job: for each key, the row of its latest batch."""
+
+    def fold(versions: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*versions.columns), "batch").alias("row")
+        return versions.groupBy(*keys).agg(row).select("row.*")
+
+    return fold
+
 
 @dataclass(frozen=True)
 class StreamFolder:
     """A shared folder that belongs to one job. Starting the job on it again resumes the job.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
-    what has arrived and stops.
+    what has arrived and stops. A job whose batches fold into a current table stores that table
+    every ``snapshot_batches`` batches, so reading it does not get slower as the job ages.
     """
 
     spark: SparkSession
     path: str
     interval: str | None = None
+    snapshot_batches: int = 32
 
     @property
     def output(self) -> str:
@@ -35,16 +52,21 @@ class StreamFolder:
         stream: DataFrame,
         output_mode: str = "append",
         transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        fold: Fold | None = None,
     ) -> StreamingQuery:
         """Store each micro-batch, after ``transform``, exactly once as ``output/batch=<id>``."""
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            target = f"{self.output}/batch={batch_id}"
+            target, snapshot = self._batch(batch_id), self._snapshot(batch_id + 1)
             if self._exists(target):
                 # A replayed batch must still run, or the stream's state would miss its rows.
                 batch.write.format("noop").mode("append").save()
             else:
                 self._publish(target, transform(batch).write.parquet)
+            if fold and (batch_id + 1) % self.snapshot_batches == 0 and not self._exists(snapshot):
+                schema = self.spark.read.parquet(target).schema.toDDL()
+                self._file_system.mkdirs(self._hadoop_path(snapshot).getParent())
+                self._publish(snapshot, fold(self._history(schema, batch_id + 1)).write.parquet)
 
         self._file_system.mkdirs(self._hadoop_path(self.output))
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(store))
@@ -60,11 +82,41 @@ class StreamFolder:
         """Everything that was written."""
         return self.spark.read.schema(schema).parquet(self.output).drop("batch")
 
-    def read_latest(self, schema: str, keys: Sequence[str]) -> DataFrame:
-        """The current table of an updating job: for each key, the row of its latest batch."""
-        versions = self.spark.read.schema(f"{schema}, batch bigint").parquet(self.output)
-        row = F.struct(*versions.drop("batch").columns)
-        return versions.groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+    def read_current(self, schema: str, fold: Fold) -> DataFrame:
+        """The table that all batches fold into."""
+        return fold(self._history(schema, self._count_batches())).drop("batch")
+
+    def read_last_batch(self, schema: str) -> DataFrame:
+        """The current table of a job that writes all of it every time."""
+        return self._read_batches(schema, range(self._count_batches())[-1:]).drop("batch")
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.output}/batch={batch_id}"
+
+    def _snapshot(self, n_batches: int) -> str:
+        return f"{self.path}/snapshots/{n_batches}"
+
+    def _count_batches(self) -> int:
+        """Spark's log keeps only the latest commits, so it is short to list, unlike the output."""
+        pattern = self._hadoop_path(f"{self.path}/checkpoint/commits/[0-9]*")
+        commits = self._file_system.globStatus(pattern)
+        count = max((int(commit.getPath().getName()) + 1 for commit in commits), default=0)
+        return count + self._exists(self._batch(count))
+
+    def _read_batches(self, schema: str, batch_ids: range) -> DataFrame:
+        if not batch_ids:
+            return small_table(self.spark, [], f"{schema}, batch bigint")
+        reader = self.spark.read.schema(f"{schema}, batch bigint").option("basePath", self.output)
+        return reader.parquet(*map(self._batch, batch_ids))
+
+    def _history(self, schema: str, n_batches: int) -> DataFrame:
+        """The rows of the latest snapshot and of the batches after it."""
+        candidates = range(self.snapshot_batches, n_batches + 1, self.snapshot_batches)
+        folded = next((n for n in reversed(candidates) if self._exists(self._snapshot(n))), 0)
+        recent = self._read_batches(schema, range(folded, n_batches))
+        if folded == 0:
+            return recent
+        return recent.union(self.spark.read.schema(recent.schema).parquet(self._snapshot(folded)))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

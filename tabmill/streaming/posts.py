@@ -17,7 +17,7 @@ from tabmill.plans.sentiment import POSITIVE, fit_sentiment, predict_sentiment
 from tabmill.settings import NARROW_ARROW_ROWS, ON_DISK_STATE, SMALL_STATE, session_settings
 from tabmill.sources.tables import read_table, stream_table
 from tabmill.storage import scratch_path
-from tabmill.streaming.folder import StreamFolder
+from tabmill.streaming.folder import StreamFolder, latest_by
 
 POST_SCHEMA = "post_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, post_text string"
 
@@ -50,12 +50,12 @@ def start_window_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
         )
     )
     with session_settings(folder.spark, SMALL_STATE):
-        return folder.store_batches(counts, "update")
+        return folder.store_batches(counts, "update", fold=latest_by("batch_start"))
 
 
 def read_window_counts(folder: StreamFolder) -> DataFrame:
     schema = "batch_start timestamp_ntz, batch_lines bigint, window_lines bigint"
-    return folder.read_latest(schema, ["batch_start"])
+    return folder.read_current(schema, latest_by("batch_start"))
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +85,12 @@ def start_hourly_counts(posts: DataFrame, folder: StreamFolder) -> StreamingQuer
         F.count_if("is_late").alias("n_late"),
     )
     with session_settings(folder.spark, ON_DISK_STATE | NARROW_ARROW_ROWS):
-        return folder.store_batches(counts, "update")
+        return folder.store_batches(counts, "update", fold=latest_by("hour_start"))
 
 
 def read_hourly_counts(folder: StreamFolder) -> DataFrame:
     schema = "hour_start timestamp_ntz, n_lines bigint, n_posts bigint, n_late bigint"
-    return folder.read_latest(schema, ["hour_start"])
+    return folder.read_current(schema, latest_by("hour_start"))
 
 
 def _scorer(labelled: DataFrame, folder: StreamFolder) -> Callable[[DataFrame], DataFrame]:
@@ -115,6 +115,11 @@ def read_scored_posts(folder: StreamFolder) -> DataFrame:
     return folder.read_rows("post_id bigint, received_at timestamp_ntz, sentiment string")
 
 
+def _sum_by_minute(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n", "n_positive"))
+    return parts.groupBy("minute").agg(*sums, F.max("batch").alias("batch"))
+
+
 def start_sentiment_trend(
     posts: DataFrame, labelled: DataFrame, folder: StreamFolder
 ) -> StreamingQuery:
@@ -126,11 +131,13 @@ def start_sentiment_trend(
         is_positive = F.col("sentiment") == POSITIVE
         return minutes.agg(F.count("*").alias("n"), F.count_if(is_positive).alias("n_positive"))
 
-    return folder.store_batches(posts.select("received_at", "post_text"), transform=count_by_minute)
+    arrivals = posts.select("received_at", "post_text")
+    return folder.store_batches(arrivals, transform=count_by_minute, fold=_sum_by_minute)
 
 
 def read_sentiment_trend(folder: StreamFolder) -> DataFrame:
-    minutes = folder.read_rows("minute timestamp_ntz, n bigint, n_positive bigint")
+    schema = "minute timestamp_ntz, n bigint, n_positive bigint"
+    minutes = folder.read_current(schema, _sum_by_minute)
     windows = minutes.groupBy(F.window("minute", WINDOW, BATCH)["start"].alias("window_start"))
     counts = windows.agg(F.sum("n").alias("n_posts"), F.sum("n_positive").alias("n_positive"))
     return counts.withColumn("positive_share", F.col("n_positive") / F.col("n_posts"))

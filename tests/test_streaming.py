@@ -15,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 from tabmill.operators.skew import BROADCAST_LIMIT_SETTING
 from tabmill.plans.cards import known_accounts
 from tabmill.settings import ON_DISK_STATE
+from tabmill.sources.lines import stream_lines
 from tabmill.sources.tables import read_table, stream_files
 from tabmill.streaming import cards, cards_sql, posts, posts_sql
-from tabmill.streaming.folder import StreamFolder
+from tabmill.streaming.folder import StreamFolder, latest_by
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -69,7 +70,7 @@ def inbox(tmp_path):
 @pytest.fixture
 def folder(spark, tmp_path, settings):
     settings("spark.sql.shuffle.partitions", "2")
-    return StreamFolder(spark, f"{tmp_path}/job")
+    return StreamFolder(spark, f"{tmp_path}/job", snapshot_batches=2)
 
 
 def forget_last_commit(folder):
@@ -152,6 +153,48 @@ class TestCounts:
         expected = [(self.at(0), 3, 2, 2), (self.at(60), 2, 2, 0)]
         assert_rows(posts.read_hourly_counts(folder), expected)
 
+    def test_the_trend_counts_each_post_in_three_windows(self, spark, table, inbox, folder):
+        # The posts are made up for the test.
+        times = pa.array([self.at(0), self.at(0.5), self.at(2)], pa.timestamp("us"))
+        arrivals = pa.table({"received_at": times, "post_text": ["great", "dull", "great"]})
+        pq.write_table(arrivals, inbox / "posts.parquet")
+        examples = [("positive", "great"), ("negative", "dull")]
+        labelled = table("sentiment string, post_text string", examples)
+        stream = stream_files(spark, str(inbox), posts.POST_SCHEMA)
+        posts.start_sentiment_trend(stream, labelled, folder).awaitTermination()
+        counts = {-2: (2, 1), -1: (2, 1), 0: (3, 2), 1: (1, 1), 2: (1, 1)}
+        expected = [(self.at(start), n, good, good / n) for start, (n, good) in counts.items()]
+        assert_rows(posts.read_sentiment_trend(folder), expected)
+
+
+def test_repeated_lines_of_text_files_keep_their_own_ids(spark, inbox, folder, settings):
+    settings("spark.sql.files.maxPartitionBytes", "700")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    for name in ("first", "second"):
+        (inbox / name).write_text("good\n" * 500)
+        folder.append_rows(stream_lines(spark, str(inbox))).awaitTermination()
+        forget_last_commit(folder)
+    ids = rows_of(folder.read_rows("line_id bigint"))
+    assert len(set(ids)) == len(ids) == 1000
+
+
+def test_a_long_history_is_read_from_a_snapshot_even_after_a_crash(spark, inbox, folder):
+    folder = StreamFolder(spark, folder.path, snapshot_batches=16)
+    for n in range(50):
+        pq.write_table(pa.table({"key": [n % 20], "n": [n]}), inbox / f"{n}.parquet")
+        os.utime(inbox / f"{n}.parquet", (0, 1000 + n))
+    schema, fold = "key bigint, n bigint", latest_by("key")
+    stream = stream_files(spark, str(inbox), schema, files_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        folder.store_batches(stream, fold=lambda rows: rows.where("1 / n > 0")).awaitTermination()
+    assert_rows(folder.read_current(schema, fold), [(n, n) for n in range(16)])
+
+    folder.store_batches(stream, fold=fold).awaitTermination()
+    current = folder.read_current(schema, fold)
+    assert_rows(current, [(n % 20, n) for n in range(30, 50)])
+    opened = {Path(file).parent.name for file in current.inputFiles()}
+    assert opened == {"48", "batch=48", "batch=49"}
+
 
 def test_a_failed_batch_leaves_no_output_and_is_done_again(spark, inbox, folder):
     pq.write_table(pa.table({"n": [1, 0]}), inbox / "numbers.parquet")
