@@ -58,6 +58,31 @@ class Members(NamedTuple):
     means: np.ndarray
 
 
+def with_silhouette(assigned: DataFrame, clustering: Clustering, members: Members) -> DataFrame:
+    """Add the ``silhouette`` of rows that have a ``cluster_id``, by squared distances.
+
+    The mean squared distance to a cluster's rows is that to their mean plus their variance, so no
+    pairs are needed. It is 0 for a row alone in its cluster, and null if there is no other cluster.
+    """
+    sizes = np.array(members.sizes, float)
+    if np.count_nonzero(sizes) < 2:
+        return assigned.withColumn("silhouette", F.lit(None).cast("double"))
+    off_center = ((members.means - clustering.centers) ** 2).sum(axis=1)
+    variances = np.maximum(members.costs / np.maximum(sizes, 1) - off_center, 0)
+    own, to_means = F.col("cluster_id"), clustering.features.squared_distances(members.means)
+    size = F.lit(sizes)[own]
+
+    def mean_distance(cluster: Column | int) -> Column:
+        return F.col("_to_means")[cluster] + F.lit(variances)[cluster]
+
+    within = F.try_divide(mean_distance(own) * size, size - 1)
+    others = (F.when(own != other, mean_distance(other)) for other in sizes.nonzero()[0].tolist())
+    nearest = F.least(*others)
+    silhouette = F.zeroifnull(F.try_divide(nearest - within, F.greatest(nearest, within)))
+    measured = assigned.withColumn("_to_means", to_means)
+    return measured.select(*assigned.columns, silhouette.alias("silhouette"))
+
+
 class Refinement(NamedTuple):
     centers: np.ndarray
     sizes: list[int]

@@ -10,6 +10,7 @@ from tabmill.functions.numbers import finite_or_null, to_number
 from tabmill.functions.recode import recode
 from tabmill.functions.vectors import all_finite, to_array
 from tabmill.operators.correlation import correlation_matrix
+from tabmill.operators.drift import drift_by_group
 from tabmill.operators.profiling import quantile_cuts
 from tabmill.operators.rates import rate_table
 from tabmill.sources.delimited import CsvLayout, Field
@@ -73,6 +74,11 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("reason", "bad_column").agg(F.count("*").alias("n_lines"))
 
 
+def delivery_drift(accounts: DataFrame, lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """How each feature of each delivered file differs from the known accounts."""
+    return drift_by_group(accounts, store(delivered_accounts(lines, [file])), file, FEATURES)
+
+
 def scorable(accounts: DataFrame, *keep: str) -> DataFrame:
     """The accounts whose features are all finite."""
     return accounts.selectExpr(*keep, *FEATURES).where(all_finite(FEATURES))
@@ -128,6 +134,12 @@ def card_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_counts(rejected_lines(card_lines(spark, data_dir), CARD_CSV))
 
 
+@query
+def card_delivery_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where delivered files differ so much from the known accounts that models may not apply."""
+    return delivery_drift(known_accounts(spark, data_dir), card_lines(spark, data_dir))
+
+
 @query
 def default_rate_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many card holders default, by sex."""

@@ -12,7 +12,7 @@ from tabmill.catalog import query
 from tabmill.functions.numbers import to_number
 from tabmill.functions.recode import recode
 from tabmill.models.features import FeatureColumns
-from tabmill.models.kmeans import Clustering, standardized_points
+from tabmill.models.kmeans import Clustering, standardized_points, with_silhouette
 from tabmill.operators.profiling import column_moments
 from tabmill.operators.projection import select_once
 from tabmill.operators.scaling import Standardizer
@@ -91,6 +91,28 @@ def refine_centers(cars: DataFrame, centers: Centers) -> DataFrame:
     return table.withColumn("rounds", F.lit(refined.iterations))
 
 
+def cluster_silhouettes(cars: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
+    """Each complete car's cluster and silhouette, with its mean in the cluster and overall."""
+    features = car_features(cars)
+    scaler, points = standardized_points(features, FEATURES)
+    clustering = points.cluster(n_clusters)
+    members = points.members(clustering.centers)
+
+    def judged(df: DataFrame) -> DataFrame:
+        return with_silhouette(clustering.assign(df), clustering, members)
+
+    mean = F.expr("sum(silhouette * weight) / sum(weight)")
+    means = dict(judged(points.points).rollup("cluster_id").agg(mean).collect())
+    by_cluster = F.lit([means.get(cluster) for cluster in range(n_clusters)]).cast("array<double>")
+    return judged(scaler.scale(features.dropna())).select(
+        "car_id",
+        "cluster_id",
+        "silhouette",
+        F.get(by_cluster, "cluster_id").alias("cluster_silhouette"),
+        F.lit(means.get(None)).cast("double").alias("mean_silhouette"),
+    )
+
+
 @dataclass(frozen=True)
 class CarClusterStudy:
     """K-means clusters of the standardised cars."""
@@ -144,6 +166,12 @@ def car_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return CarClusterStudy.fit(_cars(spark, data_dir)).clusters()
 
 
+@query
+def car_cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much nearer every car lies to its own of the four clusters than to the next one."""
+    return cluster_silhouettes(_cars(spark, data_dir))
+
+
 @query
 def car_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and sample standard deviation of each feature."""
