@@ -114,7 +114,9 @@ class Scratch:
     def discard(self, *tables: DataFrame) -> None:
         """Remove tables early that nothing will read again."""
         for table in tables:
-            self._folders.pop(table).remove()
+            folder = self._folders.pop(table)
+            folder.remove()
+            atexit.unregister(folder.remove)
 
 
 @contextmanager

@@ -10,6 +10,9 @@ from tests import variants
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of short jobs, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +22,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         # Not UTC, so that a result that depends on the session's zone is noticed.

@@ -21,10 +21,12 @@ from tabmill.jobs import (
     card_stream,
     default_model,
     default_scoring,
+    delivery_drift,
     embedding_classes,
     file_intake,
     flower_species,
     fuel_economy,
+    new_users,
     post_stream,
     rating_prediction,
     rating_split,
@@ -190,6 +192,25 @@ def test_default_scoring_needs_no_accounts_once_trained(work):
     work.assert_result("scores", f"SELECT custid FROM ({scorable})")
     scores = work.result("scores")
     assert list(scores["prediction"]) == list(scores["probability"] > 0.5)
+    assert set(work.result("cutoffs")["cutoff"]) <= set(scores["probability"])
+
+
+def test_delivery_drift(work):
+    work.run(delivery_drift, work.lines("card_lines"), "--baseline", work.parquet("card_accounts"))
+    drift = work.result("drift")
+    assert len(drift) == 23 and drift["file_path"].str.endswith("input.txt").all()
+    assert drift["distance"].between(0, 0.3).all()
+
+
+def test_an_unfamiliar_header_is_refused_or_bound_by_position(work):
+    path = Path(work.csv("flower_samples", FLOWER_CSV))
+    _, body = path.read_text().split("\n", 1)
+    path.write_text(f"Sepal.Length,Sepal.Width,Petal.Length,Petal.Width,Species\n{body}")
+    with pytest.raises(ValueError, match="sepallength, sepalwidth, petallength, petalwidth;"):
+        flower_species.main([str(path)])
+    work.run(flower_species, path, "--by-position")
+    assert len(work.result("headers")["missing"][0]) == 4
+    work.assert_confusion_is_of_test_rows()
 
 
 def test_rating_prediction(work):
@@ -211,6 +232,11 @@ def test_recommendations(work):
     assert set(best["place"]) == {1, 2}
     assert best.merge(work.sql("FROM ratings WHERE isfinite(rating)").to_pandas()).empty
 
+    (work.path / "new.csv").write_text(f"1,{best['item_id'][0]},9\n1,-5,9\n2,-5,9\n")
+    work.run(new_users, work.path / "new.csv", "--model", model, "--top", 2)
+    expected = "SELECT 1 AS user_id, 1 AS n_ratings, unnest([NULL, 1, 2]) AS place"
+    work.assert_result("scores", expected)
+
 
 def test_file_intake_of_json_lines(work):
     work.run(file_intake, work.lines("customer_lines"), "--feed", "customer")

@@ -1,4 +1,4 @@
-"""The queries without a SQL specification, on hand-built tables whose answers are plain to see.
+"""Queries on hand-built tables whose answers are plain to see.
 
 Every table also holds odd rows. All rows, and the damage in them, are made up for the tests.
 """
@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from tabmill.plans import (
     campaign,
@@ -22,8 +23,10 @@ from tabmill.plans import (
     messages,
     ratings,
     sentiment,
+    uploads,
 )
-from tests.support import accuracy
+from tabmill.sources.tables import read_table
+from tests.support import accuracy, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -195,3 +198,93 @@ def test_users_are_recommended_exactly_what_they_have_not_rated(store, run):
     result = run(ratings.rating_top_items)
     expected = [(user, 2**40 + item) for user in range(4) for item in range(user)]
     assert sorted(zip(result["user_id"], result["item_id"])) == expected
+
+
+def test_a_long_tail_of_spellings_is_numbered_and_learned(store, run):
+    rows = [(1.0 + n % 2, 1.0, 1.0, 1.0, "ab"[n % 2]) for n in range(600)]
+    rows += [(None if n % 10 else 9.0, 1.0, 1.0, 1.0, f"typo {n:05}") for n in range(12_000)]
+    rows += [(None, 1.0, 1.0, 1.0, "never measured")] * 400
+    measurements = ", ".join(f"{name} double" for name in flowers.MEASUREMENTS)
+    store("flower_samples", f"{measurements}, species string", rows, key="sample_id")
+    result = run(flowers.species_tree_job)
+    labels = dict(zip(result["species"], result["label"]))
+    assert len(result) == 1800
+    assert (labels["a"], labels["b"], labels["typo 11990"]) == (1, 2, 11_993)
+    assert list(result["prediction"]) == [labels[name] for name in result["predicted_species"]]
+    assert accuracy(result.query("label < 3")) == 1
+
+
+def test_vectors_with_over_ten_thousand_labels(store, run):
+    rows = [([float(n % 2)] * 64, -1 - n % 2) for n in range(400)]
+    rows += [([5.0] * 64, n) for n in range(10_500)]
+    store("embeddings", "embedding array<float>, label int", rows, key="vec_id")
+    result = run(embeddings.embedding_pca_forest)
+    assert sorted(result["label"]) == sorted(label for _, label in rows)
+    assert set(result["prediction"]) <= set(result.query("split == 'train'")["label"])
+    assert accuracy(result.query("label < 0")) == 1
+
+
+def test_unusable_accounts_change_no_prediction(spark, small_dir, tmp_path):
+    accounts = read_table(spark, small_dir, "card_accounts")
+    unusable = accounts.withColumn("age", F.explode(F.array_repeat(F.lit(math.nan), 60)))
+    accounts.union(unusable).write.parquet(f"{tmp_path}/card_accounts.parquet")
+    expected = rows_of(card_models.default_forest_predictions(spark, small_dir))
+    assert_rows(card_models.default_forest_predictions(spark, str(tmp_path)), expected)
+
+
+class TestEightAccounts:
+    # Sex, education, marriage, age, the delay in each of the first three months, and the label.
+    ROWS = (
+        ("M", 1.0, 1.0, 25.0, 1.0, 1.0),
+        (" 1", 1.0, 1.0, 35.0, -3.0, 0.0),
+        ("1.0", 2.0, 2.0, 45.0, 5.0, 0.0),
+        ("F", 3.0, 2.0, 46.0, 7.0, 1.0),
+        ("m", 6.0, 3.0, 30.0, None, 1.0),
+        (None, None, None, 30.0, math.nan, 0.0),
+        ("2", 3.0, 2.0, None, 0.0, None),
+        ("2", 3.0, 2.0, None, 0.0, 0.0),
+    )
+
+    @pytest.fixture
+    def result(self, spark, store, tmp_path):
+        names = ["education", "marriage", "age", *cards.DELAYS, "defaulted"]
+        schema = f"sex string, {', '.join(f'{name} double' for name in names)}"
+        rows = [(*row[:4], *[row[4]] * 3, *[0.0] * 3, row[5]) for row in self.ROWS]
+        store("card_accounts", schema, rows, key="custid")
+        return lambda query: query(spark, str(tmp_path))
+
+    def test_rates_by_sex(self, result):
+        assert_rows(result(cards.default_rate_by_sex), [("Male", 3, 1, 33), ("Female", 5, 2, 40)])
+
+    def test_rates_by_marriage_and_education(self, result):
+        expected = [("Single", "Graduate", 2, 1, 50), ("Married", "University", 1, 0, 0)]
+        expected += [("Married", "High School", 3, 1, 33), ("Others", "Others", 2, 1, 50)]
+        assert_rows(result(cards.default_rate_by_marriage_education), expected)
+
+    def test_mean_delays_round_half_to_even(self, result):
+        expected = [(0, 3, 1, 33), (2, 2, 0, 0), (4, 1, 1, 100), (None, 2, 1, 50)]
+        assert_rows(result(cards.default_rate_by_pay_delay), expected)
+
+    def test_ages_round_half_to_the_even_ten(self, result):
+        bands = result(card_segments.card_demographics_scaled).selectExpr("custid", "features[3]")
+        assert_rows(bands, [(0, 20), (1, 40), (2, 40), (3, 50)])
+
+
+def test_the_make_is_the_first_word_in_lower_case(store, run):
+    names = ["Škoda 100", "  ŠKODA", "škoda-x 1", "ford\tt", "? x", "", " ", None]
+    numbers = [field.name for field in fuel.FUEL_CSV.fields[:-1]]
+    rows = [(*["4"] * len(numbers), name) for name in names]
+    store("fuel_tests", ", ".join(f"{n} string" for n in fuel.FUEL_CSV.names), rows, key="test_id")
+    result = run(fuel.mpg_regression_by_make)
+    assert dict(zip(result["make"], result["n"])) == {"škoda": 2, "škoda-x": 1, "ford\tt": 1}
+    assert result["r2"].isna().all()
+
+
+def test_only_a_bare_comma_cuts_a_message(store, run):
+    lines = ["spam,win, now", 'ham,"yes, later"', "ham,fine,", "Spam,ok"]
+    rows = [("sms", 1, line_no, line) for line_no, line in enumerate(lines, start=1)]
+    schema = "feed string, file_id bigint, line_no bigint, raw_line string"
+    store("upload_lines", schema, rows, key="line_id")
+    expected = [[1, "win", True], [0, "yes, later", False], [0, "fine", True], [0, "ok", False]]
+    result = run(uploads.sms_csv_headerless).set_index("line_id").sort_index()
+    assert result.values.tolist() == expected

@@ -1,7 +1,6 @@
 """The general operators, on small rows and against brute force."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -11,13 +10,14 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tabmill.functions.vectors import all_finite
-from tabmill.operators import indexing, terms
+from tabmill.operators import terms
 from tabmill.operators.copies import identify_rows, number_copies, tally
 from tabmill.operators.correlation import correlation_matrix, label_correlations
-from tabmill.operators.evaluation import confusion_matrix, regression_scores
-from tabmill.operators.indexing import ClassIndex, ValueIndex
+from tabmill.operators.drift import drift_by_group
+from tabmill.operators.evaluation import confusion_matrix, cutoff_curve, regression_scores
+from tabmill.operators.indexing import ValueIndex
 from tabmill.operators.profiling import cast_audit, column_moments, quantile_cuts, schema_profile
-from tabmill.operators.ranking import rank_rows
+from tabmill.operators.ranking import rank_rows, running_totals
 from tabmill.operators.rates import rate_table
 from tabmill.operators.scaling import Standardizer
 from tabmill.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, Salting
@@ -142,18 +142,46 @@ class TestIndexing:
 
     def test_classes_are_ordered_as_mllib_orders_them(self, names):
         indexer = StringIndexer(inputCol="name", outputCol="number").fit(names)
-        assert ClassIndex.fit(names, "name").classes == indexer.labels == self.IN_ORDER
+        ranked = ValueIndex.fit(names, "name").table.orderBy("index").collect()
+        assert [row.value for row in ranked] == indexer.labels == self.IN_ORDER
 
-    def test_an_unknown_class_is_null(self, names, table):
-        classes = ClassIndex.fit(names, "name")
+    def test_an_unknown_class_is_null(self, names, table, join_strategy):
+        index = ValueIndex.fit(names, "name")
         df = table("name string, number int", [("a", 2), ("new", 5), (None, None)])
-        result = df.select(classes.encode("name"), classes.decode("number"))
+        result = index.decode(index.encode(df, "name", "name"), "number", "number", recount=True)
         assert_rows(result, [(2, "a"), (None, None), (None, None)])
 
-    def test_too_many_classes_are_refused(self, names, monkeypatch):
-        monkeypatch.setattr(indexing, "MAX_CLASSES", 4)
-        with pytest.raises(ValueError, match="too many"):
-            ClassIndex.fit(names, "name")
+
+def test_running_totals_continue_across_partitions(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    totals = running_totals(spark.range(500), ["id"], {"n": F.lit(1), "half": F.col("id") / 2})
+    assert_rows(totals, [(n, n, n * (n - 1) / 4) for n in range(500)])
+
+
+def test_cutoff_curve(table):
+    rows = [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0), (0.1, 0), (None, 1), (0.3, 2), (0.3, None)]
+    scores, auc = table("score double, label int", rows), 5.5 / 6
+    expected = [(0.9, 1, 0, 1, 0.5, 0), (0.5, 2, 1, 2 / 3, 1, 1 / 3), (0.1, 2, 3, 0.4, 1, 1)]
+    assert_rows(cutoff_curve(scores, "score"), [(*row, auc) for row in expected])
+    assert_rows(cutoff_curve(scores.where("score < 0.2"), "score"), [(0.1, 0, 2, 0, None, 1, None)])
+
+
+def test_drift(table, join_strategy):
+    schema = "a double, constant double, unknown double"
+    baseline = table(schema, [(value, 0.1, math.nan) for value in (1.0, 2.0, 2.0, 3.0)])
+    rows = [("x", 2.0, 0.1, 1.0), ("x", 2.0, None, 1.0)]
+    rows += [("y", 2.5, 7.0, None), ("y", 9.5, 0.1, None)]
+    files = table(f"file string, {schema}", rows)
+    result = drift_by_group(baseline, files, "file", baseline.columns)
+    expected = [
+        ("x", "a", 2, 4, 0, 0.25),
+        ("x", "constant", 1, 4, None, 0),
+        ("x", "unknown", 2, 0, None, None),
+        ("y", "a", 2, 4, 4 / (2 / 3) ** 0.5, 0.75),
+        ("y", "constant", 2, 4, None, 0.5),
+        ("y", "unknown", 0, 0, None, None),
+    ]
+    assert_rows(result, expected)
 
 
 def test_ranks_have_no_gaps_across_partitions(spark, settings):
@@ -192,12 +220,12 @@ class TestCopies:
         result = numbered.agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"))
         assert_rows(result, [(None, 3, 3, 0, 2), ("a", 50_000, 50_000, 0, 49_999)])
 
-    def test_only_a_crowd_of_copies_is_told_apart(self, spark):
-        rows = spark.range(9000).selectExpr("if(id < 3000, -1, id DIV 2) AS value")
-        numbers = identify_rows(rows, "n").groupBy("value").agg(F.count_distinct("n"))
-        counts = dict(rows_of(numbers))
-        assert counts.pop(-1) == 3000
-        assert Counter(counts.values())[1] > 0.99 * len(counts)
+    def test_copies_are_told_apart_and_a_crowd_of_them_moves_no_other_row(self, spark):
+        rows = spark.range(6000).selectExpr("id DIV 2 AS value")
+        alone = rows_of(identify_rows(rows, "n"))
+        beside_a_crowd = identify_rows(rows.union(spark.range(30_000).select(F.lit(-1))), "n")
+        assert beside_a_crowd.select("n").distinct().count() == 36_000
+        assert_rows(beside_a_crowd.where("value >= 0"), alone)
 
     def test_wide_rows_can_be_renamed_afterwards(self, spark):
         names = [f"x{place}" for place in range(40)]

@@ -1,10 +1,14 @@
 """What holds for every ready-made query."""
 
 import re
+from configparser import ConfigParser
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tabmill.catalog import all_queries
 from tabmill.plans import card_models, cards, embeddings, fuel, messages, uploads
@@ -35,11 +39,39 @@ FIXED_SIZES = {
 }
 
 
+@pytest.fixture(scope="module")
+def promised_columns():
+    schemas = ConfigParser()
+    schemas.read(Path(__file__).with_name("result_schemas.ini"))
+    return {name: " ".join(columns.split()) for name, columns in schemas["columns"].items()}
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all that a query stores or collects on the way to its result."""
+    seen = []
+
+    def record(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def recording(self, *args, **options):
+            seen.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    for action in ("checkpoint", "collect", "toArrow"):
+        record(DataFrame, action, lambda df: df)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return seen
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty_dir, name):
+def test_columns_and_plans_on_empty_tables(spark, empty_dir, promised_columns, plans, name):
     result = all_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert ", ".join(map(" ".join, result.dtypes)) == promised_columns[name]
     assert result.toArrow().num_rows == FIXED_SIZES.get(name, 0)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 @pytest.mark.parametrize("query", [q for q in all_queries().values() if q not in SPECIFICATIONS])

@@ -1,11 +1,20 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tabmill.storage import CHECKPOINT_SETTING, cached, checkpoint_root, scratch_path, store
+from tabmill.storage import (
+    CHECKPOINT_SETTING,
+    Scratch,
+    cached,
+    checkpoint_root,
+    scratch_path,
+    store,
+)
+from tests.support import plan_of
 
 
 def cluster_session(settings):
@@ -44,3 +53,26 @@ def test_a_cache_is_released_after_a_failure(spark):
         assert rows.storageLevel.useMemory
         raise ZeroDivisionError
     assert not rows.storageLevel.useMemory
+
+
+def test_scratch_tables_and_nothing_else_are_removed_when_their_work_ends(spark, tmp_path):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        early, late = scratch.store(spark.range(3)), scratch.store(spark.range(4))
+        named = store(late, f"{tmp_path}/result")
+        scratch.discard(early)
+        assert exists(late) and not exists(early)
+        with pytest.raises(KeyError):
+            scratch.discard(named)
+        raise ZeroDivisionError
+    assert exists(named) and not exists(late)
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_name(spark):
+    with Scratch(spark) as scratch:
+        counts = scratch.store_bucketed(spark.range(20), "id", 4).groupBy("id").count()
+        assert "Exchange" not in plan_of(counts)
+        assert len(counts.collect()) == 20
+        assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

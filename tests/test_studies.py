@@ -26,6 +26,8 @@ from tabmill.plans import (
     messages_sql,
     ratings,
     sentiment,
+    uploads,
+    uploads_sql,
 )
 from tabmill.sources.tables import small_table
 from tests import brute_force
@@ -188,6 +190,19 @@ class TestCars:
         sizes = result.groupby("cluster_id")["car_id"].transform("size")
         assert_array_equal(result["cluster_size"], sizes)
 
+    def test_silhouettes_equal_those_from_all_pairs(self, run, points):
+        result = run(cars.car_cluster_silhouette).sort_values("car_id")
+        clusters = run(cars.car_clustering_job).sort_values("car_id")["cluster_id"].to_numpy()
+        assert_array_equal(result["cluster_id"], clusters)
+        is_member = clusters[:, None] == np.arange(cars.N_CLUSTERS)
+        sums = np.array([((points - point) ** 2).sum(axis=1) @ is_member for point in points])
+        means = sums / (is_member.sum(axis=0) - is_member)
+        within, nearest = means[is_member], np.where(is_member, np.inf, means).min(axis=1)
+        assert_allclose(result["silhouette"], (nearest - within) / np.maximum(within, nearest))
+        by_cluster = result.groupby("cluster_id")["silhouette"].transform("mean")
+        assert_allclose(result["cluster_silhouette"], by_cluster)
+        assert_allclose(result["mean_silhouette"], result["silhouette"].mean())
+
     def test_refined_centers(self, run, points, units):
         means, stddevs = units
         start = (cars.TYPICAL_CARS - means) / stddevs
@@ -253,6 +268,20 @@ class TestCardHolders:
             assert (values.searchsorted(cuts["cut_value"], "left") <= wanted + slack).all()
             assert (values.searchsorted(cuts["cut_value"], "right") >= wanted - slack).all()
 
+    def test_drift_of_delivered_files(self, run, sql):
+        known, result = sql(cards_sql.KNOWN_ACCOUNTS), run(cards.card_delivery_drift_job)
+        delivered = sql(f"FROM ({cards_sql.DELIVERED_ACCOUNTS}) JOIN card_lines USING (line_id)")
+        files = dict(list(delivered.groupby("file_id")))
+        assert len(result) == len(files) * len(cards.FEATURES)
+        for row in result.itertuples():
+            sides = files[row.file_id], known
+            ours, theirs = (np.sort(side[row.feature].dropna()) for side in sides)
+            points = np.concat([ours, theirs])
+            shares = [side.searchsorted(points, "right") / len(side) for side in (ours, theirs)]
+            shift = (ours.mean() - theirs.mean()) / theirs.std(ddof=1)
+            expected = [len(ours), len(theirs), shift, abs(shares[0] - shares[1]).max()]
+            assert_allclose(row[3:], expected, atol=1e-9)
+
     def test_segments(self, run, sql):
         result = run(card_segments.card_holder_segments)
         demographics = result[list(card_segments.DEMOGRAPHICS)].to_numpy()
@@ -359,6 +388,22 @@ class TestDefaultModels:
         assert mean_accuracy.min() > majority_share(examples)
         assert_array_equal(result["is_best"], result["max_depth"] == mean_accuracy.idxmax())
 
+    def test_the_stored_forest_on_delivered_accounts(self, run, sql):
+        stated = sql(f"SELECT line_id, defaulted AS label FROM ({cards_sql.DELIVERED_ACCOUNTS})")
+        scored = run(card_models.default_forest_delivery_scoring).merge(stated)
+        scored = scored.query("label in (0, 1)")
+        assert accuracy(scored) >= majority_share(scored) + 0.02
+
+        good, bad = (scored["probability"][scored["label"] == label].to_numpy() for label in (0, 1))
+        auc = np.mean([np.mean(good < score) + np.mean(good == score) / 2 for score in bad])
+        expected = [
+            (cutoff, hits, alarms, hits / (hits + alarms), hits / len(bad), alarms / len(good), auc)
+            for cutoff in np.unique(scored["probability"])
+            for hits, alarms in [(sum(bad >= cutoff), sum(good >= cutoff))]
+        ]
+        assert_allclose(run(card_models.default_cutoff_job).sort_values("cutoff"), expected)
+        assert auc >= 0.8
+
     def test_study_of_raw_lines(self, run, sql):
         usable = cards_sql.with_feature_list(cards_sql.DELIVERED_ACCOUNTS)
         lines = sql(f"SELECT * FROM ({usable}) WHERE defaulted IN (0, 1) ORDER BY line_id")
@@ -504,3 +549,33 @@ class TestRatings:
             )
         ]
         assert_rows(ratings.rating_top_items(spark, data_dir), expected)
+
+    def test_similar_items(self, run, factors):
+        ids, vectors = list(factors["item"]), np.stack(list(factors["item"].values()))
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = dict(zip(ids, vectors / np.where(norms > 0, norms, 1)))
+        everything, result = np.stack(list(units.values())), run(ratings.rating_similar_items)
+        assert len(result) == 10 * len(ids)
+        for item, rows in result.sort_values("place").groupby("item_id"):
+            cosines = np.delete(everything @ units[item], ids.index(item))
+            assert_allclose(rows["similarity"], np.sort(cosines)[:-11:-1], atol=1e-9)
+            listed = [units[other] @ units[item] for other in rows["similar_item_id"]]
+            assert_allclose(rows["similarity"], listed, atol=1e-9)
+
+    def test_new_users(self, run, sql, factors):
+        uploaded = sql(f"FROM ({uploads_sql.RATINGS}) WHERE COLUMNS(*) IS NOT NULL")
+        items, users = factors["item"], {}
+        used = uploaded[uploaded["item_id"].isin(items)]
+        for user, rows in used.groupby("user_id"):
+            rated = np.stack([items[item] for item in rows["item_id"]])
+            users[user] = brute_force.best_factors(rated, rows["rating"])
+        pairs, counts = set(zip(used["user_id"], used["item_id"])), Counter(used["user_id"])
+        expected = [(user, 0, item, users[user] @ items[item]) for user, item in pairs]
+        expected += brute_force.top_items(users, items, pairs, 10)
+
+        result = run(uploads.rating_new_user_job).fillna({"place": 0})
+        result = result.sort_values(["user_id", "place", "item_id"])
+        assert_allclose(result["score"], [score for *_, score in sorted(expected)], atol=1e-8)
+        assert list(result["n_ratings"]) == [counts[user] for user in result["user_id"]]
+        products = np.stack(result["user_factors"]) * np.stack(result["item_factors"])
+        assert_allclose(products.sum(axis=1), result["score"], atol=1e-8)
