@@ -104,7 +104,7 @@ def candidate_parts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     scoped = let(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks)))
     matches = docs.select("doc_id", row_key(docs).alias("row_key"), scoped.alias("found"))
     matches = matches.select("doc_id", "row_key", F.posexplode_outer("found")).where("pos >= 0")
-    once = matches.repartition("row_key").distinct().select("doc_id", "row_key", "pos", "col.*")
+    once = matches.distinct().repartition("row_key").select("doc_id", "row_key", "pos", "col.*")
 
     end = F.sum("advance").over(Window.partitionBy("row_key", "rank").orderBy("pos"))
     placed = once.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
