@@ -26,6 +26,17 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Collection(NamedTuple):
+    """Statistics of all entries, of which an index may hold a part.
+
+    ``holders`` counts the entries with each of the index's terms, which ascend as unsigned numbers.
+    """
+
+    n_entries: int
+    mean_size: float
+    holders: np.ndarray
+
+
 class Bm25Index(NamedTuple):
     """Each term's posting list as *cells*, one for every block of entries in which it occurs.
 
@@ -42,15 +53,15 @@ class Bm25Index(NamedTuple):
     n_blocks: int
 
     @classmethod
-    def build(cls, entries: Words) -> Self:
+    def build(cls, entries: Words, collection: Collection) -> Self:
         """Index at least one entry, none of them empty."""
         n_entries, n_blocks = len(entries.sizes), -(-len(entries.sizes) // BLOCK)
         terms, numbers = np.unique(entries.hashes, return_inverse=True)
         postings, counts = np.unique(numbers * n_entries + entries.text_numbers, return_counts=True)
         term, entry = np.divmod(postings, n_entries)
-        holders = np.bincount(term)[term]
-        idf = np.log1p((n_entries - holders + 0.5) / (holders + 0.5))
-        length = entries.sizes[entry] / entries.sizes.mean()
+        holders = collection.holders[term]
+        idf = np.log1p((collection.n_entries - holders + 0.5) / (holders + 0.5))
+        length = entries.sizes[entry] / collection.mean_size
         weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
 
         cells, cell = np.unique(term * n_blocks + entry // BLOCK, return_inverse=True)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tabmill.arrays import bounds_of, spans
-from tabmill.llm.bm25 import Bm25Index
+from tabmill.arrays import cut, spans
+from tabmill.llm.bm25 import Bm25Index, Collection
 from tabmill.llm.documents import text_of
 from tabmill.llm.words import LETTERS_AND_DIGITS, Words, chunks, fold_unicode
 from tabmill.operators.ranking import running_totals
@@ -30,7 +31,7 @@ from tabmill.storage import materialize
 ENTRY_WORDS = 64
 
 # An index is built from items of this many bytes, plus one item. A larger benchmark is searched
-# part by part, each with the term statistics of its own items.
+# part by part, with the same scores.
 INDEX_BYTES = 4 * 2**20
 
 _LEAKS = pa.list_(
@@ -76,26 +77,39 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(fold_unicode(texts), LETTERS_AND_DIGITS)
 
 
-class _Benchmark:
-    """Some items, indexed and ready to be verified."""
+class _Items(NamedTuple):
+    """The ``words`` of some items, and the same words as the ``entries`` of an index."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        self.rule, self.item_ids = rule, items["item_id"].to_pylist()
-        whole = pc.binary_join_element_wise(items["question"], items["answer"], " ")
-        self.words = _words(whole.combine_chunks())
-        self.question_sizes = _words(items["question"].combine_chunks()).sizes
-        self.runs = self.words.shingles(rule.run_words)
-        self.run_bounds = self.runs.bounds
+    words: Words
+    question_sizes: np.ndarray
+    entries: Words
+    item_of_entry: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, rule: LeakRule) -> Self:
+        questions, answers = (items[part].combine_chunks() for part in ("question", "answer"))
+        words = _words(pc.binary_join_element_wise(questions, answers, " "))
+        question_sizes = _words(questions).sizes
 
         # A question or answer that can count on its own must also be retrieved on its own.
-        sizes, answer_sizes = self.words.sizes, self.words.sizes - self.question_sizes
-        is_split = np.minimum(self.question_sizes, answer_sizes) >= rule.telling_words
-        parts = np.column_stack([sizes - answer_sizes * is_split, answer_sizes * is_split]).ravel()
+        answer_sizes = words.sizes - question_sizes
+        apart = answer_sizes * (np.minimum(question_sizes, answer_sizes) >= rule.telling_words)
+        parts = np.column_stack([words.sizes - apart, apart]).ravel()
         n_entries = -(-parts // ENTRY_WORDS)
         part_of = np.repeat(np.arange(len(parts)), n_entries)
         entry_sizes = (parts[part_of] + spans(0, n_entries)) // n_entries[part_of]
-        self.item_of = part_of // 2
-        self.index = Bm25Index.build(Words(self.words.hashes, entry_sizes)) if sizes.any() else None
+        return cls(words, question_sizes, Words(words.hashes, entry_sizes), part_of // 2)
+
+
+class _Benchmark:
+    """Some items, indexed and ready to be verified."""
+
+    def __init__(self, items: pa.Table, collection: Collection, rule: LeakRule):
+        self.rule, self.item_ids = rule, items["item_id"].to_pylist()
+        self.words, self.question_sizes, entries, self.item_of = _Items.of(items, rule)
+        self.runs = self.words.shingles(rule.run_words)
+        self.run_bounds = self.runs.bounds
+        self.index = Bm25Index.build(entries, collection) if len(entries.sizes) else None
 
     def _retrieve(self, docs: Words) -> dict[int, dict[int, float]]:
         """For each document with hits, the best score of each item among its passages."""
@@ -152,6 +166,29 @@ def _leak_finder(benchmark: _Benchmark) -> Callable[[DataFrame], Column]:
     return lambda docs: leaks(F.make_valid_utf8(text_of(docs["text"])))
 
 
+def _collections(items: DataFrame, rule: LeakRule) -> Callable[[int], Collection]:
+    """Count over all items, and give the statistics that the index of each ``part`` needs."""
+
+    def entries_of(part: pa.Table) -> pa.Table:
+        entries = _Items.of(part, rule).entries
+        terms = cut(entries.hashes.view(np.int64), entries.bounds)
+        return pa.table({"part": pa.repeat(part["part"][0], len(terms)), "terms": terms})
+
+    schema = "part bigint, terms array<bigint>"
+    entries = materialize(items.groupBy("part").applyInArrow(entries_of, schema))
+    n_entries, mean_size = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    postings = entries.select("part", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = F.count("*").alias("holders"), F.collect_set("part").alias("parts")
+    terms = materialize(postings.groupBy("term").agg(*counts))
+
+    def collection(part: int) -> Collection:
+        own = terms.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        ascending = np.argsort(own["term"].to_numpy().view(np.uint64))
+        return Collection(n_entries, mean_size, own["holders"].to_numpy()[ascending])
+
+    return collection
+
+
 def _leak_finders(
     items: DataFrame, rule: LeakRule, index_bytes: int
 ) -> Iterator[Callable[[DataFrame], Column]]:
@@ -161,9 +198,10 @@ def _leak_finders(
     n_bytes = F.octet_length("question") + F.octet_length("answer") + 8
     placed = running_totals(distinct, distinct.columns, {"start": n_bytes})
     numbered = materialize(placed.withColumn("part", F.expr(f"start div {index_bytes}")))
+    collection_of = _collections(numbered, rule)
     for part in sorted(numbered.agg(F.collect_set("part")).first()[0]) or [0]:
         own = numbered.where(F.col("part") == part).toArrow().sort_by("start")
-        yield _leak_finder(_Benchmark(own, rule))
+        yield _leak_finder(_Benchmark(own, collection_of(part), rule))
 
 
 def find_leaks(

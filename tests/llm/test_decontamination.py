@@ -7,12 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabmill.llm.bm25 import B, K1, Bm25Index
+from tabmill.llm.bm25 import B, K1, Bm25Index, Collection
 from tabmill.llm.decontamination import drop_leaks, find_leaks, split_answers
 from tabmill.llm.queries import benchmark_leaks
 from tabmill.llm.words import Words
 from tests.llm.support import DOCS, edited, prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -35,7 +35,9 @@ def test_the_pruned_search_finds_all_that_scoring_every_entry_finds(threshold):
     entries = [(rng.zipf(1.3, rng.integers(1, 30)) % 400).tolist() for _ in range(101)]
     queries = [(rng.zipf(1.3, 80) % 400).tolist() + entries[i] * (i % 2) for i in range(60)]
     sizes = np.array(list(map(len, entries)))
-    index = Bm25Index.build(Words(np.concat(entries).astype(np.uint64), sizes))
+    _, holders = np.unique([term for entry in entries for term in set(entry)], return_counts=True)
+    collection = Collection(len(entries), sizes.mean(), holders)
+    index = Bm25Index.build(Words(np.concat(entries).astype(np.uint64), sizes), collection)
     terms = index.term_numbers(np.concat(queries).astype(np.uint64))
     numbers = np.repeat(np.arange(len(queries)), list(map(len, queries)))
     hits = index.search(numbers[terms >= 0], terms[terms >= 0], threshold)
@@ -72,6 +74,15 @@ def test_items_of_any_length_are_found_at_any_place(table, index_bytes):
     assert_rows(leaks, [(doc_id, doc_id % 5, 1.0, 1.0, 1.0) for doc_id in range(330)])
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut(table):
+    rows = [(i, prose(i, 40, n_distinct=300), None) for i in range(30)]
+    items = table(ITEMS, rows)
+    docs = table(DOCS, [(i, edited(text, [5, 25])) for i, text, _ in rows])
+    whole = rows_of(find_leaks(docs, items))
+    assert len({score for _, _, score, *_ in whole}) == len(rows)
+    assert_rows(find_leaks(docs, items, index_bytes=3000), whole)
+
+
 def test_retrieved_items_are_verified(table):
     question, answer = prose("question", 40), prose("answer", 20)
     docs = [
