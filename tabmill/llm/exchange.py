@@ -6,13 +6,14 @@ packed row per *bucket*, a range of keys. The bucket's task answers in the order
 the keys do not travel back. However frequent a key is, it arrives at most once per shard.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from tabmill.arrays import bounds_of
 from tabmill.operators.skew import shuffle_partitions
@@ -52,11 +53,11 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 def requests(
     shard: int, keys: np.ndarray, n_buckets: int, counts: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """A shard's questions about its ascending, distinct keys. `add_up` needs their ``counts``."""
+    """Address ascending, distinct keys to their buckets, each with a column of ``counts``."""
     buckets = (((keys >> 32) * np.uint64(n_buckets)) >> 32).astype(np.int32)
     bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
     parts = list(map(slice, bounds[:-1], bounds[1:]))
-    packed_counts = [None if counts is None else pack(counts[part]) for part in parts]
+    packed_counts = [None if counts is None else pack(counts[..., part]) for part in parts]
     return pa.record_batch(
         {
             "shard": np.full(len(parts), shard, np.int64),
@@ -79,45 +80,63 @@ def dealt_by(df: DataFrame, number: str) -> GroupedData:
     return df.repartitionById(shuffle_partitions(df.sparkSession), number).groupBy(number)
 
 
-def _asked_keys(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [unpack_keys(packed) for packed in asked["keys"].to_pylist()]
-    return np.concat([np.empty(0, np.uint64), *keys]), bounds_of([len(part) for part in keys])
+class Arrivals(NamedTuple):
+    """The requests that have reached a bucket. ``keys`` and ``counts`` run through all of them."""
 
+    rows: pa.Table
+    keys: np.ndarray
+    sizes: list[int]
 
-def _replies(asked: pa.Table, bounds: np.ndarray, facts: np.ndarray) -> pa.Table:
-    packed = [pack(facts[:, start:end]) for start, end in zip(bounds, bounds[1:])]
-    return asked.select(["shard", "bucket"]).append_column("answers", pa.array(packed, pa.binary()))
+    @classmethod
+    def of(cls, rows: pa.Table) -> Self:
+        keys = [unpack_keys(packed) for packed in rows["keys"].to_pylist()]
+        return cls(rows, np.concat([np.empty(0, np.uint64), *keys]), list(map(len, keys)))
+
+    def counts(self) -> np.ndarray:
+        parts = map(unpack, self.rows["counts"].to_pylist())
+        return np.hstack([part.reshape(-1, size) for part, size in zip(parts, self.sizes)])
+
+    def reply(self, facts: np.ndarray) -> pa.Table:
+        packed = [pack(facts[:, start:end]) for start, end in pairwise(bounds_of(self.sizes))]
+        addresses = self.rows.select(["shard", "bucket"])
+        return addresses.append_column("answers", pa.array(packed, pa.binary()))
+
+
+def meet(
+    left: DataFrame, right: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``step`` on the rows that two tables have for each bucket."""
+    return dealt_by(left, "bucket").cogroup(dealt_by(right, "bucket")).applyInArrow(step, schema)
 
 
 def add_up(questions: DataFrame) -> DataFrame:
     """Answer with two facts: the key's count in all shards, and 1 for just one of those shards."""
 
-    def answer(asked: pa.Table) -> pa.Table:
+    def answer(rows: pa.Table) -> pa.Table:
         # Each bucket favours another shard, so that none becomes the owner of all common keys.
-        turn = np.roll(np.argsort(asked["shard"].to_numpy()), asked["bucket"][0].as_py())
-        asked = asked.take(turn)
-        keys, bounds = _asked_keys(asked)
-        counts = np.concat([unpack(packed) for packed in asked["counts"].to_pylist()])
-        _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
-        facts = np.zeros((2, len(keys)), np.int64)
-        facts[0], facts[1, firsts] = np.bincount(numbers, counts)[numbers], 1
-        return _replies(asked, bounds, facts)
+        turn = np.roll(np.argsort(rows["shard"].to_numpy()), rows["bucket"][0].as_py())
+        asked = Arrivals.of(rows.take(turn))
+        # Keys are numbered as they first appear, so a first one raises the largest number so far.
+        numbers = pa.array(asked.keys).dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1)
+        totals = np.bincount(numbers, asked.counts()[0]).astype(np.int64)
+        return asked.reply(np.stack([totals[numbers], is_first]))
 
     return dealt_by(questions, "bucket").applyInArrow(answer, REPLY_SCHEMA)
 
 
-def look_up(
-    questions: DataFrame, table: DataFrame, facts: Sequence[str], n_buckets: int
-) -> DataFrame:
-    """Answer with non-negative columns of a table with a unique ``key``; 0 if it lacks the key."""
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, bounds = _asked_keys(asked)
-        places = pc.index_in(keys.view(np.int64), known["key"].combine_chunks())
-        columns = [known[fact].take(places).fill_null(0).to_numpy() for fact in facts]
-        return _replies(asked, bounds, np.stack(columns))
-
-    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * n_buckets, 32).cast("int")
-    rows = table.select(bucket.alias("bucket"), "key", *facts)
-    meetings = dealt_by(questions, "bucket").cogroup(dealt_by(rows, "bucket"))
-    return meetings.applyInArrow(answer, REPLY_SCHEMA)
+def look_up(questions: DataFrame, known: DataFrame, facts: Sequence[int]) -> DataFrame:
+    """Answer with some rows of the counts that ``known`` has for a key, or with 0 if it lacks it.
+
+    ``known`` has the form of requests too, and no key twice.
+    """
+
+    def answer(rows: pa.Table, known_rows: pa.Table) -> pa.Table:
+        asked, table = Arrivals.of(rows), Arrivals.of(known_rows)
+        values = np.zeros((len(facts), len(table.keys) + 1), np.int64)
+        if table.sizes:
+            values[:, :-1] = table.counts()[list(facts)]
+        places = pc.index_in(asked.keys, pa.array(table.keys)).fill_null(-1).to_numpy()
+        return asked.reply(values.astype(np.min_scalar_type(values.max())).take(places, axis=1))
+
+    return meet(questions.drop("counts"), known, answer, REPLY_SCHEMA)

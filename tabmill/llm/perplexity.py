@@ -7,7 +7,8 @@ parallel, adds up their tables by word, and then seats the root restaurant.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from tabmill.llm import exchange, restaurants
 from tabmill.llm.exchange import REQUEST_SCHEMA
 from tabmill.llm.restaurants import (
+    LEXICON_SCHEMA,
     SCORE_SCHEMA,
     SEATING_SCHEMA,
     SHARD_SCHEMA,
+    Lexicon,
     PitmanYor,
     Root,
     Seating,
@@ -30,6 +33,7 @@ from tabmill.operators.skew import shuffle_partitions
 from tabmill.storage import Scratch, store
 
 SHARD_BYTES = 6 * 2**20
+KEYS_PER_BUCKET = 2**20
 
 
 def _each_row(
@@ -52,144 +56,126 @@ def _number(row: pa.Table | pa.RecordBatch) -> int:
     return row["shard"][0].as_py()
 
 
-def _sweep_columns(*sweeps: int) -> list[str]:
-    facts = ("context_joiners", "dish_joiners", "root_tables")
-    return [f"{fact}_{sweep}" for sweep in sweeps for fact in facts]
+def _root(lexicon: DataFrame) -> Root:
+    return Root(*lexicon.agg(*(F.zeroifnull(F.sum(total)) for total in Root._fields)).first())
 
 
-def _word_counts(row: pa.RecordBatch) -> pa.RecordBatch:
-    shard = Shard.from_row(row)
-    counts = shard.count(shard.tokens, len(shard.words))
-    return pa.record_batch({"key": shard.words.view(np.int64), "n": counts}).filter(counts > 0)
+class _Corpus(NamedTuple):
+    """Stored shards, and the replies that tell each how often its pairs occur in training."""
 
+    shards: DataFrame
+    pair_counts: DataFrame
+    n_word_buckets: int
+    n_pair_buckets: int
 
-def _word_joiners(row: pa.RecordBatch) -> pa.RecordBatch:
-    seating = Seating.from_row(row)
-    at_context, at_dish = (
-        np.bincount(places, seating.joiners, len(seating.words)).astype(np.int64)
-        for places in (seating.contexts, seating.dishes)
-    )
-    columns = {"key": seating.words.view(np.int64), "context": at_context, "dish": at_dish}
-    return pa.record_batch(columns).filter(at_context + at_dish > 0)
+    @classmethod
+    def of(cls, texts: DataFrame, shard_bytes: int, scratch: Scratch) -> Self:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from restaurants.encode(batch, shard_bytes)
 
+        rows = texts.mapInArrow(encode, SHARD_SCHEMA)
+        numbered = rows.withColumn("shard", F.monotonically_increasing_id())
+        shards = scratch.store_bucketed(numbered, "shard", shuffle_partitions(texts.sparkSession))
+        sizes = shards.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+        n_word_buckets, n_pair_buckets = ((size or 0) // KEYS_PER_BUCKET + 1 for size in sizes)
 
-def _pair_joiners(row: pa.RecordBatch) -> pa.RecordBatch:
-    seating = Seating.from_row(row)
-    columns = {"key": seating.keys.view(np.int64), "joiner_sum": seating.joiner_sum}
-    return pa.record_batch(columns).filter(seating.joiner_sum > 0)
+        def ask(row: pa.RecordBatch) -> pa.RecordBatch:
+            keys, counts = Shard.from_row(row).pair_counts()
+            return exchange.requests(_number(row), keys, n_pair_buckets, counts)
 
+        pair_counts = scratch.store(exchange.add_up(_each_row(shards, ask, REQUEST_SCHEMA)))
+        return cls(shards, pair_counts, n_word_buckets, n_pair_buckets)
 
-@dataclass
-class _Sampler:
-    """The state of the chain after ``sweep`` sweeps.
 
-    ``words`` has each training word's ``key`` and count ``n``, and the `_sweep_columns` of the
-    latest sweep and of all sampled ones. ``roots`` has the root's totals after every sweep.
-    """
+class _Chain(NamedTuple):
+    """The stored state of the sampler, and the root's totals at the start and after each sweep."""
 
     seatings: DataFrame
-    words: DataFrame
+    lexicon: DataFrame
     roots: list[Root]
-    n_buckets: int
-    prior: PitmanYor
-    scratch: Scratch
 
-    @property
-    def sweep(self) -> int:
-        return len(self.roots) - 1
+    @classmethod
+    def start(cls, corpus: _Corpus, scratch: Scratch) -> Self:
+        n_buckets = corpus.n_word_buckets
 
-    @property
-    def sampled_sweeps(self) -> range:
-        return range(self.prior.burn_in + 1, self.sweep + 1)
+        def seat(row: pa.Table, replies: pa.Table) -> pa.Table:
+            seating = Seating.start(Shard.from_row(row), *exchange.answers(replies, 2))
+            return seating.to_row(_number(row), n_buckets)
 
-    def word_facts(self, askers: DataFrame, *sweeps: int) -> DataFrame:
-        """Replies to the ``words`` of some shards: the counts, and the state after the sweeps."""
-        n_buckets = self.n_buckets
+        def count(row: pa.RecordBatch) -> pa.RecordBatch:
+            words, counts = Shard.from_row(row).word_counts()
+            return exchange.requests(_number(row), words, n_buckets, counts)
 
-        def ask(row: pa.RecordBatch) -> pa.RecordBatch:
-            words = exchange.unpack_keys(row["words"][0].as_py())
-            return exchange.requests(_number(row), words, n_buckets)
+        def gather(rows: pa.Table) -> pa.Table:
+            return Lexicon.start(rows).to_row()
 
-        questions = _each_row(askers.select("shard", "words"), ask, REQUEST_SCHEMA)
-        return exchange.look_up(questions, self.words, ["n", *_sweep_columns(*sweeps)], n_buckets)
+        seatings = _with_replies(corpus.shards, corpus.pair_counts, seat, SEATING_SCHEMA)
+        counts = exchange.dealt_by(_each_row(corpus.shards, count, REQUEST_SCHEMA), "bucket")
+        lexicon = scratch.store(counts.applyInArrow(gather, LEXICON_SCHEMA))
+        return cls(scratch.store(seatings), lexicon, [_root(lexicon)])
 
-    def advance(self) -> None:
+    def swept(self, n_buckets: int, prior: PitmanYor, scratch: Scratch) -> Self:
         """Seat the context restaurants, and then their parent."""
-        root, prior, sweep = self.roots[-1], self.prior, self.sweep + 1
-
-        def reseat(row: pa.Table, replies: pa.Table) -> pa.Table:
-            facts = exchange.answers(replies, 4)
-            return Seating.from_row(row).reseat(facts, root, prior, sweep).to_row(_number(row))
-
-        @F.arrow_udf("bigint")
-        def reseat_root(keys: pa.Array, customers: pa.Array) -> pa.Array:
-            words = keys.to_numpy().view(np.uint64)
-            return pa.array(root.reseat(words, customers.to_numpy(), prior, sweep))
-
-        replies = self.word_facts(self.seatings, sweep - 1)
-        seatings = self.scratch.store(_with_replies(self.seatings, replies, reseat, SEATING_SCHEMA))
-
-        at_context, at_dish, root_tables = _sweep_columns(sweep)
-        joiners = _each_row(seatings, _word_joiners, "key bigint, context bigint, dish bigint")
-        known = self.words.select("key", "n", *_sweep_columns(*self.sampled_sweeps))
-        renamed = joiners.toDF("key", at_context, at_dish)
-        parts = known.unionByName(renamed, allowMissingColumns=True)
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns[1:])
-        customers = F.col("n") - F.col(at_dish)
-        summed = parts.groupBy("key").agg(*sums)
-        words = self.scratch.store(summed.withColumn(root_tables, reseat_root("key", customers)))
-
-        totals = words.agg(F.count("*"), F.sum(customers), F.sum(root_tables)).first()
-        self.roots.append(Root(*(total or 0 for total in totals)))
-        self.scratch.discard(self.seatings, self.words)
-        self.seatings, self.words = seatings, words
+        root, sweep = self.roots[-1], len(self.roots)
 
+        def seat(row: pa.Table, replies: pa.Table) -> pa.Table:
+            seating = Seating.from_row(row).reseat(exchange.answers(replies, 4), root, prior, sweep)
+            return seating.to_row(_number(row), n_buckets)
 
-def _count_pairs(shards: DataFrame, n_buckets: int) -> DataFrame:
-    """Replies that tell each shard how often its pairs occur in all training texts."""
+        def seat_root(row: pa.Table, reports: pa.Table) -> pa.Table:
+            return Lexicon.from_row(row).reseat(reports, root, prior, sweep).to_row()
 
-    def ask(row: pa.RecordBatch) -> pa.RecordBatch:
-        shard = Shard.from_row(row)
-        pairs = shard.pairs()
-        counts = shard.count(pairs.of_token, len(pairs.keys))
-        return exchange.requests(_number(row), pairs.keys, n_buckets, counts)
+        reports, count_and_latest = F.inline("reports"), [0, -3, -2, -1]
+        facts = exchange.look_up(self.seatings.select(reports), self.lexicon, count_and_latest)
+        seatings = _with_replies(self.seatings.drop("reports"), facts, seat, SEATING_SCHEMA)
+        seatings = scratch.store(seatings)
+        lexicon = exchange.meet(self.lexicon, seatings.select(reports), seat_root, LEXICON_SCHEMA)
+        lexicon = scratch.store(lexicon)
+        scratch.discard(self.seatings, self.lexicon)
+        return _Chain(seatings, lexicon, [*self.roots, _root(lexicon)])
 
-    return exchange.add_up(_each_row(shards, ask, REQUEST_SCHEMA))
 
+def _sampled_facts(corpus: _Corpus, chain: _Chain, n_facts: int) -> DataFrame:
+    """Replies by ``topic``: to each shard's ``pairs``, its ``repeats`` of those, its ``words``."""
+    shards, pair_counts, n_word_buckets, n_pair_buckets = corpus
 
-def _sample(
-    shards: DataFrame, pair_counts: DataFrame, n_buckets: int, prior: PitmanYor, scratch: Scratch
-) -> _Sampler:
-    def start(row: pa.Table, replies: pa.Table) -> pa.Table:
-        seating = Seating.start(Shard.from_row(row), *exchange.answers(replies, 2))
-        return seating.to_row(_number(row))
-
-    seatings = scratch.store(_with_replies(shards, pair_counts, start, SEATING_SCHEMA))
-    counts = _each_row(shards, _word_counts, "key bigint, n bigint").groupBy("key")
-    first_state = dict(zip(_sweep_columns(0), map(F.lit, (0, 0, 1))))
-    words = scratch.store(counts.agg(F.sum("n").alias("n")).withColumns(first_state))
-    n_words, n_tokens = words.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-
-    root = Root(n_words, customers=n_tokens, tables=n_words)
-    sampler = _Sampler(seatings, words, [root], n_buckets, prior, scratch)
-    for _ in range(prior.burn_in + prior.n_samples):
-        sampler.advance()
-    return sampler
-
-
-def _scores(shards: DataFrame, pair_counts: DataFrame, sampler: _Sampler) -> DataFrame:
-    n_buckets, prior, sweeps = sampler.n_buckets, sampler.prior, sampler.sampled_sweeps
-    (n_words, n_tokens, _), roots = sampler.roots[0], [sampler.roots[sweep] for sweep in sweeps]
+    def ask_about_words(row: pa.RecordBatch) -> pa.RecordBatch:
+        words = exchange.unpack_keys(row["words"][0].as_py())
+        return exchange.requests(_number(row), words, n_word_buckets)
 
     def ask_about_repeats(row: pa.Table, replies: pa.Table) -> pa.Table:
-        repeated = Shard.from_row(row).pairs().keys[exchange.answers(replies, 2)[0] > 1]
-        return pa.table(exchange.requests(_number(row), repeated, n_buckets))
+        keys, _ = Shard.from_row(row).pair_counts()
+        repeated = keys[exchange.answers(replies, 2)[0] > 1]
+        return pa.table(exchange.requests(_number(row), repeated, n_pair_buckets))
+
+    def tell_joiners(row: pa.RecordBatch) -> pa.RecordBatch:
+        seating = Seating.from_row(row)
+        order = np.argsort(seating.keys)
+        keys, sums = seating.keys[order], seating.joiner_sum[order]
+        return exchange.requests(_number(row), keys[sums > 0], n_pair_buckets, sums[sums > 0])
+
+    words = _each_row(shards.select("shard", "words"), ask_about_words, REQUEST_SCHEMA)
+    repeats = _with_replies(shards, pair_counts, ask_about_repeats, REQUEST_SCHEMA)
+    joiners = _each_row(chain.seatings.drop("reports"), tell_joiners, REQUEST_SCHEMA)
+    topics = {
+        "pairs": pair_counts,
+        "repeats": exchange.look_up(repeats, joiners, [0]),
+        "words": exchange.look_up(words, chain.lexicon, range(n_facts)),
+    }
+    labelled = (replies.withColumn("topic", F.lit(topic)) for topic, replies in topics.items())
+    return reduce(DataFrame.union, labelled)
+
+
+def _scores(corpus: _Corpus, chain: _Chain, prior: PitmanYor) -> DataFrame:
+    (n_words, n_tokens, _), roots = chain.roots[0], chain.roots[-prior.n_samples :]
+    n_facts = 1 + 3 * prior.n_samples
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
         def told(topic: str, n_facts: int) -> np.ndarray:
             return exchange.answers(replies.filter(pc.field("topic") == topic), n_facts)
 
-        shard, facts = Shard.from_row(row), told("words", 1 + 3 * len(roots))
+        shard, facts = Shard.from_row(row), told("words", n_facts)
         pairs, customers = shard.pairs(), told("pairs", 2)[0]
         joiner_sums = np.zeros_like(customers)
         joiner_sums[customers > 1] = told("repeats", 1)[0]
@@ -206,15 +192,8 @@ def _scores(shards: DataFrame, pair_counts: DataFrame, sampler: _Sampler) -> Dat
             }
         )
 
-    questions = _with_replies(shards, pair_counts, ask_about_repeats, REQUEST_SCHEMA)
-    joiners = _each_row(sampler.seatings, _pair_joiners, "key bigint, joiner_sum bigint")
-    repeats = exchange.look_up(questions, joiners, ["joiner_sum"], n_buckets)
-    replies = (
-        pair_counts.withColumn("topic", F.lit("pairs"))
-        .union(repeats.withColumn("topic", F.lit("repeats")))
-        .union(sampler.word_facts(shards, *sweeps).withColumn("topic", F.lit("words")))
-    )
-    return _with_replies(shards, replies, score, SCORE_SCHEMA).withColumns(
+    replies = _sampled_facts(corpus, chain, n_facts)
+    return _with_replies(corpus.shards, replies, score, SCORE_SCHEMA).withColumns(
         {
             "train_tokens": F.lit(n_tokens).cast("bigint"),
             "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
@@ -237,18 +216,11 @@ def score_documents(
     Repeated rows each count, and without training rows every score is 0. ``shard_bytes`` bounds a
     task's memory and does not affect the result.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from restaurants.encode(batch, shard_bytes)
-
     flag = is_training.eqNullSafe(True).alias("is_training")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", flag)
-    rows = texts.mapInArrow(encode, SHARD_SCHEMA)
     with Scratch(docs.sparkSession) as scratch:
-        numbered = rows.withColumn("shard", F.monotonically_increasing_id())
-        shards = scratch.store_bucketed(numbered, "shard", shuffle_partitions(docs.sparkSession))
-        n_buckets = max(shards.count(), 1)
-        pair_counts = scratch.store(_count_pairs(shards, n_buckets))
-        sampler = _sample(shards, pair_counts, n_buckets, prior, scratch)
-        return store(_scores(shards, pair_counts, sampler))
+        corpus = _Corpus.of(texts, shard_bytes, scratch)
+        chain = _Chain.start(corpus, scratch)
+        for _ in range(prior.burn_in + prior.n_samples):
+            chain = chain.swept(corpus.n_word_buckets, prior, scratch)
+        return store(_scores(corpus, chain, prior))

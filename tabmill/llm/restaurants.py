@@ -13,14 +13,17 @@ import numpy as np
 import pyarrow as pa
 
 from tabmill.arrays import bounds_of, portions
-from tabmill.llm.exchange import pack, pack_keys, unpack, unpack_keys
+from tabmill.llm.exchange import Arrivals, pack, pack_keys, requests, unpack, unpack_keys
 from tabmill.llm.seating import draw_tables, log_gammas
 from tabmill.llm.words import GOLDEN, Words, byte_sizes, mix
 
 SHARD_SCHEMA = """doc_ids array<bigint>, is_training array<boolean>,
-    sizes binary, words binary, tokens binary"""
+    sizes binary, words binary, tokens binary, n_words bigint, n_tokens bigint"""
 SEATING_SCHEMA = """shard bigint, words binary, contexts binary, dishes binary,
-    customers binary, joiners binary, joiner_sum binary"""
+    customers binary, joiners binary, joiner_sum binary,
+    reports array<struct<shard bigint, bucket int, keys binary, counts binary>>"""
+LEXICON_SCHEMA = """bucket int, keys binary, counts binary,
+    n_words bigint, customers bigint, tables bigint"""
 SCORE_SCHEMA = """doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint,
     unigram_score double, score double"""
 
@@ -71,6 +74,48 @@ class Root(NamedTuple):
         return draw_tables(customers, log_rates, discount, words, stream)
 
 
+class Lexicon(NamedTuple):
+    """A bucket's ascending training ``words``, with a row for each of their ``facts``.
+
+    The first is their count. Then come three for each sampled sweep, or else for the latest one:
+    the joiners with the word as context, those with it as dish, and its tables in the root.
+    """
+
+    bucket: int
+    words: np.ndarray
+    facts: np.ndarray
+
+    @classmethod
+    def start(cls, rows: pa.Table) -> Self:
+        """From the shards' word counts, with no joiners and one table for each word."""
+        arrivals = Arrivals.of(rows)
+        words, numbers = np.unique(arrivals.keys, return_inverse=True)
+        facts = np.zeros((4, len(words)), np.int64)
+        facts[0], facts[3] = np.bincount(numbers, arrivals.counts()[0]), 1
+        return cls(rows["bucket"][0].as_py(), words, facts)
+
+    @classmethod
+    def from_row(cls, row: pa.Table) -> Self:
+        stored = Arrivals.of(row)
+        return cls(row["bucket"][0].as_py(), stored.keys, stored.counts())
+
+    def to_row(self) -> pa.Table:
+        counts, *_, dish_joiners, tables = self.facts
+        root = Root(len(self.words), (counts - dish_joiners).sum(), tables.sum())
+        values = [np.int32(self.bucket), pack_keys(self.words), pack(self.facts), *root]
+        return pa.table([[value] for value in values], ["bucket", "keys", "counts", *root._fields])
+
+    def reseat(self, reports: pa.Table, root: Root, prior: PitmanYor, sweep: int) -> Self:
+        """Add up the joiners that the seatings report, and seat the root's customers anew."""
+        arrivals, joiners = Arrivals.of(reports), np.zeros((2, len(self.words)), np.int64)
+        if arrivals.sizes:
+            places = self.words.searchsorted(arrivals.keys)
+            joiners[:] = [np.bincount(places, row, len(self.words)) for row in arrivals.counts()]
+        tables = root.reseat(self.words, self.facts[0] - joiners[1], prior, sweep)
+        kept = self.facts if sweep - 1 > prior.burn_in else self.facts[:1]
+        return self._replace(facts=np.vstack([kept, joiners, tables]))
+
+
 def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN + dishes)
 
@@ -89,6 +134,8 @@ def encode(batch: pa.RecordBatch, shard_bytes: int) -> Iterator[pa.RecordBatch]:
                 "sizes": [pack(found.sizes + 1)],
                 "words": [pack_keys(words)],
                 "tokens": [pack(tokens)],
+                "n_words": [len(words)],
+                "n_tokens": [len(tokens)],
             }
         )
 
@@ -96,7 +143,6 @@ def encode(batch: pa.RecordBatch, shard_bytes: int) -> Iterator[pa.RecordBatch]:
 class Pairs(NamedTuple):
     """A shard's distinct pairs of context and dish by ascending key, and each token's pair."""
 
-    keys: np.ndarray
     contexts: np.ndarray
     dishes: np.ndarray
     of_token: np.ndarray
@@ -116,17 +162,28 @@ class Shard(NamedTuple):
         is_learned = np.repeat(row["is_training"][0].as_py(), sizes)
         return cls(sizes, unpack_keys(row["words"][0].as_py()), tokens, is_learned)
 
-    def pairs(self) -> Pairs:
-        before = np.roll(self.tokens, 1)
-        keys = pair_keys(self.words[before], self.words[self.tokens])
-        keys, of_token = np.unique(keys, return_inverse=True)
-        contexts, dishes = np.empty((2, len(keys)), np.int32)
-        contexts[of_token], dishes[of_token] = before, self.tokens
-        return Pairs(keys, contexts, dishes, of_token)
+    def _token_keys(self) -> np.ndarray:
+        hashes = self.words[self.tokens]
+        return pair_keys(np.roll(hashes, 1), hashes)
 
-    def count(self, numbers: np.ndarray, n_distinct: int) -> np.ndarray:
-        """How many training tokens have each number."""
-        return np.bincount(numbers[self.is_learned], minlength=n_distinct)
+    def pairs(self) -> Pairs:
+        keys, of_token = np.unique(self._token_keys(), return_inverse=True)
+        places = np.empty(len(keys), np.int32)
+        places[of_token] = np.arange(len(of_token), dtype=np.int32)
+        return Pairs(self.tokens[places - 1], self.tokens[places], of_token)
+
+    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the `pairs`, and how often each occurs in the shard's training texts."""
+        token_keys = self._token_keys()
+        keys, counts = np.unique(token_keys, return_counts=True)
+        unlearned, excess = np.unique(token_keys[~self.is_learned], return_counts=True)
+        counts[keys.searchsorted(unlearned)] -= excess
+        return keys, counts
+
+    def word_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the shard's training texts, and how often each occurs there."""
+        counts = np.bincount(self.tokens[self.is_learned], minlength=len(self.words))
+        return self.words[counts > 0], counts[counts > 0]
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(self.sizes)[:-1])
@@ -155,16 +212,21 @@ class Seating(NamedTuple):
         words, *numbers = (row[name][0].as_py() for name in cls._fields)
         return cls(unpack_keys(words), *map(unpack, numbers))
 
-    def to_row(self, shard: int) -> pa.Table:
-        packed = [shard, pack_keys(self.words), *map(pack, self[1:])]
-        return pa.table([[value] for value in packed], ["shard", *self._fields])
+    def to_row(self, shard: int, n_buckets: int) -> pa.Table:
+        """Its ``reports`` bring each word's joiners to the `Lexicon`, and ask for its facts."""
+        ends = self.contexts, self.dishes
+        joiners = np.array([np.bincount(places, self.joiners, len(self.words)) for places in ends])
+        reports = requests(shard, self.words, n_buckets, joiners).to_struct_array()
+        values = [shard, pack_keys(self.words), *map(pack, self[1:])]
+        row = pa.table([[value] for value in values], ["shard", *self._fields])
+        return row.append_column("reports", pa.ListArray.from_arrays([0, len(reports)], reports))
 
     @property
     def keys(self) -> np.ndarray:
         return pair_keys(self.words[self.contexts], self.words[self.dishes])
 
     def reseat(self, facts: np.ndarray, root: Root, prior: PitmanYor, sweep: int) -> Self:
-        """One blocked Gibbs step, given each word's count, joiners and root tables.
+        """One blocked Gibbs step, given the latest `Lexicon` facts of its words.
 
         A gamma draw for each restaurant stands in for its total of tables, and one for each word
         for the parent's probability. Given those, all pairs are independent.
@@ -195,7 +257,7 @@ def predict(
 ) -> np.ndarray:
     """The probability of each pair's dish in its context, averaged over the sampled seatings.
 
-    ``facts`` has each word's count, then for every sample its joiners and root tables.
+    ``facts`` are those of the `Lexicon` for the words of the pairs' shard.
     """
     counts, samples = facts[0], facts[1:].reshape(len(roots), 3, -1)
     weights = customers - prior.discount * (customers - joiner_sums / len(roots))

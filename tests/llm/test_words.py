@@ -69,11 +69,12 @@ def test_shards_learn_the_totals_of_their_keys_and_each_key_has_one_owner(spark)
     assert sorted(owned) == sorted(expected)
 
 
-def test_shards_look_their_keys_up_in_a_table(spark, table):
+def test_shards_look_their_keys_up_in_a_table(spark):
     shards = shard_keys()
-    known = {key: place + 1 for place, key in enumerate(shards[1].view(np.int64).tolist())}
-    facts = table("key bigint, fact bigint", known.items())
-    replies = exchange.look_up(ask(spark, shards), facts, ["fact"], 5).toArrow()
+    known = {key: place + 1 for place, key in enumerate(shards[1][:200].tolist())}
+    facts = np.array([[7] * len(known), list(known.values())])
+    table = spark.createDataFrame(pa.table(exchange.requests(0, shards[1][:200], 5, facts)))
+    replies = exchange.look_up(ask(spark, shards), table, [1]).toArrow()
     for number, keys in enumerate(shards):
-        expected = [known.get(key, 0) for key in keys.view(np.int64).tolist()]
+        expected = [known.get(key, 0) for key in keys.tolist()]
         assert answers_to(replies, number, 1)[0].tolist() == expected
