@@ -4,8 +4,12 @@ A corpus has about as many shingles or word pairs as words. Shuffling a row for
 back, would move several times the corpus. Instead a shard sends each distinct key once, in one
 packed row per *bucket*, a range of keys. The bucket's task answers in the order of the request, so
 the keys do not travel back. However frequent a key is, it arrives at most once per shard.
+
+With very many buckets, those rows would hold a key or two each. The requests then travel in hops
+of bounded fan-out, through *relays* that merge the requests of many shards and ask on their behalf.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -14,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tabmill.arrays import bounds_of
 from tabmill.operators.skew import shuffle_partitions
@@ -21,6 +26,8 @@ from tabmill.operators.skew import shuffle_partitions
 REQUEST_SCHEMA = "shard bigint, bucket int, keys binary, counts binary"
 REPLY_SCHEMA = "shard bigint, bucket int, answers binary"
 
+MAX_FAN_OUT = 8192
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Non-negative integers as compressed planes: all their lowest bytes, then the next ones."""
@@ -50,10 +57,9 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return unpack(packed).view(np.uint64).cumsum()
 
 
-def requests(
-    shard: int, keys: np.ndarray, n_buckets: int, counts: np.ndarray | None = None
+def _requests(
+    shard: int, keys: np.ndarray, counts: np.ndarray | None, n_buckets: int
 ) -> pa.RecordBatch:
-    """Address ascending, distinct keys to their buckets, each with a column of ``counts``."""
     buckets = (((keys >> 32) * np.uint64(n_buckets)) >> 32).astype(np.int32)
     bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
     parts = list(map(slice, bounds[:-1], bounds[1:]))
@@ -96,6 +102,18 @@ class Arrivals(NamedTuple):
         parts = map(unpack, self.rows["counts"].to_pylist())
         return np.hstack([part.reshape(-1, size) for part, size in zip(parts, self.sizes)])
 
+    def merged(self) -> tuple[np.ndarray, np.ndarray | None]:
+        """The distinct keys in ascending order, with their summed counts if they have any."""
+        keys, numbers = np.unique(self.keys, return_inverse=True)
+        if "counts" not in self.rows.column_names:
+            return keys, None
+        return keys, np.array([np.bincount(numbers, row) for row in self.counts()], np.int64)
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Number the keys as they first appear, and mark those appearances with 1."""
+        numbers = pa.array(self.keys).dictionary_encode().indices.to_numpy()
+        return numbers, np.diff(np.maximum.accumulate(numbers), prepend=-1)
+
     def reply(self, facts: np.ndarray) -> pa.Table:
         packed = [pack(facts[:, start:end]) for start, end in pairwise(bounds_of(self.sizes))]
         addresses = self.rows.select(["shard", "bucket"])
@@ -109,34 +127,89 @@ def meet(
     return dealt_by(left, "bucket").cogroup(dealt_by(right, "bucket")).applyInArrow(step, schema)
 
 
-def add_up(questions: DataFrame) -> DataFrame:
-    """Answer with two facts: the key's count in all shards, and 1 for just one of those shards."""
+def _totals(rows: pa.Table) -> pa.Table:
+    # Each bucket favours another shard, so that none becomes the owner of all common keys.
+    turn = np.roll(np.argsort(rows["shard"].to_numpy()), rows["bucket"][0].as_py())
+    asked = Arrivals.of(rows.take(turn))
+    numbers, is_first = asked.numbered()
+    totals = np.bincount(numbers, asked.counts()[0]).astype(np.int64)
+    return asked.reply(np.stack([totals[numbers], is_first]))
+
 
-    def answer(rows: pa.Table) -> pa.Table:
-        # Each bucket favours another shard, so that none becomes the owner of all common keys.
-        turn = np.roll(np.argsort(rows["shard"].to_numpy()), rows["bucket"][0].as_py())
-        asked = Arrivals.of(rows.take(turn))
-        # Keys are numbered as they first appear, so a first one raises the largest number so far.
-        numbers = pa.array(asked.keys).dictionary_encode().indices.to_numpy()
-        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1)
-        totals = np.bincount(numbers, asked.counts()[0]).astype(np.int64)
-        return asked.reply(np.stack([totals[numbers], is_first]))
+def _forwarded(relays: GroupedData, n_buckets: int) -> DataFrame:
+    def forward(rows: pa.Table) -> pa.Table:
+        return pa.table(_requests(rows["relay"][0].as_py(), *Arrivals.of(rows).merged(), n_buckets))
 
-    return dealt_by(questions, "bucket").applyInArrow(answer, REPLY_SCHEMA)
+    return relays.applyInArrow(forward, REQUEST_SCHEMA)
 
 
-def look_up(questions: DataFrame, known: DataFrame, facts: Sequence[int]) -> DataFrame:
-    """Answer with some rows of the counts that ``known`` has for a key, or with 0 if it lacks it.
+def _returned(
+    replies: DataFrame, hops: Sequence[GroupedData], n_facts: int, last_is_owner: bool = False
+) -> DataFrame:
+    """Hand the replies that relays got down to those for whom they asked."""
+
+    def hand_down(rows: pa.Table, told: pa.Table) -> pa.Table:
+        asked = Arrivals.of(rows.sort_by("shard"))
+        facts = answers(told, n_facts)[:, np.unique(asked.keys, return_inverse=True)[1]]
+        if last_is_owner:
+            facts[-1] *= asked.numbered()[1]
+        return asked.reply(facts)
+
+    for relays in reversed(hops):
+        addressed = replies.selectExpr("int(shard) AS relay", "bucket", "answers")
+        replies = relays.cogroup(dealt_by(addressed, "relay")).applyInArrow(hand_down, REPLY_SCHEMA)
+    return replies
 
-    ``known`` has the form of requests too, and no key twice.
-    """
 
-    def answer(rows: pa.Table, known_rows: pa.Table) -> pa.Table:
-        asked, table = Arrivals.of(rows), Arrivals.of(known_rows)
-        values = np.zeros((len(facts), len(table.keys) + 1), np.int64)
-        if table.sizes:
-            values[:, :-1] = table.counts()[list(facts)]
-        places = pc.index_in(asked.keys, pa.array(table.keys)).fill_null(-1).to_numpy()
-        return asked.reply(values.astype(np.min_scalar_type(values.max())).take(places, axis=1))
+class Route(NamedTuple):
+    """The way to ``fan_out ** n_hops`` buckets. Each hop cuts the ranges of keys finer."""
 
-    return meet(questions.drop("counts"), known, answer, REPLY_SCHEMA)
+    fan_out: int
+    n_hops: int
+
+    @classmethod
+    def to(cls, n_buckets: int) -> Self:
+        n_hops = max(math.ceil(math.log(n_buckets, MAX_FAN_OUT)), 1)
+        return cls(math.ceil(n_buckets ** (1 / n_hops)), n_hops)
+
+    def send(
+        self, shard: int, keys: np.ndarray, counts: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        """Inside a task: the requests for ascending, distinct keys, each with its ``counts``."""
+        return _requests(shard, keys, counts, self.fan_out)
+
+    def _relayed(self, requests: DataFrame) -> tuple[DataFrame, list[GroupedData]]:
+        hops = []
+        for hop in range(1, self.n_hops):
+            per_bucket = self.fan_out ** (self.n_hops - hop)
+            relay = F.col("bucket") * per_bucket + F.pmod(F.hash("shard"), F.lit(per_bucket))
+            hops.append(dealt_by(requests.withColumn("relay", relay), "relay"))
+            requests = _forwarded(hops[-1], self.fan_out ** (hop + 1)).select(requests.columns)
+        return requests, hops
+
+    def deliver(self, requests: DataFrame) -> DataFrame:
+        """Requests with counts, as they reach the last buckets."""
+        return self._relayed(requests)[0]
+
+    def add_up(self, questions: DataFrame) -> DataFrame:
+        """Answer with two facts: the key's count in all shards, and 1 for just one of them."""
+        delivered, hops = self._relayed(questions)
+        replies = dealt_by(delivered, "bucket").applyInArrow(_totals, REPLY_SCHEMA)
+        return _returned(replies, hops, 2, last_is_owner=True)
+
+    def look_up(self, questions: DataFrame, known: DataFrame, facts: Sequence[int]) -> DataFrame:
+        """Answer with some rows of the counts that ``known`` has for a key, or else with 0.
+
+        ``known`` has the form of delivered requests, and no key twice.
+        """
+
+        def answer(rows: pa.Table, known_rows: pa.Table) -> pa.Table:
+            asked, table = Arrivals.of(rows), Arrivals.of(known_rows)
+            values = np.zeros((len(facts), len(table.keys) + 1), np.int64)
+            if table.sizes:
+                values[:, :-1] = table.counts()[list(facts)]
+            places = pc.index_in(asked.keys, pa.array(table.keys)).fill_null(-1).to_numpy()
+            return asked.reply(values.astype(np.min_scalar_type(values.max())).take(places, axis=1))
+
+        delivered, hops = self._relayed(questions.drop("counts"))
+        return _returned(meet(delivered, known, answer, REPLY_SCHEMA), hops, len(facts))

@@ -42,11 +42,11 @@ def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sketches(docs: DataFrame, n_texts: int, n_shards: int, similarity: Similarity) -> DataFrame:
     """Count the texts that hold each shingle, and sample the weighted texts."""
+    route = exchange.Route.to(n_shards)
 
     def count(shard: pa.Table) -> pa.Table:
         postings = Postings.of(shard["words"], similarity.shingle_words)
-        number = shard["shard"][0].as_py()
-        return pa.table(exchange.requests(number, postings.shingles, n_shards, postings.n_texts))
+        return pa.table(route.send(shard["shard"][0].as_py(), postings.shingles, postings.n_texts))
 
     def sketch(shard: pa.Table, replies: pa.Table) -> pa.Table:
         holders, _ = exchange.answers(replies, 2)
@@ -60,7 +60,7 @@ def _sketches(docs: DataFrame, n_texts: int, n_shards: int, similarity: Similari
         .dropDuplicates(["shard", "node"])
         .groupBy("shard")
     )
-    replies = exchange.add_up(shards.applyInArrow(count, exchange.REQUEST_SCHEMA))
+    replies = route.add_up(shards.applyInArrow(count, exchange.REQUEST_SCHEMA))
     returned = exchange.dealt_by(replies.withColumn("shard", F.col("shard").cast("int")), "shard")
     return shards.cogroup(returned).applyInArrow(sketch, SKETCH_SCHEMA)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.llm import exchange, restaurants
-from tabmill.llm.exchange import REQUEST_SCHEMA
+from tabmill.llm.exchange import REQUEST_SCHEMA, Route
 from tabmill.llm.restaurants import (
     LEXICON_SCHEMA,
     SCORE_SCHEMA,
@@ -65,8 +65,8 @@ class _Corpus(NamedTuple):
 
     shards: DataFrame
     pair_counts: DataFrame
-    n_word_buckets: int
-    n_pair_buckets: int
+    word_route: Route
+    pair_route: Route
 
     @classmethod
     def of(cls, texts: DataFrame, shard_bytes: int, scratch: Scratch) -> Self:
@@ -78,14 +78,13 @@ class _Corpus(NamedTuple):
         numbered = rows.withColumn("shard", F.monotonically_increasing_id())
         shards = scratch.store_bucketed(numbered, "shard", shuffle_partitions(texts.sparkSession))
         sizes = shards.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-        n_word_buckets, n_pair_buckets = ((size or 0) // KEYS_PER_BUCKET + 1 for size in sizes)
+        word_route, pair_route = (Route.to((size or 0) // KEYS_PER_BUCKET + 1) for size in sizes)
 
         def ask(row: pa.RecordBatch) -> pa.RecordBatch:
-            keys, counts = Shard.from_row(row).pair_counts()
-            return exchange.requests(_number(row), keys, n_pair_buckets, counts)
+            return pair_route.send(_number(row), *Shard.from_row(row).pair_counts())
 
-        pair_counts = scratch.store(exchange.add_up(_each_row(shards, ask, REQUEST_SCHEMA)))
-        return cls(shards, pair_counts, n_word_buckets, n_pair_buckets)
+        pair_counts = scratch.store(pair_route.add_up(_each_row(shards, ask, REQUEST_SCHEMA)))
+        return cls(shards, pair_counts, word_route, pair_route)
 
 
 class _Chain(NamedTuple):
@@ -97,71 +96,70 @@ class _Chain(NamedTuple):
 
     @classmethod
     def start(cls, corpus: _Corpus, scratch: Scratch) -> Self:
-        n_buckets = corpus.n_word_buckets
+        route = corpus.word_route
 
         def seat(row: pa.Table, replies: pa.Table) -> pa.Table:
             seating = Seating.start(Shard.from_row(row), *exchange.answers(replies, 2))
-            return seating.to_row(_number(row), n_buckets)
+            return seating.to_row(_number(row), route)
 
         def count(row: pa.RecordBatch) -> pa.RecordBatch:
-            words, counts = Shard.from_row(row).word_counts()
-            return exchange.requests(_number(row), words, n_buckets, counts)
+            return route.send(_number(row), *Shard.from_row(row).word_counts())
 
         def gather(rows: pa.Table) -> pa.Table:
             return Lexicon.start(rows).to_row()
 
         seatings = _with_replies(corpus.shards, corpus.pair_counts, seat, SEATING_SCHEMA)
-        counts = exchange.dealt_by(_each_row(corpus.shards, count, REQUEST_SCHEMA), "bucket")
-        lexicon = scratch.store(counts.applyInArrow(gather, LEXICON_SCHEMA))
+        counts = route.deliver(_each_row(corpus.shards, count, REQUEST_SCHEMA))
+        buckets = exchange.dealt_by(counts, "bucket")
+        lexicon = scratch.store(buckets.applyInArrow(gather, LEXICON_SCHEMA))
         return cls(scratch.store(seatings), lexicon, [_root(lexicon)])
 
-    def swept(self, n_buckets: int, prior: PitmanYor, scratch: Scratch) -> Self:
+    def swept(self, route: Route, prior: PitmanYor, scratch: Scratch) -> Self:
         """Seat the context restaurants, and then their parent."""
         root, sweep = self.roots[-1], len(self.roots)
 
         def seat(row: pa.Table, replies: pa.Table) -> pa.Table:
             seating = Seating.from_row(row).reseat(exchange.answers(replies, 4), root, prior, sweep)
-            return seating.to_row(_number(row), n_buckets)
+            return seating.to_row(_number(row), route)
 
         def seat_root(row: pa.Table, reports: pa.Table) -> pa.Table:
             return Lexicon.from_row(row).reseat(reports, root, prior, sweep).to_row()
 
         reports, count_and_latest = F.inline("reports"), [0, -3, -2, -1]
-        facts = exchange.look_up(self.seatings.select(reports), self.lexicon, count_and_latest)
+        facts = route.look_up(self.seatings.select(reports), self.lexicon, count_and_latest)
         seatings = _with_replies(self.seatings.drop("reports"), facts, seat, SEATING_SCHEMA)
         seatings = scratch.store(seatings)
-        lexicon = exchange.meet(self.lexicon, seatings.select(reports), seat_root, LEXICON_SCHEMA)
-        lexicon = scratch.store(lexicon)
+        delivered = route.deliver(seatings.select(reports))
+        lexicon = scratch.store(exchange.meet(self.lexicon, delivered, seat_root, LEXICON_SCHEMA))
         scratch.discard(self.seatings, self.lexicon)
         return _Chain(seatings, lexicon, [*self.roots, _root(lexicon)])
 
 
 def _sampled_facts(corpus: _Corpus, chain: _Chain, n_facts: int) -> DataFrame:
     """Replies by ``topic``: to each shard's ``pairs``, its ``repeats`` of those, its ``words``."""
-    shards, pair_counts, n_word_buckets, n_pair_buckets = corpus
+    shards, pair_counts, word_route, pair_route = corpus
 
     def ask_about_words(row: pa.RecordBatch) -> pa.RecordBatch:
-        words = exchange.unpack_keys(row["words"][0].as_py())
-        return exchange.requests(_number(row), words, n_word_buckets)
+        return word_route.send(_number(row), exchange.unpack_keys(row["words"][0].as_py()))
 
     def ask_about_repeats(row: pa.Table, replies: pa.Table) -> pa.Table:
         keys, _ = Shard.from_row(row).pair_counts()
         repeated = keys[exchange.answers(replies, 2)[0] > 1]
-        return pa.table(exchange.requests(_number(row), repeated, n_pair_buckets))
+        return pa.table(pair_route.send(_number(row), repeated))
 
     def tell_joiners(row: pa.RecordBatch) -> pa.RecordBatch:
         seating = Seating.from_row(row)
         order = np.argsort(seating.keys)
         keys, sums = seating.keys[order], seating.joiner_sum[order]
-        return exchange.requests(_number(row), keys[sums > 0], n_pair_buckets, sums[sums > 0])
+        return pair_route.send(_number(row), keys[sums > 0], sums[sums > 0])
 
     words = _each_row(shards.select("shard", "words"), ask_about_words, REQUEST_SCHEMA)
     repeats = _with_replies(shards, pair_counts, ask_about_repeats, REQUEST_SCHEMA)
     joiners = _each_row(chain.seatings.drop("reports"), tell_joiners, REQUEST_SCHEMA)
     topics = {
         "pairs": pair_counts,
-        "repeats": exchange.look_up(repeats, joiners, [0]),
-        "words": exchange.look_up(words, chain.lexicon, range(n_facts)),
+        "repeats": pair_route.look_up(repeats, pair_route.deliver(joiners), [0]),
+        "words": word_route.look_up(words, chain.lexicon, range(n_facts)),
     }
     labelled = (replies.withColumn("topic", F.lit(topic)) for topic, replies in topics.items())
     return reduce(DataFrame.union, labelled)
@@ -222,5 +220,5 @@ def score_documents(
         corpus = _Corpus.of(texts, shard_bytes, scratch)
         chain = _Chain.start(corpus, scratch)
         for _ in range(prior.burn_in + prior.n_samples):
-            chain = chain.swept(corpus.n_word_buckets, prior, scratch)
+            chain = chain.swept(corpus.word_route, prior, scratch)
         return store(_scores(corpus, chain, prior))

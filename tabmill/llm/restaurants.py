@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabmill.arrays import bounds_of, portions
-from tabmill.llm.exchange import Arrivals, pack, pack_keys, requests, unpack, unpack_keys
+from tabmill.llm.exchange import Arrivals, Route, pack, pack_keys, unpack, unpack_keys
 from tabmill.llm.seating import draw_tables, log_gammas
 from tabmill.llm.words import GOLDEN, Words, byte_sizes, mix
 
@@ -88,10 +88,9 @@ class Lexicon(NamedTuple):
     @classmethod
     def start(cls, rows: pa.Table) -> Self:
         """From the shards' word counts, with no joiners and one table for each word."""
-        arrivals = Arrivals.of(rows)
-        words, numbers = np.unique(arrivals.keys, return_inverse=True)
+        words, (counts,) = Arrivals.of(rows).merged()
         facts = np.zeros((4, len(words)), np.int64)
-        facts[0], facts[3] = np.bincount(numbers, arrivals.counts()[0]), 1
+        facts[0], facts[3] = counts, 1
         return cls(rows["bucket"][0].as_py(), words, facts)
 
     @classmethod
@@ -212,11 +211,11 @@ class Seating(NamedTuple):
         words, *numbers = (row[name][0].as_py() for name in cls._fields)
         return cls(unpack_keys(words), *map(unpack, numbers))
 
-    def to_row(self, shard: int, n_buckets: int) -> pa.Table:
+    def to_row(self, shard: int, route: Route) -> pa.Table:
         """Its ``reports`` bring each word's joiners to the `Lexicon`, and ask for its facts."""
         ends = self.contexts, self.dishes
         joiners = np.array([np.bincount(places, self.joiners, len(self.words)) for places in ends])
-        reports = requests(shard, self.words, n_buckets, joiners).to_struct_array()
+        reports = route.send(shard, self.words, joiners).to_struct_array()
         values = [shard, pack_keys(self.words), *map(pack, self[1:])]
         row = pa.table([[value] for value in values], ["shard", *self._fields])
         return row.append_column("reports", pa.ListArray.from_arrays([0, len(reports)], reports))

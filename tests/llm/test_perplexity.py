@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabmill.llm import perplexity
+from tabmill.llm.exchange import Route
 from tabmill.llm.perplexity import score_documents
 from tabmill.llm.queries import language_model_scores
 from tabmill.llm.restaurants import PitmanYor, Root, Seating
@@ -144,14 +144,14 @@ def test_a_corpus_without_repeats_has_its_closed_form(table):
     assert_rows(scores.select("doc_id", "score"), expected)
 
 
-def test_odd_rows_get_scores_that_do_not_depend_on_the_shards(table, monkeypatch):
+def test_odd_rows_get_scores_that_do_not_depend_on_shards_or_routes(table, monkeypatch):
     rows = [(1, None), (2, ""), (None, "a b"), (3, "a b"), (3, "a b"), (4, prose(0, 50_000, 40))]
     rows += [(i, prose(i, 200, 40) + " der" * 100) for i in range(5, 30)]
     docs, is_training = with_clashing_columns(table(DOCS, rows)), F.expr("doc_id < 25")
     scores = score_documents(docs, is_training, SHORT_CHAIN)
     expected = [(1, True, 1), (2, True, 1), (None, False, 3), (3, True, 3), (3, True, 3)]
     assert_rows(scores.where("n_tokens < 9").select("doc_id", "is_training", "n_tokens"), expected)
-    monkeypatch.setattr(perplexity, "KEYS_PER_BUCKET", 100)
+    monkeypatch.setattr(Route, "to", lambda n_buckets: Route(fan_out=2, n_hops=2))
     in_small_shards = score_documents(docs.repartition(2), is_training, SHORT_CHAIN, 5000)
     assert_rows(in_small_shards, rows_of(scores))
 

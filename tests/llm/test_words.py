@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,9 +49,13 @@ def shard_keys():
     return [np.sort(mix(np.arange(0, 600, step, dtype=np.uint64))) for step in (1, 2, 3, 700)]
 
 
-def ask(spark, shards):
-    counts = [np.full(len(keys), 2) for keys in shards]
-    batches = [exchange.requests(n, keys, 5, counts[n]) for n, keys in enumerate(shards)]
+@pytest.fixture(params=[exchange.Route(5, 1), exchange.Route(2, 3)], ids=["direct", "relayed"])
+def route(request):
+    return request.param
+
+
+def ask(spark, route, shards):
+    batches = [route.send(n, keys, np.full(len(keys), 2)) for n, keys in enumerate(shards)]
     return spark.createDataFrame(pa.Table.from_batches(batches))
 
 
@@ -58,9 +63,9 @@ def answers_to(replies, shard, n_facts):
     return exchange.answers(replies.filter(np.array(replies["shard"]) == shard), n_facts)
 
 
-def test_shards_learn_the_totals_of_their_keys_and_each_key_has_one_owner(spark):
+def test_shards_learn_the_totals_of_their_keys_and_each_key_has_one_owner(spark, route):
     shards = shard_keys()
-    replies = exchange.add_up(ask(spark, shards)).toArrow()
+    replies = route.add_up(ask(spark, route, shards)).toArrow()
     expected, owned = Counter(np.concat(shards).tolist()), []
     for number, keys in enumerate(shards):
         totals, is_owner = answers_to(replies, number, 2)
@@ -69,12 +74,18 @@ def test_shards_learn_the_totals_of_their_keys_and_each_key_has_one_owner(spark)
     assert sorted(owned) == sorted(expected)
 
 
-def test_shards_look_their_keys_up_in_a_table(spark):
+def test_shards_look_their_keys_up_in_a_table(spark, route):
     shards = shard_keys()
     known = {key: place + 1 for place, key in enumerate(shards[1][:200].tolist())}
     facts = np.array([[7] * len(known), list(known.values())])
-    table = spark.createDataFrame(pa.table(exchange.requests(0, shards[1][:200], 5, facts)))
-    replies = exchange.look_up(ask(spark, shards), table, [1]).toArrow()
+    table = spark.createDataFrame(pa.table(route.send(0, shards[1][:200], facts)))
+    replies = route.look_up(ask(spark, route, shards), route.deliver(table), [1]).toArrow()
     for number, keys in enumerate(shards):
         expected = [known.get(key, 0) for key in keys.tolist()]
         assert answers_to(replies, number, 1)[0].tolist() == expected
+
+
+@pytest.mark.parametrize("n_buckets", [1, 8192, 8193, 25_000_000])
+def test_a_route_reaches_enough_buckets_with_a_bounded_fan_out(n_buckets):
+    fan_out, n_hops = exchange.Route.to(n_buckets)
+    assert fan_out <= exchange.MAX_FAN_OUT and n_buckets <= fan_out**n_hops <= 1.1 * n_buckets
