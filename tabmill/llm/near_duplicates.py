@@ -1,7 +1,7 @@
 """Near-duplicate documents by weighted MinHash.
 
 A text is a vector of shingles, runs of five words between white space with A-Z lower-cased. A
-shingle weighs its count times ``1 + ln((N + 1) / (df + 1))``, so that boilerplate counts for less.
+shingle weighs its count times ``1 + ln((N + 100) / (df + 100))``, so boilerplate counts for less.
 N and df are exact, over the distinct texts of the whole table. Texts that share a band of
 consistent weighted samples are candidates, candidates are linked if their weighted Jaccard
 similarity reaches the threshold, and classes are the connected components of the links.

@@ -26,14 +26,21 @@ class Similarity:
     """When two texts are near copies, and how hard to look for them.
 
     With the defaults, a pair at the threshold shares a band with probability 0.99995.
+
+    ``idf_smoothing`` texts are imagined to hold every shingle. Without them, the mere existence of
+    copies would make what they share weigh less than their edits, and hide them from each other.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_smoothing: float = 100
     n_bands: int = 25
     band_rows: int = 5
     seed: int = 42
 
+    def idf(self, holders: np.ndarray, n_texts: int) -> np.ndarray:
+        return 1 + np.log((n_texts + self.idf_smoothing) / (holders + self.idf_smoothing))
+
     def is_reached(self, shared: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return (shared > 0) & (shared >= (self.threshold - TOLERANCE) * whole)
 
@@ -92,7 +99,7 @@ def sketches(
     """
     postings = Postings.of(shard["words"], similarity.shingle_words)
     holders = np.repeat(holders, postings.n_texts)
-    weights = postings.frequencies * (1 + np.log((n_texts + 1) / (holders + 1)))
+    weights = postings.frequencies * similarity.idf(holders, n_texts)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(postings.texts, values, len(shard)).astype(float)

@@ -34,7 +34,7 @@ def classes_from_all_pairs(docs):
         for text, words in split.items()
     }
     holders = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {shingle: 1 + math.log((len(counts) + 1) / (n + 1)) for shingle, n in holders.items()}
+    idf = {s: 1 + math.log((len(counts) + 100) / (n + 100)) for s, n in holders.items()}
     mass = {text: sum(n * idf[s] for s, n in shingles.items()) for text, shingles in counts.items()}
     repeated = {text: {s for s in shingles if holders[s] > 1} for text, shingles in counts.items()}
 
@@ -87,7 +87,7 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(table, join_strategy):
 
 
 def test_shared_boilerplate_does_not_make_copies(table):
-    docs = [(i, f"{prose('notice', 200)} {prose(i, 15)}") for i in range(40)]
+    docs = [(i, f"{prose('notice', 200)} {prose(i, 15)}") for i in range(1000)]
     assert duplicate_classes(table(DOCS, docs)).where("class_size > 1").isEmpty()
 
 
