@@ -11,7 +11,7 @@ import numpy as np
 # Covers the rounding of an angle that is computed from a cosine near 1.
 ANGLE_SLACK = 1e-6
 
-# Lets a split cut through a crowd of equal vectors.
+# Lets a split cut through a crowd of equal vectors, and lengths count as equal despite rounding.
 JITTER = 1e-9
 
 
@@ -24,23 +24,19 @@ def lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return lengths.ravel(), shapes / norms
 
 
-def _positions(vectors: np.ndarray) -> np.ndarray:
-    """A space in which turning a vector and stretching it change a score about equally."""
-    lengths, directions = lengths_and_directions(vectors)
-    return np.column_stack([directions, np.log(np.maximum(lengths, np.finfo(float).tiny))])
-
-
 class Partition(NamedTuple):
     """A complete binary tree of splits. Node k has the children 2k and 2k + 1."""
 
+    sample_lengths: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, draws: np.ndarray, depth: int) -> Self:
         """Halve a sample again and again along its widest spread. ``draws`` are uniform."""
-        positions = _positions(sample)
-        tree = cls(np.zeros((2**depth, positions.shape[1])), np.zeros(2**depth))
+        lengths = np.sort(lengths_and_directions(sample)[0])
+        tree = cls(lengths, np.zeros((2**depth, sample.shape[1] + 1)), np.zeros(2**depth))
+        positions = tree._positions(sample)
         members = {1: np.arange(len(sample))}
         for node in range(1, 2**depth):
             rows, is_right = members.pop(node), np.empty(0, bool)
@@ -53,11 +49,21 @@ class Partition(NamedTuple):
             members[2 * node], members[2 * node + 1] = rows[~is_right], rows[is_right]
         return tree
 
+    def _positions(self, vectors: np.ndarray) -> np.ndarray:
+        """A vector's direction, and the logarithm of the share of vectors that are longer.
+
+        This sets the few longest vectors, which win most searches, far apart from the many others.
+        """
+        lengths, directions = lengths_and_directions(vectors)
+        n_shorter = self.sample_lengths.searchsorted(lengths * (1 + JITTER), "right")
+        longer = 1 - n_shorter / len(self.sample_lengths)
+        return np.column_stack([directions, np.log(longer + 1 / len(self.cuts))])
+
     def _values(self, positions: np.ndarray, draws: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return (positions * self.axes[nodes]).sum(axis=1) + JITTER * draws
 
     def blocks(self, vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        positions, nodes = _positions(vectors), np.ones(len(vectors), np.int32)
+        positions, nodes = self._positions(vectors), np.ones(len(vectors), np.int32)
         for _ in range(len(self.cuts).bit_length() - 1):
             nodes = 2 * nodes + (self._values(positions, draws, nodes) > self.cuts[nodes])
         return nodes - len(self.cuts)

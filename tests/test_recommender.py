@@ -101,6 +101,16 @@ def test_blocks_of_equally_long_vectors_are_skipped_by_their_direction(table):
     assert search.n_pairs_scored < 0.2 * len(users) * len(items)
 
 
+def test_blocks_of_short_vectors_are_skipped_where_directions_tell_little(table):
+    rng = np.random.default_rng(0)
+    users = dict(enumerate(rng.normal(size=(40, 10))))
+    items = dict(enumerate(rng.normal(size=(2000, 10)) * rng.lognormal(size=(2000, 1))))
+    model, nothing = model_of(table, users, items), table("user_id bigint, item_id bigint", [])
+    search = top_items.best_items(model.factors("user"), model.factors("item"), nothing, 3, 32)
+    assert_rows(search.best, brute_force.top_items(users, items, set(), 3))
+    assert search.n_pairs_scored < 0.1 * len(users) * len(items)
+
+
 def test_similar_items_are_ranked_by_cosine(table):
     items = {1: [1e200, 0.0, 0.0], 2: [3.0, 4.0, 0.0], 3: [0.0, 0.0, 0.0], 4: [-1.0, 0.0, 0.0]}
     expected = [(1, 1, 2, 0.6), (1, 2, 3, 0), (2, 1, 1, 0.6), (2, 2, 3, 0)]
