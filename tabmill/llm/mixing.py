@@ -159,7 +159,8 @@ class Mix:
             .withColumn("block", F.explode(F.expr(touched)))
             .select(*identity, block, words.alias("words"))
         )
-        chosen = pieces.join(self.blocks, ["source_key", "block"]).groupBy(*identity)
+        # Spark takes the blocks to be as few as their sources, and would broadcast them.
+        chosen = pieces.join(self.blocks.hint("merge"), ["source_key", "block"]).groupBy(*identity)
         firsts = (F.min(name).alias(name) for name in ("shard", "place"))
         return chosen.agg(F.sum("words").alias("taken"), *firsts)
 
