@@ -1,89 +1,68 @@
 """Fingerprints of texts as multisets of paragraphs (the AdHash of Bellare and Micciancio, 1997).
 
 Every paragraph, a non-empty line, is hashed to a vector of 128 signed 16-bit numbers. A fingerprint
-is the sum of these vectors modulo 2**32, as 512 bytes. So the order of paragraphs does not count,
-their repeats do, and an edit updates a stored fingerprint without the rest of the text.
+is the sum of these vectors modulo 2**32, an array of ints. So the order of paragraphs does not
+count, their repeats do, and an edit updates a stored fingerprint without the rest of the text.
 
-All functions are column expressions on single rows. Null, empty and line-break-only texts have the
-fingerprint zero. Collisions do not happen by accident, but an attacker could construct one.
+Every row is handled on its own. Null, empty and line-break-only texts have the fingerprint zero.
+Collisions do not happen by accident, but an attacker could construct one.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.llm.documents import let, text_of
-
-N_DIGESTS = 4
-LANES = N_DIGESTS * 512 // 16
-MODULUS = 2**32
-
-
-def _signed_fields(digits: Column, n_words: int, bits: int) -> Column:
-    """Cut hexadecimal digits into signed numbers. Parsing 64 bits at a time is the cheaper way."""
-
-    def word(hexadecimal: Column, place: Column) -> Column:
-        return F.conv(F.substr(hexadecimal, place * 16 + 1, F.lit(16)), 16, -10).cast("bigint")
-
-    def fields(value: Column) -> Column:
-        starts = range(0, 64, bits)
-        return F.array(*(F.shiftright(F.shiftleft(value, start), 64 - bits) for start in starts))
+from tabmill.llm.documents import text_of
+from tabmill.operators.projection import select_once
 
-    places = F.sequence(F.lit(0), F.lit(n_words - 1))
-    words = let(digits, lambda known: F.transform(places, lambda place: word(known, place)))
-    return F.flatten(F.transform(words, fields))
+LANES = 128
 
 
-def _paragraph_vector(paragraph: Column) -> Column:
-    def expand(seed: Column) -> Column:
-        def part(number: Column) -> Column:
-            return _signed_fields(F.sha2(F.concat(seed, number.cast("string")), 512), 8, 16)
+def _paragraphs(text: Column) -> Column:
+    return F.array_remove(F.split(text_of(text), "\n"), "")
 
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(N_DIGESTS)), part))
 
-    return let(F.sha2(paragraph, 256), expand)
+def _add(lanes: Column, paragraphs: Column, sign: int) -> Column:
+    """A paragraph is read once, by SHA-256, and a fast hash stretches that digest to all lanes."""
 
+    def add(sums: Column, seed: Column) -> Column:
+        return F.transform(sums, lambda old, i: old + sign * F.shiftright(F.xxhash64(i, seed), 48))
 
-def _plus(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
+    seeds = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
+    return F.aggregate(seeds, lanes.cast("array<bigint>"), add)
 
 
-def _minus(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a - b)
+def _wrapped(lanes: Column) -> Column:
+    return F.transform(lanes, lambda lane: F.shiftright(F.shiftleft(lane, 32), 32).cast("int"))
 
 
-def _fold(lanes: Column, text: Column, step: Callable[[Column, Column], Column]) -> Column:
-    paragraphs = F.array_remove(F.split(text_of(text), "\n"), "")
-    return F.aggregate(paragraphs, lanes, lambda total, part: step(total, _paragraph_vector(part)))
+def fingerprint(text: Column) -> Column:
+    return _wrapped(_add(F.array_repeat(F.lit(0), LANES), _paragraphs(text), 1))
 
 
-def _to_bytes(lanes: Column) -> Column:
-    digits = F.transform(lanes, lambda lane: F.lpad(F.hex(F.pmod(lane, F.lit(MODULUS))), 8, "0"))
-    return F.unhex(F.array_join(digits, ""))
+def revise(print_: Column, deleted: Column, inserted: Column) -> Column:
+    """A fingerprint after deleting and inserting whole paragraphs, given as texts or as null."""
+    return _wrapped(_add(_add(print_, _paragraphs(deleted), -1), _paragraphs(inserted), 1))
 
 
-def _to_lanes(print_: Column) -> Column:
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.lit(4 * LANES), F.lit(64)),
-        lambda start: _signed_fields(F.hex(F.substr(print_, start, F.lit(64))), 8, 32),
-    )
-    return F.flatten(pieces)
+def follow_edit(print_: Column, old: Column, new: Column) -> Column:
+    """`revise` the fingerprint of an old text. Paragraphs that kept their place are not hashed."""
 
+    def changed(text: Column, other: Column) -> Column:
+        pairs = _paragraphs(text), _paragraphs(other)
+        return F.array_join(F.zip_with(*pairs, lambda a, b: F.when(~a.eqNullSafe(b), a)), "\n")
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text, as binary."""
-    return _to_bytes(_fold(F.array_repeat(F.lit(0).cast("bigint"), LANES), text, _plus))
-
-
-def revise(print_: Column, deleted: Column, inserted: Column) -> Column:
-    """A fingerprint after deleting and inserting whole paragraphs, given as texts or as null."""
-    return _to_bytes(_fold(_fold(let(print_, _to_lanes), deleted, _minus), inserted, _plus))
+    return revise(print_, changed(old, new), changed(new, old))
 
 
 def merge(left: Column, right: Column) -> Column:
     """The fingerprint of the paragraphs of two texts together."""
-    return _to_bytes(_plus(let(left, _to_lanes), let(right, _to_lanes)))
+    return _wrapped(F.zip_with(left, right, lambda a, b: a.cast("bigint") + b))
+
+
+def to_hex(print_: Column) -> Column:
+    """A fingerprint as text, eight digits to a lane."""
+    digits = F.transform(print_, lambda lane: F.lpad(F.hex(lane.bitwiseAND(2**32 - 1)), 8, "0"))
+    return F.array_join(digits, "")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -97,10 +76,25 @@ def likeness(left: Column, right: Column) -> Column:
         products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    def cosine(pair: Column) -> Column:
-        a, b = pair[0], pair[1]
-        return F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
-
-    estimate = let(F.transform(F.array(left, right), _to_lanes), cosine)
+    estimate = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
     clipped = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
     return F.when(left == right, 1.0).otherwise(clipped)
+
+
+def compare_versions(docs: DataFrame, *keep: Column | str) -> DataFrame:
+    """Tell how near each ``text`` is to its ``edited`` version, and to an ``other`` text.
+
+    After ``doc_id`` and the kept columns come ``fingerprint``, ``edited_fingerprint``,
+    ``near_edited`` and ``near_other``.
+    """
+    text, edited, other, own = map(F.col, ("text", "edited", "other", "own"))
+    texts = F.struct("doc_id", *keep).alias("kept"), text, edited, other
+    known = select_once(docs, *texts, fingerprint(text).alias("own"))
+    others = follow_edit(own, text, edited).alias("edited"), fingerprint(other).alias("other")
+    return select_once(known, "kept", own, *others).select(
+        "kept.*",
+        own.alias("fingerprint"),
+        edited.alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, other).alias("near_other"),
+    )

@@ -1,16 +1,21 @@
 """Multiset fingerprints."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tabmill.llm.__main__ import main
-from tabmill.llm.fingerprints import LANES, fingerprint, likeness, merge, revise
-from tests.llm.support import prose, sample_rows
+from tabmill.llm.fingerprints import LANES, compare_versions, fingerprint, likeness, merge, revise
+from tests.llm.support import DOCS, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, evaluate
 
+# Spark hashes several values one after the other, starting from the seed 42.
+LANE_SEEDS = [xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(LANES)]
+
 
 def text_at(place):
     return F.col("value")[place]
@@ -18,11 +23,11 @@ def text_at(place):
 
 def expected_fingerprint(text):
     lanes = np.zeros(LANES, np.int64)
-    for paragraph in filter(None, (text or "").split("\n")):
-        seed = hashlib.sha256(paragraph.encode()).hexdigest()
-        digests = (hashlib.sha512(f"{seed}{number}".encode()).digest() for number in range(1, 5))
-        lanes += np.frombuffer(b"".join(digests), ">i2")
-    return lanes.astype(">u4").tobytes()
+    for paragraph, n in Counter(filter(None, (text or "").split("\n"))).items():
+        seed = hashlib.sha256(paragraph.encode()).digest()
+        hashes = [xxhash.xxh64_intdigest(seed, start) for start in LANE_SEEDS]
+        lanes += n * (np.array(hashes, np.uint64).view(np.int64) >> 48)
+    return lanes.astype(np.int32).tolist()
 
 
 def paragraphs(seeds):
@@ -39,7 +44,7 @@ def test_order_does_not_count_but_repeats_do(spark):
     texts = ["a\nb\nb", "b\na\n\nb", "a\nb", "a\na\nb", "a\nb\nb "]
     first, shuffled, *others = evaluate(spark, fingerprint(F.col("value")), texts)
     assert first == shuffled
-    assert len({first, *others}) == 4
+    assert len(set(map(tuple, [first, *others]))) == 4
 
 
 def test_an_edit_updates_a_fingerprint_without_the_rest_of_the_text(spark):
@@ -63,6 +68,17 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert (values[0], *values[4:]) == (1, 1, 0)
 
 
+def test_versions_of_odd_rows(table):
+    rows = [(None, None, "a", ""), (1, "a\nb\nb", "b\nb\n\na", None), *[(2, "a", None, "a")] * 2]
+    docs = with_clashing_columns(table(f"{DOCS}, edited string, other string", rows))
+    expected = [
+        (doc_id, expected_fingerprint(text), expected_fingerprint(edited), *near)
+        for (doc_id, text, edited, _), near in zip(rows, [(0, 1), (1, 0), (0, 1), (0, 1)])
+    ]
+    assert_rows(compare_versions(docs), expected)
+    assert compare_versions(docs.limit(0)).isEmpty()
+
+
 def test_the_command_line_stores_the_fingerprints_of_the_sample(spark, small_dir, tmp_path):
     main(["document_fingerprints", small_dir, "--output", str(tmp_path)])
     rows = sample_rows(small_dir)
