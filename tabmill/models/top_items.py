@@ -2,7 +2,7 @@
 
 Items are cut into blocks that are alike in direction and length. A query visits its most promising
 block first, and then four times as many in each round. The worst score on its list is its *floor*,
-which rises from round to round, and a block whose cone cannot reach the floor is never visited.
+which rises from round to round, and a block whose items cannot reach the floor is never visited.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabmill.arrays import bounds_of, cut, flatten, to_lists, to_matrix
 from tabmill.models.als import FactorModel
-from tabmill.models.cones import Cones, Partition, lengths_and_directions
+from tabmill.models.vector_blocks import ROUNDING_SLACK, Extents, Partition, lengths_and_directions
 from tabmill.operators.skew import Lookup, spread
 from tabmill.operators.splitting import DEFAULT_SEED, uniform_draw
 from tabmill.sources.tables import small_table
@@ -25,7 +25,7 @@ from tabmill.storage import Scratch, store
 
 ITEMS_PER_BLOCK = 4096
 
-# Every task knows the cones of all blocks, so beyond 2**MAX_DEPTH of them the blocks grow instead.
+# Every task knows the extents of all blocks, so beyond 2**MAX_DEPTH of them they grow instead.
 # The blocks are shaped on a sample of so many items for each.
 MAX_DEPTH = 14
 SAMPLE_PER_BLOCK = 32
@@ -36,12 +36,9 @@ ROUND_GROWTH = 4
 QUERIES_PER_TILE = 4096
 QUERIES_PER_STEP = 32
 
-# Covers the rounding error of a dot product, relative to the product of the lengths.
-ROUNDING_SLACK = 1e-12
-
 _RANKING_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
-_CONE_SCHEMA = """blocks bigint, sizes bigint, axes array<double>,
-    openings double, shortest double, longest double"""
+_EXTENT_SCHEMA = """blocks bigint, sizes bigint, lows array<double>, highs array<double>,
+    shortest double, longest double"""
 
 
 def _safe_bar(scores: np.ndarray, n_best: int) -> np.ndarray:
@@ -127,29 +124,29 @@ def _in_blocks(items: DataFrame, n_items: int, block_size: int) -> DataFrame:
     return items.withColumn("block", block_of("factors", draw))
 
 
-def _cones(items: DataFrame) -> Cones:
+def _extents(items: DataFrame) -> Extents:
     def describe(block: pa.Table) -> pa.Table:
-        cone = Cones.around(block["block"][0].as_py(), to_matrix(block["factors"]))
-        return pa.table(cone._replace(axes=to_lists(cone.axes))._asdict())
+        own = Extents.around(block["block"][0].as_py(), to_matrix(block["factors"]))
+        return pa.table(own._replace(lows=to_lists(own.lows), highs=to_lists(own.highs))._asdict())
 
-    table = items.groupBy("block").applyInArrow(describe, _CONE_SCHEMA).toArrow().sort_by("blocks")
-    cones = Cones(*(column.to_numpy() for column in table.columns))
-    return cones._replace(axes=to_matrix(table["axes"]))
+    rows = items.groupBy("block").applyInArrow(describe, _EXTENT_SCHEMA).toArrow().sort_by("blocks")
+    extents = Extents(*(column.to_numpy() for column in rows.columns))
+    return extents._replace(lows=to_matrix(rows["lows"]), highs=to_matrix(rows["highs"]))
 
 
-def _next_blocks(cones: Cones, quota: int) -> Column:
+def _next_blocks(extents: Extents, quota: int) -> Column:
     """For a query with ``factors``, a ``floor`` and ``visited`` blocks: where to search next."""
 
     @F.arrow_udf("array<int>")
     def choose(factors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
-        chosen, n_rows = [], 2**18 // len(cones.blocks)
+        chosen, n_rows = [], 2**18 // len(extents.blocks)
         for step in (slice(first, first + n_rows) for first in range(0, len(factors), n_rows)):
             queries, seen = to_matrix(factors[step]), visited[step]
-            is_visited = np.zeros((len(queries), len(cones.blocks)), bool)
-            columns = cones.blocks.searchsorted(flatten(seen))
+            is_visited = np.zeros((len(queries), len(extents.blocks)), bool)
+            columns = extents.blocks.searchsorted(flatten(seen))
             is_visited[pc.list_parent_indices(seen), columns] = True
-            is_next = cones.next_visits(queries, floors[step].to_numpy(), is_visited, quota)
-            blocks = cones.blocks[is_next.nonzero()[1]].astype(np.int32)
+            is_next = extents.next_visits(queries, floors[step].to_numpy(), is_visited, quota)
+            blocks = extents.blocks[is_next.nonzero()[1]].astype(np.int32)
             chosen.append(cut(blocks, bounds_of(is_next.sum(axis=1))))
         return pa.concat_arrays(chosen)
 
@@ -183,7 +180,7 @@ def best_items(
 
     with Scratch(spark) as scratch:
         items = scratch.store(_in_blocks(items.toDF("item_id", "factors"), n_items, block_size))
-        cones, blocks = _cones(items), Lookup.of_stored(items.drop("factors"), ["item_id"])
+        extents, blocks = _extents(items), Lookup.of_stored(items.drop("factors"), ["item_id"])
         pairs = blocks.attach(excluded.toDF("query_id", "item_id")).groupBy("query_id", "block")
         exclusions = scratch.store(pairs.agg(F.collect_set("item_id").alias("excluded")))
 
@@ -191,16 +188,16 @@ def best_items(
         waiting, quota = queries.toDF("query_id", "factors").withColumns(start), 1
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
         while True:
-            planned = waiting.withColumn("next", _next_blocks(cones, quota))
+            planned = waiting.withColumn("next", _next_blocks(extents, quota))
             planned = scratch.store(planned.where("size(next) > 0"))
             block = F.explode("next").alias("block")
             visits = planned.select("query_id", "factors", "floor", block)
             loads = visits.groupBy("block").count().toArrow()
             if loads.num_rows == 0:
                 return Search(store(best), n_pairs_scored)
-            n_visitors = np.zeros(cones.blocks[-1] + 1, np.int64)
+            n_visitors = np.zeros(extents.blocks[-1] + 1, np.int64)
             n_visitors[loads["block"]] = loads["count"]
-            n_pairs_scored += int(n_visitors[cones.blocks] @ cones.sizes)
+            n_pairs_scored += int(n_visitors[extents.blocks] @ extents.sizes)
 
             visits = visits.join(exclusions, ["query_id", "block"], "left")
             found = best.union(_search(visits, items, n_visitors, n_best))

@@ -1,15 +1,15 @@
 """Blocks of vectors that are alike in direction and length, and what a block can score at most.
 
-The bound is that of the cone trees of Ram and Gray (2012): a dot product is at most the longest
-length in the block times the cosine of the smallest angle that the block's cone allows.
+A block's directions lie in a box, as in a k-d tree. The distance of a query's direction from that
+box bounds the cosine, and with the block's range of lengths it bounds the dot product.
 """
 
 from typing import NamedTuple, Self
 
 import numpy as np
 
-# Covers the rounding of an angle that is computed from a cosine near 1.
-ANGLE_SLACK = 1e-6
+# Covers the rounding error of a dot product, relative to the product of the lengths.
+ROUNDING_SLACK = 1e-12
 
 # Lets a split cut through a crowd of equal vectors, and lengths count as equal despite rounding.
 JITTER = 1e-9
@@ -33,23 +33,22 @@ class Partition(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, draws: np.ndarray, depth: int) -> Self:
-        """Halve a sample again and again along its widest spread. ``draws`` are uniform."""
+        """Halve a sample again and again along its widest coordinate. ``draws`` are uniform."""
         lengths = np.sort(lengths_and_directions(sample)[0])
-        tree = cls(lengths, np.zeros((2**depth, sample.shape[1] + 1)), np.zeros(2**depth))
-        positions = tree._positions(sample)
+        tree = cls(lengths, np.zeros(2**depth, int), np.zeros(2**depth))
+        positions = tree._positions(sample, draws)
         members = {1: np.arange(len(sample))}
         for node in range(1, 2**depth):
             rows, is_right = members.pop(node), np.empty(0, bool)
             if len(rows):
-                centred = positions[rows] - positions[rows].mean(axis=0)
-                tree.axes[node] = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-                values = tree._values(positions[rows], draws[rows], node)
+                tree.axes[node] = positions[rows].var(axis=0).argmax()
+                values = positions[rows, tree.axes[node]]
                 tree.cuts[node] = np.median(values)
                 is_right = values > tree.cuts[node]
             members[2 * node], members[2 * node + 1] = rows[~is_right], rows[is_right]
         return tree
 
-    def _positions(self, vectors: np.ndarray) -> np.ndarray:
+    def _positions(self, vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """A vector's direction, and the logarithm of the share of vectors that are longer.
 
         This sets the few longest vectors, which win most searches, far apart from the many others.
@@ -57,34 +56,32 @@ class Partition(NamedTuple):
         lengths, directions = lengths_and_directions(vectors)
         n_shorter = self.sample_lengths.searchsorted(lengths * (1 + JITTER), "right")
         longer = 1 - n_shorter / len(self.sample_lengths)
-        return np.column_stack([directions, np.log(longer + 1 / len(self.cuts))])
-
-    def _values(self, positions: np.ndarray, draws: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return (positions * self.axes[nodes]).sum(axis=1) + JITTER * draws
+        exact = np.column_stack([directions, np.log(longer + 1 / len(self.cuts))])
+        return exact + JITTER * draws[:, None]
 
     def blocks(self, vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        positions, nodes = self._positions(vectors), np.ones(len(vectors), np.int32)
+        positions, rows = self._positions(vectors, draws), np.arange(len(vectors))
+        nodes = np.ones(len(vectors), np.int32)
         for _ in range(len(self.cuts).bit_length() - 1):
-            nodes = 2 * nodes + (self._values(positions, draws, nodes) > self.cuts[nodes])
+            nodes = 2 * nodes + (positions[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes - len(self.cuts)
 
 
-class Cones(NamedTuple):
-    """For each of some ``blocks``: its size, mean direction, widest angle and range of lengths."""
+class Extents(NamedTuple):
+    """For each of some ``blocks``: its size, the box of its directions, its range of lengths."""
 
     blocks: np.ndarray
     sizes: np.ndarray
-    axes: np.ndarray
-    openings: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
 
     @classmethod
     def around(cls, block: int, vectors: np.ndarray) -> Self:
         lengths, directions = lengths_and_directions(vectors)
-        _, axes = lengths_and_directions(directions.sum(axis=0, keepdims=True))
-        opening = np.arccos(np.clip(directions @ axes[0], -1, 1)).max() + ANGLE_SLACK
-        facts = (block, len(vectors), axes[0], opening, lengths.min(), lengths.max())
+        box = directions.min(axis=0), directions.max(axis=0)
+        facts = (block, len(vectors), *box, lengths.min(), lengths.max())
         return cls(*(np.array([fact]) for fact in facts))
 
     def next_visits(
@@ -92,14 +89,13 @@ class Cones(NamedTuple):
     ) -> np.ndarray:
         """Mark each query's most promising new blocks among those that could reach its floor."""
         lengths, directions = lengths_and_directions(queries)
-        angles = np.arccos(np.clip(directions @ self.axes.T, -1, 1))
-        cosines = np.cos(np.maximum(angles - self.openings, 0)) + ANGLE_SLACK
+        cosines = np.full(is_visited.shape, 1 + ROUNDING_SLACK)
+        for values, lows, highs in zip(directions.T[:, :, None], self.lows.T, self.highs.T):
+            cosines -= (values - values.clip(lows, highs)) ** 2 / 2
         bounds = cosines * np.where(cosines > 0, self.longest, self.shortest)
         with np.errstate(over="ignore"):
             is_open = ~is_visited & (bounds * lengths[:, None] >= floors[:, None])
-        # The bound favours wide cones, so the order supposes half of each opening.
-        hopes = np.cos(np.maximum(angles - self.openings / 2, 0)) * self.longest
-        chosen = np.argsort(np.where(is_open, -hopes, np.inf), axis=1)[:, :quota]
+        chosen = np.argsort(np.where(is_open, -bounds, np.inf), axis=1)[:, :quota]
         is_chosen = np.zeros_like(is_open)
         np.put_along_axis(is_chosen, chosen, True, axis=1)
         return is_chosen & is_open
