@@ -26,6 +26,31 @@ ROUNDS = 10
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
+# Over a fifth of all days fit any spelling of a date, so a longer walk has a chance below 1e-21.
+LONGEST_WALK = 200
+
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Feistel:
@@ -99,9 +124,9 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """Keeps the first digit, which names the network, and recomputes the Luhn digit."""
+    """Keeps the first two digits, which name the network, and recomputes the Luhn digit."""
     digits = _bare(value)
-    network, account = F.left(digits, F.lit(1)), F.substr(digits, F.lit(2), F.length(digits) - 2)
+    network, account = F.left(digits, F.lit(2)), F.substr(digits, F.lit(3), F.length(digits) - 3)
     new = F.concat(network, cipher.permute_text(account, F.concat(F.lit("card"), network)))
     is_valid = _with_luhn_digit(F.concat(network, account)) == digits
     return F.when(is_valid, _punctuated_like(value, let(new, _with_luhn_digit)))
@@ -165,20 +190,36 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     return F.when(F.length(digits).between(9, 15), _punctuated_like(value, new))
 
 
-def _date(order: str, value: Column, cipher: Feistel) -> Column:
-    """Permutes the days of two centuries. ``order`` is that of year, month and day in the text."""
-    fields = F.split(value, r"\D")
-    day = F.concat_ws("-", *(fields[order.index(part)] for part in "ymd")).try_cast("date")
-    rank, (high, low) = F.datediff(day, F.lit(FIRST_DAY)), DAY_RADICES
+def _date(order: str, value: Column, cipher: Feistel, least_day: int = 1) -> Column:
+    """Permutes the days of two centuries. ``order`` is that of year, month and day in the text.
 
-    def spell(new: Column) -> Column:
-        new_day = F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int"))
-        new_fields = F.split(new_day.cast("string"), "-")
-        return _punctuated_like(value, F.concat(*(new_fields["ymd".index(part)] for part in order)))
+    A day that needs more digits than the text has, or is before ``least_day`` of its month, is
+    permuted again. This *cycle walking* gives a permutation of the days that fit.
+    """
+    fields = {part: F.split(value, r"\D")[order.index(part)] for part in "ymd"}
+    day, (high, low) = F.concat_ws("-", *fields.values()).try_cast("date"), DAY_RADICES
+
+    def rank(old: Column) -> Column:
+        return F.datediff(old, F.lit(FIRST_DAY))
+
+    def walk(limits: Column) -> Column:
+        def step(old: Column, number: Column) -> Column:
+            ranks = F.array(F.floor(rank(old) / low), rank(old) % low)
+            new = cipher.permute(ranks, F.lit([high, low]), F.lit("date"))
+            new_rank = let(new, lambda digits: digits[0] * low + digits[1]).cast("int")
+            fits = (F.month(old) <= limits[0]) & F.day(old).between(least_day, limits[1])
+            new_day = F.date_add(F.lit(FIRST_DAY), new_rank)
+            return F.when((number > 0) & fits, old).otherwise(new_day)
 
-    ranks = F.array(F.floor(rank / low), rank % low)
-    new = cipher.permute(ranks, F.lit([high, low]), F.lit("date"))
-    return F.when(rank.between(0, high * low - 1), let(new, spell))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(LONGEST_WALK)), day, step)
+
+    def spell(new_day: Column) -> Column:
+        new = F.split(new_day.cast("string"), "-")
+        parts = (F.right(new["ymd".index(part)], F.length(fields[part])) for part in order)
+        return _punctuated_like(value, F.concat(*parts))
+
+    limits = F.array(*(F.when(F.length(fields[part]) == 1, 9).otherwise(99) for part in "md"))
+    return F.when(rank(day).between(0, high * low - 1), let(let(limits, walk), spell))
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -197,15 +238,25 @@ class Format:
     replace: Callable[[Column, Feistel], Column]
 
 
+_IBANS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
+# A year in front of a card number is not its first group.
+_GROUPED_CARD = r"(?!19|20)[1-9]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+
 FORMATS = (
     Format("email", r"[A-Za-z0-9][\w.+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?", _iban),
-    Format("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBANS})", _iban),
+    Format("card", rf"[1-9]\d{{12,18}}|{_GROUPED_CARD}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
     Format("date", r"\d{4}[-/]\d\d[-/]\d\d(?=T\d|\b)", partial(_date, "ymd")),
-    Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dmy")),
-    Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "mdy")),
+    Format("date", r"\d\d?\.\d\d?\.\d{4}", partial(_date, "dmy")),
+    # Between slashes the month comes first, unless the first number is too large for one.
+    Format("date", r"(?:1[3-9]|[23]\d)/\d\d?/\d{4}", partial(_date, "dmy", least_day=13)),
+    Format("date", r"\d\d?/\d\d?/\d{4}", partial(_date, "mdy")),
     Format(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){8,14}",

@@ -23,6 +23,9 @@ VALUES = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
+    "3/4/1984": "date",
+    "1.12.1984": "date",
     "+1 (017) 555-0142": "phone",
     "+44 20 7946 0958": "phone",
 }
@@ -80,6 +83,28 @@ def test_different_dates_get_different_dates(table):
     assert 1900 <= min(new_days).year and max(new_days).year <= 2099
 
 
+def test_dates_in_narrow_spellings_are_permuted_among_themselves(table):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049, 149)]
+    spelled = {f"{d.month}/{d.day}/{d.year}" for d in days} | {f"{d:%d/%m/%Y}" for d in days}
+    text = " ".join(sorted(spelled))
+    (row,) = replaced(table, [text])
+    assert len(row.findings) == len(set(row.text.split())) == len(spelled)
+    assert shape(row.text) == shape(text)
+    assert_rows(restore(table(DOCS, [(0, row.text)]), KEY), [(0, text)])
+
+
+def test_neighbouring_words_and_numbers_do_not_hide_a_value(table):
+    cases = [
+        ("", "ES91 2100 0418 4502 0005 1332", " BIC X"),
+        ("", "BE68539007547034", " EUR 100"),
+        ("in 2024 ", "4111 1111 1111 1111", " 1225"),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+    ]
+    rows = replaced(table, [text for case in cases for text in (case[1], "".join(case))])
+    for (before, value, after), alone, amid in zip(cases, rows[::2], rows[1::2]):
+        assert alone.text != value and amid.text == before + alone.text + after
+
+
 def test_look_alikes_stay(table):
     texts = ["4111 1111 1111 1112", "DE88 3704 0044 0532 0130 00", "666-12-3456", "123-00-4567"]
     texts += ["1.2.3.256", "1.2.3.4.5", "01.2.3.4", "2023-02-30", "1066-10-14", "x378282246310005"]
