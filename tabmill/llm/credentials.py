@@ -33,6 +33,7 @@ class Rule:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IN_URL = r"""[^\s/@"'<>]"""
 
 RULES = (
     Rule(
@@ -65,9 +66,19 @@ RULES = (
     Rule(
         "endpoint",
         ENDPOINT,
-        rf"""(?i)(?:host(?:name)?|server|endpoint){_IS}[\w.:/-]{{4,}}|(?<=://)[^\s/"'<>]{{4,}}""",
+        rf"(?i)(?:host(?:name)?|server|endpoint){_IS}[\w.:/-]{{4,}}",
         is_weak=True,
     ),
+    # The parts of an address like scheme://user:password@host.
+    *(
+        Rule(kind, role, pattern, is_weak=True)
+        for kind, role, pattern in (
+            ("account", IDENTIFIER, rf"(?<=://)[\w.%+-]++(?=:{_IN_URL}++@)"),
+            ("short_secret", SECRET, rf"(?<=:)(?<=://[\w.%+-]{{0,256}}:){_IN_URL}++(?=@)"),
+            ("endpoint", ENDPOINT, rf"(?<=://){_IN_URL}{{4,}}+(?!@)"),
+            ("endpoint", ENDPOINT, rf"(?<=@)(?<=://{_IN_URL}{{1,1024}}@){_IN_URL}+"),
+        )
+    ),
 )
 
 _SCOPE_BREAK = Rule("scope_break", "", r"\n[\t\r ]*+(?:---|\[[^\]\n]{1,80}\])?[\t\r ]*+(?=\n)")

@@ -79,6 +79,22 @@ def test_weak_parts_count_only_beside_a_complementary_part(table):
     ]
 
 
+def test_the_parts_of_a_connection_string_are_linked(table):
+    texts = [
+        "😀 postgres://ann:hunter2@db.example.com:5432/shop",
+        "redis://:hunter2@cache",
+        "ssh://ann@git.example.com:22/work and https://example.com:8080/@ann",
+    ]
+    found = find_credentials(table(DOCS, enumerate(texts))).orderBy("doc_id", "start").collect()
+    assert [(texts[row.doc_id][row.start : row.end], row.partners) for row in found] == [
+        ("ann", ["short_secret"]),
+        ("hunter2", ["account", "endpoint"]),
+        ("db.example.com:5432", ["short_secret"]),
+        ("hunter2", ["endpoint"]),
+        ("cache", ["short_secret"]),
+    ]
+
+
 def test_links_end_at_scope_breaks_and_beyond_reach(table):
     gaps = ["\n\n", "\n \r\n", "\n[other]\n", "\n---\n", " " * (REACH + 1), " " * REACH, "\n"]
     found = kinds_found(table, *(f"user = ann{gap}password = hunter2" for gap in gaps))
