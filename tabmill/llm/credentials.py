@@ -7,6 +7,8 @@ complementary part lies close by in the same scope, a block between blank lines
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,11 @@ REACH = 200
 
 @dataclass(frozen=True)
 class Rule:
-    """A part is a whole match of ``pattern`` whose ``group`` has at least ``min_chars``."""
+    """A part is a whole match of ``pattern`` whose ``group`` has at least ``min_chars``.
+
+    If no text can match without one of some ``keywords``, in any case, naming them in lower case
+    spares the other texts the search.
+    """
 
     kind: str
     role: str
@@ -30,6 +36,7 @@ class Rule:
     group: int = 0
     min_chars: int = 1
     is_weak: bool = False
+    keywords: Sequence[str] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -42,6 +49,7 @@ RULES = (
         rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_chars=12,
+        keywords=("passw", "secret", "token", "key"),
     ),
     Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
     Rule("hex", SECRET, "[0-9a-f]{16,}"),
@@ -50,12 +58,14 @@ RULES = (
         IDENTIFIER,
         rf"(?i)(?:user(?:_?name)?|login|(?:client|account|key)_?id){_IS}[\w.@+-]{{3,}}",
         is_weak=True,
+        keywords=("user", "login", "client", "account", "key"),
     ),
     Rule(
         "short_secret",
         SECRET,
         rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|api_?key){_IS}[^\s"',;]{{4,}}""",
         is_weak=True,
+        keywords=("pass", "pwd", "secret", "token", "key"),
     ),
     Rule(
         "bare_key",
@@ -68,10 +78,11 @@ RULES = (
         ENDPOINT,
         rf"(?i)(?:host(?:name)?|server|endpoint){_IS}[\w.:/-]{{4,}}",
         is_weak=True,
+        keywords=("host", "server", "endpoint"),
     ),
     # The parts of an address like scheme://user:password@host.
     *(
-        Rule(kind, role, pattern, is_weak=True)
+        Rule(kind, role, pattern, is_weak=True, keywords=("://",))
         for kind, role, pattern in (
             ("account", IDENTIFIER, rf"(?<=://)[\w.%+-]++(?=:{_IN_URL}++@)"),
             ("short_secret", SECRET, rf"(?<=:)(?<=://[\w.%+-]{{0,256}}:){_IN_URL}++(?=@)"),
@@ -103,6 +114,17 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), measure)
 
 
+def _all_matches(text: Column, rules: Sequence[Rule]) -> Column:
+    def search(lowered: Column) -> Column:
+        def searched(rule: Rule) -> Column:
+            signs = [lowered.contains(word) for word in rule.keywords]
+            return F.when(reduce(or_, signs), text).otherwise("") if signs else text
+
+        return F.concat(*(_matches(searched(rule), rule, rank) for rank, rule in enumerate(rules)))
+
+    return let(F.lower(text), search)
+
+
 def candidate_parts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every part: ``doc_id``, ``row_key``, ``scope``, ``start``, ``end``, and its rule's facts.
 
@@ -110,8 +132,7 @@ def candidate_parts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     ``rank`` is the rule's place in ``rules``. Repeated rows give their parts once.
     """
     text = text_of()
-    found = F.concat(*(_matches(text, rule, rank) for rank, rule in enumerate(rules)))
-    breaks = _matches(text, _SCOPE_BREAK, len(rules))
+    found, breaks = _all_matches(text, rules), _matches(text, _SCOPE_BREAK, len(rules))
     scoped = let(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks)))
     matches = docs.select("doc_id", row_key(docs).alias("row_key"), scoped.alias("found"))
     matches = matches.select("doc_id", "row_key", F.posexplode_outer("found")).where("pos >= 0")
