@@ -3,6 +3,9 @@
 Scores are divided by the score that an entry gets for its own words, so one threshold between 0
 and 1 serves short and long entries. Blocks are aligned across posting lists (Dimopoulos,
 Nepomnyachiy and Suel, 2013), which lets the searches of many queries advance together in NumPy.
+
+Common words have postings in nearly every block, but cannot make a hit by themselves. Their lists
+are never walked: they only skip to the blocks that a query's rarer words lead to.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,11 @@ K1, B = 1.2, 0.75
 BLOCK = 8
 CURSORS_PER_STEP = 2**17
 
+# An entry's commonest terms *trail*, as long as they give it less than this share of the threshold.
+# The others *lead*, and must give a hit the rest. The share affects only the speed.
+TRAILING_SHARE = 0.6
+ROUNDING_SLACK = 1e-9
+
 
 class Hits(NamedTuple):
     queries: np.ndarray
@@ -37,25 +45,50 @@ class Collection(NamedTuple):
     holders: np.ndarray
 
 
+class Leads(NamedTuple):
+    """Term by term, the ``blocks`` in which it leads, and its highest leading impact in each."""
+
+    bounds: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, blocks: np.ndarray, impacts: np.ndarray, n_terms: int) -> Self:
+        pairs, numbers = np.unique(terms << 32 | blocks, return_inverse=True)
+        maxima = np.zeros(len(pairs))
+        np.maximum.at(maxima, numbers, impacts)
+        return cls(bounds_of(np.bincount(pairs >> 32, minlength=n_terms)), pairs % 2**32, maxima)
+
+
+def _leading(
+    entries: np.ndarray, holders: np.ndarray, impacts: np.ndarray, trailing_score: float
+) -> np.ndarray:
+    """The places of the postings that lead."""
+    order = np.lexsort((-holders, entries))
+    totals = np.cumulative_sum(impacts[order], include_initial=True)
+    starts = bounds_of(np.bincount(entries))[entries[order]]
+    return order[totals[1:] - totals[starts] > trailing_score - ROUNDING_SLACK]
+
+
 class Bm25Index(NamedTuple):
-    """Each term's posting list as *cells*, one for every block of entries in which it occurs.
+    """Each term's posting list as ``cells``, one for every block of entries in which it occurs.
 
-    A cell has its block's number, the term's ``impacts`` on the block's entries, their maximum,
-    and for every slot the next one that holds a posting.
+    A cell is numbered by its block and then its term. It has the term's ``impacts`` on the block's
+    entries, their maximum, and for every slot the next one that holds a posting.
     """
 
     terms: np.ndarray
-    cell_bounds: np.ndarray
-    blocks: np.ndarray
+    cells: np.ndarray
     impacts: np.ndarray
     block_maxima: np.ndarray
     next_slots: np.ndarray
-    n_blocks: int
+    leads: Leads
+    threshold: float
 
     @classmethod
-    def build(cls, entries: Words, collection: Collection) -> Self:
+    def build(cls, entries: Words, collection: Collection, threshold: float) -> Self:
         """Index at least one entry, none of them empty."""
-        n_entries, n_blocks = len(entries.sizes), -(-len(entries.sizes) // BLOCK)
+        n_entries = len(entries.sizes)
         terms, numbers = np.unique(entries.hashes, return_inverse=True)
         postings, counts = np.unique(numbers * n_entries + entries.text_numbers, return_counts=True)
         term, entry = np.divmod(postings, n_entries)
@@ -63,59 +96,77 @@ class Bm25Index(NamedTuple):
         idf = np.log1p((collection.n_entries - holders + 0.5) / (holders + 0.5))
         length = entries.sizes[entry] / collection.mean_size
         weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
+        impact, block = weights / np.bincount(entry, weights)[entry], entry // BLOCK
 
-        cells, cell = np.unique(term * n_blocks + entry // BLOCK, return_inverse=True)
+        cells, cell = np.unique(block << 32 | term, return_inverse=True)
         impacts = np.zeros((len(cells), BLOCK))
-        impacts[cell, entry % BLOCK] = weights / np.bincount(entry, weights)[entry]
+        impacts[cell, entry % BLOCK] = impact
         slots = np.full((len(cells), BLOCK + 1), BLOCK, np.int8)
         slots[cell, entry % BLOCK] = entry % BLOCK
         next_slots = np.minimum.accumulate(slots[:, ::-1], axis=1)[:, ::-1].copy()
-        bounds = bounds_of(np.bincount(cells // n_blocks))
-        return cls(terms, bounds, cells % n_blocks, impacts, impacts.max(1), next_slots, n_blocks)
+        leading = _leading(entry, holders, impact, TRAILING_SHARE * threshold)
+        leads = Leads.of(term[leading], block[leading], impact[leading], len(terms))
+        return cls(terms, cells, impacts, impacts.max(1), next_slots, leads, threshold)
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word among the terms, or -1."""
         return pc.index_in(hashes, pa.array(self.terms)).fill_null(-1).to_numpy()
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Hits:
-        """All entries that score ``threshold`` for a query. Its terms may come in any order."""
-        pairs = np.sort((queries.astype(np.int64) << 32) | terms)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        queries, terms = pairs >> 32, pairs & (2**32 - 1)
-        n_cells = np.diff(self.cell_bounds)[terms]
-        bounds = bounds_of(np.bincount(queries))
-        costs = np.diff(bounds_of(n_cells)[bounds]) + self.n_blocks
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Hits:
+        """All entries that score the threshold for a query. Its terms may come in any order."""
+        pairs = np.sort(queries.astype(np.int64) << 32 | terms)
+        queries, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+        sizes = np.bincount(queries)
+        starts = bounds_of(sizes)
 
         found = [Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for step in portions(costs, CURSORS_PER_STEP):
-            own = slice(bounds[step.start], bounds[step.stop])
-            cells = spans(self.cell_bounds[terms[own]], n_cells[own])
-            firsts = np.repeat((queries[own] - step.start) * self.n_blocks, n_cells[own])
-            for hits in self._wand(firsts + self.blocks[cells], cells, threshold):
-                found.append(hits._replace(queries=hits.queries + step.start))
+        for visitors, blocks in self.visits(queries, terms):
+            for step in portions(sizes[visitors], CURSORS_PER_STEP):
+                own = visitors[step]
+                own_terms = terms[spans(starts[own], sizes[own])]
+                found += self._wand(own, blocks[step], own_terms, sizes[own])
         return Hits(*map(np.concat, zip(*found)))
 
-    def _wand(self, searches: np.ndarray, cells: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """Run one cursor per cell. A *search* is a query and a block, given as one number.
+    def visits(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs of query and block in which the leading terms can do their part of a hit.
 
-        Blocks whose maxima do not add up to the threshold are skipped. In the others, the pivot is
-        the first entry at which the maxima of the cursors up to there do, and only it is scored.
+        The queries ascend, and each has a term only once.
+        """
+        leads, bounds = self.leads, bounds_of(np.bincount(queries))
+        n_leads = leads.bounds[terms + 1] - leads.bounds[terms]
+        for step in portions(np.diff(bounds_of(n_leads)[bounds]), CURSORS_PER_STEP):
+            own = slice(bounds[step.start], bounds[step.stop])
+            places = spans(leads.bounds[terms[own]], n_leads[own])
+            pairs = np.repeat(queries[own], n_leads[own]) << 32 | leads.blocks[places]
+            pairs, numbers = np.unique(pairs, return_inverse=True)
+            reach = np.bincount(numbers, leads.maxima[places])
+            yield np.divmod(pairs[reach >= (1 - TRAILING_SHARE) * self.threshold], 2**32)
+
+    def _wand(
+        self, queries: np.ndarray, blocks: np.ndarray, terms: np.ndarray, n_terms: np.ndarray
+    ) -> Iterator[Hits]:
+        """Search one block for each query, with a cursor for each of its terms that occurs there.
+
+        The pivot is the first entry at which the block maxima of the cursors up to there add up to
+        the threshold, and only it is scored. A search ends when it has no pivot left.
         """
-        is_live = np.bincount(searches, self.block_maxima[cells]) >= threshold
-        cursors = np.flatnonzero(is_live[searches])
-        live, searches = np.flatnonzero(is_live), bounds_of(is_live)[searches[cursors]]
-        cells, slots = cells[cursors], np.zeros(len(live), np.int64)
+        live, slots = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        searches = np.repeat(live, n_terms)
+        wanted = blocks[searches] << 32 | terms
+        cells = self.cells.searchsorted(wanted)
+        cursors = np.flatnonzero(self.cells.take(cells, mode="clip") == wanted)
+        cells, searches = cells[cursors], searches[cursors]
         while len(live):
             standing = searches * (BLOCK + 1) + self.next_slots[cells, slots[searches]]
             maxima = np.bincount(standing, self.block_maxima[cells], len(live) * (BLOCK + 1))
-            is_reachable = maxima.reshape(-1, BLOCK + 1)[:, :BLOCK].cumsum(axis=1) >= threshold
+            is_reachable = maxima.reshape(-1, BLOCK + 1)[:, :BLOCK].cumsum(axis=1) >= self.threshold
             is_live = is_reachable[:, -1]
             cursors = np.flatnonzero(is_live[searches])
             live, searches = live[is_live], bounds_of(is_live)[searches[cursors]]
             cells, pivots = cells[cursors], is_reachable.argmax(axis=1)[is_live]
 
             scores = np.bincount(searches, self.impacts[cells, pivots[searches]], len(live))
-            is_hit = scores >= threshold
-            queries, blocks = np.divmod(live[is_hit], self.n_blocks)
-            yield Hits(queries, blocks * BLOCK + pivots[is_hit], scores[is_hit])
+            is_hit = scores >= self.threshold
+            hits = live[is_hit]
+            yield Hits(queries[hits], blocks[hits] * BLOCK + pivots[is_hit], scores[is_hit])
             slots = pivots + 1

@@ -109,7 +109,8 @@ class _Benchmark:
         self.words, self.question_sizes, entries, self.item_of = _Items.of(items, rule)
         self.runs = self.words.shingles(rule.run_words)
         self.run_bounds = self.runs.bounds
-        self.index = Bm25Index.build(entries, collection) if len(entries.sizes) else None
+        has_words = len(entries.sizes) > 0
+        self.index = Bm25Index.build(entries, collection, rule.min_score) if has_words else None
 
     def _retrieve(self, docs: Words) -> dict[int, dict[int, float]]:
         """For each document with hits, the best score of each item among its passages."""
@@ -119,7 +120,7 @@ class _Benchmark:
         lengths = np.minimum(docs.sizes[doc_of] - offsets, 2 * ENTRY_WORDS)
         terms = self.index.term_numbers(docs.hashes)[spans(docs.bounds[doc_of] + offsets, lengths)]
         passages, known = np.repeat(np.arange(len(doc_of)), lengths), np.flatnonzero(terms >= 0)
-        hits = self.index.search(passages[known], terms[known], self.rule.min_score)
+        hits = self.index.search(passages[known], terms[known])
 
         best: dict[int, dict[int, float]] = {}
         for doc, item, score in zip(doc_of[hits.queries], self.item_of[hits.entries], hits.scores):

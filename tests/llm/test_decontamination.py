@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabmill.llm.bm25 import B, K1, Bm25Index, Collection
+from tabmill.llm.bm25 import BLOCK, K1, B, Bm25Index, Collection
 from tabmill.llm.decontamination import drop_leaks, find_leaks, split_answers
 from tabmill.llm.queries import benchmark_leaks
 from tabmill.llm.words import Words
@@ -29,18 +29,23 @@ def exhaustive_scores(entries, query):
         yield sum(weights[term] for term in set(query) & set(entry)) / sum(weights.values())
 
 
+def index_of(entries, threshold):
+    sizes = np.array(list(map(len, entries)))
+    _, holders = np.unique([term for entry in entries for term in set(entry)], return_counts=True)
+    collection = Collection(len(entries), sizes.mean(), holders)
+    words = Words(np.concat(entries).astype(np.uint64), sizes)
+    return Bm25Index.build(words, collection, threshold)
+
+
 @pytest.mark.parametrize("threshold", [0.15, 0.5, 0.9])
 def test_the_pruned_search_finds_all_that_scoring_every_entry_finds(threshold):
     rng = np.random.default_rng(0)
     entries = [(rng.zipf(1.3, rng.integers(1, 30)) % 400).tolist() for _ in range(101)]
     queries = [(rng.zipf(1.3, 80) % 400).tolist() + entries[i] * (i % 2) for i in range(60)]
-    sizes = np.array(list(map(len, entries)))
-    _, holders = np.unique([term for entry in entries for term in set(entry)], return_counts=True)
-    collection = Collection(len(entries), sizes.mean(), holders)
-    index = Bm25Index.build(Words(np.concat(entries).astype(np.uint64), sizes), collection)
+    index = index_of(entries, threshold)
     terms = index.term_numbers(np.concat(queries).astype(np.uint64))
     numbers = np.repeat(np.arange(len(queries)), list(map(len, queries)))
-    hits = index.search(numbers[terms >= 0], terms[terms >= 0], threshold)
+    hits = index.search(numbers[terms >= 0], terms[terms >= 0])
 
     expected = {
         (number, entry): score
@@ -52,6 +57,15 @@ def test_the_pruned_search_finds_all_that_scoring_every_entry_finds(threshold):
     assert dict(zip(zip(hits.queries, hits.entries), hits.scores)) == pytest.approx(expected)
 
 
+def test_words_that_are_in_every_block_lead_only_to_entries_that_consist_of_them():
+    common = list(range(10))
+    entries = [common + list(range(10 * i, 10 * i + 10)) for i in range(1, 801)] + [common]
+    index, terms = index_of(entries, 0.5), np.array(entries[100])
+    ((_, blocks),) = index.visits(np.zeros_like(terms), terms)
+    assert blocks.tolist() == [100 // BLOCK, 800 // BLOCK]
+    assert index.search(np.zeros_like(terms), terms).entries.tolist() == [100, 800]
+
+
 def test_the_leaks_of_the_sample_are_the_items_that_it_contains(spark, data_dir):
     def plain(row):
         return f" {' '.join(re.findall(r'[^\W_]+', (row['text'] or '').lower()))} "
