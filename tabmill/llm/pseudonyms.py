@@ -194,7 +194,8 @@ def _date(order: str, value: Column, cipher: Feistel, least_day: int = 1) -> Col
     """Permutes the days of two centuries. ``order`` is that of year, month and day in the text.
 
     A day that needs more digits than the text has, or is before ``least_day`` of its month, is
-    permuted again. This *cycle walking* gives a permutation of the days that fit.
+    permuted again. This *cycle walking* gives a permutation of the days that fit. So a date may
+    have another pseudonym in such a narrow spelling than in a full one.
     """
     fields = {part: F.split(value, r"\D")[order.index(part)] for part in "ymd"}
     day, (high, low) = F.concat_ws("-", *fields.values()).try_cast("date"), DAY_RADICES
@@ -295,7 +296,8 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     """One row per input row: ``doc_id``, the new ``text``, and ``findings`` in text order.
 
     A finding is a ``kind`` and a ``pseudonym``. Look-alikes that fail validation, such as a wrong
-    check digit or 30 February, stay as they are. Every row is handled on its own.
+    check digit or 30 February, stay as they are, and so does a value that one of them overlaps.
+    Every row is handled on its own.
     """
     return _replace_values(docs, Feistel(key), formats)
 
