@@ -6,6 +6,10 @@ N and df are exact, over the distinct texts of the whole table. Texts that share
 consistent weighted samples are candidates, candidates are linked if their weighted Jaccard
 similarity reaches the threshold, and classes are the connected components of the links.
 
+The more copies a text has, the less its wording would weigh against the edits of each copy. So the
+shingles of an *edit*, a short rare stretch inside a widely held text, do not get their own rarity.
+The five that one changed word brings weigh together as much as one typical shingle of that text.
+
 No bucket is capped or expanded into pairs. Its texts are first verified against one *pivot*, which
 settles a crowd of near copies in linear time. Only the texts that are then outside their crowd's
 main class are verified against the whole crowd, in tiles of bounded size.

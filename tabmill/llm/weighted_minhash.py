@@ -46,12 +46,17 @@ class Similarity:
 
 
 class Postings(NamedTuple):
-    """The distinct shingles of some texts, ascending, with the texts that hold each."""
+    """The distinct shingles of some texts, ascending, with the texts that hold each.
+
+    ``sequence`` has the numbers of the shingles in reading order, ``sizes`` of them for each text.
+    """
 
     shingles: np.ndarray
     n_texts: np.ndarray
     texts: np.ndarray
     frequencies: np.ndarray
+    sequence: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, words: pa.ChunkedArray, width: int) -> Self:
@@ -59,8 +64,26 @@ class Postings(NamedTuple):
         runs = Words(hashes, pc.list_value_length(words).to_numpy()).shingles(width)
         shingles, numbers = np.unique(runs.hashes, return_inverse=True)
         pairs, frequencies = np.unique(numbers * len(words) + runs.text_numbers, return_counts=True)
-        numbers, texts = np.divmod(pairs, len(words))
-        return cls(shingles, np.bincount(numbers), texts, frequencies)
+        held, texts = np.divmod(pairs, len(words))
+        return cls(shingles, np.bincount(held), texts, frequencies, numbers, runs.sizes)
+
+    def edits(self, holders: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often each posting is part of an edit, and the median holders of each text.
+
+        An edit is a run of at most ``2 * width`` shingles inside a text, each with fewer than half
+        the text's median holders. A longer run, or one at either end, is a passage of its own.
+        """
+        held, bounds, n_rows = holders[self.sequence], bounds_of(self.sizes), len(self.sizes)
+        texts, scale = np.repeat(np.arange(n_rows), self.sizes), holders.max(initial=0) + 1
+        medians = np.append(np.sort(texts * scale + held), 0)[bounds[:-1] + self.sizes // 2] % scale
+        is_rare = 2 * held < medians[texts]
+        starts, ends = np.flatnonzero(np.diff(is_rare, prepend=0, append=0)).reshape(-1, 2).T
+        is_inside = (starts > bounds[texts[starts]]) & (ends < bounds[texts[starts] + 1])
+        is_edit = is_inside & (ends - starts <= 2 * width)
+        places = spans(starts[is_edit], (ends - starts)[is_edit])
+        pairs = np.repeat(np.arange(len(self.shingles)), self.n_texts) * n_rows + self.texts
+        edited = pairs.searchsorted(self.sequence[places] * n_rows + texts[places])
+        return np.bincount(edited, minlength=len(pairs)), medians
 
 
 def consistent_samples(
@@ -98,13 +121,16 @@ def sketches(
     samples, but is not listed; and a text too much its own to have a near copy is left out.
     """
     postings = Postings.of(shard["words"], similarity.shingle_words)
+    n_edited, medians = postings.edits(holders, similarity.shingle_words)
     holders = np.repeat(holders, postings.n_texts)
-    weights = postings.frequencies * similarity.idf(holders, n_texts)
+    idf = similarity.idf(holders, n_texts)
+    edit_weights = similarity.idf(medians, n_texts) / similarity.shingle_words
+    weights = (postings.frequencies - n_edited) * idf + n_edited * edit_weights[postings.texts]
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(postings.texts, values, len(shard)).astype(float)
 
-    mass = per_text(weights)
+    mass, summed_idf = per_text(weights), per_text(postings.frequencies * idf)
     is_kept = similarity.is_reached(per_text(weights * (holders > 1)), mass)
     kept = np.flatnonzero(is_kept[postings.texts])
     kept = kept[np.argsort(postings.texts[kept], stable=True)]
@@ -123,7 +149,7 @@ def sketches(
         {
             "node": shard["node"].filter(is_kept),
             "mass": mass[is_kept],
-            "rarity": mass[is_kept] / per_text(postings.frequencies)[is_kept],
+            "rarity": summed_idf[is_kept] / per_text(postings.frequencies)[is_kept],
             "shingles": cut(shingles[is_shared].view(np.int64), shared_bounds),
             "weights": cut(weights[is_shared], shared_bounds),
             "bands": cut(bands.view(np.int64), np.arange(len(bounds)) * similarity.n_bands),

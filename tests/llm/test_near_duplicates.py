@@ -3,7 +3,8 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from statistics import median_high
 
 import numpy as np
 import pytest
@@ -26,23 +27,36 @@ def lowest_connected(nodes, pairs):
     return lowest
 
 
+def weights_of(shingles, holders, n_texts):
+    def idf(n):
+        return 1 + math.log((n_texts + 100) / (n + 100))
+
+    median, weights = median_high(holders[s] for s in shingles), Counter()
+    runs = [(rare, list(run)) for rare, run in groupby(shingles, lambda s: 2 * holders[s] < median)]
+    for place, (is_rare, run) in enumerate(runs):
+        is_edit = is_rare and len(run) <= 10 and 0 < place < len(runs) - 1
+        for shingle in run:
+            weights[shingle] += idf(median) / 5 if is_edit else idf(holders[shingle])
+    return weights
+
+
 def classes_from_all_pairs(docs):
     first_id = {text: doc_id for doc_id, text in sorted(docs, reverse=True)}
     split = {text: text.encode().lower().split() for text in first_id}
-    counts = {
-        text: Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+    runs = {
+        text: [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))]
         for text, words in split.items()
     }
-    holders = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {s: 1 + math.log((len(counts) + 100) / (n + 100)) for s, n in holders.items()}
-    mass = {text: sum(n * idf[s] for s, n in shingles.items()) for text, shingles in counts.items()}
-    repeated = {text: {s for s in shingles if holders[s] > 1} for text, shingles in counts.items()}
+    holders = Counter(shingle for shingles in runs.values() for shingle in set(shingles))
+    weights = {text: weights_of(shingles, holders, len(runs)) for text, shingles in runs.items()}
+    mass = {text: shingles.total() for text, shingles in weights.items()}
+    repeated = {text: {s for s in shingles if holders[s] > 1} for text, shingles in runs.items()}
 
     def is_near(a, b):
-        shared = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in repeated[a] & repeated[b])
+        shared = sum(min(weights[a][s], weights[b][s]) for s in repeated[a] & repeated[b])
         return shared >= 0.8 * (mass[a] + mass[b] - shared)
 
-    pairs = [(first_id[a], first_id[b]) for a, b in combinations(counts, 2) if is_near(a, b)]
+    pairs = [(first_id[a], first_id[b]) for a, b in combinations(runs, 2) if is_near(a, b)]
     lowest = lowest_connected(first_id.values(), pairs)
     return [(doc_id, lowest[first_id[text]]) for doc_id, text in docs]
 
@@ -80,12 +94,34 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(table, join_strategy):
     texts += [prose(seed, 80) for seed in range(2, 30)]
     docs = list(zip(rng.sample(range(1000), len(texts)), texts))
     expected = classes_from_all_pairs(docs)
+    assert len({class_id for _, class_id in expected}) == 30
+
+    classes = duplicate_classes(table(DOCS, docs), shard_bytes=10_000, tile_shingles=5000)
+    assert_rows(classes.select("doc_id", "class_id"), expected)
+
+
+def test_no_link_is_lost_in_a_heavily_edited_crowd(table, join_strategy):
+    rng, original = random.Random(1), prose(0, 300)
+    places = [rng.sample(range(300), rng.randint(4, 10)) for _ in range(90)]
+    crowd = [edited(original, own, f"e{i}") for i, own in enumerate(places)]
+    texts = crowd + [edited(text, [7]) for text in crowd[:20]]
+    docs = list(enumerate(texts + [prose(seed, 80) for seed in range(2, 30)]))
+    expected = classes_from_all_pairs(docs)
     assert 35 < len({class_id for _, class_id in expected}) < 100
 
     classes = duplicate_classes(table(DOCS, docs), shard_bytes=10_000, tile_shingles=5000)
     assert_rows(classes.select("doc_id", "class_id"), expected)
 
 
+def test_near_copies_are_found_however_many_there_are(table):
+    rng, original = random.Random(2), prose(0, 200)
+    copies = [edited(original, rng.sample(range(5, 195), 3), f"e{i}x") for i in range(600)]
+    texts = [original, *copies, *(prose(seed, 40) for seed in range(1, 401))]
+    expected = [(i, 0 if i <= len(copies) else i) for i in range(len(texts))]
+    classes = duplicate_classes(table(DOCS, enumerate(texts)))
+    assert_rows(classes.select("doc_id", "class_id"), expected)
+
+
 def test_shared_boilerplate_does_not_make_copies(table):
     docs = [(i, f"{prose('notice', 200)} {prose(i, 15)}") for i in range(1000)]
     assert duplicate_classes(table(DOCS, docs)).where("class_size > 1").isEmpty()
