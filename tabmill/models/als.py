@@ -5,11 +5,13 @@ takes only 32-bit ids and holds all ratings of one user in one task, which a sha
 breaks. Here the ratings are placed by the hybrid cut of Chen, Shi, Chen and Chen (2015):
 
 * An ordinary user has all their ratings in one block, and is sent the factors of those items.
-* A hot user's ratings stay with the items. Every item block sums up its part of the user's normal
+* A hot user's ratings stay with the items. Every item lane sums up its part of the user's normal
   equations, and only those sums meet.
 
-Items are treated alike. A half-step is one cogroup of a side's blocks with what the other side
-sent them. No factors are broadcast, and neither factors nor ids are collected.
+Items are treated alike. Blocks grow in number with the ratings, so a copy of a vector for every
+block that needs it would approach one copy per rating. Instead, one task works through a whole
+*lane* of blocks, and vectors and sums are sent once per lane. The blocks are shuffled only once.
+No factors are broadcast, and neither factors nor ids are collected.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,12 +19,13 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.models import als_blocks
-from tabmill.models.als_blocks import BLOCK_SCHEMA, FACTOR_SCHEMA, PARCEL_SCHEMA, FitSettings
+from tabmill.models.als_blocks import FACTOR_SCHEMA, PARCEL_SCHEMA, RATING_RECORD, FitSettings
 from tabmill.models.fitting import partition_count
+from tabmill.operators.packing import pack_rows
 from tabmill.operators.projection import stack
 from tabmill.operators.skew import Lookup, measure_bytes
 from tabmill.operators.splitting import DEFAULT_SEED
@@ -35,6 +38,10 @@ RATINGS_PER_BLOCK = 1_000_000
 # A user or item is hot once its ratings would fill this share of a block.
 HOT_SHARE_OF_BLOCK = 1 / 32
 
+# On the side with fewer ids, this many suffice: one sum from each lane is then less to send than
+# the partners' vectors.
+HOT_RATINGS_PER_LANE = 32
+
 CHECKPOINT_INTERVAL = 5
 
 # Dividing by a power of two changes no digit, and keeps sums and products of huge values finite.
@@ -45,7 +52,13 @@ def _loads(ratings: DataFrame) -> DataFrame:
     """The number ``n`` of ratings of each ``side`` and ``entity_id``, from one scan."""
     ids = stack("side", {side: {"entity_id": F.col(f"{side}_id")} for side in SIDES})
     entities = ratings.select(ids).groupBy("side", "entity_id")
-    return materialize(entities.agg(F.count("*").alias("n")))
+    return store(entities.agg(F.count("*").alias("n")))
+
+
+def _hot_loads(loads: DataFrame, fewer: str, ratings_per_block: int, fit: FitSettings) -> DataFrame:
+    """The `_loads` of the hot ids. ``fewer`` is the side with fewer ids."""
+    is_popular = (F.col("side") == fewer) & (F.col("n") > HOT_RATINGS_PER_LANE * fit.n_lanes)
+    return loads.where(is_popular | (F.col("n") > HOT_SHARE_OF_BLOCK * ratings_per_block))
 
 
 def _mark_hot(ratings: DataFrame, hot: DataFrame) -> DataFrame:
@@ -67,9 +80,15 @@ def _mark_hot(ratings: DataFrame, hot: DataFrame) -> DataFrame:
     return ratings.where(~both_hot).withColumn("copies", F.lit(1)).unionByName(merged)
 
 
-def _by_block(df: DataFrame, fit: FitSettings) -> GroupedData:
-    """One block per partition. Hashing would leave some partitions empty and double others."""
-    return df.repartitionById(fit.n_blocks, "block").groupBy("block")
+def _lane_key(spark: SparkSession, n_lanes: int) -> Column:
+    """For the lane of a ``block``, a key that Spark hashes to a partition of its own.
+
+    The lanes' numbers would leave some partitions empty and double others. Partitions that are
+    assigned by id would be lost in a union.
+    """
+    numbers = spark.range(64 * n_lanes).groupBy(F.pmod(F.hash("id"), F.lit(n_lanes)))
+    keys = sorted(row.key for row in numbers.agg(F.min("id").alias("key")).collect())
+    return F.lit(keys)[F.col("block") % n_lanes].cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -77,11 +96,12 @@ class _Side:
     """The stored blocks of the users or of the items."""
 
     blocks: DataFrame
+    lane_key: Column
     fit: FitSettings
 
     @classmethod
     def lay_out(cls, marked: DataFrame, fit: FitSettings) -> list[Self]:
-        """The users and the items. Every rating is sent to both in one shuffle."""
+        """The users and the items. Both get their ratings in one shuffle."""
 
         def home(side: str) -> Column:
             return F.pmod(F.hash(f"{side}_id"), F.lit(fit.n_blocks))
@@ -89,7 +109,6 @@ class _Side:
         def seen_by(owner: str, partner: str) -> dict[str, Column]:
             return {
                 "slot": home(owner) * len(SIDES) + SIDES.index(owner),
-                "block": home(owner),
                 "partner_home": home(partner),
                 "owner": F.col(f"{owner}_id"),
                 "partner": F.col(f"{partner}_id"),
@@ -97,35 +116,42 @@ class _Side:
                 "partner_is_hot": F.col(f"{partner}_is_hot"),
             }
 
-        def build(ratings: pa.Table) -> pa.Table:
-            rows = als_blocks.build_block(ratings)
-            return rows.append_column("slot", pa.repeat(ratings["slot"][0], len(rows)))
+        def build(packs: pa.Table) -> pa.Table:
+            block, side = divmod(packs["slot"][0].as_py(), len(SIDES))
+            rows = als_blocks.build_block(block, packs["pack"].to_pylist(), fit)
+            return rows.append_column("side", pa.repeat(SIDES[side], len(rows)))
 
         views = stack("side", {"user": seen_by("user", "item"), "item": seen_by("item", "user")})
         rows = marked.select("rating", "copies", views).where("NOT owner_is_hot OR partner_is_hot")
-        slots = rows.drop("side").repartitionById(len(SIDES) * fit.n_blocks, "slot").groupBy("slot")
-        blocks = materialize(slots.applyInArrow(build, f"{BLOCK_SCHEMA}, slot int"))
-        side = F.col("slot") % len(SIDES)
-        return [cls(blocks.where(side == number).drop("slot"), fit) for number in range(len(SIDES))]
+        packs = pack_rows(rows, "slot", RATING_RECORD)
+        slots = packs.repartitionById(fit.n_blocks, "slot").groupBy("slot")
+        blocks = materialize(slots.applyInArrow(build, f"{PARCEL_SCHEMA}, side string"))
+        key = _lane_key(marked.sparkSession, fit.n_lanes)
+        return [cls(blocks.where(F.col("side") == side).drop("side"), key, fit) for side in SIDES]
 
-    def start(self) -> DataFrame:
-        """The parcels that follow from random factors on this side."""
-        fit = self.fit
+    def _by_lane(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("lane", self.lane_key).repartition(self.fit.n_lanes, "lane")
 
-        def run(block: pa.Table) -> pa.Table:
-            return als_blocks.start(block, fit)
+    def _run(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Run ``step`` on each lane's rows: first the partners' factors, then block after block."""
+        fit = self.fit
 
-        return _by_block(self.blocks, fit).applyInArrow(run, PARCEL_SCHEMA)
+        def run(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return step(lane, fit)
 
-    def receive(self, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
-        """Deliver the other side's parcels, and run ``step`` on each block and its arrivals."""
-        fit = self.fit
+        # Spark skips this shuffle as long as it keeps the partitions of a union.
+        lanes = rows.repartition(fit.n_lanes, "lane")
+        ordered = lanes.sortWithinPartitions(F.col("content") != "factors", "block", "sender")
+        return ordered.mapInArrow(run, schema)
 
-        def run(block: pa.Table, arrivals: pa.Table) -> pa.Table:
-            return step(block, arrivals, fit)
+    def start(self) -> DataFrame:
+        """The parcels that follow from random factors on this side."""
+        hot = self.blocks.where(F.col("content") == "hot partners")
+        return self._run(self._by_lane(hot), als_blocks.start, PARCEL_SCHEMA)
 
-        deliveries = _by_block(self.blocks, fit).cogroup(_by_block(parcels, fit))
-        return deliveries.applyInArrow(run, schema)
+    def receive(self, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
+        """Deliver the other side's parcels, and run ``step`` on each lane and its arrivals."""
+        return self._run(self._by_lane(self.blocks).union(self._by_lane(parcels)), step, schema)
 
 
 def _alternate(users: _Side, items: _Side, iterations: int) -> DataFrame:
@@ -167,9 +193,10 @@ class FactorModel:
             raise ValueError("iterations and penalty must be positive")
         ratings = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
         loads = _loads(ratings)
-        n_ratings = loads.where("side = 'user'").agg(F.sum("n")).first()[0] or 0
+        totals = loads.groupBy("side").agg(F.count("*").alias("n_ids"), F.sum("n").alias("n"))
+        fewer, _, n_ratings = totals.orderBy("n_ids", "side").first() or ("item", 0, 0)
         fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
-        hot = loads.where(F.col("n") > HOT_SHARE_OF_BLOCK * ratings_per_block)
+        hot = _hot_loads(loads, fewer, ratings_per_block, fit)
         with session_settings(ratings.sparkSession, NARROW_ARROW_ROWS):
             users, items = _Side.lay_out(_mark_hot(ratings, hot), fit)
         with session_settings(ratings.sparkSession, WIDE_ARROW_ROWS):
@@ -178,6 +205,12 @@ class FactorModel:
     def items_only(self) -> Self:
         return type(self)(self.table.where("side = 'item'"), self.rank)
 
+    def with_items_of(self, df: DataFrame) -> Self:
+        """The same users, and only the items that ``df`` names. Few items are joined cheaply."""
+        ids = Lookup.of(df.selectExpr("item_id AS entity_id").distinct(), ["entity_id"])
+        items = store(self.items_only().table.join(ids.side, "entity_id", "left_semi"))
+        return type(self)(self.table.where("side = 'user'").unionByName(items), self.rank)
+
     def with_new_users(self, ratings: DataFrame, penalty: float) -> Self:
         """The same items, and in place of the users those of ``ratings``, each fitted once.
 
@@ -188,16 +221,17 @@ class FactorModel:
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from als_blocks.equation_parcels(batch, fit).to_batches()
+                yield from als_blocks.equation_parcels(batch, fit)
 
         def solve(arrivals: pa.Table) -> pa.Table:
-            return als_blocks.solve_parcels(arrivals, fit)
+            return pa.Table.from_batches(als_blocks.finish(arrivals.to_batches(), fit))
 
         rated = Lookup.of_stored(self.factors("item"), ["item_id"]).attach(ratings)
         rows = rated.selectExpr("bigint(user_id) AS owner", "double(rating)", "item_factors")
         home = F.pmod(F.hash("owner"), F.lit(fit.n_blocks))
         parcels = rows.withColumn("home", home).mapInArrow(summarize, PARCEL_SCHEMA)
-        users = store(_by_block(parcels, fit).applyInArrow(solve, FACTOR_SCHEMA))
+        blocks = parcels.repartitionById(fit.n_blocks, "block").groupBy("block")
+        users = store(blocks.applyInArrow(solve, FACTOR_SCHEMA))
         table = users.selectExpr("'user' AS side", "*").union(self.items_only().table)
         return type(self)(table, self.rank)
 

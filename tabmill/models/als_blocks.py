@@ -1,27 +1,45 @@
-"""The arithmetic that one task of alternating least squares does on one block of ratings.
+"""The arithmetic that one task of alternating least squares does on one lane of blocks.
 
 A block's *owners* are the users, or the items, whose factors it solves for. Their *partners* are
 the items they rated, or the users who rated them. Vectors travel between the two sides in
-*parcels*. Blocks and parcels are rows of arrays, long enough that Spark's cost per row does not
-count and short enough to fit the buffers that it reuses.
+*parcels*. Blocks and parcels are rows of compressed arrays, long enough that Spark's cost per row
+does not count and short enough to fit the buffers that it reuses.
+
+A task keeps the partners' factors and the hot partners' sums, but only one block at a time.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabmill.arrays import cut, flatten, to_lists, to_matrix
+from tabmill.arrays import to_lists, to_matrix
+from tabmill.operators.packing import compress, decompress, unpack
 
-BLOCK_SCHEMA = """block int, content string, ids array<bigint>, sizes array<bigint>,
-    others array<bigint>, ratings array<double>, copies array<bigint>,
-    route_ids array<bigint>, route_blocks array<int>"""
-PARCEL_SCHEMA = "block int, content string, sender int, ids array<bigint>, vectors array<double>"
+PARCEL_SCHEMA = "block int, content string, sender int, arrays array<binary>"
 FACTOR_SCHEMA = "entity_id bigint, n_ratings bigint, factors array<double>"
 
+RATING_RECORD = np.dtype(
+    [
+        ("owner", np.int64),
+        ("partner", np.int64),
+        ("rating", np.float64),
+        ("copies", np.int64),
+        ("partner_home", np.int32),
+        ("owner_is_hot", bool),
+        ("partner_is_hot", bool),
+    ]
+)
+
+# Fewer lanes mean fewer copies of each vector to shuffle, but more vectors in a task's memory.
+MIN_LANES = 8
+BLOCKS_PER_LANE = 32
+
 VALUES_PER_ROW = 16_384
 BYTES_PER_BATCH = 2**20
 RATINGS_PER_STEP = 8192
@@ -42,6 +60,11 @@ class FitSettings(NamedTuple):
     penalty: float
     seed: int
 
+    @property
+    def n_lanes(self) -> int:
+        """Block b is in lane ``b % n_lanes``, so a lane has the number of its first block."""
+        return min(self.n_blocks, max(MIN_LANES, -(-self.n_blocks // BLOCKS_PER_LANE)))
+
     def start_factors(self, ids: np.ndarray) -> np.ndarray:
         """Random factors that depend on the seed and the id alone, so any task can make them."""
         vectors = np.random.default_rng(self.seed).random((N_START_VECTORS, self.rank))
@@ -53,37 +76,109 @@ def _bounds(*labels: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(labels, prepend=-1, append=-1).any(axis=0))
 
 
-def _rows(lists: dict[str, pa.Array], **constants: str | np.int32) -> pa.Table:
-    repeated = {name: pa.repeat(value, len(lists["ids"])) for name, value in constants.items()}
-    table = pa.table(lists | repeated)
-    rows_per_batch = len(table) * BYTES_PER_BATCH // (table.nbytes + 1) + 1
-    return pa.Table.from_batches(table.to_batches(rows_per_batch), table.schema)
+def _row(block: int, content: str, sender: int, arrays: Iterable[np.ndarray]) -> dict:
+    address = {"block": np.int32(block), "content": content, "sender": np.int32(sender)}
+    return address | {"arrays": list(map(compress, arrays))}
 
 
-def _holding(content: str, rows: pa.Table) -> pa.Table:
-    return rows.filter(pc.field("content") == content)
+def _batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += sum(map(len, row["arrays"]))
+        if n_bytes >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
-class _Vectors(NamedTuple):
-    """The factors, or the normal equations, of some ids."""
+def _holding(content: str, rows: list[dict]) -> list[dict]:
+    return [row for row in rows if row["content"] == content]
 
-    ids: np.ndarray
-    values: np.ndarray
 
-    def places(self, wanted: np.ndarray) -> np.ndarray:
-        return pc.index_in(wanted, pa.array(self.ids)).to_numpy()
+class _Vectors:
+    """The factors, or the normal equations, of some distinct ids."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids, self.values = pd.Index(ids), values
 
-    def send(self, content: str, sender: int, ids: np.ndarray, receivers: np.ndarray) -> pa.Table:
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        places = self.ids.get_indexer(wanted)
+        if (places < 0).any():
+            raise KeyError(f"no vector for id {wanted[places.argmin()]}")
+        return places
+
+    def send(
+        self, content: str, sender: int, ids: np.ndarray, receivers: np.ndarray
+    ) -> Iterator[dict]:
         """Parcels that bring the vector of each of ``ids`` to the block beside it."""
         order = np.argsort(receivers, stable=True)
-        ids, receivers, width = ids[order], receivers[order], np.prod(self.values.shape[1:])
+        ids, receivers, width = ids[order], receivers[order], self.values.shape[1]
         bounds = _bounds(receivers, np.arange(len(ids)) * width // VALUES_PER_ROW)
-        parcels = {
-            "block": pa.array(receivers[bounds[:-1]]),
-            "ids": cut(ids, bounds),
-            "vectors": cut(self.values.take(self.places(ids), axis=0).ravel(), bounds * width),
-        }
-        return _rows(parcels, content=content, sender=np.int32(sender))
+        places = self.places(ids)
+        for first, last in pairwise(bounds):
+            vectors = self.values.take(places[first:last], axis=0)
+            yield _row(receivers[first], content, sender, [ids[first:last], vectors])
+
+
+class _Sums(_Vectors):
+    """Running sums of the parts of some ids' equations, on the coarsest of their scales.
+
+    Of each symmetric matrix, only the exponent and the upper triangle are kept.
+    """
+
+    def __init__(self, rank: int):
+        self._width = rank + 1
+        rows, columns = np.triu_indices(self._width)
+        self._cells = np.append(rank * self._width, rows * self._width + columns)
+        self._mirrored = columns * self._width + rows
+        self._powers = np.append(0, np.add(rows < rank, columns < rank, dtype=int))
+        self.homes = np.empty(0, np.int32)
+        super().__init__(np.empty(0, np.int64), np.empty((0, len(self._cells))))
+
+    @classmethod
+    def of_parcels(cls, parcels: list[dict], rank: int) -> Self:
+        sums = cls(rank)
+        sums._extend(np.unique(unpack((parcel["arrays"][0] for parcel in parcels), np.int64)))
+        for ids, parts in map(itemgetter("arrays"), parcels):
+            places = sums.places(decompress(ids, np.int64))
+            sums._add(places, decompress(parts, np.float64).reshape(len(places), -1))
+        return sums
+
+    def _extend(self, ids: np.ndarray) -> None:
+        if len(ids):
+            self.ids = self.ids.append(pd.Index(ids))
+            self.values = np.pad(self.values, [(0, len(ids)), (0, 0)])
+
+    def _add(self, places: np.ndarray, parts: np.ndarray) -> None:
+        sums = self.values.take(places, axis=0)
+        shifts = np.maximum(sums[:, :1], parts[:, :1])
+        if shifts.any():
+            sums = np.ldexp(sums, (sums[:, :1] - shifts).astype(int) * self._powers)
+            parts = np.ldexp(parts, (parts[:, :1] - shifts).astype(int) * self._powers)
+        sums += parts
+        sums[:, :1] = shifts
+        self.values[places] = sums
+
+    def add_runs(self, runs: "_Runs", factors: _Vectors) -> None:
+        """Add the equations of runs that have one route each, to the home of their id."""
+        is_new = self.ids.get_indexer(runs.route_ids) < 0
+        self._extend(runs.route_ids[is_new])
+        self.homes = np.append(self.homes, runs.route_blocks[is_new])
+        places = self.places(runs.ids)
+        for matrices in runs.equations(factors):
+            own, places = np.split(places, [len(matrices)])
+            self._add(own, matrices.reshape(len(own), -1).take(self._cells, axis=1))
+
+    def send_home(self, sender: int) -> Iterator[dict]:
+        return self.send("equations", sender, self.ids.to_numpy(), self.homes)
+
+    def matrices(self) -> np.ndarray:
+        cells = np.empty((len(self.ids), self._width**2))
+        cells[:, self._mirrored] = self.values[:, 1:]
+        cells[:, self._cells] = self.values
+        return cells.reshape(-1, self._width, self._width)
 
 
 class _Runs(NamedTuple):
@@ -101,13 +196,12 @@ class _Runs(NamedTuple):
     route_blocks: np.ndarray
 
     @classmethod
-    def of(cls, ratings: pa.Table, key: str, other: str, is_routed: pc.Expression) -> Self:
+    def of(cls, ratings: pa.Table, key: str, other: str, to: str, is_routed: pc.Expression) -> Self:
         keys = ratings[key].combine_chunks().dictionary_encode()
         sizes, copies = np.bincount(keys.indices), ratings["copies"].to_numpy()
         by_size = np.argsort(sizes, stable=True)
         order = np.argsort(np.argsort(by_size).astype(np.int32)[keys.indices])
-        links = ratings.group_by([key, "partner_home", "partner_is_hot"]).aggregate([])
-        routes = links.filter(is_routed)
+        routes = ratings.filter(is_routed).group_by([key, to], use_threads=False).aggregate([])
         return cls(
             ids=keys.dictionary.to_numpy()[by_size],
             sizes=sizes[by_size],
@@ -115,21 +209,23 @@ class _Runs(NamedTuple):
             ratings=ratings["rating"].to_numpy()[order],
             copies=copies[order] if (copies > 1).any() else copies[:0],
             route_ids=routes[key].to_numpy(),
-            route_blocks=routes["partner_home"].to_numpy(),
+            route_blocks=routes[to].to_numpy(),
         )
 
-    def to_rows(self, block: int, content: str) -> pa.Table:
+    def to_rows(self, block: int, content: str) -> Iterator[dict]:
         """Rows of whole runs, which can be put together again in any order."""
         by_id = _bounds(self._offsets[:-1] // VALUES_PER_ROW)
         by_rating = self._offsets[by_id]
         by_copy = np.minimum(by_rating, len(self.copies))
         by_route = np.linspace(0, len(self.route_ids), len(by_id), dtype=int)
-        lists = map(cut, self, (by_id, by_id, by_rating, by_rating, by_copy, by_route, by_route))
-        return _rows(dict(zip(self._fields, lists)), block=np.int32(block), content=content)
+        bounds = by_id, by_id, by_rating, by_rating, by_copy, by_route, by_route
+        for ends in zip(*map(pairwise, bounds)):
+            yield _row(block, content, block, (array[a:b] for array, (a, b) in zip(self, ends)))
 
     @classmethod
-    def from_rows(cls, rows: pa.Table) -> Self:
-        return cls(*(flatten(rows[name]) for name in cls._fields))
+    def from_rows(cls, rows: list[dict]) -> Self:
+        types = enumerate([np.int64, np.int64, np.int64, np.float64, np.int64, np.int64, np.int32])
+        return cls(*(unpack((row["arrays"][i] for row in rows), dtype) for i, dtype in types))
 
     @property
     def _offsets(self) -> np.ndarray:
@@ -142,24 +238,21 @@ class _Runs(NamedTuple):
         with the exponent that X was scaled by. Neighbouring runs of equal size share one batched
         matrix product.
         """
-        padded, other_of = np.pad(factors.values, [(0, 0), (0, 1)]), factors.places(self.others)
-        offsets, width = self._offsets, padded.shape[1]
-        excess = np.maximum(np.frexp(abs(padded).max(axis=1))[1] - FACTOR_BITS, 0)
-        shifts = np.maximum.reduceat(excess[other_of], offsets[:-1])
-        if len(self.ids) == 0:
-            yield np.empty((0, width, width))
+        offsets, other_of = self._offsets, factors.places(self.others)
         for first, last in pairwise(_bounds(self.sizes, offsets[:-1] // RATINGS_PER_STEP)):
             span, counts = slice(offsets[first], offsets[last]), self.sizes[first:last]
-            design = padded.take(other_of[span], axis=0)
-            if shifts[first:last].any():
-                design = np.ldexp(design, -np.repeat(shifts[first:last], counts)[:, None])
-            design[:, -1] = self.ratings[span] * 2.0**-RATING_SHIFT
+            design, shifts = factors.values.take(other_of[span], axis=0), 0
+            if max(design.max(), -design.min()) >= 2.0**FACTOR_BITS:
+                largest = abs(design).reshape(last - first, -1).max(axis=1)
+                shifts = np.maximum(np.frexp(largest)[1] - FACTOR_BITS, 0)
+                design = np.ldexp(design, -np.repeat(shifts, counts)[:, None])
+            design = np.column_stack([design, self.ratings[span] * 2.0**-RATING_SHIFT])
             if len(self.copies):
                 design *= np.sqrt(self.copies[span])[:, None]
                 counts = self.copies[span].reshape(last - first, -1).sum(axis=1)
-            design = design.reshape(last - first, -1, width)
+            design = design.reshape(last - first, -1, design.shape[1])
             matrices = design.mT @ design
-            matrices[:, -1, 0], matrices[:, -1, -1] = shifts[first:last], counts
+            matrices[:, -1, 0], matrices[:, -1, -1] = shifts, counts
             yield matrices
 
 
@@ -177,92 +270,95 @@ def _best_factors(matrices: np.ndarray, fit: FitSettings) -> tuple[np.ndarray, n
     return factors.clip(np.finfo(float).min, np.finfo(float).max), counts.astype(np.int64)
 
 
-def _summed_equations(arrivals: pa.Table, fit: FitSettings) -> _Vectors:
-    """Add up the parts of each id's equations, on the coarsest of their scales."""
-    parcels, width = _holding("equations", arrivals), fit.rank + 1
-    ids, id_of = np.unique(flatten(parcels["ids"]), return_inverse=True)
-    parts = flatten(parcels["vectors"]).reshape(-1, width, width)
-    shifts, scales = np.zeros(len(ids)), np.ones(parts.shape[:2])
-    np.maximum.at(shifts, id_of, parts[:, -1, 0])
-    scales[:, :-1] = np.exp2(parts[:, -1, 0] - shifts[id_of])[:, None]
-    sums = np.zeros((len(ids), width, width))
-    np.add.at(sums, id_of, parts * scales[:, :, None] * scales[:, None, :])
-    sums[:, -1, 0] = shifts
-    return _Vectors(ids, sums)
+def _start_vectors(runs: _Runs, fit: FitSettings) -> _Vectors:
+    ids = np.unique(runs.others)
+    return _Vectors(ids, fit.start_factors(ids))
 
 
-def _solve(own: _Runs, arrivals: pa.Table, fit: FitSettings) -> tuple[_Vectors, np.ndarray]:
-    """The best factors of a block's owners, hot ones included, and their rating counts."""
-    sent = _holding("factors", arrivals)
-    if sent.num_rows:
-        partners = _Vectors(flatten(sent["ids"]), flatten(sent["vectors"]).reshape(-1, fit.rank))
-    else:
-        # Only in the first half-step, or if the block has no ordinary owners.
-        partner_ids = np.unique(own.others)
-        partners = _Vectors(partner_ids, fit.start_factors(partner_ids))
+def _blocks(
+    lane: Iterator[pa.RecordBatch], fit: FitSettings
+) -> Iterator[tuple[int, list[dict], _Vectors | None]]:
+    """The lane's number, the rows of each block in turn, and the factors that came before them."""
+    rows, partners = (row for batch in lane for row in batch.to_pylist()), None
+    for block, group in groupby(rows, lambda r: None if r["content"] == "factors" else r["block"]):
+        if block is None:
+            # These buffers grow in place, so the factors are never held twice.
+            ids, values = bytearray(), bytearray()
+            for some_ids, vectors in map(itemgetter("arrays"), group):
+                ids += decompress(some_ids, np.int64).data
+                values += decompress(vectors, np.float64).data
+            factors = np.frombuffer(values).reshape(-1, fit.rank)
+            partners = _Vectors(np.frombuffer(ids, np.int64), factors)
+        else:
+            yield block % fit.n_lanes, list(group), partners
 
-    hot_ids, sums = _summed_equations(arrivals, fit)
-    solved = [_best_factors(matrices, fit) for matrices in own.equations(partners)]
-    factors, counts = map(np.concat, zip(*solved, _best_factors(sums, fit)))
-    return _Vectors(np.concat([own.ids, hot_ids]), factors), counts
 
+def _solve(
+    rows: list[dict], partners: _Vectors | None, fit: FitSettings
+) -> tuple[_Runs, _Vectors, np.ndarray]:
+    """A block's runs, the best factors of its owners, hot ones included, and their rating counts.
 
-def _hot_partner_parcels(block: pa.Table, here: int, factors: _Vectors) -> pa.Table:
-    hot = _Runs.from_rows(_holding("hot partners", block))
-    equations = _Vectors(hot.ids, np.concat(list(hot.equations(factors))))
-    return equations.send("equations", here, hot.route_ids, hot.route_blocks)
+    No ``partners`` are sent in the first half-step, or to a lane without ordinary owners.
+    """
+    own = _Runs.from_rows(_holding("owners", rows))
+    hot = _Sums.of_parcels(_holding("equations", rows), fit.rank)
+    equations = own.equations(partners or _start_vectors(own, fit))
+    solved = [_best_factors(matrices, fit) for matrices in equations]
+    factors, counts = map(np.concat, zip(*solved, _best_factors(hot.matrices(), fit)))
+    return own, _Vectors(np.concat([own.ids, hot.ids]), factors), counts
 
 
-def build_block(ratings: pa.Table) -> pa.Table:
+def build_block(here: int, packs: list[bytes], fit: FitSettings) -> pa.Table:
     """Group a block's ratings by ordinary owner, and those of hot partners by the partner too."""
-    here, partner_is_hot = ratings["block"][0].as_py(), pc.field("partner_is_hot")
-    own = _Runs.of(ratings.filter(~pc.field("owner_is_hot")), "owner", "partner", ~partner_is_hot)
-    hot = _Runs.of(ratings.filter(partner_is_hot), "partner", "owner", partner_is_hot)
-    return pa.concat_tables([own.to_rows(here, "owners"), hot.to_rows(here, "hot partners")])
+    records, is_hot = unpack(packs, RATING_RECORD), pc.field("partner_is_hot")
+    columns = {name: records[name] for name in RATING_RECORD.names}
+    ratings = pa.table(columns | {"lane": records["partner_home"] % fit.n_lanes})
+    own = _Runs.of(ratings.filter(~pc.field("owner_is_hot")), "owner", "partner", "lane", ~is_hot)
+    hot = _Runs.of(ratings.filter(is_hot), "partner", "owner", "partner_home", is_hot)
+    rows = [*own.to_rows(here, "owners"), *hot.to_rows(here, "hot partners")]
+    return pa.Table.from_batches(_batches(rows))
 
 
-def start(block: pa.Table, fit: FitSettings) -> pa.Table:
+def start(lane: Iterator[pa.RecordBatch], fit: FitSettings) -> Iterator[pa.RecordBatch]:
     """The first parcels. They hold no factors, since the receivers make the random ones."""
-    owners = np.unique(flatten(_holding("hot partners", block)["others"]))
-    factors = _Vectors(owners, fit.start_factors(owners))
-    return _hot_partner_parcels(block, block["block"][0].as_py(), factors)
-
-
-def advance(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
-    """Solve for a block's owners, and give the parcels that the other side needs next."""
-    here = (block if block.num_rows else arrivals)["block"][0].as_py()
-    own = _Runs.from_rows(_holding("owners", block))
-    factors, _ = _solve(own, arrivals, fit)
-
-    # A hot owner's factors go back to the blocks that its equations came from.
-    parts = _holding("equations", arrivals)
-    senders = np.repeat(parts["sender"], pc.list_value_length(parts["ids"]))
-    owners = np.concat([own.route_ids, flatten(parts["ids"])])
-    parcels = factors.send("factors", here, owners, np.concat([own.route_blocks, senders]))
-    return pa.concat_tables([parcels, _hot_partner_parcels(block, here, factors)])
-
-
-def finish(block: pa.Table, arrivals: pa.Table, fit: FitSettings) -> pa.Table:
-    """Solve for a block's owners, and give one row for each."""
-    (ids, factors), counts = _solve(_Runs.from_rows(_holding("owners", block)), arrivals, fit)
-    return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})
-
-
-def equation_parcels(ratings: pa.RecordBatch, fit: FitSettings) -> pa.Table:
+    here, sums = 0, _Sums(fit.rank)
+    for here, rows, _ in _blocks(lane, fit):
+        hot = _Runs.from_rows(_holding("hot partners", rows))
+        sums.add_runs(hot, _start_vectors(hot, fit))
+    yield from _batches(sums.send_home(here))
+
+
+def advance(lane: Iterator[pa.RecordBatch], fit: FitSettings) -> Iterator[pa.RecordBatch]:
+    """Solve for a lane's owners, and give the parcels that the other side needs next."""
+    here, sums = 0, _Sums(fit.rank)
+    for here, rows, partners in _blocks(lane, fit):
+        own, factors, _ = _solve(rows, partners, fit)
+        sums.add_runs(_Runs.from_rows(_holding("hot partners", rows)), factors)
+
+        # A hot owner's factors go back to the lanes that its equations came from.
+        owners, lanes = [own.route_ids], [own.route_blocks]
+        for parcel in _holding("equations", rows):
+            owners.append(decompress(parcel["arrays"][0], np.int64))
+            lanes.append(np.full(len(owners[-1]), parcel["sender"], np.int32))
+        yield from _batches(factors.send("factors", here, np.concat(owners), np.concat(lanes)))
+    yield from _batches(sums.send_home(here))
+
+
+def finish(lane: Iterator[pa.RecordBatch], fit: FitSettings) -> Iterator[pa.RecordBatch]:
+    """Solve for a lane's owners, and give one row for each."""
+    for _, rows, partners in _blocks(lane, fit):
+        _, factors, counts = _solve(rows, partners, fit)
+        ids, vectors = factors.ids.to_numpy(), to_lists(factors.values)
+        yield pa.record_batch({"entity_id": ids, "n_ratings": counts, "factors": vectors})
+
+
+def equation_parcels(ratings: pa.RecordBatch, fit: FitSettings) -> Iterator[pa.RecordBatch]:
     """Send each ``owner``'s equations to its ``home``, given ``rating`` and ``item_factors``."""
     owners = ratings["owner"].to_numpy()
     rows = np.argsort(owners)
     ids, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
     homes = ratings["home"].to_numpy()[firsts]
     runs = _Runs(ids, sizes, rows, ratings["rating"].to_numpy()[rows], sizes[:0], ids, homes)
-    factors = _Vectors(np.arange(len(rows)), to_matrix(ratings["item_factors"]))
-    equations = _Vectors(ids, np.concat(list(runs.equations(factors))))
-    parcels = equations.send("equations", 0, ids, homes)
-    return parcels.select(["block", "content", "sender", "ids", "vectors"])
-
-
-def solve_parcels(arrivals: pa.Table, fit: FitSettings) -> pa.Table:
-    """Like `finish`, for owners whose ratings all lie elsewhere."""
-    ids, sums = _summed_equations(arrivals, fit)
-    factors, counts = _best_factors(sums, fit)
-    return pa.table({"entity_id": ids, "n_ratings": counts, "factors": to_lists(factors)})
+    sums = _Sums(fit.rank)
+    sums.add_runs(runs, _Vectors(np.arange(len(rows)), to_matrix(ratings["item_factors"])))
+    return _batches(sums.send_home(0))

@@ -1,44 +1,48 @@
 """The best items for every user or item, exactly, without scoring all pairs.
 
-Items are cut into blocks that are alike in direction and length. A query visits its most promising
-block first, and then four times as many in each round. The worst score on its list is its *floor*,
-which rises from round to round, and a block whose items cannot reach the floor is never visited.
+Spark deals the items into *shelves* and the queries into *shares*, both of bounded size, searches
+each shelf for each share in a *tile*, and merges a query's lists. All of it is shuffled once.
+
+In a tile, items are cut into blocks that are alike in direction and length. A query visits its most
+promising block first, and then four times as many in each round. The worst score on its list is its
+*floor*, which only rises, and a block whose items cannot reach the floor is never visited.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.arrays import bounds_of, cut, flatten, to_lists, to_matrix
+from tabmill.arrays import bounds_of, cut, spans, to_lists, to_matrix
 from tabmill.models.als import FactorModel
 from tabmill.models.vector_blocks import ROUNDING_SLACK, Extents, Partition, lengths_and_directions
-from tabmill.operators.skew import Lookup, spread
-from tabmill.operators.splitting import DEFAULT_SEED, uniform_draw
-from tabmill.sources.tables import small_table
-from tabmill.storage import Scratch, store
+from tabmill.operators.packing import decompress, pack_rows, unpack
+from tabmill.operators.splitting import DEFAULT_SEED
+from tabmill.settings import NARROW_ARROW_ROWS, session_settings
+from tabmill.storage import store
 
 ITEMS_PER_BLOCK = 4096
 
-# Every task knows the extents of all blocks, so beyond 2**MAX_DEPTH of them they grow instead.
 # The blocks are shaped on a sample of so many items for each.
-MAX_DEPTH = 14
 SAMPLE_PER_BLOCK = 32
 
 ROUND_GROWTH = 4
 
-# A tile is one block and a share of its visitors. It is what one call of the search holds.
-QUERIES_PER_TILE = 4096
+# A tile is what one call of the search holds.
+ITEMS_PER_TILE = 2**20
+QUERIES_PER_TILE = 2**20
+BOUNDS_PER_STEP = 2**22
+QUERIES_PER_BATCH = 2**15
 QUERIES_PER_STEP = 32
 
-_RANKING_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
-_EXTENT_SCHEMA = """blocks bigint, sizes bigint, lows array<double>, highs array<double>,
-    shortest double, longest double"""
+_LIST_SCHEMA = "query_id bigint, item_ids array<bigint>, scores array<double>, n_scored bigint"
+_PAIR_RECORD = np.dtype([("query_id", np.int64), ("item_id", np.int64)])
 
 
 def _safe_bar(scores: np.ndarray, n_best: int) -> np.ndarray:
@@ -68,90 +72,146 @@ def _finalists(
         yield first_pair + np.flatnonzero(scores >= np.maximum(bar, np.finfo(float).min)[:, None])
 
 
-def _winners(
-    pairs: np.ndarray, queries: np.ndarray, items: np.ndarray, n_best: int
-) -> tuple[np.ndarray, ...]:
-    """Query row, item row, score and place of each query's best pairs.
-
-    Scoring pair by pair, unlike a matrix product, gives equal vectors equal scores in every tile.
-    """
-    query, item = np.divmod(pairs, len(items))
-    score = (queries[query] * items[item]).sum(axis=1)
-    place = np.arange(len(query)) - np.searchsorted(query, query) + 1
-    best = np.lexsort((-score, query))[place <= n_best]
-    return query[best], item[best], score[best], place[place <= n_best]
-
-
-def _search_tile(visitors: pa.Table, block: pa.Table, n_best: int) -> pa.Table:
-    block = block.sort_by("item_id")
-    rows = pc.list_parent_indices(visitors["excluded"].combine_chunks()).to_numpy()
-    columns = block["item_id"].to_numpy().searchsorted(flatten(visitors["excluded"]))
-    excluded = np.sort(rows * len(block) + columns)
-    queries, items = to_matrix(visitors["factors"]), to_matrix(block["factors"])
-    finalists = _finalists(queries, items, visitors["floor"].to_numpy(), excluded, n_best)
-    winners = (_winners(pairs, queries, items, n_best) for pairs in finalists)
-    query, item, score, place = map(np.concat, zip(*winners))
-    ids = {"query_id": visitors["query_id"].take(query), "item_id": block["item_id"].take(item)}
-    return pa.table(ids | {"score": score, "place": place.astype(np.int32)})
-
-
-def _search(visits: DataFrame, items: DataFrame, n_visitors: np.ndarray, n_best: int) -> DataFrame:
-    """The best items of each visit. A block is copied into as many tiles as its visitors need."""
-    n_shards = F.lit(-(-n_visitors // QUERIES_PER_TILE))[F.col("block")]
-
-    def by_tile(df: DataFrame, shard: Column) -> GroupedData:
-        return spread(df.withColumn("shard", shard), "block", "shard").groupBy("block", "shard")
-
-    def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(visitors, block, n_best)
+class _Shelf(NamedTuple):
+    """Items in the order of their blocks, which lie between neighbouring ``bounds``."""
 
-    visitors = by_tile(visits, F.pmod(F.xxhash64("query_id"), n_shards))
-    copies = by_tile(items.where(n_shards > 0), F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return visitors.cogroup(copies).applyInArrow(search_tile, _RANKING_SCHEMA)
+    ids: np.ndarray
+    vectors: np.ndarray
+    bounds: np.ndarray
+    extents: Extents
 
+    @classmethod
+    def of(cls, items: np.ndarray, block_size: int) -> Self:
+        rng, items = np.random.default_rng(DEFAULT_SEED), items.take(np.argsort(items["id"]))
+        depth, draws = max(math.ceil(math.log2(len(items) / block_size)), 0), rng.random(len(items))
+        sample = rng.permutation(len(items))[: SAMPLE_PER_BLOCK << depth]
+        partition = Partition.fit(items["factors"][sample], draws[sample], depth)
+        blocks = partition.blocks(items["factors"], draws)
+        order, bounds = np.argsort(blocks, stable=True), np.unique(bounds_of(np.bincount(blocks)))
+        vectors = items["factors"][order]
+        return cls(items["id"][order], vectors, bounds, Extents.around(vectors, bounds[:-1]))
 
-def _in_blocks(items: DataFrame, n_items: int, block_size: int) -> DataFrame:
-    depth = min(max(math.ceil(math.log2(n_items / block_size)), 0), MAX_DEPTH)
-    draw = uniform_draw(["item_id"], DEFAULT_SEED)
-    is_sampled = uniform_draw(["item_id"], DEFAULT_SEED + 1) * n_items < SAMPLE_PER_BLOCK << depth
-    sample = items.where(is_sampled).select("factors", draw.alias("draw")).toArrow()
-    partition = Partition.fit(to_matrix(sample["factors"]), sample["draw"].to_numpy(), depth)
 
-    @F.arrow_udf("int")
-    def block_of(factors: pa.Array, draws: pa.Array) -> pa.Array:
-        return pa.array(partition.blocks(to_matrix(factors), draws.to_numpy()))
+class _Lists:
+    """The best items of a shelf for some queries.
 
-    return items.withColumn("block", block_of("factors", draw))
-
-
-def _extents(items: DataFrame) -> Extents:
-    def describe(block: pa.Table) -> pa.Table:
-        own = Extents.around(block["block"][0].as_py(), to_matrix(block["factors"]))
-        return pa.table(own._replace(lows=to_lists(own.lows), highs=to_lists(own.highs))._asdict())
-
-    rows = items.groupBy("block").applyInArrow(describe, _EXTENT_SCHEMA).toArrow().sort_by("blocks")
-    extents = Extents(*(column.to_numpy() for column in rows.columns))
-    return extents._replace(lows=to_matrix(rows["lows"]), highs=to_matrix(rows["highs"]))
-
-
-def _next_blocks(extents: Extents, quota: int) -> Column:
-    """For a query with ``factors``, a ``floor`` and ``visited`` blocks: where to search next."""
-
-    @F.arrow_udf("array<int>")
-    def choose(factors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
-        chosen, n_rows = [], 2**18 // len(extents.blocks)
-        for step in (slice(first, first + n_rows) for first in range(0, len(factors), n_rows)):
-            queries, seen = to_matrix(factors[step]), visited[step]
-            is_visited = np.zeros((len(queries), len(extents.blocks)), bool)
-            columns = extents.blocks.searchsorted(flatten(seen))
-            is_visited[pc.list_parent_indices(seen), columns] = True
-            is_next = extents.next_visits(queries, floors[step].to_numpy(), is_visited, quota)
-            blocks = extents.blocks[is_next.nonzero()[1]].astype(np.int32)
-            chosen.append(cut(blocks, bounds_of(is_next.sum(axis=1))))
-        return pa.concat_arrays(chosen)
+    ``excluded`` has the sorted places of pairs in the matrix of queries by items.
+    """
 
-    # Without this mark, a filter on the result would run the function a second time.
-    return choose.asNondeterministic()("factors", "floor", "visited")
+    def __init__(self, queries: np.ndarray, shelf: _Shelf, excluded: np.ndarray, n_best: int):
+        self.queries, self.shelf, self.excluded, self.n_best = queries, shelf, excluded, n_best
+        self.items = np.full((len(queries), n_best), -1)
+        self.scores = np.full((len(queries), n_best), -np.inf)
+        self.n_scored = np.zeros(len(queries), np.int64)
+
+    def search(self) -> dict[str, pa.Array]:
+        ceilings = self.shelf.extents.ceilings(self.queries)
+        by_promise, first, quota = np.argsort(-ceilings, axis=1), 0, 1
+        while first < ceilings.shape[1]:
+            planned = by_promise[:, first : first + quota]
+            is_open = np.take_along_axis(ceilings, planned, axis=1) >= self.scores[:, -1:]
+            order = np.argsort(planned[is_open], stable=True)
+            visitors, blocks = is_open.nonzero()[0][order], planned[is_open][order]
+            for start, end in pairwise(np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))):
+                self._visit(visitors[start:end], blocks[start])
+            first, quota = first + quota, quota * ROUND_GROWTH
+        is_filled = self.items >= 0
+        bounds = bounds_of(is_filled.sum(axis=1))
+        return {
+            "item_ids": cut(self.shelf.ids[self.items[is_filled]], bounds),
+            "scores": cut(self.scores[is_filled], bounds),
+            "n_scored": pa.array(self.n_scored),
+        }
+
+    def _visit(self, visitors: np.ndarray, block: int) -> None:
+        start, end = self.shelf.bounds[block : block + 2]
+        size, origins = end - start, visitors * len(self.shelf.ids) + start
+        firsts, lasts = self.excluded.searchsorted([origins, origins + size])
+        moves = np.repeat(np.arange(len(visitors)) * size - origins, lasts - firsts)
+        excluded = self.excluded[spans(firsts, lasts - firsts)] + moves
+        queries, items = self.queries[visitors], self.shelf.vectors[start:end]
+        for pairs in _finalists(queries, items, self.scores[visitors, -1], excluded, self.n_best):
+            if len(pairs):
+                self._enter(visitors[pairs // size], start + pairs % size)
+        self.n_scored[visitors] += size
+
+    def _enter(self, query: np.ndarray, item: np.ndarray) -> None:
+        """Scoring pair by pair, unlike a matrix product, gives equal vectors equal scores."""
+        score, rows = (self.queries[query] * self.shelf.vectors[item]).sum(axis=1), np.unique(query)
+        query = np.append(query, np.repeat(rows, self.n_best))
+        item, score = np.append(item, self.items[rows]), np.append(score, self.scores[rows])
+        order = np.lexsort((self.shelf.ids[item], -score, 2 * query + (item < 0)))
+        best = order[query[order].searchsorted(rows)[:, None] + np.arange(self.n_best)]
+        self.items[rows], self.scores[rows] = item[best], score[best]
+
+
+def _excluded_places(packs: list[bytes], query_ids: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
+    """The sorted places of the packed pairs in the matrix of queries by items."""
+    queries, items, places = pd.Index(query_ids), pd.Index(item_ids), [np.empty(0, np.int64)]
+    for pairs in (decompress(pack, _PAIR_RECORD) for pack in packs):
+        rows, columns = queries.get_indexer(pairs["query_id"]), items.get_indexer(pairs["item_id"])
+        places.append((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
+    places = np.concat(places)
+    places.sort()
+    return places
+
+
+def _search_tile(
+    batches: Iterator[pa.RecordBatch], record: np.dtype, n_best: int, block_size: int
+) -> Iterator[pa.RecordBatch]:
+    packs = {"queries": [], "items": [], "excluded": []}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        packs[row["content"]].append(row["pack"])
+    if not packs["queries"] or not packs["items"]:
+        return
+    shelf = _Shelf.of(unpack(packs.pop("items"), record), block_size)
+    queries, width = unpack(packs.pop("queries"), record), len(shelf.ids)
+    excluded = _excluded_places(packs.pop("excluded"), queries["id"], shelf.ids)
+    n_rows = min(BOUNDS_PER_STEP // len(shelf.bounds) + 1, QUERIES_PER_BATCH)
+    for first in range(0, len(queries), n_rows):
+        step = queries[first : first + n_rows]
+        start, end = excluded.searchsorted([first * width, (first + n_rows) * width])
+        lists = _Lists(step["factors"].copy(), shelf, excluded[start:end] - first * width, n_best)
+        yield pa.record_batch({"query_id": step["id"]} | lists.search())
+
+
+def _tiles(
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, record: np.dtype, n_shelves: int
+) -> DataFrame:
+    """The packs of each ``tile``. An excluded pair goes only where its query and item meet."""
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_shares = math.ceil(max(queries.count() / QUERIES_PER_TILE, n_cores / n_shelves))
+    n_tiles = n_shares * n_shelves
+
+    def share(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(n_shares)) * n_shelves
+
+    def shelf(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(n_shelves))
+
+    def sent(df: DataFrame, content: str, first: Column, steps: range, row: np.dtype) -> DataFrame:
+        packs = pack_rows(df.withColumn("first", first), "first", row)
+        tiles = f"explode(sequence(first, first + {steps[-1]}, {steps.step})) AS tile"
+        return packs.selectExpr(tiles, f"'{content}' AS content", "pack")
+
+    meeting = share("query_id") + shelf("item_id")
+    return (
+        sent(queries, "queries", share("id"), range(n_shelves), record)
+        .union(sent(items, "items", shelf("id"), range(0, n_tiles, n_shelves), record))
+        .union(sent(excluded, "excluded", meeting, range(1), _PAIR_RECORD))
+        .repartitionById(n_tiles, "tile")
+    )
+
+
+def _merged(lists: DataFrame, n_best: int) -> DataFrame:
+    """One list for each query from those that the shelves gave."""
+    entries = "zip_with(scores, item_ids, (score, item_id) -> struct(-score AS loss, item_id))"
+    merged = lists.repartition("query_id").groupBy("query_id").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list(F.expr(entries)))), 1, n_best).alias("best"),
+        F.sum("n_scored").alias("n_scored"),
+    )
+    scores = "transform(best.loss, loss -> -loss) AS scores"
+    return merged.selectExpr("query_id", "best.item_id AS item_ids", scores, "n_scored")
 
 
 class Search(NamedTuple):
@@ -173,45 +233,26 @@ def best_items(
     Queries and items are an id and a vector, pairs a query's and an item's id. ``place`` runs from
     1 by falling ``score``, ties to the smaller ``item_id``.
     """
-    spark, n_items, n_pairs_scored = queries.sparkSession, items.count(), 0
-    best = small_table(spark, [], _RANKING_SCHEMA)
-    if n_items == 0:
-        return Search(best, n_pairs_scored)
-
-    with Scratch(spark) as scratch:
-        items = scratch.store(_in_blocks(items.toDF("item_id", "factors"), n_items, block_size))
-        extents, blocks = _extents(items), Lookup.of_stored(items.drop("factors"), ["item_id"])
-        pairs = blocks.attach(excluded.toDF("query_id", "item_id")).groupBy("query_id", "block")
-        exclusions = scratch.store(pairs.agg(F.collect_set("item_id").alias("excluded")))
-
-        start = {"floor": F.lit(-math.inf), "visited": F.array().cast("array<int>")}
-        waiting, quota = queries.toDF("query_id", "factors").withColumns(start), 1
-        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
-        while True:
-            planned = waiting.withColumn("next", _next_blocks(extents, quota))
-            planned = scratch.store(planned.where("size(next) > 0"))
-            block = F.explode("next").alias("block")
-            visits = planned.select("query_id", "factors", "floor", block)
-            loads = visits.groupBy("block").count().toArrow()
-            if loads.num_rows == 0:
-                return Search(store(best), n_pairs_scored)
-            n_visitors = np.zeros(extents.blocks[-1] + 1, np.int64)
-            n_visitors[loads["block"]] = loads["count"]
-            n_pairs_scored += int(n_visitors[extents.blocks] @ extents.sizes)
-
-            visits = visits.join(exclusions, ["query_id", "block"], "left")
-            found = best.union(_search(visits, items, n_visitors, n_best))
-            ranked = found.withColumn("place", F.row_number().over(by_score))
-            best = scratch.store(ranked.where(F.col("place") <= n_best))
-            # A list that is not full has no floor yet.
-            floors = best.where(F.col("place") == n_best).select("query_id", "score")
-            waiting = planned.join(floors, "query_id", "left").selectExpr(
-                "query_id",
-                "factors",
-                "coalesce(score, floor) AS floor",
-                "concat(visited, next) AS visited",
-            )
-            quota *= ROUND_GROWTH
+    queries, items = (
+        df.toDF("id", "factors").selectExpr("bigint(id)", "factors") for df in (queries, items)
+    )
+    pairs = excluded.toDF("query_id", "item_id").selectExpr("bigint(query_id)", "bigint(item_id)")
+    n_items, rank = items.selectExpr("count(*)", "coalesce(max(size(factors)), 1)").first()
+    n_shelves = n_items // ITEMS_PER_TILE + 1
+    record = np.dtype([("id", np.int64), ("factors", np.float64, (rank,))])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_tile(batches, record, n_best, block_size)
+
+    tiles = _tiles(queries, items, pairs.dropna(), record, n_shelves)
+    lists = tiles.groupBy("tile").applyInArrow(search, _LIST_SCHEMA)
+    with session_settings(queries.sparkSession, NARROW_ARROW_ROWS):
+        lists = store(_merged(lists, n_best) if n_shelves > 1 else lists)
+    entries = lists.selectExpr("query_id", "posexplode(arrays_zip(item_ids, scores))")
+    best = entries.selectExpr(
+        "query_id", "pos + 1 AS place", "col.item_ids AS item_id", "col.scores AS score"
+    )
+    return Search(best, lists.selectExpr("coalesce(sum(n_scored), 0)").first()[0])
 
 
 def top_unrated_items(

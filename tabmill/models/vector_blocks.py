@@ -14,6 +14,8 @@ ROUNDING_SLACK = 1e-12
 # Lets a split cut through a crowd of equal vectors, and lengths count as equal despite rounding.
 JITTER = 1e-9
 
+COSINES_PER_STEP = 2**15
+
 
 def lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The direction of a zero vector is zero. Squares of huge or tiny values are avoided."""
@@ -68,34 +70,28 @@ class Partition(NamedTuple):
 
 
 class Extents(NamedTuple):
-    """For each of some ``blocks``: its size, the box of its directions, its range of lengths."""
+    """For each of some blocks: the box of its directions and its range of lengths."""
 
-    blocks: np.ndarray
-    sizes: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
 
     @classmethod
-    def around(cls, block: int, vectors: np.ndarray) -> Self:
+    def around(cls, vectors: np.ndarray, starts: np.ndarray) -> Self:
+        """A block is the stretch of ``vectors`` from one of the ``starts`` to the next."""
         lengths, directions = lengths_and_directions(vectors)
-        box = directions.min(axis=0), directions.max(axis=0)
-        facts = (block, len(vectors), *box, lengths.min(), lengths.max())
-        return cls(*(np.array([fact]) for fact in facts))
-
-    def next_visits(
-        self, queries: np.ndarray, floors: np.ndarray, is_visited: np.ndarray, quota: int
-    ) -> np.ndarray:
-        """Mark each query's most promising new blocks among those that could reach its floor."""
+        ends = np.minimum, np.maximum
+        return cls(*(end.reduceat(fact, starts) for fact in (directions, lengths) for end in ends))
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and block, a score that no vector of the block exceeds."""
         lengths, directions = lengths_and_directions(queries)
-        cosines = np.full(is_visited.shape, 1 + ROUNDING_SLACK)
-        for values, lows, highs in zip(directions.T[:, :, None], self.lows.T, self.highs.T):
-            cosines -= (values - values.clip(lows, highs)) ** 2 / 2
-        bounds = cosines * np.where(cosines > 0, self.longest, self.shortest)
+        cosines = np.full((len(queries), len(self.lows)), 1 + ROUNDING_SLACK)
+        n_rows = COSINES_PER_STEP // len(self.lows) + 1
+        box = self.lows.T.copy(), self.highs.T.copy()
+        for step in (slice(first, first + n_rows) for first in range(0, len(queries), n_rows)):
+            for values, lows, highs in zip(directions[step].T[:, :, None], *box):
+                cosines[step] -= (values - np.minimum(np.maximum(values, lows), highs)) ** 2 / 2
         with np.errstate(over="ignore"):
-            is_open = ~is_visited & (bounds * lengths[:, None] >= floors[:, None])
-        chosen = np.argsort(np.where(is_open, -bounds, np.inf), axis=1)[:, :quota]
-        is_chosen = np.zeros_like(is_open)
-        np.put_along_axis(is_chosen, chosen, True, axis=1)
-        return is_chosen & is_open
+            return cosines * np.where(cosines > 0, self.longest, self.shortest) * lengths[:, None]

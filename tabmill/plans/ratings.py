@@ -124,7 +124,8 @@ def rating_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best items that they have not rated."""
     ratings = _ratings(spark, data_dir)
     model = fit_recommender(ratings)
-    return model.with_factors(top_unrated_items(model, ratings, N_RECOMMENDATIONS))
+    best = top_unrated_items(model, ratings, N_RECOMMENDATIONS)
+    return model.with_items_of(best).with_factors(best)
 
 
 @query

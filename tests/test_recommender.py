@@ -91,6 +91,26 @@ def test_top_items_are_exact(table, join_strategy, monkeypatch, block_size):
     assert_rows(result, brute_force.top_items(users, items, set(rated), 5))
 
 
+@pytest.mark.parametrize("items_per_tile", [2, 25])
+def test_the_lists_of_several_shelves_are_merged(table, monkeypatch, items_per_tile):
+    """Scores tie across shelves. User 0 has rated all items, and user 1 all but two."""
+    monkeypatch.setattr(top_items, "ITEMS_PER_TILE", items_per_tile)
+    rng = np.random.default_rng(1)
+    users = dict(enumerate(rng.integers(-2, 3, size=(30, RANK)).astype(float)))
+    items = dict(enumerate(rng.integers(-1, 3, size=(60, RANK)).astype(float)))
+    users[GUEST], items[HIT] = np.zeros(RANK), np.full(RANK, 2.0)
+    rated = [(0, item) for item in items] + [(1, item) for item in range(59)] * 2
+    ratings = table("user_id bigint, item_id bigint", rated)
+    result = top_items.top_unrated_items(model_of(table, users, items), ratings, 5, 4)
+    assert_rows(result, brute_force.top_items(users, items, set(rated), 5))
+
+
+def test_a_model_is_narrowed_to_the_items_of_a_table(table):
+    model = model_of(table, {1: np.ones(RANK)}, {item: np.ones(RANK) for item in range(5)})
+    narrowed = model.with_items_of(table("item_id bigint", [(2,), (2,), (4,), (9,), (None,)]))
+    assert_rows(narrowed.table.select("side", "entity_id"), [("user", 1), ("item", 2), ("item", 4)])
+
+
 def test_blocks_of_equally_long_vectors_are_skipped_by_their_direction(table):
     vectors = np.random.default_rng(0).normal(size=(1100, RANK))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
