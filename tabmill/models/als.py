@@ -44,6 +44,9 @@ HOT_RATINGS_PER_LANE = 32
 
 CHECKPOINT_INTERVAL = 5
 
+# Leaves room in a broadcast for the error of an approximate percentile.
+BROADCAST_FILL = 0.9
+
 # Dividing by a power of two changes no digit, and keeps sums and products of huge values finite.
 _LARGE = 2.0**520
 
@@ -244,12 +247,29 @@ class FactorModel:
         """Add ``user_factors`` and ``item_factors``; null for an id that was not trained on."""
         lookups = {side: Lookup.of_stored(self.factors(side), [f"{side}_id"]) for side in SIDES}
         # If only the larger side needs a shuffle, the rows go through it without any factors.
-        joined = df
-        for side in sorted(SIDES, key=lambda side: -lookups[side].n_bytes):
-            entities = self.table.where(F.col("side") == side)
-            loads = entities.selectExpr(f"entity_id AS {side}_id", "n_ratings AS n")
-            joined = lookups[side].attach(joined, keep_unmatched=True, loads=loads)
-        return joined.select(*df.columns, "user_factors", "item_factors")
+        larger, smaller = sorted(SIDES, key=lambda side: -lookups[side].n_bytes)
+
+        def joined(rows: DataFrame, last: Lookup) -> DataFrame:
+            for side, lookup in {larger: lookups[larger], smaller: last}.items():
+                entities = self.table.where(F.col("side") == side)
+                loads = entities.selectExpr(f"entity_id AS {side}_id", "n_ratings AS n")
+                rows = lookup.attach(rows, keep_unmatched=True, loads=loads)
+            return rows.select(*df.columns, "user_factors", "item_factors")
+
+        whole, key = lookups[smaller], f"{smaller}_id"
+        if not 0 < whole.broadcast_share < 1:
+            return joined(df, whole)
+        # Most rows have one of the most rated ids. Only the others carry factors through a shuffle.
+        common = self._most_rated(smaller, BROADCAST_FILL * whole.broadcast_share)
+        ids = Lookup.of_stored(common.select(key), [key]).side
+        most = joined(df.join(ids, key, "left_semi"), Lookup.of_stored(common, [key]))
+        return most.union(joined(df.join(ids, key, "left_anti"), whole))
+
+    def _most_rated(self, side: str, share: float) -> DataFrame:
+        """The `factors` of up to about this share of a side's ids."""
+        entities = self.table.where(F.col("side") == side)
+        bar = entities.agg(F.percentile_approx("n_ratings", 1 - share)).first()[0]
+        return type(self)(entities.where(F.col("n_ratings") > bar), self.rank).factors(side)
 
     def dot_product(self) -> Column:
         """Of ``user_factors`` and ``item_factors``. Terms that overflow cannot make it NaN."""

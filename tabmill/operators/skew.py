@@ -125,6 +125,12 @@ class Lookup:
     def is_broadcast(self) -> bool:
         return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
 
+    @property
+    def broadcast_share(self) -> float:
+        """How much of the table a broadcast could hold, from 0 to 1."""
+        limit = max(_broadcast_limit(self.table.sparkSession), 0)
+        return 1 if self.is_broadcast else limit / max(self.n_bytes, 1)
+
     @property
     def side(self) -> DataFrame:
         """The table for a plain join, with rows whose keys are too diverse to need salting."""

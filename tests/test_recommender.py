@@ -9,7 +9,7 @@ from tabmill.models import als_blocks, top_items
 from tabmill.models.als import FactorModel
 from tabmill.models.als_blocks import FACTOR_SCHEMA, FitSettings
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 RANK, PENALTY, SEED = 3, 0.1, 5
@@ -75,6 +75,19 @@ def test_a_stored_model_predicts_null_for_unknown_ids(spark, table, join_strateg
     assert_rows(FactorModel.load(spark, f"{tmp_path}/model").predict(pairs), expected)
 
 
+def test_the_most_rated_items_are_broadcast_if_all_do_not_fit(table, settings):
+    settings("spark.tabmill.broadcastBytes", "1000")
+    rows = [("user", user, 1, [float(user), 1.0, 0.0]) for user in range(60)]
+    rows += [("item", item, item, [100.0, float(item), 0.0]) for item in range(40)]
+    model = FactorModel(table(f"side string, {FACTOR_SCHEMA}", rows), RANK)
+    known = [(user, item) for user in (0, 7, 7, 59) for item in range(40)]
+    unknown = [(1, 40), (60, 39), (None, 39), (1, None)]
+    predicted = model.predict(table("user_id bigint, item_id bigint", known + unknown))
+    assert "BroadcastHashJoin [item_id" in plan_of(predicted)
+    expected = [(user, item, 100.0 * user + item) for user, item in known]
+    assert_rows(predicted, expected + [(*pair, None) for pair in unknown])
+
+
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_top_items_are_exact(table, join_strategy, monkeypatch, block_size):
     """Whole-number factors tie often. User 0 has rated all items, and user 1 all but two."""

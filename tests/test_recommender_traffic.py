@@ -47,6 +47,7 @@ def size_of(file):
     "query",
     [
         ratings.rating_top_items,
+        ratings.rating_prediction_job,
     ],
 )
 def test_many_blocks_do_not_multiply_the_shuffles(spark, ratings_dir, monkeypatch, query):
