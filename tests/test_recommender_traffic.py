@@ -48,6 +48,7 @@ def size_of(file):
     [
         ratings.rating_top_items,
         ratings.rating_prediction_job,
+        ratings.rating_factors,
     ],
 )
 def test_many_blocks_do_not_multiply_the_shuffles(spark, ratings_dir, monkeypatch, query):
