@@ -47,6 +47,7 @@ def size_of(file):
     "query",
     [
         ratings.rating_top_items,
+        ratings.rating_similar_items,
         ratings.rating_prediction_job,
         ratings.rating_factors,
     ],
