@@ -49,6 +49,7 @@ def size_of(file):
         ratings.rating_top_items,
         ratings.rating_similar_items,
         ratings.rating_prediction_job,
+        uploads.rating_new_user_job,
         ratings.rating_factors,
     ],
 )
