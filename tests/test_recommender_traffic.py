@@ -51,6 +51,7 @@ def size_of(file):
         ratings.rating_prediction_job,
         uploads.rating_new_user_job,
         ratings.rating_factors,
+        ratings.rating_holdout_error,
     ],
 )
 def test_many_blocks_do_not_multiply_the_shuffles(spark, ratings_dir, monkeypatch, query):
