@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabmill.models import als_blocks
 from tabmill.models.als_blocks import FACTOR_SCHEMA, PARCEL_SCHEMA, RATING_RECORD, FitSettings
 from tabmill.models.fitting import partition_count
-from tabmill.operators.packing import pack_rows
+from tabmill.operators.packing import count_ids, pack_rows
 from tabmill.operators.projection import stack
 from tabmill.operators.skew import Lookup, measure_bytes
 from tabmill.operators.splitting import DEFAULT_SEED
@@ -51,11 +51,11 @@ BROADCAST_FILL = 0.9
 _LARGE = 2.0**520
 
 
-def _loads(ratings: DataFrame) -> DataFrame:
+def _loads(ratings: DataFrame, fit: FitSettings) -> DataFrame:
     """The number ``n`` of ratings of each ``side`` and ``entity_id``, from one scan."""
-    ids = stack("side", {side: {"entity_id": F.col(f"{side}_id")} for side in SIDES})
-    entities = ratings.select(ids).groupBy("side", "entity_id")
-    return store(entities.agg(F.count("*").alias("n")))
+    ids = ratings.select(*(F.col(f"{side}_id").alias(side) for side in SIDES))
+    with session_settings(ratings.sparkSession, NARROW_ARROW_ROWS):
+        return store(count_ids(ids, fit.n_blocks).toDF("side", "entity_id", "n"))
 
 
 def _hot_loads(loads: DataFrame, fewer: str, ratings_per_block: int, fit: FitSettings) -> DataFrame:
@@ -195,10 +195,9 @@ class FactorModel:
         if iterations < 1 or penalty <= 0:
             raise ValueError("iterations and penalty must be positive")
         ratings = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
-        loads = _loads(ratings)
-        totals = loads.groupBy("side").agg(F.count("*").alias("n_ids"), F.sum("n").alias("n"))
-        fewer, _, n_ratings = totals.orderBy("n_ids", "side").first() or ("item", 0, 0)
-        fit = FitSettings(partition_count(n_ratings, ratings_per_block), rank, penalty, seed)
+        fit = FitSettings(partition_count(ratings.count(), ratings_per_block), rank, penalty, seed)
+        loads = _loads(ratings, fit)
+        fewer, _ = loads.groupBy("side").count().orderBy("count", "side").first() or ("item", 0)
         hot = _hot_loads(loads, fewer, ratings_per_block, fit)
         with session_settings(ratings.sparkSession, NARROW_ARROW_ROWS):
             users, items = _Side.lay_out(_mark_hot(ratings, hot), fit)

@@ -34,11 +34,16 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
     return chunks.select(*df.columns, F.explode(numbers).alias(name))
 
 
-def identify_rows(df: DataFrame, name: str) -> DataFrame:
-    """Store a keyless table with a number for each row to be drawn and spread by.
+def with_row_hash(df: DataFrame, name: str) -> DataFrame:
+    """Give each row of a keyless table a number to be drawn and spread by.
 
     It hashes the row's content and which copy of that content the row is. So it depends neither on
     row order or file layout, nor on what other rows there are.
     """
     numbered = number_copies(df, "_copy")
-    return store(numbered.select(*df.columns, F.xxhash64(*numbered.columns).alias(name)))
+    return numbered.select(*df.columns, F.xxhash64(*numbered.columns).alias(name))
+
+
+def identify_rows(df: DataFrame, name: str) -> DataFrame:
+    """Store a keyless table `with_row_hash`."""
+    return store(with_row_hash(df, name))

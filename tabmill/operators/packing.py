@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from tabmill.arrays import to_matrix
 BYTES_PER_SORT = 2**25
 BYTES_PER_PACK = 2**19
 
+# So many neighbouring ids are counted in the same bucket, which keeps the gaps in a pack small.
+IDS_PER_STRETCH = 256
+
 
 def compress(values: np.ndarray) -> bytes:
     """Without loss, as planes: the first byte of every value, then the second, and so on."""
@@ -67,3 +71,45 @@ def pack_rows(df: DataFrame, key: str, record: np.dtype) -> DataFrame:
             yield from table.to_batches(len(table) * BYTES_PER_PACK // table.nbytes + 1)
 
     return df.select(key, *record.names).mapInArrow(run, f"{key} int, pack binary")
+
+
+def _packed_counts(column: str, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Per bucket, the gaps between its sorted distinct values, and how often each value occurs."""
+    ids, counts = np.unique(values, return_counts=True)
+    buckets = (pd.util.hash_array(ids // IDS_PER_STRETCH) % n_buckets).astype(np.int32)
+    order = np.argsort(buckets, stable=True)
+    used, starts = np.unique(buckets[order], return_index=True)
+    parts = np.split(order, starts[1:])
+    return pa.record_batch(
+        {
+            "column": [column] * len(used),
+            "bucket": used,
+            "gaps": [compress(np.diff(ids[part], prepend=0)) for part in parts],
+            "counts": [compress(counts[part]) for part in parts],
+        }
+    )
+
+
+def _summed_counts(packs: pa.Table) -> pa.Table:
+    ids = np.concat([decompress(gaps, np.int64).cumsum() for gaps in packs["gaps"].to_pylist()])
+    parts = pa.table({"id": ids, "n": unpack(packs["counts"].to_pylist(), np.int64)})
+    sums = parts.group_by("id", use_threads=False).aggregate([("n", "sum")]).sort_by("id")
+    column = pa.repeat(packs["column"][0], len(sums))
+    return pa.table({"column": column, "id": sums["id"], "n": sums["n_sum"]})
+
+
+def count_ids(df: DataFrame, n_buckets: int) -> DataFrame:
+    """For each ``column`` of bigints without nulls, every ``id`` and its number of rows ``n``.
+
+    Where an id's rows lie in many tasks, a plain count shuffles nearly one row for each of them.
+    Here the tasks' counts travel in packs, and one task sums up each bucket of ids.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            for column in rows.column_names:
+                yield _packed_counts(column, rows[column].to_numpy(), n_buckets)
+
+    packs = df.mapInArrow(run, "column string, bucket int, gaps binary, counts binary")
+    buckets = packs.repartitionById(n_buckets, "bucket").groupBy("bucket", "column")
+    return buckets.applyInArrow(_summed_counts, "column string, id bigint, n bigint")

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.operators.copies import identify_rows
+from tabmill.operators.copies import with_row_hash
+from tabmill.storage import store
 
 TRAIN = "train"
 TEST = "test"
@@ -51,9 +52,12 @@ def split_sizes(df: DataFrame) -> DataFrame:
 
 
 def split_keyless(df: DataFrame, train_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split`` to a table that has no key."""
-    identified = identify_rows(df, "_row")
-    return identified.withColumn("split", split_of(["_row"], train_share, seed)).drop("_row")
+    """Store a table that has no key with a ``split``.
+
+    The rows' hashes are not stored: they do not compress, and outweigh a narrow table.
+    """
+    hashed = with_row_hash(df, "_row")
+    return store(hashed.withColumn("split", split_of(["_row"], train_share, seed)).drop("_row"))
 
 
 def write_split(df: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the recommender shuffles once its ratings fill many blocks. The ratings are made up."""
 
+from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabmill.models import als
+from tabmill.operators.packing import count_ids
+from tabmill.operators.splitting import split_keyless
 from tabmill.plans import ratings, uploads
+from tabmill.sources.tables import read_table
+from tests.support import assert_rows
 
 N_RATINGS, N_BLOCKS = 60_000, 64
 
@@ -66,3 +72,36 @@ def test_many_blocks_do_not_multiply_the_shuffles(spark, ratings_dir, monkeypatc
     monkeypatch.setattr(als, "store", measured)
     assert not measured(query(spark, ratings_dir)).isEmpty()
     assert 0 < sum(sizes.values()) / N_RATINGS < BYTES_PER_RATING
+
+
+def test_a_split_stores_little_more_than_the_ratings(spark, ratings_dir):
+    def stored_bytes(df):
+        return sum(size_of(Path(urlparse(file).path)) for file in df.inputFiles())
+
+    known = read_table(spark, ratings_dir, "ratings")
+    split = split_keyless(known, ratings.TRAIN_SHARE)
+    assert split.count() == N_RATINGS
+    assert 0 < stored_bytes(split) < 1.5 * stored_bytes(known)
+
+
+def test_scattered_ratings_are_counted_with_a_small_shuffle(spark, ratings_dir, monkeypatch):
+    scattered = als.store(read_table(spark, ratings_dir, "ratings").repartition(8))
+    earlier, sizes, store = shuffle_files(spark), [], als.store
+
+    def measured(df):
+        stored = store(df)
+        sizes.append(sum(map(size_of, shuffle_files(spark) - earlier)))
+        return stored
+
+    monkeypatch.setattr(als, "store", measured)
+    als.FactorModel.fit(scattered, rank=2, iterations=1, penalty=ratings.PENALTY)
+    assert 0 < sizes[0] / N_RATINGS < 1
+
+
+@pytest.mark.parametrize("n_buckets", [1, 5])
+def test_packed_counts_keep_all_bits_of_an_id(table, n_buckets):
+    ids = [-(2**63), -1, 0, 1, 255, 256, 2**53 + 1, 2**63 - 1]
+    pairs = [(user, item) for i, user in enumerate(ids) for item in [ids[0], ids[-1]] * (i + 1)]
+    columns = dict(zip(als.SIDES, zip(*pairs)))
+    expected = [(name, *count) for name in columns for count in Counter(columns[name]).items()]
+    assert_rows(count_ids(table("user bigint, item bigint", pairs), n_buckets), expected)
